@@ -1 +1,23 @@
 """Merge cancer-genomics projects into consolidated studies on Spark."""
+
+from studyloom.plans.publishing import (
+    StudyRejectedError,
+    merge_folders,
+    merge_resumably,
+    merge_study,
+    validate_requests,
+)
+from studyloom.session import build_session
+from studyloom.sinks.stored_table import StoredTable
+from studyloom.sources.tables import Tables
+
+__all__ = [
+    "StoredTable",
+    "StudyRejectedError",
+    "Tables",
+    "build_session",
+    "merge_folders",
+    "merge_resumably",
+    "merge_study",
+    "validate_requests",
+]

@@ -60,38 +60,47 @@ def cell(name: Column | str, names: str = "names", cells: str = "cells") -> Colu
     return F.get(cells, slot_of(names, name))
 
 
-def entity_rows(
+def entity_files(
     files: TableFiles, entities: Sequence[str], dictionary: DataFrame | None = None
-) -> DataFrame:
-    """Whole clinical rows as `entity`, `entity_id`, `names` and `cells`, sheets split by entity.
+) -> TableFiles:
+    """Clinical files once for each `entity` they serve, with only the columns they offer it.
 
     The dictionary decides which columns of a sheet describe samples; no other file needs it.
     """
     file = [*files.key, *files.carried, "header_no", "n_columns", "entity"]
     columns = files.files.withColumn("entity", entities_served(entities)).select(
-        *file, F.explode(F.arrays_zip("slots", "names")).alias("column")
+        *file, "header", F.explode(F.arrays_zip("slots", "names")).alias("column")
     )
     attribute, in_dictionary = F.col("column.names"), F.lit(False)
     if dictionary is not None:
         columns = columns.join(dictionary, attribute == F.col("attribute"), "left")
         in_dictionary = F.col("attribute").isNotNull()
     offered = F.collect_list(F.when(is_offered(attribute, in_dictionary), F.col("column")))
-    projected = columns.groupBy(*file).agg(F.sort_array(offered).alias("offered"))
-    projected = projected.select(*file, "offered.slots", "offered.names")
-    rows = files.with_files(projected, "entity").records().drop("kind", "line")
-    id_column = F.when(F.col("entity") == "sample", SAMPLE_ID).otherwise(PATIENT_ID)
-    return rows.withColumn("entity_id", or_empty(cell(id_column)))
+    projected = columns.groupBy(*file).agg(
+        F.any_value("header").alias("header"),
+        F.sort_array(offered)["slots"].alias("slots"),
+        F.sort_array(offered)["names"].alias("names"),
+    )
+    return files.with_files(projected, "entity").pinned()
 
 
-def offered_rows(tables: Tables, entities: Sequence[str]) -> DataFrame:
-    """`entity_rows` of every study's projects and sheets, winners and losers alike."""
+def study_entity_files(tables: Tables, entities: Sequence[str]) -> TableFiles:
+    """The `entity_files` of every study's projects and sheets."""
     dictionary = tables["attribute_dictionary"] if "sample" in entities else None
-    return entity_rows(tables.study_files(*entities, "sheet"), entities, dictionary)
+    return entity_files(tables.study_files(*entities, "sheet"), entities, dictionary)
+
+
+def keyed_lines(files: TableFiles, **columns: str) -> DataFrame:
+    """The rows of `entity_files` as `entity_id` and raw `line`, plus any other `columns`."""
+    id_column = F.when(F.col("entity") == "sample", SAMPLE_ID).otherwise(PATIENT_ID)
+    rows = files.columns(entity_id=id_column, **columns)
+    return rows.withColumn("entity_id", or_empty("entity_id"))
 
 
-def winning_rows(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """The first of the `entity_rows` per study and id. Later rows never fill its gaps."""
-    return first_per_key(rows, ENTITY_KEY, SOURCE_ORDER, **aggregates)
+def winning_rows(files: TableFiles, **columns: str) -> DataFrame:
+    """The first of the `keyed_lines` per study and id, whole. Later rows never fill its gaps."""
+    winners = first_per_key(keyed_lines(files, **columns), ENTITY_KEY, SOURCE_ORDER)
+    return files.with_lines(winners).records()
 
 
 def each_cell() -> Column:

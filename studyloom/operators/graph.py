@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from studyloom.runtime import settings
 from studyloom.runtime.joins import Measured, lookup, measure
+from studyloom.runtime.lineage import pin_as_table
 
 
 def _star_edges(links: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,15 +34,15 @@ def _contract(edges: DataFrame, seed: int) -> tuple[Measured, Measured]:
     A fresh hash per pass shrinks any graph, even a chain, by a constant factor in expectation
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    ends = F.array("node", "other")
-    lowest = F.array_min(F.transform(ends, lambda n: F.struct(F.xxhash64(n, F.lit(seed)), n.alias("n"))))
-    offers = edges.select(F.explode(ends).alias("node"), lowest.alias("offer"))
-    merges = measure(offers.groupBy("node").agg(F.min("offer")["n"].alias("other")))
+    ends = ("node", "other")
+    hashed = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in ends)
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*hashed).alias("offer"))
+    merges = measure(offers.groupBy("node").agg(F.min("offer")["end"].alias("other")), pin_as_table)
     moved = _relabel(_relabel(edges, "node", merges, "other"), "other", merges, "node")
     remaining = moved.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    return merges, measure(remaining.distinct())
+    return merges, measure(remaining.distinct(), pin_as_table)
 
 
 def _finish(edges: DataFrame) -> DataFrame:
@@ -74,5 +75,5 @@ def with_component(links: DataFrame, key: Sequence[str]) -> DataFrame:
         history.append(merges)
     labels = measure(_finish(edges.frame))
     for merges in reversed(history):
-        labels = measure(_relabel(merges.frame, "other", labels, "node"))
+        labels = measure(_relabel(merges.frame, "other", labels, "node"), pin_as_table)
     return _relabel(links.withColumn("component", F.col("node")), "component", labels, key[-1])

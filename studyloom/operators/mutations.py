@@ -55,8 +55,7 @@ def allele_fraction(ref_count: Column, alt_count: Column) -> Column:
 def first_mutations(files: TableFiles, *columns: str) -> DataFrame:
     """The first row per study, kind, sample and variant, with `n_rows` that share its key.
 
-    A row crosses the shuffle as its raw `line`, the most compact form that is still whole; pass
-    the result to `files.with_lines` to read all its cells.
+    Pass the result to `files.with_lines` to read the rows whole.
     """
     rows = mutation_rows(files.where(SEVERAL_COLUMNS), *MUTATION, *columns).drop("is_sheet")
     # The aggregate sorts by its keys, which is quickest with the most telling one in front.

@@ -11,7 +11,9 @@ from studyloom.operators.clinical import ENTITY_KEY, SAMPLE_KEY, cell, each_cell
 from studyloom.operators.synonyms import synonyms
 from studyloom.runtime.joins import lookup, measure, stacked
 from studyloom.runtime.lineage import pin
+from studyloom.runtime.ordering import first_per_key
 from studyloom.runtime.parallel import together
+from studyloom.sources.table_files import SOURCE_ORDER
 from studyloom.sources.tables import PROJECT_ROLE, SHEET_ROLE, Data, Tables
 
 _WHOLE_ROW = ("source_id", "line_no", "names", "cells")
@@ -20,39 +22,31 @@ _WHOLE_ROW = ("source_id", "line_no", "names", "cells")
 def split_supplemental(spark: SparkSession, data: Data) -> DataFrame:
     """Every sheet row twice: with its sample columns, and with its patient columns."""
     tables = Tables.open(spark, data)
-    rows = clinical.entity_rows(tables.files("sheet"), ENTITIES, tables["attribute_dictionary"])
-    return rows.select("source_id", "file_name", "line_no", "entity", "names", "cells")
+    sheets = clinical.entity_files(tables.files("sheet"), ENTITIES, tables["attribute_dictionary"])
+    return sheets.records().select("source_id", "file_name", "line_no", "entity", "names", "cells")
 
 
 def merge_supplemental(spark: SparkSession, data: Data) -> DataFrame:
     """Each study's sheets alone, merged into one row per sample and one per patient."""
     tables = Tables.open(spark, data)
     sheets = tables.study_files("sheet")
-    rows = clinical.entity_rows(sheets, ENTITIES, tables["attribute_dictionary"])
-    return clinical.winning_rows(rows).select(*ENTITY_KEY, *_WHOLE_ROW)
+    sheets = clinical.entity_files(sheets, ENTITIES, tables["attribute_dictionary"])
+    return clinical.winning_rows(sheets).select(*ENTITY_KEY, *_WHOLE_ROW)
 
 
 def merge_samples(spark: SparkSession, data: Data) -> DataFrame:
     """The samples of each merged study, with the source and whole row that supply each."""
-    rows = clinical.offered_rows(Tables.open(spark, data), ["sample"])
-    return clinical.winning_rows(rows).select(
-        "study_id",
-        F.col("entity_id").alias("sample_id"),
-        cell(clinical.PATIENT_ID).alias("patient_id"),
-        cell(clinical.TUMOR_CODE).alias("oncotree_code"),
-        *_WHOLE_ROW,
-    )
+    files = clinical.study_entity_files(Tables.open(spark, data), ["sample"])
+    columns = {"patient_id": clinical.PATIENT_ID, "oncotree_code": clinical.TUMOR_CODE}
+    winners = clinical.winning_rows(files, **columns)
+    return winners.select("study_id", F.col("entity_id").alias("sample_id"), *columns, *_WHOLE_ROW)
 
 
 def merge_patients(spark: SparkSession, data: Data) -> DataFrame:
     """The patients of each merged study, chosen independently of which sample rows won."""
-    rows = clinical.offered_rows(Tables.open(spark, data), ["patient"])
-    return clinical.winning_rows(rows).select(
-        "study_id",
-        F.col("entity_id").alias("patient_id"),
-        cell(clinical.SEX).alias("sex"),
-        *_WHOLE_ROW,
-    )
+    files = clinical.study_entity_files(Tables.open(spark, data), ["patient"])
+    winners = clinical.winning_rows(files, sex=clinical.SEX)
+    return winners.select("study_id", F.col("entity_id").alias("patient_id"), "sex", *_WHOLE_ROW)
 
 
 def merge_attributes(spark: SparkSession, data: Data) -> DataFrame:
@@ -80,12 +74,13 @@ def attribute_conflicts(spark: SparkSession, data: Data) -> DataFrame:
 
 def clinical_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The values that a merge discards because an earlier row for the same id won."""
-    rows = clinical.offered_rows(Tables.open(spark, data), ENTITIES)
-    contested = clinical.winning_rows(rows, n_rows=F.count("*")).where(F.col("n_rows") > 1)
-    winners = contested.select(
-        *ENTITY_KEY, F.col("names").alias("kept_names"), F.col("cells").alias("kept_cells")
-    )
-    compared = lookup(rows, winners, ENTITY_KEY, spread_by=["source_id", "line_no"])
+    files = clinical.study_entity_files(Tables.open(spark, data), ENTITIES)
+    lines = clinical.keyed_lines(files)
+    contested = first_per_key(lines, ENTITY_KEY, SOURCE_ORDER, n=F.count("*")).where(F.col("n") > 1)
+    kept = (F.col("names").alias("kept_names"), F.col("cells").alias("kept_cells"))
+    winners = files.with_lines(contested).records().select(*ENTITY_KEY, *kept)
+    rivals = lookup(lines, winners, ENTITY_KEY, spread_by=["source_id", "line_no"])
+    compared = files.with_lines(rivals).records()
     kept_value, lost_value = cell(F.col("attribute"), "kept_names", "kept_cells"), F.col("value")
     return (
         compared.select("*", each_cell())
@@ -105,7 +100,7 @@ def clinical_conflicts(spark: SparkSession, data: Data) -> DataFrame:
 
 def attribute_completeness(spark: SparkSession, data: Data) -> DataFrame:
     """How well each column of the merged clinical tables is filled, and its commonest value."""
-    winners = clinical.winning_rows(clinical.offered_rows(Tables.open(spark, data), ENTITIES))
+    winners = clinical.winning_rows(clinical.study_entity_files(Tables.open(spark, data), ENTITIES))
     # One nameless cell per row counts the rows in the same pass.
     counted = winners.withColumn("names", F.array_append("names", F.lit(None).cast("string")))
     cells = counted.select("study_id", "entity", each_cell())
@@ -135,12 +130,12 @@ def datatype_violations(spark: SparkSession, data: Data) -> DataFrame:
         .select("study_id", "entity", F.inline("columns"))
         .where(F.col("datatype").isin("NUMBER", "BOOLEAN"))
     )
-    rows, datatypes = together(
+    files, datatypes = together(
         spark,
-        lambda: clinical.entity_rows(tables.study_files(*ENTITIES), ENTITIES),
+        lambda: clinical.entity_files(tables.study_files(*ENTITIES), ENTITIES),
         lambda: measure(typed.select(*ATTRIBUTE_KEY, "datatype")),
     )
-    cells = clinical.winning_rows(rows).select(*ENTITY_KEY, "source_id", each_cell())
+    cells = clinical.winning_rows(files).select(*ENTITY_KEY, "source_id", each_cell())
     fits = F.when(F.col("datatype") == "NUMBER", is_number("value")).otherwise(is_boolean("value"))
     return (
         lookup(cells.where(is_filled("value")), datatypes, ATTRIBUTE_KEY, spread_by=["entity_id"])
@@ -179,7 +174,7 @@ def suggest_attribute_matches(spark: SparkSession, data: Data) -> DataFrame:
     columns, rows = together(
         spark,
         lambda: pin(attributes.offered_definitions(tables).where("attribute IS NOT NULL")),
-        lambda: clinical.offered_rows(tables, ENTITIES),
+        lambda: clinical.study_entity_files(tables, ENTITIES).records(),
     )
     pairs = synonyms(columns, rows)
     present = columns.select(*ATTRIBUTE_KEY).distinct()

@@ -177,10 +177,10 @@ first_definitions AS (
 final_definitions AS (
     SELECT study_id, entity, attribute,
            row_number() OVER (PARTITION BY study_id, entity ORDER BY ord)::INT AS position,
-           coalesce(d.display_name, f.display_name) AS display_name,
-           coalesce(d.description, f.description) AS description,
-           coalesce(d.datatype, f.datatype) AS datatype,
-           coalesce(d.priority::VARCHAR, f.priority) AS priority,
+           coalesce(d.display_name, f.display_name, attribute) AS display_name,
+           coalesce(d.description, f.description, attribute) AS description,
+           coalesce(d.datatype, f.datatype, 'STRING') AS datatype,
+           coalesce(d.priority::VARCHAR, f.priority, '1') AS priority,
            d.datatype IS NOT NULL AS from_dictionary
     FROM (
         SELECT study_id, entity, name AS attribute, min(ord) AS ord

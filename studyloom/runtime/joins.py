@@ -1,6 +1,6 @@
 """An equi-join for inputs in which one file, study or sample may hold a third of all rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
@@ -11,11 +11,14 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from studyloom.runtime import settings
 from studyloom.runtime.lineage import pin
-from studyloom.runtime.skew import heaviest, key_hash, key_weights
+from studyloom.runtime.skew import heaviest, key_hash, key_weights, spread
 
 # What a field or an array element takes in memory besides its text.
 _OVERHEAD_BYTES = 16
 
+# If a key has more matches than this, rows are dealt out before a broadcast join multiplies them.
+_MAX_LOCAL_FAN_OUT = 256
+
 
 def _row_bytes(schema: StructType) -> Column:
     terms = [f"{_OVERHEAD_BYTES * len(schema)}L"]
@@ -49,15 +52,23 @@ class Measured:
         return replace(self, frame=self.frame.where(condition), narrowed=True)
 
 
-def measure(table: DataFrame, **metrics: Column) -> Measured:
-    """Checkpoint `table`, and take its size and any further aggregates in the same pass."""
+def measure(
+    table: DataFrame, keep: Callable[[DataFrame], DataFrame] = pin, **metrics: Column
+) -> Measured:
+    """Compute and `keep` a table, and take its size and any further aggregates in the same pass."""
     wanted = {"n_rows": F.count("*"), "n_bytes": F.sum(_row_bytes(table.schema)), **metrics}
     observation = Observation()
-    frame = pin(table.observe(observation, *(value.alias(name) for name, value in wanted.items())))
+    frame = keep(table.observe(observation, *(each.alias(name) for name, each in wanted.items())))
     seen = observation.get
     return Measured(frame, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 
 
+def fan_out(key: Sequence[str]) -> Column:
+    """Aggregate: about how many rows the commonest key has. `lookup` heeds it as a metric."""
+    commonest = F.call_function("approx_top_k", key_hash(key), F.lit(1))
+    return F.get(commonest, 0)["count"]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Measured,
@@ -68,19 +79,21 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table` without ever sending all rows of one key to one task.
 
-    A table that measures small is broadcast, and `rows` is not shuffled at all. A larger one is
+    A table that measures small is broadcast, and `rows` stay where they are. A larger one is
     joined by shuffle with its hot keys salted. `spread_by` names columns of `rows` that vary
     within a key; salts are their hash, so a retried task makes the same choice. `how` is inner,
     left, left_semi or left_anti.
     """
     limit = settings.broadcast_bytes(rows.sparkSession)
+    if isinstance(table, Measured) and table.narrowed and table.n_bytes > limit > 0:
+        table = table.frame
     if isinstance(table, DataFrame):
-        table = measure(table)
-    elif table.narrowed and table.n_bytes > limit > 0:
-        table = measure(table.frame)
-    if table.n_bytes <= limit:
-        return rows.join(F.broadcast(table.frame), list(on), how)
-    return _salted_join(rows, table.frame, on, spread_by, how)
+        table = measure(table, fan_out=fan_out(on))
+    if table.n_bytes > limit:
+        return _salted_join(rows, table.frame, on, spread_by, how)
+    if (table.metrics.get("fan_out") or 0) > _MAX_LOCAL_FAN_OUT:
+        rows = spread(rows, *on, *spread_by)
+    return rows.join(F.broadcast(table.frame), list(on), how)
 
 
 def stacked(*parts: DataFrame) -> DataFrame:

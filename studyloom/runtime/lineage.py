@@ -40,3 +40,15 @@ def pin(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, now, into a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def pin_as_table(frame: DataFrame) -> DataFrame:
+    """Like `pin`, but as Parquet: slower to start, and better for large or repeated results.
+
+    The table is compressed and read by column. It also has a true size, whereas a checkpoint
+    inherits its plan's estimate, which a loop of joins inflates until planning itself stalls.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

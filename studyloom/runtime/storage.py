@@ -10,6 +10,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import groupby
 from typing import Any, BinaryIO
 
@@ -104,7 +105,9 @@ class Workspace:
 
     def __exit__(self, *_: object) -> None:
         file_system, path = _open(self.uri)
-        file_system.delete_dir(path)
+        # Tasks of a failed job may still be writing here, which must not hide that failure.
+        with suppress(OSError):
+            file_system.delete_dir(path)
 
 
 def _line_start(file: pa.NativeFile, offset: int) -> int:

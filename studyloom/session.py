@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Line tables compress well and cost far more to parse than to read: prefer small splits.
     "spark.sql.files.openCostInBytes": "512k",
+    # One merge generates several hundred classes, and jobs share most of theirs.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Capturing a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

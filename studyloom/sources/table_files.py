@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions import cells
-from studyloom.runtime.joins import Measured, lookup, measure
+from studyloom.runtime.joins import Measured, fan_out, lookup, measure
 
 FILE = ("kind", "source_id", "file_name")
 LISTING = ("study_id", "is_sheet", "source_rank")
@@ -89,8 +89,12 @@ class TableFiles:
         return replace(self, headers=files, carried=(*self.carried, *carried))
 
     def with_lines(self, lines: DataFrame) -> "TableFiles":
-        """The same files with only `lines`, which were read from them and have their study."""
-        return TableFiles(lines, self.headers, key=(*FILE, "study_id"))
+        """The same files with only `lines`, which were read from them and know for which use.
+
+        This lets a row cross a shuffle as its raw line, its most compact form, and be split after.
+        """
+        known = (name for name in self.carried if name in lines.columns)
+        return TableFiles(lines, self.headers, key=(*self.key, *known))
 
     def where(self, condition: Column | str) -> "TableFiles":
         """Only the files that meet `condition`."""
@@ -98,7 +102,9 @@ class TableFiles:
 
     def pinned(self) -> "TableFiles":
         """Find the headers now, for callers that use them several times."""
-        return self if isinstance(self.headers, Measured) else self.with_files(measure(self.files))
+        if isinstance(self.headers, Measured):
+            return self
+        return self.with_files(measure(self.files, fan_out=fan_out(self.key)))
 
     def in_studies(self, listings: DataFrame, *carried: str) -> "TableFiles":
         """Each file once for every study that lists its source in the matching role."""

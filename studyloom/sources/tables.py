@@ -6,11 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studyloom.functions import kinds as K
 from studyloom.functions.cells import is_content
 from studyloom.runtime.joins import Measured, lookup, measure
 from studyloom.runtime.lineage import empty_frame
+from studyloom.runtime.parallel import together
 from studyloom.sources.table_files import LISTING, TableFiles, file_headers
 
 LINE_SCHEMA = "source_id bigint, file_name string, line_no bigint, line string"
@@ -84,6 +86,19 @@ class Tables:
             raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
         return Tables(self.spark, lambda name: frames[name] if name in frames else self.load(name))
 
+    def with_lines(self, lines: DataFrame) -> "Tables":
+        """These tables with all line tables taken from ingested `lines`, which have a `kind`."""
+        parts = {
+            table: lines.where(F.col("kind").isin(*kinds)).drop("kind")
+            for table, kinds in LINE_TABLES.items()
+        }
+        return self.using(**parts)
+
+    def save(self, data_dir: str) -> None:
+        """Write all tables to a folder that `open` reads. Fails if one is already there."""
+        for name, schema in SCHEMAS.items():
+            self[name].to(StructType.fromDDL(schema)).write.parquet(f"{data_dir}/{name}.parquet")
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.load(name)
 
@@ -96,16 +111,17 @@ class Tables:
         ids = studies.select("study_id")
         ids = ids if isinstance(ids, Measured) else measure(ids)
 
-        def kept(rows: DataFrame, spread_by: str) -> DataFrame:
-            return lookup(rows, ids, ["study_id"], spread_by=[spread_by], how="left_semi")
+        def kept(rows: DataFrame, spread_by: str) -> Measured:
+            return measure(lookup(rows, ids, ["study_id"], spread_by=[spread_by], how="left_semi"))
 
-        tables = self.using(
-            merge_requests=kept(self["merge_requests"], "study_id"),
-            study_sources=kept(self["study_sources"], "source_rank"),
+        requests, sources, headers = together(
+            self.spark,
+            lambda: kept(self["merge_requests"], "study_id"),
+            lambda: kept(self["study_sources"], "source_rank"),
+            lambda: self.study_headers and kept(self.study_headers.frame, "source_rank"),
         )
-        if self.study_headers is None:
-            return tables
-        return replace(tables, study_headers=measure(kept(self.study_headers.frame, "source_rank")))
+        tables = self.using(merge_requests=requests.frame, study_sources=sources.frame)
+        return replace(tables, study_headers=headers)
 
     def listings(self) -> DataFrame:
         """Each study's projects and sheets. A source listed twice keeps its lowest rank."""
