@@ -2,8 +2,13 @@
 
 A cell that is wholly enclosed in double quotes, with inner quotes doubled, may hold tabs. Any
 other double quote is plain text. Few lines have a quote at all, so only those meet a regex.
+
+Functions of a column's name are cached: nearly every job needs them, and building one takes
+hundreds of calls into the JVM.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,23 +20,32 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL_AND_TAB = rf"({_QUOTED}|[^\t]*+)\t"
 
 
-def is_comment(line: Column) -> Column:
+def is_comment(line: str) -> Column:
     """Only a leading `#` makes a comment; elsewhere it is text."""
-    return line.startswith("#")
+    return F.col(line).startswith("#")
 
 
-def is_content(line: Column) -> Column:
+@cache
+def is_content(line: str) -> Column:
     """Whether the line is a header or a row: no comment, and more than just tabs."""
     return ~is_comment(line) & (F.ltrim(line, F.lit(TAB)) != "")
 
 
-def _quote_aware_cells(line: Column) -> Column:
+@cache
+def has_quote(line: str) -> Column:
+    """Whether the line could have a quoted cell, or a cell that needs quoting."""
+    return F.col(line).contains(QUOTE)
+
+
+@cache
+def _quote_aware_cells(line: str) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(TAB)), F.lit(_CELL_AND_TAB), 1)
 
 
-def raw_cells(line: Column) -> Column:
-    """The line's cells with their quoting still on, for callers that need only a few."""
-    return F.when(line.contains(QUOTE), _quote_aware_cells(line)).otherwise(F.split(line, TAB))
+@cache
+def raw_cells(line: str) -> Column:
+    """The line's cells with their quoting still on. This stays within generated code."""
+    return F.when(has_quote(line), _quote_aware_cells(line)).otherwise(F.split(line, TAB))
 
 
 def unquote(cell: Column) -> Column:
@@ -41,38 +55,37 @@ def unquote(cell: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))).otherwise(cell)
 
 
-def split_cells(line: Column) -> Column:
+@cache
+def split_cells(line: str) -> Column:
     """The text of all the line's cells."""
     unquoted = F.transform(_quote_aware_cells(line), unquote)
-    return F.when(line.contains(QUOTE), unquoted).otherwise(F.split(line, TAB))
+    return F.when(has_quote(line), unquoted).otherwise(F.split(line, TAB))
 
 
-def first_cell(line: Column) -> Column:
+@cache
+def first_cell(line: str) -> Column:
     """The text of the line's first cell, without splitting the rest."""
-    raw = F.regexp_extract(F.concat(line, F.lit(TAB)), _CELL_AND_TAB, 1)
-    return F.when(line.startswith(QUOTE), unquote(raw)).otherwise(F.substring_index(line, TAB, 1))
+    quoted = unquote(F.regexp_extract(F.concat(line, F.lit(TAB)), _CELL_AND_TAB, 1))
+    return F.when(F.col(line).startswith(QUOTE), quoted).otherwise(F.substring_index(line, TAB, 1))
 
 
-def count_cells(line: Column) -> Column:
+@cache
+def count_cells(line: str) -> Column:
     """The number of cells, without building them where counting tabs is enough."""
     tabs = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(TAB)))
-    return F.when(line.contains(QUOTE), F.size(_quote_aware_cells(line))).otherwise(tabs + 1)
-
-
-def cell_at(cells: Column | str, slot: Column) -> Column:
-    """The cell at a 0-based slot: empty past the end of a short row, null without a slot."""
-    return F.when(slot.isNotNull(), F.coalesce(F.get(cells, slot), F.lit("")))
+    return F.when(has_quote(line), F.size(_quote_aware_cells(line))).otherwise(tabs + 1)
 
 
-def slot_of(header: Column | str, name: Column | str) -> Column:
-    """The 0-based slot of the first column called `name`, or null."""
-    return F.nullif(F.array_position(header, name).cast("int"), F.lit(0)) - 1
+def slot_of(header: str, name: Column | str) -> Column:
+    """The 0-based slot of the first column called `name`; -1, where `get` finds null, if none."""
+    return F.array_position(header, name).cast("int") - 1
 
 
-def first_slots(header: Column) -> Column:
+@cache
+def first_slots(header: str) -> Column:
     """The slots at which each name first occurs. Sorts, since a matrix header can be very wide."""
     slots = F.sequence(F.lit(0), F.size(header) - 1)
-    by_name = F.sort_array(F.arrays_zip(header.alias("name"), slots.alias("slot")))
+    by_name = F.sort_array(F.arrays_zip(F.col(header).alias("name"), slots.alias("slot")))
     previous = F.concat(F.array(F.lit(None).cast("string")), F.sort_array(header))
     repeats = F.zip_with(by_name, previous, lambda c, name: F.when(c["name"] == name, c["slot"]))
     all_distinct = F.size(F.array_distinct(header)) == F.size(header)
@@ -91,7 +104,7 @@ def quote_genomic(cell: Column) -> Column:
 
 def quote_clinical(cell: Column) -> Column:
     """A cell as clinical files hold it: quoted only if it might not read back otherwise."""
-    return _quoted_if(cell.contains(TAB) | cell.startswith(QUOTE) | is_comment(cell), cell)
+    return _quoted_if(cell.contains(TAB) | cell.startswith(QUOTE) | cell.startswith("#"), cell)
 
 
 def join_cells(cells: Column | str) -> Column:

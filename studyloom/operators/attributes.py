@@ -25,12 +25,11 @@ ATTRIBUTE_KEY = ("study_id", "entity", "attribute")
 
 def _preambles(lines: DataFrame) -> DataFrame:
     """Per file, its `header` and the `pieces` of the definition lines above it."""
-    line = F.col("line")
-    defines = cells.is_comment(line) & (F.col("kind") != "sheet")
+    defines = cells.is_comment("line") & (F.col("kind") != "sheet")
     # Spark applies this limit within each task before the shuffle, so file size does not matter.
     from_top = F.row_number().over(Window.partitionBy(*FILE, "defines").orderBy("line_no"))
     tops = (
-        lines.where(defines | cells.is_content(line))
+        lines.where(defines | cells.is_content("line"))
         .withColumn("defines", defines)
         .withColumn("from_top", from_top)
         .where(F.col("from_top") <= len(FIELDS))
@@ -44,7 +43,7 @@ def _preambles(lines: DataFrame) -> DataFrame:
     return files.where(F.col("head").isNotNull()).select(
         *FILE,
         (F.col("kind") == "sheet").alias("is_sheet"),
-        cells.split_cells(F.col("head.line")).alias("header"),
+        cells.split_cells("head.line").alias("header"),
         F.transform(above, lambda comment: F.split(comment["line"], cells.TAB)).alias("pieces"),
     )
 
@@ -55,7 +54,7 @@ def _per_column(preambles: DataFrame) -> DataFrame:
     def stated(index: int) -> Column:
         return blank_as_null(F.regexp_replace(F.get(F.get("pieces", index), slot), r"\A#", ""))
 
-    columns = preambles.withColumn("slot", F.explode(cells.first_slots(F.col("header"))))
+    columns = preambles.withColumn("slot", F.explode(cells.first_slots("header")))
     columns = columns.withColumns({field: stated(index) for index, field in enumerate(FIELDS)})
     defaults = (attribute, attribute, F.lit(DEFAULT_DATATYPE), F.lit(DEFAULT_PRIORITY))
     filled = (F.coalesce(f, default).alias(f) for f, default in zip(FIELDS, defaults, strict=True))

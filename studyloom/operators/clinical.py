@@ -97,10 +97,14 @@ def keyed_lines(files: TableFiles, **columns: str) -> DataFrame:
     return rows.withColumn("entity_id", or_empty("entity_id"))
 
 
+def winning_lines(files: TableFiles, **columns: str) -> DataFrame:
+    """The first of the `keyed_lines` per study and id. Later rows never fill its gaps."""
+    return first_per_key(keyed_lines(files, **columns), ENTITY_KEY, SOURCE_ORDER)
+
+
 def winning_rows(files: TableFiles, **columns: str) -> DataFrame:
-    """The first of the `keyed_lines` per study and id, whole. Later rows never fill its gaps."""
-    winners = first_per_key(keyed_lines(files, **columns), ENTITY_KEY, SOURCE_ORDER)
-    return files.with_lines(winners).records()
+    """The `winning_lines` whole, with their `names` and `cells`."""
+    return files.with_lines(winning_lines(files, **columns)).records()
 
 
 def each_cell() -> Column:

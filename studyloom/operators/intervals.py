@@ -4,19 +4,18 @@ Intervals have `loc_start` and `loc_end`, both inclusive and from 0 to below 2**
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.runtime.joins import lookup, measure
+from studyloom.runtime.joins import lookup, measure, stacked
 from studyloom.runtime.ordering import with_preceding
-from studyloom.runtime.skew import key_weights
+from studyloom.runtime.skew import key_hash, key_weights
 
 # A point is compared directly with the intervals of its group while there are no more than this.
 MAX_DIRECT_INTERVALS = 64
 
-_WHOLE_GROUP = -1
-
 
 def overlap_summary(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group: `n_segments`, `n_overlapping` another, and `overlap_bases` covered twice or more.
@@ -56,30 +55,60 @@ def overlap_summary(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _block_id(index: Column, level: Column) -> Column:
-    return index * 64 + level
+def _block_index(position: Column) -> Column:
+    return F.call_function("shiftright", position, F.col("level"))
+
 
+def _block_id(index: Column) -> Column:
+    return index * 64 + F.col("level")
 
-def _block_index(position: Column, level: Column) -> Column:
-    return F.call_function("shiftright", position, level)
 
+def _by_level(rows: DataFrame, top: Column) -> DataFrame:
+    return rows.withColumn("level", F.explode(F.sequence(F.lit(0), top)))
 
-def _blocks_tiling(start: Column, end: Column, top: Column) -> Column:
-    """The fewest aligned blocks of power-of-two sizes that exactly tile an interval."""
 
-    def at_level(level: Column) -> Column:
-        low, high = _block_index(start - 1, level) + 1, _block_index(end + 1, level)
-        left = F.when((low < high) & (low % 2 == 1), _block_id(low, level))
-        right = F.when((low < high) & (high % 2 == 1), _block_id(high - 1, level))
-        return F.array(left, right)
+def _top_level(length: Column) -> Column:
+    """The level of the largest block that can fit into an interval of this length."""
+    return F.length(F.bin(length)) - 1
 
-    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), top), at_level)))
 
+def _covering_by_blocks(positions: DataFrame, intervals: DataFrame) -> DataFrame:
+    """`n_covering` and `first` for each covered `position` of a `crowd`, as a segment tree would.
 
-def _blocks_holding(position: Column, top: Column) -> Column:
-    """The one aligned block of each size that holds a position."""
-    levels = F.sequence(F.lit(0), top)
-    return F.transform(levels, lambda level: _block_id(_block_index(position, level), level))
+    Each interval is tiled by the fewest aligned blocks of power-of-two sizes, and intervals are
+    summed up per block. A position then looks up the one block of each size that holds it.
+    """
+    start, end = F.col("loc_start"), F.col("loc_end")
+    low, high = _block_index(start - 1) + 1, _block_index(end + 1)
+    left = F.when((low < high) & (low % 2 == 1), _block_id(low))
+    right = F.when((low < high) & (high % 2 == 1), _block_id(high - 1))
+    blocks = (
+        _by_level(intervals, _top_level(end - start + 1))
+        .withColumn("block", F.explode(F.array(left, right)))
+        .dropna(subset="block")
+        .groupBy("block", "crowd")
+        .agg(F.count("*").alias("n"), F.min("first").alias("first"))
+    )
+    holding = _block_id(_block_index(F.col("position")))
+    probes = _by_level(positions, F.col("top")).withColumn("block", holding)
+    return (
+        probes.join(blocks.hint("merge"), ["block", "crowd"])
+        .groupBy("position", "crowd")
+        .agg(F.sum("n").alias("n_covering"), F.min("first").alias("first"))
+    )
+
+
+def _covering_directly(points: DataFrame, intervals: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Give each point the short list of its group's intervals, and pick from it."""
+    listed = F.collect_list(F.struct("loc_start", "loc_end", "first")).alias("intervals")
+    # With the hash among the keys the join gets a shuffle of its own, which is what allows
+    # adaptive execution to split a group that holds very many points.
+    lists = intervals.groupBy(key_hash(group), *group).agg(listed).select(*group, "intervals")
+    position = F.col("position")
+    hits = F.filter("intervals", lambda i: position.between(i["loc_start"], i["loc_end"]))
+    met = points.join(lists.hint("merge"), list(group), "left").withColumn("hits", hits)
+    n_covering = F.array_size("hits").cast("bigint")
+    return met.withColumns({"n_covering": n_covering, "first": F.array_min("hits.first")})
 
 
 def covering(
@@ -87,38 +116,29 @@ def covering(
 ) -> DataFrame:
     """For each point, `n_covering` intervals of its group, and the least `first` among them.
 
-    `points` are distinct rows with a `position`, which may be null. In a crowded group each
-    interval is tiled by aligned blocks, intervals are summed up per block, and a point looks up
-    the few dozen blocks that hold it. The work is thus linear however deeply intervals pile up.
+    `points` have a `position`, which may be null. The work is linear in points and intervals,
+    however deeply the intervals of one group pile up.
     """
     placed = intervals.select(*group, "loc_start", "loc_end", first.alias("first"))
-    top = F.length(F.bin(F.max(F.col("loc_end") - F.col("loc_start") + 1))) - 1
-    sizes = placed.groupBy(*group).agg(F.count("*").alias("n"), top.alias("top"))
-    crowded = measure(sizes.where(F.col("n") > MAX_DIRECT_INTERVALS).drop("n"))
-
-    whole_group = F.lit(_WHOLE_GROUP).cast("bigint")
-    probes = points.withColumn("block", whole_group)
-    spans = placed.withColumns({"block": whole_group, "n": F.lit(1).cast("bigint")})
-    if crowded.n_rows:
-        top = F.col("top")
-        holding = F.coalesce(_blocks_holding(F.col("position"), top), F.array(whole_group))
-        probes = lookup(points, crowded, group, spread_by=points.columns, how="left")
-        probes = probes.withColumn("block", F.explode(F.array_distinct(holding)))
-        tiling = _blocks_tiling(F.col("loc_start"), F.col("loc_end"), top)
-        blocks = (
-            lookup(placed, crowded, group, spread_by=["first"])
-            .withColumn("block", F.explode(tiling))
-            .groupBy(*group, "block")
-            .agg(F.count("*").alias("n"), F.min("first").alias("first"))
+    top = _top_level(F.max(F.col("loc_end") - F.col("loc_start") + 1)).alias("top")
+    sizes = placed.groupBy(*group).agg(F.count("*").alias("n"), top)
+    crowds = sizes.where(F.col("n") > MAX_DIRECT_INTERVALS).drop("n")
+    crowds = measure(crowds.withColumn("crowd", F.monotonically_increasing_id()))
+    if crowds.n_rows:
+        at_crowds = partial(lookup, table=crowds, on=group)
+        crowded = at_crowds(points, spread_by=points.columns)
+        answers = _covering_by_blocks(
+            crowded.select("crowd", "top", "position").distinct(),
+            at_crowds(placed, spread_by=["first"]),
         )
-        direct = lookup(spans, crowded, group, spread_by=["first"], how="left_anti")
-        spans = direct.unionByName(blocks, allowMissingColumns=True)
-
-    # Hinted, because Catalyst's size estimate of exploded rows is no ground for a broadcast.
-    met = probes.join(spans.hint("merge"), [*group, "block"], "left")
-    within = F.col("position").between(F.col("loc_start"), F.col("loc_end"))
-    covers = (F.col("block") != _WHOLE_GROUP) | within
-    return met.groupBy(*points.columns).agg(
-        F.coalesce(F.sum(F.when(covers, F.col("n"))), F.lit(0)).alias("n_covering"),
-        F.min(F.when(covers, F.col("first"))).alias("first"),
-    )
+        ordinary = _covering_directly(
+            at_crowds(points, spread_by=points.columns, how="left_anti"),
+            at_crowds(placed, spread_by=["first"], how="left_anti"),
+            group,
+        )
+        spot = ["crowd", "position"]
+        crowded = lookup(crowded, answers, spot, spread_by=points.columns, how="left")
+        found = stacked(ordinary, crowded)
+    else:
+        found = _covering_directly(points, placed, group)
+    return found.select(*points.columns, "n_covering", "first").fillna(0, ["n_covering"])

@@ -8,13 +8,14 @@ cells after the last shuffle; no sample ever becomes a DataFrame column.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.functions import cells
-from studyloom.functions.text import NOT_AVAILABLE
+from studyloom.functions.cells import first_cell
+from studyloom.functions.text import NOT_AVAILABLE, number
 from studyloom.operators.records import CONTRIBUTES, STUDY_KIND
 from studyloom.runtime.joins import Measured, lookup, measure, stacked
 from studyloom.runtime.ordering import first_per_key
 from studyloom.runtime.parallel import together
-from studyloom.runtime.skew import spread
+from studyloom.runtime.skew import key_hash, spread
+from studyloom.sources.rows import IS_ROW, with_cells
 from studyloom.sources.table_files import FILE, TableFiles
 from studyloom.sources.tables import Tables
 
@@ -50,6 +51,7 @@ def per_file(columns: DataFrame, *facts: str) -> DataFrame:
     """Some `sample_columns` per file: arrays of `slots`, `samples` and `facts` in header order."""
     in_order = F.sort_array(F.collect_list(F.struct("slot", "sample_id", *facts)))
     return columns.groupBy(*STUDY_FILE, "source_rank").agg(
+        (F.max("slot") + 1).alias("n_columns"),
         in_order["slot"].alias("slots"),
         in_order["sample_id"].alias("samples"),
         *(in_order[fact].alias(fact) for fact in facts),
@@ -68,10 +70,15 @@ def each_value(*facts: str) -> Column:
     return F.inline(F.arrays_zip("samples", "values", *facts)).alias("sample_id", "value", *facts)
 
 
+def copy_number(value: str) -> Column:
+    """A cell as a number, or null. Nearly all cells are 0, which is spared the parsing."""
+    return F.when(F.col(value) == "0", 0.0).otherwise(number(value))
+
+
 def gene_lines(files: TableFiles) -> DataFrame:
     """Every row of a study's files as its `gene` and its raw `line`."""
-    rows = files.measured_lines().where("n_cells <= n_columns")
-    gene = cells.first_cell(F.col("line")).alias("gene")
+    rows = files.measured_lines().where(IS_ROW)
+    gene = first_cell("line").alias("gene")
     return rows.select(*STUDY_FILE, "source_rank", gene, "line_no", "line")
 
 
@@ -107,14 +114,12 @@ def marked_cells(files: TableFiles) -> DataFrame:
     return each.withColumn("used", F.col("used") & is_first).drop("first_line")
 
 
-def _with_values(lines: DataFrame) -> DataFrame:
-    """Turn `line` and `slots` into `values`; a row without a line is a row of gaps."""
-    split = lines.withColumn("cells", F.explode(F.array(cells.split_cells(F.col("line")))))
-    gaps = F.array_repeat(F.lit(NOT_AVAILABLE), F.size("slots"))
-    picked = F.transform("slots", lambda slot: cells.cell_at("cells", slot))
+def with_values(lines: DataFrame) -> DataFrame:
+    """Turn `line` and `slots` into `values`. Without a line they are `filled` with NA."""
+    gaps = F.array_repeat(F.lit(NOT_AVAILABLE), F.size("samples"))
     filled = F.col("line").isNull()
-    rows = split.withColumns({"values": F.when(filled, gaps).otherwise(picked), "filled": filled})
-    return rows.drop("line", "cells", "slots")
+    values = {"values": F.when(filled, gaps).otherwise(F.col("cells")), "filled": filled}
+    return with_cells(lines).withColumns(values).drop("line", "cells")
 
 
 def first_gene_rows(files: TableFiles, columns: DataFrame, *facts: str) -> DataFrame:
@@ -122,7 +127,7 @@ def first_gene_rows(files: TableFiles, columns: DataFrame, *facts: str) -> DataF
     chosen = measure(per_file(columns, *facts).drop("source_rank"))
     lines = lookup(gene_lines(files), chosen, STUDY_FILE, spread_by=["line_no"], how="left_semi")
     firsts = first_per_key(lines, ["gene", *STUDY_FILE], ["line_no"])
-    return _with_values(lookup(firsts, chosen, STUDY_FILE, spread_by=["gene"]))
+    return with_values(lookup(firsts, chosen, STUDY_FILE, spread_by=["gene"]))
 
 
 def kept_blocks(files: TableFiles) -> Measured:
@@ -130,12 +135,11 @@ def kept_blocks(files: TableFiles) -> Measured:
     return measure(per_file(kept_columns(files)))
 
 
-def dense_gene_rows(files: TableFiles, kept: Measured) -> DataFrame:
+def dense_gene_lines(files: TableFiles, kept: Measured) -> DataFrame:
     """The merged matrices: one row for each gene of a study and each of its `kept_blocks`.
 
-    A block has the `samples` taken from that file and their `values`, which are all NA if it is
-    `filled` because the file lacks the gene. `gene_rank` and `gene_line` order the genes as first
-    seen, and `source_rank` orders a gene's blocks.
+    `line` is the gene's first in the block's file, or null if the file lacks the gene. `gene_rank`
+    and `gene_line` order the genes as first seen, and `source_rank` orders a gene's blocks.
     """
     file = [*STUDY_FILE, "source_rank"]
     lines = gene_lines(files)
@@ -149,11 +153,11 @@ def dense_gene_rows(files: TableFiles, kept: Measured) -> DataFrame:
     # One aggregation both picks a gene's first line and lays it on the grid.
     blocks = (
         stacked(lines, grid)
-        .groupBy("gene", *file)
+        .groupBy(key_hash(["gene", *file]), "gene", *file)
         .agg(
             F.min_by("line", "line_no").alias("line"),
             F.min("gene_rank").alias("gene_rank"),
             F.min("gene_line").alias("gene_line"),
         )
     )
-    return _with_values(lookup(blocks, kept, file, spread_by=["gene"]))
+    return lookup(blocks, kept, file, spread_by=["gene"])

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.cells import TAB, quote_genomic
 from studyloom.functions.text import blank_as_null, not_blank, or_empty, whole_number
-from studyloom.operators.records import SEVERAL_COLUMNS
+from studyloom.operators.records import SEVERAL_COLUMNS, STUDY_KIND
 from studyloom.runtime.ordering import first_per_key
+from studyloom.sources.rows import IS_ROW, with_columns
 from studyloom.sources.table_files import TableFiles
 
 # Columns of the mutation annotation format, by the names they have in results.
@@ -57,29 +58,20 @@ def first_mutations(files: TableFiles, *columns: str) -> DataFrame:
 
     Pass the result to `files.with_lines` to read the rows whole.
     """
-    rows = mutation_rows(files.where(SEVERAL_COLUMNS), *MUTATION, *columns).drop("is_sheet")
-    # The aggregate sorts by its keys, which is quickest with the most telling one in front.
-    keys = dict.fromkeys(("start_position", *MUTATION, "study_id", "kind"))
-    return first_per_key(rows, list(keys), ROW_ORDER, n_rows=F.count("*"))
+    rows = mutation_rows(files.where(SEVERAL_COLUMNS), *MUTATION, *columns)
+    return first_per_key(rows, [*STUDY_KIND, *MUTATION], ROW_ORDER, n_rows=F.count("*"))
 
 
-def checked_mutations(files: TableFiles) -> DataFrame:
-    """Typed mutation rows with `reason`: why a row is unfit for analysis, or null if it is fit."""
+def checked_mutations(lines: DataFrame) -> DataFrame:
+    """Type lines that have the slots of all `COLUMNS`. `reason` tells why one is unfit, if it is."""
     numbers = ("start_position", "end_position", "t_ref_count", "t_alt_count")
-    typed = mutation_rows(files, *COLUMNS).withColumns(
-        {name: whole_number(name) for name in numbers}
-        | {name: blank_as_null(name) for name in ("gene", "variant_classification")}
-    )
-    faults = [
-        F.when(F.col(name).isNull(), f"{COLUMNS[name]} is not a whole number")
-        if name in numbers
-        else F.when(F.col(name) == "", f"{COLUMNS[name]} is blank")
-        for name in MUTATION
-    ]
-    faults.append(F.when(F.col("start_position") > F.col("end_position"), "start is above end"))
-    return typed.withColumns(
-        {
-            "allele_fraction": allele_fraction(F.col("t_ref_count"), F.col("t_alt_count")),
-            "reason": F.coalesce(*faults),
-        }
+    typed = with_columns(lines, list(COLUMNS)).withColumns(
+        {name: whole_number(name) if name in numbers else blank_as_null(name) for name in COLUMNS}
     )
+    reason = F.when(~F.expr(IS_ROW), "more cells than columns")
+    for name in MUTATION:
+        fault = "is not a whole number" if name in numbers else "is blank"
+        reason = reason.when(F.col(name).isNull(), f"{COLUMNS[name]} {fault}")
+    reason = reason.when(F.col("start_position") > F.col("end_position"), "start is above end")
+    fraction = allele_fraction(F.col("t_ref_count"), F.col("t_alt_count"))
+    return typed.withColumns({"allele_fraction": fraction, "reason": reason})

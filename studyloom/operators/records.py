@@ -49,9 +49,9 @@ def merged_columns(files: DataFrame) -> DataFrame:
     return seen.select(*STUDY_KIND, kept["column_name"].alias("columns"))
 
 
-def aligned(files: TableFiles, layouts: DataFrame | Measured) -> TableFiles:
-    """The contributing files, whose `records` have a cell for each of the `merged_columns`."""
-    contributing = files.files.where(CONTRIBUTES)
-    placed = lookup(contributing, layouts, STUDY_KIND, spread_by=["source_id"])
-    slots = F.transform("columns", lambda name: slot_of("header", name))
-    return files.with_files(placed.withColumns({"slots": slots, "names": F.col("columns")}))
+def aligned(files: TableFiles, layouts: Measured) -> TableFiles:
+    """The files with a slot for each of the `columns` of their merged table, given in `layouts`."""
+    merged_table = layouts.frame.drop("columns").columns
+    placed = lookup(files.files, layouts, merged_table, spread_by=["source_id"])
+    slots = F.transform("columns", lambda name: F.get("slots", slot_of("names", name)))
+    return files.with_files(placed.withColumn("slots", slots).withColumn("names", F.col("columns")))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyloom.functions.kinds import MUTATION_KINDS
-from studyloom.functions.text import blank_as_null, not_blank, number, whole_number
+from studyloom.functions.text import blank_as_null, not_blank, whole_number
 from studyloom.operators import clinical, descriptors, intervals, matrices, segments, taxonomy
 from studyloom.operators.clinical import SAMPLE_KEY
 from studyloom.operators.mentions import rearranged_genes, sample_mentions
@@ -88,7 +88,7 @@ def gene_cna_frequency(spark: SparkSession, data: Data) -> DataFrame:
     calls = rows.select("study_id", "gene", F.explode("values").alias("value"))
     call = F.col("call")
     counts = (
-        calls.withColumn("call", number("value"))
+        calls.withColumn("call", matrices.copy_number("value"))
         .groupBy("study_id", "gene")
         .agg(
             F.count(call).alias("n_profiled"),
@@ -113,7 +113,7 @@ def sample_gene_alterations(spark: SparkSession, data: Data) -> DataFrame:
         files = matrices.study_matrices(tables, "cna")
         is_sample = F.col("sample_id") != matrices.ANNOTATION_COLUMN
         rows = matrices.first_gene_rows(files, matrices.kept_columns(files).where(is_sample))
-        call = number("value")
+        call = matrices.copy_number("value")
         change = F.when(call >= AMPLIFIED, "AMP").when(call <= DELETED, "DEL").alias("cna")
         cells = rows.select("study_id", "gene", matrices.each_value())
         return cells.select(*key, change).dropna(subset="cna")
@@ -161,7 +161,7 @@ def fraction_genome_altered(
 
 def mutation_copy_state(spark: SparkSession, data: Data) -> DataFrame:
     """Each merged mutation with the number of segments covering it, and the first one's mean."""
-    tables = Tables.open(spark, data).with_headers("mutations", "seg")
+    tables = Tables.open(spark, data).with_headers("mutations", "seg", shape=False)
     mutations = mutation_rows(tables.study_files("mutations"), *MUTATION)
     points = mutations.where(not_blank("sample_id")).select("study_id", *MUTATION).distinct()
     points = points.withColumns(

@@ -132,7 +132,7 @@ def orphan_sample_references(spark: SparkSession, data: Data) -> DataFrame:
 
 def patient_link_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Patients that only the merged samples name, or that only the merged patient table has."""
-    tables = Tables.open(spark, data).with_headers(*K.ENTITIES, "sheet")
+    tables = Tables.open(spark, data).with_headers(*K.ENTITIES, "sheet", shape=False)
     samples = clinical.merged_samples(tables).select(*SAMPLE_KEY, "patient_id")
     patients = tables.study_files("patient", "sheet").columns(patient_id=clinical.PATIENT_ID)
     sides = (

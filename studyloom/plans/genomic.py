@@ -13,6 +13,7 @@ from studyloom.runtime.ordering import with_position
 from studyloom.runtime.parallel import together
 from studyloom.runtime.skew import key_weights
 from studyloom.sinks.stored_table import store
+from studyloom.sources.rows import IS_ROW, RAW_RECORD, with_cell_count, with_cells
 from studyloom.sources.tables import Data, Tables
 
 
@@ -22,22 +23,19 @@ def merge_records(spark: SparkSession, data: Data, out: str | None = None) -> Da
     `cells` tells an empty cell from a column that the row's file lacks, which is null. The names
     that go with the cells are written to the table `<out>/record_columns`.
     """
-    files = Tables.open(spark, data).study_files(*RECORD_KINDS).where(records.CONTRIBUTES).pinned()
+    files = Tables.open(spark, data).study_files(*RECORD_KINDS)
+    files = files.where(records.CONTRIBUTES).pinned(shape=True)
     layouts = measure(records.merged_columns(files.files))
-    weights = key_weights(files.files, STUDY_KIND, "n_lines")
 
     def numbered() -> DataFrame:
-        lines = files.measured_lines().where("n_cells <= n_columns").drop("n_cells", "n_columns")
+        lines = with_cell_count(records.aligned(files, layouts).raw_records()).where(IS_ROW)
+        lines = lines.select(*STUDY_KIND, *ROW_ORDER, "source_id", *RAW_RECORD)
+        weights = key_weights(files.files, STUDY_KIND, "n_lines")
         return with_position(lines, STUDY_KIND, ROW_ORDER, "row_no", weights)
 
-    aligned, lines, _ = together(
-        spark,
-        lambda: records.aligned(files, layouts).pinned(),
-        numbered,
-        lambda: store(layouts.frame, f"{output_folder(spark, out)}/record_columns"),
-    )
-    rows = aligned.with_lines(lines).records(with_names=False)
-    return rows.select(*STUDY_KIND, "row_no", "source_id", "line_no", "cells")
+    names_table = f"{output_folder(spark, out)}/record_columns"
+    lines, _ = together(spark, numbered, lambda: store(layouts.frame, names_table))
+    return with_cells(lines).select(*STUDY_KIND, "row_no", "source_id", "line_no", "cells")
 
 
 def merge_segments(spark: SparkSession, data: Data) -> DataFrame:
@@ -71,5 +69,5 @@ def merge_matrices(spark: SparkSession, data: Data) -> DataFrame:
 def fill_missing(spark: SparkSession, data: Data) -> DataFrame:
     """The dense gene-by-sample view of each study's matrices, with NA `filled` into the gaps."""
     files = matrices.study_matrices(Tables.open(spark, data), *MATRIX_KINDS)
-    blocks = matrices.dense_gene_rows(files, matrices.kept_blocks(files))
+    blocks = matrices.with_values(matrices.dense_gene_lines(files, matrices.kept_blocks(files)))
     return blocks.select(*STUDY_KIND, "gene", matrices.each_value(), "filled")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyloom.functions import kinds as K
+from studyloom.functions.cells import count_cells, is_content
 from studyloom.functions.text import joined_values
 from studyloom.operators import attributes, clinical, descriptors, manifest, matrices, records
-from studyloom.runtime.joins import stacked
 from studyloom.runtime.lineage import output_folder, pin
 from studyloom.sinks.stored_table import store
 from studyloom.sources import folders
@@ -100,18 +100,16 @@ def column_census(spark: SparkSession, data: Data) -> DataFrame:
 def drop_empty_sources(spark: SparkSession, data: Data) -> DataFrame:
     """Each study's genomic files with their size, and whether a merge keeps or drops them."""
     tables = Tables.open(spark, data)
-    files = tables.files(*K.GENOMIC_KINDS)
-    files = files.with_files(files.files.select(*FILE, "header_no", "n_columns")).pinned()
-    rows = files.measured_lines().where("n_cells <= n_columns").select(*FILE, "line_no")
-    # Files of only comments have neither a header nor rows, but are reported too.
-    sizes = (
-        stacked(rows, files.files, tables.lines(*K.GENOMIC_KINDS).select(*FILE))
-        .groupBy(*FILE)
-        .agg(
-            F.coalesce(F.max("n_columns"), F.lit(0)).alias("n_columns"),
-            F.count("line_no").alias("n_rows"),
-        )
-    )
+    # Counting lines per width settles this in one pass, before the header's width is known.
+    width = F.when(is_content("line"), count_cells("line")).alias("width")
+    widths = tables.lines(*K.GENOMIC_KINDS).groupBy(*FILE, width)
+    widths = widths.agg(F.min("line_no").alias("first_line"), F.count("*").alias("n"))
+    tally = F.when(F.col("width").isNotNull(), F.struct("first_line", "width", "n"))
+    files = widths.groupBy(*FILE).agg(F.sort_array(F.collect_list(tally)).alias("tallies"))
+    n_columns = F.coalesce(F.get("tallies", 0)["width"], F.lit(0))
+    fitting = F.filter("tallies", lambda each: each["width"] <= n_columns)["n"]
+    n_rows = F.greatest(F.aggregate(fitting, F.expr("-1L"), lambda a, b: a + b), F.lit(0))
+    sizes = files.withColumns({"n_columns": n_columns, "n_rows": n_rows})
     kept = (F.col("n_rows") > 0) & F.expr(records.SEVERAL_COLUMNS)
     return sizes.join(tables.projects(), "source_id").select(
         "study_id", *FILE, "n_columns", "n_rows", kept.alias("kept")

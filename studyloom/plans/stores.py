@@ -40,28 +40,25 @@ def _is_since(moment: str, cutoff: datetime) -> Column:
 
 
 def load_mutation_table(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
-    """Load each study's valid mutation rows, typed, into the table `<out>/mutations`.
+    """Load each study's mutation rows, typed, into the table `<out>/mutations`.
 
-    The table is sorted into ranges of `study_id`, so a filter on a study reads only that study's
-    row groups while a large study still spreads over many files. Invalid rows and over-long lines
-    go to `<out>/mutation_quarantine` with their reason. A rerun replaces both tables.
+    Valid rows have `status` loaded, and are returned. Invalid rows and over-long lines form the
+    partition `quarantined`, with their `reason` and `line`. The table is sorted into ranges of
+    `study_id`, so a filter on a study reads only its row groups while a large study still spreads
+    over many files. A rerun replaces the table.
     """
-    out = output_folder(spark, out)
-    files = Tables.open(spark, data).study_files(*MUTATION_KINDS).pinned()
-    place = ["study_id", "kind", "source_id", "line_no"]
-    checked = mutations.checked_mutations(files)
-    valid = checked.where("reason IS NULL").select(*MUTATION_TABLE_COLUMNS)
-    valid = valid.repartitionByRange(*place).sortWithinPartitions(*place)
-    set_aside = stacked(
-        checked.dropna(subset="reason"),
-        files.overlong_lines().withColumn("reason", F.lit("more cells than columns")),
-    ).select(*place, "file_name", "reason", "line")
-    loaded, _ = together(
-        spark,
-        lambda: store(valid, f"{out}/mutations"),
-        lambda: store(set_aside.hint("rebalance"), f"{out}/mutation_quarantine"),
+    files = Tables.open(spark, data).study_files(*MUTATION_KINDS)
+    place, is_valid = ["study_id", "kind", "source_id", "line_no"], F.col("reason").isNull()
+    lines = files.raw_columns(**mutations.COLUMNS).repartitionByRange(*place)
+    rows = mutations.checked_mutations(lines).select(
+        *MUTATION_TABLE_COLUMNS,
+        "reason",
+        F.when(~is_valid, F.col("line")).alias("line"),
+        F.when(is_valid, "loaded").otherwise("quarantined").alias("status"),
     )
-    return loaded
+    table = StoredTable(spark, f"{output_folder(spark, out)}/mutations")
+    table.write(rows.sortWithinPartitions("status", *place), partition_by=["status"])
+    return table.read().where(F.col("status") == "loaded").select(*MUTATION_TABLE_COLUMNS)
 
 
 def add_samples(table: StoredTable, files: TableFiles) -> None:

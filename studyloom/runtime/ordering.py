@@ -19,7 +19,9 @@ def first_per_key(
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first"), *named)
+    # Such an aggregate sorts its input, which is quickest on a leading hash of the key.
+    groups = rows.groupBy(key_hash(keys), *keys)
+    firsts = groups.agg(F.min(F.struct(*order, *rest)).alias("first"), *named)
     return firsts.select(*keys, "first.*", *aggregates)
 
 

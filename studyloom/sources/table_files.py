@@ -6,14 +6,17 @@ join, so the plan is the same for ten files as for ten million.
 """
 
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions import cells
 from studyloom.runtime.joins import Measured, fan_out, lookup, measure
+from studyloom.sources.rows import IS_ROW, with_cell_count, with_cells, with_columns
 
 FILE = ("kind", "source_id", "file_name")
+SHAPE = ("has_rows", "has_short", "has_overlong")
 LISTING = ("study_id", "is_sheet", "source_rank")
 
 # What "first" means in a study: projects before sheets, then as listed, then as written.
@@ -21,49 +24,43 @@ FILE_ORDER = ("is_sheet", "source_rank", "file_name")
 SOURCE_ORDER = (*FILE_ORDER, "line_no")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file that has a header, from the lines that are neither blank nor comments.
-
-    `header` has every header cell. `names` has each name once and `slots` its 0-based place.
-    `has_rows`, `has_short` and `has_overlong` describe the lines below the header; a plan that
-    does not use them does not count cells.
-    """
-    width = F.col("width")
-    files = (
-        lines.withColumn("width", cells.count_cells(F.col("line")))
-        .groupBy(*FILE)
-        .agg(
-            F.min("line_no").alias("header_no"),
-            F.min_by("line", "line_no").alias("header_line"),
-            F.count("*").alias("n_lines"),
-            F.max(width).alias("widest"),
-            # The last of the narrowest lines is the header only if all others are over-long.
-            F.max(F.struct((-width).alias("minus_width"), "line_no")).alias("narrowest"),
-        )
-        .withColumn("header", cells.split_cells(F.col("header_line")))
-    )
-    n_columns = cells.count_cells(F.col("header_line"))
-    return files.select(
-        *FILE,
-        "header_no",
-        "header",
-        "n_lines",
+@cache
+def _header_columns() -> tuple[list[Column], list[Column]]:
+    width, n_columns = F.col("width"), cells.count_cells("header_line")
+    aggregates = [
+        F.min("line_no").alias("header_no"),
+        F.min_by("line", "line_no").alias("header_line"),
+        F.count("*").alias("n_lines"),
+        F.max(width).alias("widest"),
+        # The last of the narrowest lines is the header only if all others are over-long.
+        F.max(F.struct((-width).alias("minus_width"), "line_no")).alias("narrowest"),
+    ]
+    derived = [
         n_columns.alias("n_columns"),
         F.array_distinct("header").alias("names"),
-        cells.first_slots(F.col("header")).alias("slots"),
+        cells.first_slots("header").alias("slots"),
         (F.col("narrowest.line_no") != F.col("header_no")).alias("has_rows"),
         (-F.col("narrowest.minus_width") < n_columns).alias("has_short"),
         (F.col("widest") > n_columns).alias("has_overlong"),
-    )
+    ]
+    return aggregates, derived
 
 
-def _once(**columns: Column) -> Column:
-    """Columns that are computed one time per row.
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file that has a header, from the lines that are neither blank nor comments.
 
-    Catalyst would copy their expressions into every later filter and so split a line many times.
-    It does not look through a generator.
+    `header` has every header cell. `names` has each name once and `slots` its 0-based place.
+    The `SHAPE` columns describe the lines below the header; a plan that does not use them does
+    not count cells.
     """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    aggregates, derived = _header_columns()
+    return (
+        lines.withColumn("width", cells.count_cells("line"))
+        .groupBy("source_id", "file_name", "kind")
+        .agg(*aggregates)
+        .withColumn("header", cells.split_cells("header_line"))
+        .select(*FILE, "header_no", "header", "n_lines", *derived)
+    )
 
 
 @dataclass(frozen=True)
@@ -100,11 +97,15 @@ class TableFiles:
         """Only the files that meet `condition`."""
         return self.with_files(self.headers.where(condition))
 
-    def pinned(self) -> "TableFiles":
-        """Find the headers now, for callers that use them several times."""
+    def pinned(self, *, shape: bool = False) -> "TableFiles":
+        """Find the headers now, for callers that use them several times.
+
+        Finding the `SHAPE` columns as well means counting the cells of every line.
+        """
         if isinstance(self.headers, Measured):
             return self
-        return self.with_files(measure(self.files, fan_out=fan_out(self.key)))
+        files = self.files if shape else self.files.drop(*SHAPE)
+        return self.with_files(measure(files, fan_out=fan_out(self.key)))
 
     def in_studies(self, listings: DataFrame, *carried: str) -> "TableFiles":
         """Each file once for every study that lists its source in the matching role."""
@@ -118,45 +119,35 @@ class TableFiles:
         joined = lookup(self.lines, files, self.key, spread_by=["line_no"])
         return joined.where(F.col("line_no") > F.col("header_no")).drop("header_no")
 
+    def raw_columns(self, **names: Column | str) -> DataFrame:
+        """The `body`, with the slots of the named columns under the given aliases."""
+        return self.body(*(cells.slot_of("header", n).alias(alias) for alias, n in names.items()))
+
     def columns(self, **names: Column | str) -> DataFrame:
         """One row per table row, with the named columns under the given aliases.
 
         A cell is null if its file lacks the column and empty if its row is too short. A name
         may be an expression over the file, such as one that depends on its kind.
         """
-        slots = {alias: f"{alias}_slot" for alias in names}
-        body = self.body(
-            *(cells.slot_of("header", name).alias(slots[alias]) for alias, name in names.items())
-        )
-        rows = self._rows(body, cells.raw_cells(F.col("line")))
-        raw = {alias: cells.cell_at("cells", F.col(slot)) for alias, slot in slots.items()}
-        kept = [name for name in body.columns if name not in ("n_columns", *slots.values())]
-        text = {alias: cells.unquote(F.col(alias)) for alias in names}
-        return rows.withColumns(raw).select(*kept, _once(**text))
-
-    def records(self, *, with_names: bool = True) -> DataFrame:
-        """One row per table row, whole: `cells` has one entry for each of the file's `slots`."""
-        in_place = F.col("slots") == F.sequence(F.lit(0), F.col("n_columns") - 1)
-        moved = F.when(~in_place, F.col("slots")).alias("slots")
-        body = self.body(moved, "names") if with_names else self.body(moved)
-        rows = self._rows(body, cells.split_cells(F.col("line")))
-        shortfall = F.col("n_columns") - F.size("cells")
-        picked = F.transform("slots", lambda slot: cells.cell_at("cells", slot))
-        aligned = (
-            F.when(F.col("slots").isNotNull(), picked)
-            .when(shortfall > 0, F.concat("cells", F.array_repeat(F.lit(""), shortfall)))
-            .otherwise(F.col("cells"))
-        )
-        return rows.withColumn("cells", aligned).drop("slots", "n_columns")
+        return _only_rows(with_columns(self.raw_columns(**names), list(names)))
+
+    def raw_records(self, *file_columns: str) -> DataFrame:
+        """The `body`, with the file's `slots` unless they are simply all its columns."""
+        moved = F.expr("CASE WHEN slots != sequence(0, n_columns - 1) THEN slots END")
+        return self.body(moved.alias("slots"), *file_columns)
+
+    def records(self) -> DataFrame:
+        """One row per table row, whole: the file's `names`, and the row's `cells` for them."""
+        return _only_rows(with_cells(self.raw_records("names")))
 
     def measured_lines(self) -> DataFrame:
-        """The lines below each header with `n_cells` and the header's `n_columns`."""
-        return self.body().select("*", _once(n_cells=cells.count_cells(F.col("line"))))
+        """The `body`, with each line's `n_cells`."""
+        return with_cell_count(self.body())
 
     def overlong_lines(self) -> DataFrame:
         """The lines that have more cells than their header, and therefore are not rows."""
-        return self.where("has_overlong").measured_lines().where("n_cells > n_columns")
+        return self.where("has_overlong").measured_lines().where(f"NOT {IS_ROW}")
+
 
-    @staticmethod
-    def _rows(body: DataFrame, split: Column) -> DataFrame:
-        return body.select("*", _once(cells=split)).where(F.size("cells") <= F.col("n_columns"))
+def _only_rows(lines: DataFrame) -> DataFrame:
+    return lines.where(IS_ROW).drop("n_cells", "n_columns")

@@ -102,9 +102,9 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.load(name)
 
-    def with_headers(self, *kinds: str) -> "Tables":
+    def with_headers(self, *kinds: str, shape: bool = True) -> "Tables":
         """Find the headers of these kinds in one pass, for a job that reads them and no others."""
-        return replace(self, study_headers=self.study_files(*kinds).pinned().headers)
+        return replace(self, study_headers=self.study_files(*kinds).pinned(shape=shape).headers)
 
     def for_studies(self, studies: DataFrame | Measured) -> "Tables":
         """These tables with only the requests and sources of the given `study_id` values."""
@@ -157,7 +157,7 @@ class Tables:
 
     def content_lines(self, *kinds: str) -> DataFrame:
         """The `lines` that are headers or rows, as opposed to blanks and comments."""
-        return self.lines(*kinds).where(is_content(F.col("line")))
+        return self.lines(*kinds).where(is_content("line"))
 
 
 # What every job takes as its input: a folder of Parquet tables, or tables that are already open.

@@ -35,7 +35,7 @@ def evaluate(spark, values, schema, *columns):
 
 
 def test_all_readers_agree_on_every_short_line(spark):
-    lines, line = every_text('"\ta', 7), F.col("line")
+    lines, line = every_text('"\ta', 7), "line"
     readers = [
         cells.split_cells(line),
         F.transform(cells.raw_cells(line), cells.unquote),
@@ -49,21 +49,21 @@ def test_all_readers_agree_on_every_short_line(spark):
 
 def test_a_huge_quoted_cell_does_not_exhaust_the_stack(spark):
     line = 'a\t"' + 'x""\t' * 200_000 + '"\tb'
-    [row] = evaluate(spark, [line], "line string", cells.split_cells(F.col("line")))
+    [row] = evaluate(spark, [line], "line string", cells.split_cells("line"))
     assert row[0] == ["a", 'x"\t' * 200_000, "b"]
 
 
 @pytest.mark.parametrize("quote", [cells.quote_clinical, cells.quote_genomic])
 def test_written_cells_read_back_unchanged(spark, quote):
     rows = [list(pair) for pair in product(every_text('"\t#', 3), repeat=2)]
-    written = cells.join_cells(F.transform("cells", quote))
-    back = evaluate(spark, rows, "cells array<string>", cells.split_cells(written))
-    assert [row[0] for row in back] == rows
+    frame = spark.createDataFrame([(row,) for row in rows], "cells array<string>")
+    written = frame.select(cells.join_cells(F.transform("cells", quote)).alias("line"))
+    assert [row[0] for row in written.select(cells.split_cells("line")).collect()] == rows
 
 
 def test_only_the_first_of_a_repeated_name_counts(spark):
     headers = [list(names) for n in range(1, 5) for names in product(["b", "a", ""], repeat=n)]
-    found = evaluate(spark, headers, "header array<string>", cells.first_slots(F.col("header")))
+    found = evaluate(spark, headers, "header array<string>", cells.first_slots("header"))
     assert [row[0] for row in found] == [sorted({h.index(name) for name in h}) for h in headers]
 
 

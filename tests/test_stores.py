@@ -68,7 +68,7 @@ def test_loaded_and_quarantined_rows_account_for_every_line(spark, mixed_data, t
     place = ["study_id", "kind", "source_id", "line_no"]
     for _ in range(2):
         loaded = stores.load_mutation_table(spark, mixed_data, str(tmp_path))
-    set_aside = stored(spark, tmp_path, "mutation_quarantine")
+    set_aside = stored(spark, tmp_path, "mutations").where("status = 'quarantined'")
     lines = run_terms(
         f"""SELECT {", ".join(place)} FROM body_lines JOIN projects USING (source_id)
             WHERE kind IN ('mutations', 'uncalled')""",

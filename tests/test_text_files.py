@@ -26,6 +26,7 @@ def write(spark, out, lines=LINES, *, whole_folders=True, text="text"):
         for number, line in enumerate(held)
     ]
     frame = spark.createDataFrame(rows[::-1], "name string, number int, text string")
+    frame = frame.repartitionByRange("name", "number").sortWithinPartitions("name", "number")
     frame = frame.withColumn("text", F.expr(text))
     files = write_text(
         spark, [lambda: frame], ["name"], F.col("name"), str(out), whole_folders=whole_folders
