@@ -9,6 +9,9 @@ _BOOLEAN = r"(?i)\A(true|false)\z"
 
 NOT_AVAILABLE = "NA"
 
+# The usual spellings of the human genome builds, in lower case.
+BUILD_SPELLINGS = {"hg19": ("hg19", "grch37", "b37", "37"), "hg38": ("hg38", "grch38", "b38", "38")}
+
 
 def _column(text: Column | str) -> Column:
     return F.col(text) if isinstance(text, str) else text
@@ -54,6 +57,13 @@ def number(text: Column | str) -> Column:
     return F.when(is_number(text), _column(text).try_cast("double"))
 
 
+def genome_build(text: Column | str) -> Column:
+    """A genome build under its `hg` name. Unknown builds are only trimmed."""
+    stated = F.trim(text)
+    known = (F.when(F.lower(stated).isin(*ways), name) for name, ways in BUILD_SPELLINGS.items())
+    return F.coalesce(*known, stated)
+
+
 def joined_values(value: Column | str, separator: str = ";") -> Column:
     """Aggregate: the group's distinct values, sorted and joined; empty if there are none."""
     return F.array_join(F.sort_array(F.collect_set(value)), separator)

@@ -67,7 +67,7 @@ def entity_files(
 
     The dictionary decides which columns of a sheet describe samples; no other file needs it.
     """
-    file = [*files.key, *files.carried, "header_no", "n_columns", "entity"]
+    file = [*files.key, *files.carried, "header_no", "n_columns", "n_lines", "entity"]
     columns = files.files.withColumn("entity", entities_served(entities)).select(
         *file, "header", F.explode(F.arrays_zip("slots", "names")).alias("column")
     )

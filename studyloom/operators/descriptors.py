@@ -1,6 +1,7 @@
 """Descriptors and case lists: `key: value` files, merged as sets of values per key."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from studyloom.functions.kinds import CASE_KINDS, FILE_NAMES, NAME_SUFFIXES, cas
 from studyloom.functions.text import joined_values, or_empty
 from studyloom.operators.taxonomy import cancer_types
 from studyloom.runtime.joins import lookup
+from studyloom.runtime.skew import key_weights
 from studyloom.sources.tables import Tables
 
 # Descriptor keys whose values are merged across projects.
@@ -83,8 +85,10 @@ def fields(lines: DataFrame) -> DataFrame:
 def study_fields(tables: Tables, *kinds: str) -> DataFrame:
     """The non-empty `fields` of these kinds under each study that lists their project."""
     projects = tables.projects().select("source_id", "study_id")
-    lines = lookup(tables.lines(*kinds), projects, ["source_id"], spread_by=["line_no"])
-    return fields(lines).where(F.col("value") != "")
+    lines, source = tables.lines(*kinds), ["source_id"]
+    weights = partial(key_weights, lines, source)
+    listed = lookup(lines, projects, source, spread_by=["file_name", "line_no"], weights=weights)
+    return fields(listed).where(F.col("value") != "")
 
 
 def members(list_fields: DataFrame) -> DataFrame:

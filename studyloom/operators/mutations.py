@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.cells import TAB, quote_genomic
+from studyloom.functions.kinds import MUTATION_KINDS
 from studyloom.functions.text import blank_as_null, not_blank, or_empty, whole_number
-from studyloom.operators.records import SEVERAL_COLUMNS, STUDY_KIND
+from studyloom.operators.records import CONTRIBUTES, SEVERAL_COLUMNS, STUDY_KIND, aligned
+from studyloom.runtime.joins import Measured, stacked
 from studyloom.runtime.ordering import first_per_key
 from studyloom.sources.rows import IS_ROW, with_columns
 from studyloom.sources.table_files import TableFiles
@@ -23,6 +25,7 @@ COLUMNS = {
     "t_ref_count": "t_ref_count",
     "t_alt_count": "t_alt_count",
 }
+BUILD_COLUMN = "NCBI_Build"
 SILENT = "Silent"
 
 VARIANT = ("chromosome", "start_position", "end_position", "reference_allele", "tumor_seq_allele2")
@@ -32,9 +35,10 @@ MUTATION = ("sample_id", *VARIANT)
 ROW_ORDER = ("source_rank", "line_no")
 
 
-def mutation_rows(files: TableFiles, *columns: str) -> DataFrame:
+def mutation_rows(files: TableFiles, *columns: str, with_line: bool = False) -> DataFrame:
     """The rows of mutation files with the given `COLUMNS`. Missing key cells read as empty."""
     rows = files.columns(**{name: COLUMNS[name] for name in columns})
+    rows = rows if with_line else rows.drop("line")
     return rows.withColumns({name: or_empty(name) for name in columns if name in MUTATION})
 
 
@@ -58,12 +62,25 @@ def first_mutations(files: TableFiles, *columns: str) -> DataFrame:
 
     Pass the result to `files.with_lines` to read the rows whole.
     """
-    rows = mutation_rows(files.where(SEVERAL_COLUMNS), *MUTATION, *columns)
+    rows = mutation_rows(files.where(SEVERAL_COLUMNS), *MUTATION, *columns, with_line=True)
     return first_per_key(rows, [*STUDY_KIND, *MUTATION], ROW_ORDER, n_rows=F.count("*"))
 
 
+def merged_lines(files: TableFiles, layouts: Measured, *, dedup: bool) -> DataFrame:
+    """The `raw_records` of each study's merged files, aligned to their `merged_columns`.
+
+    With `dedup`, mutation files keep only their `first_mutations`.
+    """
+    placed = aligned(files.where(CONTRIBUTES), layouts)
+    if not dedup:
+        return placed.raw_records()
+    placed, is_mutation = placed.pinned(), F.col("kind").isin(*MUTATION_KINDS)
+    firsts = placed.with_lines(first_mutations(files.where(is_mutation)))
+    return stacked(placed.where(~is_mutation).raw_records(), firsts.raw_records())
+
+
 def checked_mutations(lines: DataFrame) -> DataFrame:
-    """Type lines that have the slots of all `COLUMNS`. `reason` tells why one is unfit, if it is."""
+    """Type lines that have the slots of all `COLUMNS`. `reason` tells why one is unfit."""
     numbers = ("start_position", "end_position", "t_ref_count", "t_alt_count")
     typed = with_columns(lines, list(COLUMNS)).withColumns(
         {name: whole_number(name) if name in numbers else blank_as_null(name) for name in COLUMNS}

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.functions import kinds as K
-from studyloom.functions.text import is_filled, not_blank, whole_number
+from studyloom.functions.text import genome_build, is_filled, not_blank, whole_number
 from studyloom.operators import clinical, intervals, matrices, records, segments
 from studyloom.operators.clinical import SAMPLE_KEY
+from studyloom.operators.descriptors import BUILD_KEY, study_fields
 from studyloom.operators.mentions import sample_mentions
-from studyloom.operators.mutations import MUTATION, ROW_ORDER, mutation_rows
+from studyloom.operators.mutations import BUILD_COLUMN, MUTATION, ROW_ORDER, mutation_rows
 from studyloom.operators.records import STUDY_KIND
 from studyloom.runtime.joins import lookup, stacked
 from studyloom.runtime.lineage import pin
 from studyloom.runtime.ordering import first_per_key
+from studyloom.runtime.parallel import together
 from studyloom.sources.tables import Data, Tables
 
 
@@ -144,3 +146,52 @@ def patient_link_audit(spark: SparkSession, data: Data) -> DataFrame:
     problem = F.when(F.col("n_samples") == 0, "no_samples").otherwise("no_patient_row")
     one_sided = sides.where("n_samples = 0 OR n_patient_rows = 0")
     return one_sided.select("study_id", "patient_id", problem.alias("problem"), "n_samples")
+
+
+def repeated_record_report(spark: SparkSession, data: Data) -> DataFrame:
+    """Per study, kind and project: fusion, SV and segment rows that repeat an earlier one.
+
+    Nothing ever deduplicates these kinds, so each repeat inflates the merged study's counts. Rows
+    are the same if their non-empty cells are, whatever the order of their files' columns.
+    """
+    files = Tables.open(spark, data).study_files("fusions", "sv", "seg")
+    filled = F.filter(F.arrays_zip("names", "cells"), lambda cell: cell["cells"] != "")
+    content = F.unhex(F.sha2(F.to_json(F.sort_array(filled)), 256)).alias("content")
+    rows = files.where(records.SEVERAL_COLUMNS).records()
+    project = [*STUDY_KIND, "source_id"]
+    offers = pin(rows.groupBy(content, *project, "source_rank").count())
+    firsts = first_per_key(offers.drop("count"), [*STUDY_KIND, "content"], ["source_rank"])
+    n_rows, n_distinct, n_new = F.sum("count"), F.count("count"), F.count_if(F.isnull("count"))
+    return (
+        stacked(offers, firsts)
+        .groupBy(*project)
+        .agg(
+            n_rows.alias("n_rows"),
+            n_new.alias("n_new"),
+            (n_rows - n_distinct).alias("n_within"),
+            (n_distinct - n_new).alias("n_across"),
+        )
+    )
+
+
+def genome_build_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """The genome builds that each study's mutation rows and segment descriptors claim.
+
+    Positions of different builds cannot be compared, yet a merge concatenates them without a word.
+    `mixed` marks the rows of a study that has more than one build, once spellings are unified.
+    """
+    tables = Tables.open(spark, data)
+    rows, fields = together(
+        spark,
+        lambda: tables.study_files(*K.MUTATION_KINDS).columns(value=BUILD_COLUMN),
+        lambda: study_fields(tables, "seg_meta").where(F.col("key") == BUILD_KEY),
+    )
+    build = genome_build("value").alias("build")
+    claims = stacked(rows, fields).select(*STUDY_KIND, "source_id", build).where(is_filled("build"))
+    counts = pin(
+        claims.groupBy(*STUDY_KIND, "build").agg(
+            F.count_distinct("source_id").alias("n_sources"), F.count("*").alias("n_claims")
+        )
+    )
+    studies = counts.groupBy("study_id").agg((F.min("build") != F.max("build")).alias("mixed"))
+    return lookup(counts, studies, ["study_id"], spread_by=["build"])

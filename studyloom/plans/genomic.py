@@ -17,25 +17,35 @@ from studyloom.sources.rows import IS_ROW, RAW_RECORD, with_cell_count, with_cel
 from studyloom.sources.tables import Data, Tables
 
 
-def merge_records(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+def merge_records(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    *,
+    fill: str | None = None,
+    dedup_mutations: bool = False,
+) -> DataFrame:
     """Each study's mutation, fusion and structural-variant rows, united by column name.
 
-    `cells` tells an empty cell from a column that the row's file lacks, which is null. The names
-    that go with the cells are written to the table `<out>/record_columns`.
+    `cells` tells an empty cell from a column that the row's file lacks, which is null or `fill`.
+    The names that go with the cells are written to the table `<out>/record_columns`.
     """
     files = Tables.open(spark, data).study_files(*RECORD_KINDS)
     files = files.where(records.CONTRIBUTES).pinned(shape=True)
     layouts = measure(records.merged_columns(files.files))
 
     def numbered() -> DataFrame:
-        lines = with_cell_count(records.aligned(files, layouts).raw_records()).where(IS_ROW)
-        lines = lines.select(*STUDY_KIND, *ROW_ORDER, "source_id", *RAW_RECORD)
+        lines = with_cell_count(mutations.merged_lines(files, layouts, dedup=dedup_mutations))
+        lines = lines.where(IS_ROW).select(*STUDY_KIND, *ROW_ORDER, "source_id", *RAW_RECORD)
         weights = key_weights(files.files, STUDY_KIND, "n_lines")
         return with_position(lines, STUDY_KIND, ROW_ORDER, "row_no", weights)
 
     names_table = f"{output_folder(spark, out)}/record_columns"
     lines, _ = together(spark, numbered, lambda: store(layouts.frame, names_table))
-    return with_cells(lines).select(*STUDY_KIND, "row_no", "source_id", "line_no", "cells")
+    rows = with_cells(lines).select(*STUDY_KIND, "row_no", "source_id", "line_no", "cells")
+    if fill is None:
+        return rows
+    return rows.withColumn("cells", F.transform("cells", lambda c: F.coalesce(c, F.lit(fill))))
 
 
 def merge_segments(spark: SparkSession, data: Data) -> DataFrame:

@@ -19,6 +19,8 @@ _OVERHEAD_BYTES = 16
 # If a key has more matches than this, rows are dealt out before a broadcast join multiplies them.
 _MAX_LOCAL_FAN_OUT = 256
 
+_SALTS_PER_PARTITION = 8
+
 
 def _row_bytes(schema: StructType) -> Column:
     terms = [f"{_OVERHEAD_BYTES * len(schema)}L"]
@@ -76,6 +78,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "inner",
+    weights: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` without ever sending all rows of one key to one task.
 
@@ -83,6 +86,9 @@ def lookup(
     joined by shuffle with its hot keys salted. `spread_by` names columns of `rows` that vary
     within a key; salts are their hash, so a retried task makes the same choice. `how` is inner,
     left, left_semi or left_anti.
+
+    Salting needs the `key_weights` of `rows`. Unless `weights` has a cheap way to them, the rows
+    are written down first, so that counting them does not repeat the work behind them.
     """
     limit = settings.broadcast_bytes(rows.sparkSession)
     if isinstance(table, Measured) and table.narrowed and table.n_bytes > limit > 0:
@@ -90,7 +96,9 @@ def lookup(
     if isinstance(table, DataFrame):
         table = measure(table, fan_out=fan_out(on))
     if table.n_bytes > limit:
-        return _salted_join(rows, table.frame, on, spread_by, how)
+        rows = rows if weights else pin_as_table(rows)
+        salt_counts = _salt_counts(weights() if weights else key_weights(rows, on), table.frame, on)
+        return _salted_join(rows, table.frame, salt_counts, on, spread_by, how)
     if (table.metrics.get("fan_out") or 0) > _MAX_LOCAL_FAN_OUT:
         rows = spread(rows, *on, *spread_by)
     return rows.join(F.broadcast(table.frame), list(on), how)
@@ -105,21 +113,29 @@ def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
 
 
-def _salt_counts(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def _salt_counts(weights: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Into how many parts to split each key whose share of the join's output is too large."""
-    left = key_weights(rows, on).withColumnRenamed("weight", "n_rows")
+    spark = table.sparkSession
+    left = weights.withColumnRenamed("weight", "n_rows")
     right = key_weights(table, on).withColumnRenamed("weight", "n_matches")
     output = F.col("n_rows").cast("double") * F.coalesce("n_matches", F.lit(1))
     hot = heaviest(left.join(right, "key_hash", "left").withColumn("weight", output))
-    parts = F.ceil(F.col("weight") / settings.task_rows(rows.sparkSession))
-    return hot.select("key_hash", F.least(parts, "n_rows").alias("n_salts"))
+    parts = F.ceil(F.col("weight") / settings.task_rows(spark))
+    # More parts than this could not spread any better, and each one copies the key's matches.
+    useful = F.lit(_SALTS_PER_PARTITION * settings.shuffle_partitions(spark))
+    return pin(hot.select("key_hash", F.least(parts, "n_rows", useful).alias("n_salts")))
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
+    rows: DataFrame,
+    table: DataFrame,
+    salt_counts: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
 ) -> DataFrame:
     # At most MAX_HOT_KEYS rows of two numbers.
-    salt_counts = F.broadcast(pin(_salt_counts(rows, table, on)))
+    salt_counts = F.broadcast(salt_counts)
     n_salts = F.coalesce("n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

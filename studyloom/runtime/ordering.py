@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.runtime.joins import lookup
-from studyloom.runtime.lineage import pin
+from studyloom.runtime.lineage import pin_as_table
 from studyloom.runtime.skew import heaviest, key_hash, key_weights
 
 
@@ -85,7 +85,8 @@ def _scan_in_ranges(
     maxima: Mapping[str, Column],
 ) -> DataFrame:
     # Range bounds come from a sample, so both readers below must see one and the same cut.
-    ranged = pin(rows.repartitionByRange(*group, *order).withColumn("part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*group, *order)
+    ranged = pin_as_table(ranged.withColumn("part", F.spark_partition_id()))
     part = [*group, "part"]
     totals = ranged.groupBy(*part).agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),

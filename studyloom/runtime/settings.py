@@ -27,3 +27,9 @@ def range_bytes(spark: SparkSession) -> int:
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for work whose cost does not show in the size of its input rows."""
     return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

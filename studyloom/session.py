@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # One merge generates several hundred classes, and jobs share most of theirs.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The jobs bring no JVM code, and without a loader per session a class is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Capturing a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

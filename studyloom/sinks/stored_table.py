@@ -11,7 +11,7 @@ the owner's retention policy to remove.
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from studyloom.runtime import storage
 from studyloom.runtime.joins import lookup, measure
 from studyloom.runtime.lineage import empty_frame
 from studyloom.runtime.ordering import first_per_key
+from studyloom.runtime.skew import key_weights
 
 # After this many changes they are folded into a new full version, which keeps reads cheap.
 MAX_CHANGES = 12
@@ -56,9 +57,9 @@ class StoredTable:
             replaced = self._union(replacing, "replaces", None)
             keys = replaced.drop("version").columns
             latest = replaced.groupBy(*keys).agg(F.max("version").alias("replaced_in"))
-            rows = lookup(rows, latest, keys, spread_by=rows.columns, how="left").where(
-                F.col("replaced_in").isNull() | (F.col("replaced_in") <= F.col("version"))
-            )[rows.columns]
+            weights = partial(key_weights, rows, keys)
+            marked = lookup(rows, latest, keys, spread_by=rows.columns, how="left", weights=weights)
+            rows = marked.where("replaced_in IS NULL OR replaced_in <= version")[rows.columns]
         return rows.drop("version")
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "StoredTable":

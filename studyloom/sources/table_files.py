@@ -91,7 +91,7 @@ class TableFiles:
         This lets a row cross a shuffle as its raw line, its most compact form, and be split after.
         """
         known = (name for name in self.carried if name in lines.columns)
-        return TableFiles(lines, self.headers, key=(*self.key, *known))
+        return TableFiles(lines, self.pinned().headers, key=(*self.key, *known))
 
     def where(self, condition: Column | str) -> "TableFiles":
         """Only the files that meet `condition`."""
@@ -116,9 +116,14 @@ class TableFiles:
         """The lines below each header, with `n_columns` and the given facts about their file."""
         wanted = dict.fromkeys((*self.key, *self.carried, "header_no", "n_columns"))
         files = self.headers.select(*wanted, *file_columns)
-        joined = lookup(self.lines, files, self.key, spread_by=["line_no"])
+        joined = lookup(self.lines, files, self.key, spread_by=["line_no"], weights=self._weights)
         return joined.where(F.col("line_no") > F.col("header_no")).drop("header_no")
 
+    def _weights(self) -> DataFrame:
+        if not isinstance(self.headers, Measured):
+            return key_weights(self.lines, self.key)
+        return key_weights(self.files.select(*self.key, "n_lines").distinct(), self.key, "n_lines")
+
     def raw_columns(self, **names: Column | str) -> DataFrame:
         """The `body`, with the slots of the named columns under the given aliases."""
         return self.body(*(cells.slot_of("header", n).alias(alias) for alias, n in names.items()))

@@ -37,6 +37,7 @@ POOLS = {
     "Tumor_Seq_Allele2": ["C", "C", "C", "C", "-"],
     "Tumor_Sample_Barcode": [*SAMPLES, *SAMPLES[:3] * 3],
     "Variant_Classification": ["Silent", "silent", "Missense_Mutation", ""],
+    "NCBI_Build": ["GRCh37", "GRCh37", " 37", "NA", "", "mm10"],
     "t_ref_count": ["0", "7", "30", "NA"],
     "t_alt_count": ["0", "3", "03", "12", ""],
     "Sample_Id": SAMPLES,
@@ -50,7 +51,7 @@ POOLS = {
     "seg.mean": NUMBERS,
 }
 CLINICAL = ["SAMPLE_ID", "PATIENT_ID", "ONCOTREE_CODE", "SEX", "SCORE", "Score", "FLAG", "NOTE"]
-MUTATION = [*mutations.COLUMNS.values(), "Note", '"a\tb"']
+MUTATION = [*mutations.COLUMNS.values(), "NCBI_Build", "Note", '"a\tb"']
 SEGMENT = list(segments.COLUMNS.values())
 COLUMNS = {
     "sample": CLINICAL,

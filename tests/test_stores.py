@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from studyloom.plans import genomic, publishing, scans, stores
 from studyloom.sinks import stored_table
 from studyloom.sinks.stored_table import StoredTable
-from tests.support import bag, run_terms
+from tests.support import bag, project_tables, run_terms, write_tables
 
 
 @pytest.fixture
@@ -113,3 +113,15 @@ def test_validation_reports_files_and_writes_no_study(spark, mixed_data, tmp_pat
     assert faults.where("file_name IS NULL").isEmpty()
     assert bag(faults[["study_id"]].distinct()) == bag(verdicts.where("NOT ok_strict")[["study_id"]])
     assert [path.name for path in tmp_path.iterdir()] == ["_reports"]
+
+
+def test_merged_records_can_be_filled_and_deduplicated(spark, tmp_path):
+    files = {
+        (1, "data_mutations_extended.txt"): "Chromosome|Note\n1|first\n2",
+        (2, "data_mutations_extended.txt"): "Depth|Chromosome\n80|1\n35|X",
+    }
+    data = write_tables(tmp_path, project_tables({"s": [1, 2]}, files))
+    rows = genomic.merge_records(spark, data, fill="NA", dedup_mutations=True)
+    assert bag(rows.select("row_no", "cells")) == bag(
+        [(1, ["1", "first", "NA"]), (2, ["2", "", "NA"]), (3, ["X", "NA", "35"])]
+    )
