@@ -2,7 +2,7 @@
 
 Evidence is pooled over all studies, since one study has too few rows to judge by. A column is
 described by three bags of tokens: the words of its name and definition, its values, and the files
-that have it. Synonyms use like words for like values, and seldom stand in the same file.
+that have it. Synonyms use like words for like values, and some files have one without the other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,9 @@ COLUMN = ("entity", "attribute")
 
 MIN_WORD_SIMILARITY = 0.4
 MIN_VALUE_OVERLAP = 0.5
-MAX_SHARED_FILES = 0.1
+
+# Columns that nearly always come together are meant to differ, and leave no gaps to close.
+MAX_SHARED_FILES = 0.9
 
 # Words that say nothing about what a column holds.
 STOP_WORDS = ("", "a", "an", "and", "as", "at", "by", "for", "from", "in", "of", "on", "the", "to")
@@ -87,11 +89,26 @@ def _nominations(tokens: DataFrame) -> DataFrame:
     return others.select(*COLUMN, "suggested_attribute").distinct()
 
 
-def synonyms(columns: DataFrame, rows: DataFrame) -> DataFrame:
-    """Pairs of `attribute` and the more common `suggested_attribute`, with their evidence.
+def _towards_dictionary(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    sides, marked = ("attribute", "suggested_attribute"), pairs
+    for side in sides:
+        agreed = dictionary.select(F.col("attribute").alias(f"agreed_{side}"))
+        marked = marked.join(agreed, F.col(side) == F.col(f"agreed_{side}"), "left")
+    is_agreed = F.col("agreed_attribute").isNotNull()
+    turned = {
+        side: F.when(is_agreed, F.col(other)).otherwise(F.col(side))
+        for side, other in (sides, sides[::-1])
+    }
+    undecided = marked.where(~is_agreed | F.col("agreed_suggested_attribute").isNull())
+    return undecided.withColumns(turned).select(*pairs.columns)
+
+
+def synonyms(columns: DataFrame, rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Pairs of `attribute` and the `suggested_attribute` to rename it to, with their evidence.
 
     `columns` has one row per file and column with its `definition`; `rows` are whole clinical
-    rows. Names that differ only in a number, such as `DRUG_1` and `DRUG_2`, are a series.
+    rows. Names that differ only in a number, such as `DRUG_1` and `DRUG_2`, are a series. Two
+    attributes of the dictionary are never synonyms, and one of them is never renamed.
     """
     tokens = measure(_tokens(columns, rows))
     own = lookup(tokens.frame, _nominations(tokens.frame), COLUMN, spread_by=["token"])
@@ -121,4 +138,4 @@ def synonyms(columns: DataFrame, rows: DataFrame) -> DataFrame:
         & (F.col("shared_files") <= MAX_SHARED_FILES)
     )
     reason = F.when(name == other, "spelling").when(alike & ~in_series, "meaning")
-    return evidence.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return _towards_dictionary(evidence.withColumn("reason", reason).dropna(), dictionary)

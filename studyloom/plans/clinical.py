@@ -166,8 +166,8 @@ def source_contributions(spark: SparkSession, data: Data) -> DataFrame:
 def suggest_attribute_matches(spark: SparkSession, data: Data) -> DataFrame:
     """Pairs of columns in a merged clinical table that probably hold the same thing.
 
-    `attribute` could be renamed to the more common `suggested_attribute`, which the same study
-    also has. `reason` is `spelling` if the names differ only in case and punctuation, and
+    `attribute` could be renamed to the agreed or more common `suggested_attribute`, which the same
+    study also has. `reason` is `spelling` if the names differ only in case and punctuation, and
     `meaning` if definitions and values agree. The three measures behind it run from 0 to 1.
     """
     tables = Tables.open(spark, data)
@@ -176,7 +176,7 @@ def suggest_attribute_matches(spark: SparkSession, data: Data) -> DataFrame:
         lambda: pin(attributes.offered_definitions(tables).where("attribute IS NOT NULL")),
         lambda: clinical.study_entity_files(tables, ENTITIES).records(),
     )
-    pairs = synonyms(columns, rows)
+    pairs = synonyms(columns, rows, tables["attribute_dictionary"])
     present = columns.select(*ATTRIBUTE_KEY).distinct()
     suggested = present.withColumnRenamed("attribute", "suggested_attribute")
     found = lookup(present, pairs, ["entity", "attribute"], spread_by=["study_id"])

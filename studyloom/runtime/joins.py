@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -20,6 +21,7 @@ _OVERHEAD_BYTES = 16
 _MAX_LOCAL_FAN_OUT = 256
 
 _SALTS_PER_PARTITION = 8
+_METRICS_SECONDS = 20
 
 
 def _row_bytes(schema: StructType) -> Column:
@@ -54,14 +56,23 @@ class Measured:
         return replace(self, frame=self.frame.where(condition), narrowed=True)
 
 
+def _reported(observation: Observation) -> dict[str, Any] | None:
+    """The metrics, unless they were lost: a busy application drops the events that carry them."""
+    received = []
+    waiting = Thread(target=lambda: received.append(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_METRICS_SECONDS)
+    return received[0] if received else None
+
+
 def measure(
     table: DataFrame, keep: Callable[[DataFrame], DataFrame] = pin, **metrics: Column
 ) -> Measured:
     """Compute and `keep` a table, and take its size and any further aggregates in the same pass."""
     wanted = {"n_rows": F.count("*"), "n_bytes": F.sum(_row_bytes(table.schema)), **metrics}
-    observation = Observation()
-    frame = keep(table.observe(observation, *(each.alias(name) for name, each in wanted.items())))
-    seen = observation.get
+    observation, named = Observation(), [each.alias(name) for name, each in wanted.items()]
+    frame = keep(table.observe(observation, *named))
+    seen = _reported(observation) or frame.agg(*named).first().asDict()
     return Measured(frame, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 
 

@@ -117,20 +117,27 @@ def test_synonyms_are_suggested_but_not_series_neighbours_or_unlike_values(spark
         "DRUG_1": ("Drug given", "none"),
         "LEFT_SIZE": ("Size of the lobe", "12"),
         "RIGHT_SIZE": ("Size of the lobe", "12"),
+        "READ_DEPTH": ("Mean read depth", "300"),
+        "PROJECT_LEAD": ("Lead to contact", "nobody"),
     }
     rare = {
         "TUMOR_CONTENT": ("Tumor cell share", "0.65"),
         "DRUG_2": ("Drug given", "none"),
         "Left size": ("", "small"),
         "CELL_SHARE_METHOD": ("Share of tumour cells: method", "by eye"),
+        "COVERAGE": ("Mean read depth", "310"),
+        "ORDER_LEAD": ("Lead to contact", "nobody"),
     }
     layouts = {1: common, 2: common, 3: rare}
     files = {(n, "data_clinical_sample.txt"): file(n, columns) for n, columns in layouts.items()}
-    data = write_tables(tmp_path, project_tables({"both": [1, 3], "one": [1, 2]}, files))
-    found = suggest_attribute_matches(spark, data)
+    tables = project_tables({"both": [1, 3], "one": [1, 2]}, files)
+    agreed = ["COVERAGE", "PROJECT_LEAD", "ORDER_LEAD"]
+    tables["attribute_dictionary"] = [(a, a, (common | rare)[a][0], "STRING", 1) for a in agreed]
+    found = suggest_attribute_matches(spark, write_tables(tmp_path, tables))
     assert bag(found.select("study_id", "attribute", "suggested_attribute", "reason")) == bag(
         [
             ("both", "TUMOR_CONTENT", "PURITY", "meaning"),
             ("both", "Left size", "LEFT_SIZE", "spelling"),
+            ("both", "READ_DEPTH", "COVERAGE", "meaning"),
         ]
     )
