@@ -140,7 +140,7 @@ def case_list_labels(requests: DataFrame, listed_fields: DataFrame) -> DataFrame
 
 def study_descriptors(tables: Tables, listed_fields: DataFrame) -> DataFrame:
     """Each request's study descriptor. What the request states is taken uncut, even if empty."""
-    values = listed_fields.where(F.col("kind") == "study").select("study_id", "kind", "key", "value")
+    values = listed_fields.where("kind = 'study'").select("study_id", "kind", "key", "value")
     # A value and its separator take two characters or more, so later values cannot survive the
     # cut. Dropping them in each task keeps a study of very many projects out of a single one.
     from_start = F.dense_rank().over(Window.partitionBy("study_id", "key").orderBy("value"))

@@ -1,9 +1,10 @@
 """An exact join of sets by Jaccard similarity.
 
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006; Bayardo, Ma and Srikant, 2007). With
-items ordered from rare to common, two similar sets must share one of the first few items of each,
-so only those items propose pairs and a hotspot that most sets hold proposes next to none. Equal
-sets are compared once, through one of them. No set is ever gathered into a single row.
+This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With items ordered from rare to
+common, two similar sets must share one of the first few items of each, so only those items propose
+pairs and a hotspot that most sets hold proposes next to none. Where many sets do start with the
+same item, they must share a second one too (Wang, Li and Feng, 2012), which splits that group.
+Equal sets are compared once, through one of them. No set is ever gathered into a single row.
 """
 
 from fractions import Fraction
@@ -15,6 +16,12 @@ from studyloom.runtime.joins import Measured, lookup, measure
 from studyloom.runtime.lineage import pin
 from studyloom.runtime.skew import spread
 
+# An item in the prefixes of more sets than this is crowded, and proposes no pairs on its own.
+MAX_SETS_PER_ITEM = 64
+
+# Larger sets have too many pairs of items to list; their size alone rules out most partners.
+MAX_PAIRED_SIZE = 200
+
 # Items of like frequency are dealt into this many tiers, so that a prefix ends close to its limit.
 _TIERS_PER_DOUBLING = 64
 _UNSHARED_TIER = -1
@@ -31,10 +38,11 @@ def _tiered(members: DataFrame) -> DataFrame:
 
 
 def _summaries(tiered: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Per set that could have a partner: `size`, its prefix's `last_tier`, and two digests.
+    """Per set that could have a partner: its `size`, the ends of its prefixes, and two digests.
 
-    `fingerprint` has 128 bits and identifies equal sets. `parity` has one bit flipped per item, so
-    two sets differ in at least as many items as their parities differ in bits.
+    The first item in common with a partner lies at or before `first_tier`, and the second at or
+    before `second_tier`. `fingerprint` has 128 bits and identifies equal sets. `parity` has one
+    bit flipped per item, so two sets differ in at least as many items as their parities in bits.
     """
     hashes = {
         "low": F.xxhash64(F.lit(0), "item"),
@@ -45,22 +53,51 @@ def _summaries(tiered: DataFrame, threshold: Fraction, min_size: int) -> DataFra
         F.count("*").alias("n"), *(F.bit_xor(value).alias(name) for name, value in hashes.items())
     )
     of_set = Window.partitionBy("owner")
-    from_here_on = F.sum("n").over(of_set.orderBy(F.desc("tier")))
-    size = F.sum("n").over(of_set)
-    in_prefix = from_here_on * threshold.denominator >= size * threshold.numerator
+    counts = {
+        "from_here_on": F.sum("n").over(of_set.orderBy(F.desc("tier"))),
+        "size": F.sum("n").over(of_set),
+    }
+
+    def last_tier(n_found: int) -> Column:
+        reachable = (F.col("from_here_on") + n_found) * threshold.denominator
+        return F.max(F.when(reachable >= F.col("size") * threshold.numerator, F.col("tier")))
+
     return (
-        tiers.withColumn("in_prefix", in_prefix)
-        .groupBy("owner")
+        tiers.withColumns(counts)
+        .groupBy("owner", "size")
         .agg(
-            F.sum("n").alias("size"),
-            F.max(F.when(F.col("in_prefix"), F.col("tier"))).alias("last_tier"),
+            last_tier(0).alias("first_tier"),
+            last_tier(1).alias("second_tier"),
             F.struct(F.bit_xor("low"), F.bit_xor("high")).alias("fingerprint"),
             F.bit_xor("parity").alias("parity"),
         )
-        .where((F.col("size") >= min_size) & (F.col("last_tier") != _UNSHARED_TIER))
+        .where((F.col("size") >= min_size) & (F.col("first_tier") != _UNSHARED_TIER))
     )
 
 
+def _signatures(items: Measured, threshold: Fraction) -> Measured:
+    """Rows of a set and a `signature`, such that similar sets have one in common."""
+    facts, size = ("owner", "size", "parity"), F.col("size")
+    prefixes = items.where(F.col("tier") <= F.col("first_tier"))
+    single = F.xxhash64("item").alias("signature")
+    holders = prefixes.frame.groupBy("item").count()
+    crowded = measure(holders.where(F.col("count") > MAX_SETS_PER_ITEM))
+    if not crowded.n_rows:
+        return prefixes.select(*facts, single)
+
+    marked = lookup(prefixes.frame, crowded, ["item"], spread_by=["owner"], how="left")
+    is_crowded = F.col("count").isNotNull()
+    # Such a set may have a partner that lists no pairs, or with which it shares a single item.
+    needs_single = (size > int(MAX_PAIRED_SIZE * threshold)) | (size <= int(1 / threshold))
+    seconds = items.where(F.col("tier") <= F.col("second_tier"))
+    seconds = seconds.select("owner", *_sided("next", "item", "tier"))
+    firsts = marked.where(is_crowded & (size <= MAX_PAIRED_SIZE))
+    paired = lookup(firsts, seconds, ["owner"], spread_by=["item"])
+    paired = paired.where("item != item_next AND tier <= tier_next")
+    singles = marked.where(~is_crowded | needs_single).select(*facts, single)
+    return measure(singles.union(paired.select(*facts, F.xxhash64("item", "item_next"))))
+
+
 def _sided(side: str, *names: str) -> list[Column]:
     return [F.col(name).alias(f"{name}_{side}") for name in names]
 
@@ -68,12 +105,11 @@ def _sided(side: str, *names: str) -> list[Column]:
 def _similar_leaders(items: Measured, threshold: Fraction) -> DataFrame:
     """The similar pairs among distinct sets, given as their shared items."""
     above, below = threshold.numerator, threshold.denominator
-    prefixes = items.where(F.col("tier") <= F.col("last_tier"))
-    facts = ("owner", "size", "parity")
+    signatures, facts = _signatures(items, threshold), ("owner", "size", "parity")
     proposed = lookup(
-        spread(prefixes.frame, "owner").select("item", *_sided("a", *facts)),
-        prefixes.select("item", *_sided("b", *facts)),
-        ["item"],
+        spread(signatures.frame, "owner").select("signature", *_sided("a", *facts)),
+        signatures.select("signature", *_sided("b", *facts)),
+        ["signature"],
         spread_by=["owner_a"],
     )
     sizes = F.col("size_a") + F.col("size_b")
@@ -102,6 +138,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     `members` has rows of `owner` and `item`, possibly repeated. The result has `owner_a` before
     `owner_b`, `n_shared` and `similarity`.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The least similarity must be above 0 and at most 1.")
     tiered = _tiered(pin(members.select("owner", "item").distinct()))
     summaries = pin(_summaries(tiered, threshold, min_size))
     same_set = ["fingerprint", "size"]
@@ -116,15 +154,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     pairs = pairs.toDF("leader_a", "leader_b", "n_shared", "n_either")
 
     # Every row that these two joins add is a pair of the result, or its mirror image.
-    pairs = lookup(
-        sets.frame.select(*_sided("a", "leader", "owner")), pairs, ["leader_a"], spread_by=["owner_a"]
-    )
-    pairs = lookup(
-        spread(pairs, "owner_a"),
-        sets.select(*_sided("b", "leader", "owner")),
-        ["leader_b"],
-        spread_by=["owner_a"],
-    )
+    led_a, led_b = (sets.select(*_sided(side, "leader", "owner")) for side in "ab")
+    pairs = lookup(led_a.frame, pairs, ["leader_a"], spread_by=["owner_a"])
+    pairs = lookup(spread(pairs, "owner_a"), led_b, ["leader_b"], spread_by=["owner_a"])
     a, b = F.col("owner_a"), F.col("owner_b")
     return pairs.where((F.col("leader_a") != F.col("leader_b")) | (a < b)).select(
         F.least(a, b).alias("owner_a"),

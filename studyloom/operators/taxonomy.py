@@ -35,7 +35,7 @@ def nodes(tumor_types: DataFrame) -> DataFrame:
     The root is added as an `implied` node if the table lacks it.
     """
     stated = tumor_types.select("code", "level", F.upper("parent").alias("parent"))
-    parents = tumor_types.select(F.col("code").alias("parent"), F.col("level").alias("parent_level"))
+    parents = stated.select(F.col("code").alias("parent"), F.col("level").alias("parent_level"))
     unknown = F.col("parent").isNotNull() & F.col("parent_level").isNull()
     resolved = stated.join(parents, "parent", "left").withColumns(
         {"parent": F.when(unknown, ROOT).otherwise(F.col("parent")), "implied": F.lit(False)}
@@ -62,7 +62,8 @@ def _extend(paths: Measured) -> DataFrame:
 
     walks = walks.withColumns({"walk": walked("path"), "levels": walked("levels")})
     path, code = F.array_distinct("walk"), F.col("code")
-    returns = F.array_contains(F.slice("walk", 2, F.size("walk")), code) | code.eqNullSafe(F.col("next"))
+    passed_again = F.array_contains(F.slice("walk", 2, F.size("walk")), code)
+    returns = passed_again | code.eqNullSafe(F.col("next"))
     return walks.select(
         "code",
         "level",

@@ -41,7 +41,7 @@ def sample_data_summary(spark: SparkSession, data: Data) -> DataFrame:
     def n_of(*kinds: str) -> Column:
         return F.count_if(F.col("kind").isin(*kinds))
 
-    held = stacked(variants, others.where("is_backed"))
+    held = stacked(variants, others.where("is_backed")).where(not_blank("sample_id"))
     summary = held.groupBy(*SAMPLE_KEY).agg(
         n_of("sample", "sheet").alias("n_clinical"),
         n_of("mutations").alias("n_variants"),

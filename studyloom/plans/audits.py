@@ -79,7 +79,7 @@ def segment_overlaps(spark: SparkSession, data: Data) -> DataFrame:
 def case_list_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Samples that a merged case list names without their data, or omits despite their data."""
     kinds = ["sample", "sheet", "mutations", "cna", *K.CASE_KINDS]
-    named = sample_mentions(Tables.open(spark, data), kinds).where("is_backed")
+    named = sample_mentions(Tables.open(spark, data), kinds).where("is_backed AND sample_id != ''")
     named_in = (F.max(F.col("kind") == kind).alias(kind) for kind in kinds)
     samples = named.groupBy(*SAMPLE_KEY).agg(*named_in)
     merged = F.col("sample") | F.col("sheet")
@@ -126,7 +126,8 @@ def orphan_sample_references(spark: SparkSession, data: Data) -> DataFrame:
     )
     loose = ["study_id", "loose_id"]
     known = ids.where("is_merged").groupBy(*loose).agg(F.min("sample_id").alias("near_match"))
-    orphans = lookup(ids.where("NOT is_merged"), known, loose, spread_by=["sample_id"], how="left")
+    orphans = ids.where("NOT is_merged AND sample_id != ''")
+    orphans = lookup(orphans, known, loose, spread_by=["sample_id"], how="left")
     return orphans.select(*SAMPLE_KEY, "near_match", F.inline("per_kind")).select(
         "study_id", "kind", "sample_id", "n_sources", "near_match"
     )

@@ -2,7 +2,8 @@
 WITH known AS (SELECT study_id, sample_id FROM merged_samples WHERE sample_id <> ''),
 with_cna AS (
     SELECT * FROM known
-    INTERSECT SELECT study_id, name FROM study_columns WHERE kind = 'cna' AND n_rows > 0 AND place > 1
+    INTERSECT
+    SELECT study_id, name FROM study_columns WHERE kind = 'cna' AND n_rows > 0 AND place > 1
 ),
 with_mutations AS (SELECT * FROM known INTERSECT SELECT study_id, sample_id FROM called),
 backed AS (

@@ -1,5 +1,7 @@
 -- Overlaps, by comparing all segments of a sample and chromosome.
-WITH valid AS (SELECT * FROM segments WHERE sample_id <> '' AND chrom <> '' AND loc_start <= loc_end),
+WITH valid AS (
+    SELECT * FROM segments WHERE sample_id <> '' AND chrom <> '' AND loc_start <= loc_end
+),
 stretches AS (
     SELECT *, lead(edge) OVER (PARTITION BY study_id, sample_id, chrom ORDER BY edge) - edge AS size
     FROM (SELECT DISTINCT study_id, sample_id, chrom, unnest([loc_start, loc_end + 1]) AS edge

@@ -9,21 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from studyloom.runtime.lineage import output_folder
 from studyloom.sinks.stored_table import StoredTable
-from studyloom.sources.tables import SCHEMAS, Tables
+from studyloom.sources.tables import Tables, arrivals
 from studyloom.streaming import writers
 
 
-def arrivals(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a glob, the path may be a single file as well as a folder that files keep arriving in.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
 def _caught_up(spark: SparkSession, writer: DataStreamWriter, table: str, schema: str) -> DataFrame:
     writer.trigger(availableNow=True).start().awaitTermination()
     return StoredTable(spark, table, schema).read()

@@ -13,7 +13,7 @@ from studyloom.sources.tables import SCHEMAS
 from tests.support import Rows, table_for
 
 STUDIES = ["alpha", "Beta 2", "é😀", "../up", "_low", "", *(f"s{n}" for n in range(10))]
-SAMPLES = ["S1", "S2", "S3", "S4", "s1", " S1", "007", "", "NA", "Ｓ", "😀", '"S\t5"']
+SAMPLES = ["S1", "S2", "S3", "S4", "s1", " S1", "007", "", " ", "NA", "Ｓ", "😀", '"S\t5"']
 PATIENTS = ["P1", "P2", "P3", "p1", "", "NA"]
 GENES = ["GA", "GB", "GC", "ga", "", "NA", '"G\tD"', 'G"E']
 CODES = ["XAA", "XAB", "xab", "XA", "XB", "XCA"]

@@ -74,8 +74,8 @@ def test_numbers_are_read_strictly(spark):
         "-0.250": (None, -0.25),
         "1e-02": (None, 0.01),
     }
-    for odd in ["", " 1", "1\n", "+1", ".5", "1.", "1e100", "1000000000000", "١", "NaN", "1d", None]:
-        expected[odd] = (None, None)
+    odd = ["", " 1", "1\n", "+1", ".5", "1.", "1e100", "1000000000000", "١", "NaN", "1d", None]
+    expected |= dict.fromkeys(odd, (None, None))
     found = evaluate(spark, expected, "t string", text.whole_number("t"), text.number("t"))
     assert [tuple(row) for row in found] == list(expected.values())
 

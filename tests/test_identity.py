@@ -31,18 +31,25 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, task_rows):
     assert sorted(groups.values(), key=min) == [{-2}, {-1}, set(chain), set(range(1000, 1100))]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
-def test_similar_sets_equal_comparing_all_pairs(spark, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "min_size", "sets_per_item"),
+    [(Fraction(4, 5), 5, 1000), (Fraction(4, 5), 5, 2), (Fraction(1, 2), 1, 0)],
+)
+def test_similar_sets_equal_comparing_all_pairs(
+    spark, monkeypatch, threshold, min_size, sets_per_item
+):
+    monkeypatch.setattr("studyloom.operators.similarity.MAX_SETS_PER_ITEM", sets_per_item)
+    monkeypatch.setattr("studyloom.operators.similarity.MAX_PAIRED_SIZE", 55)
     draw = random.Random(2)
     sets = {f"small {n}": set(draw.sample(range(11), draw.randint(3, 10))) for n in range(150)}
     for n in range(20):
         core = set(draw.sample(range(100, 160), 60 - n))
         sets[f"large {n}"] = core | {1000 * (n + 1) + own for own in range(n % 7)}
-    sets |= {f"copy {n}": {1, 2, 3, 4, 500} for n in range(6)}
+    sets |= {f"copy {n}": {1, 2, 3, 4, 500} for n in range(6)} | {"one": {7}, "two": {7, 8}}
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(sorted(sets.items()), 2)
-        if min(len(x), len(y)) >= 5 and Fraction(len(x & y), len(x | y)) >= threshold
+        if min(len(x), len(y)) >= min_size and Fraction(len(x & y), len(x | y)) >= threshold
     ]
     members = [(owner, str(item)) for owner, items in sets.items() for item in items]
     frame = spark.createDataFrame(members + members[:50], "owner string, item string")

@@ -76,8 +76,8 @@ def test_a_batch_is_ingested_once_and_merged_with_deduplication(root):
     assert "type_of_cancer: mixed" in files["swapped/meta_study.txt"]
     assert files["demo/data_fusions.txt"] == OUTPUT["data_fusions.txt"]
     for name, dropped in [("extended", "SM2|80\n"), ("uncalled", "SM2\n")]:
-        name = f"data_mutations_{name}.txt"
-        assert files[f"demo/{name}"] == OUTPUT[name].replace(f"TP53|17|100|100|C|T|{dropped}", "", 1)
+        file, line = f"data_mutations_{name}.txt", f"TP53|17|100|100|C|T|{dropped}"
+        assert files[f"demo/{file}"] == OUTPUT[file].replace(line, "", 1)
 
 
 def test_job_options_take_their_declared_types():

@@ -6,7 +6,9 @@ from studyloom.catalog import jobs
 from tests.support import plan_of, write_tables
 
 
-@pytest.mark.parametrize("name", ["scan_records", "scan_matrix", "merge_segments", "merge_matrices"])
+@pytest.mark.parametrize(
+    "name", ["scan_records", "scan_matrix", "merge_segments", "merge_matrices"]
+)
 def test_rows_are_read_without_a_shuffle_or_python(spark, mixed_data, name):
     plan = plan_of(jobs()[name](spark, mixed_data))
     assert "partitioning(" not in plan.replace("UnknownPartitioning(", "")

@@ -54,7 +54,8 @@ def test_applying_the_same_sources_again_changes_nothing(spark, mixed_data, tmp_
 
 def test_refreshing_ends_in_a_full_rebuild_however_often_it_runs(spark, mixed_data, tmp_path):
     rebuilt = run_terms(
-        "SELECT study_id, source_id, line_no, names, cells FROM study_rows WHERE kind = 'mutations'",
+        """SELECT study_id, source_id, line_no, names, cells FROM study_rows
+           WHERE kind = 'mutations'""",
         mixed_data,
     )
     for _ in range(2):
@@ -111,7 +112,8 @@ def test_validation_reports_files_and_writes_no_study(spark, mixed_data, tmp_pat
     verdicts = publishing.validate_requests(spark, mixed_data, str(tmp_path))
     faults = stored(spark, tmp_path, "_reports/requests").where("problem != 'absent_source'")
     assert faults.where("file_name IS NULL").isEmpty()
-    assert bag(faults[["study_id"]].distinct()) == bag(verdicts.where("NOT ok_strict")[["study_id"]])
+    failing = verdicts.where("NOT ok_strict")
+    assert bag(faults[["study_id"]].distinct()) == bag(failing[["study_id"]])
     assert [path.name for path in tmp_path.iterdir()] == ["_reports"]
 
 

@@ -5,8 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from studyloom import StoredTable, Tables
 from studyloom.catalog import jobs
+from studyloom.sources.tables import arrivals
 from studyloom.statements import statements
-from studyloom.streaming.jobs import arrivals
 from studyloom.streaming.writers import mutations_writer
 from tests.dirty_tables import dirty_tables
 from tests.support import assert_matches, project_tables, write_table, write_tables
