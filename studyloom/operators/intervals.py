@@ -11,24 +11,20 @@ from pyspark.sql import functions as F
 
 from studyloom.runtime.joins import lookup, measure, stacked
 from studyloom.runtime.ordering import with_preceding
-from studyloom.runtime.skew import key_hash, key_weights
+from studyloom.runtime.skew import key_hash
 
 # A point is compared directly with the intervals of its group while there are no more than this.
 MAX_DIRECT_INTERVALS = 64
 
 
-def overlap_summary(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group: `n_segments`, `n_overlapping` another, and `overlap_bases` covered twice or more.
-
-    This is a sweep over the positions at which the depth of cover changes. Equal intervals
-    collapse before the first shuffle, and the sweep of a hot group is split into ranges.
-    """
+def _depth_changes(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
+    """How many intervals open and close `at` each position, and when the closing ones began."""
 
     def change(position: Column, opens: int, closes: int) -> Column:
         return F.struct(position.alias("at"), F.lit(opens).alias("up"), F.lit(closes).alias("down"))
 
     ends = F.array(change(F.col("loc_start"), 1, 0), change(F.col("loc_end") + 1, 0, 1))
-    changes = (
+    return (
         intervals.select(*group, "loc_start", F.inline(ends))
         .groupBy(*group, "at")
         .agg(
@@ -37,13 +33,24 @@ def overlap_summary(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
             F.min(F.when(F.col("down") == 1, F.col("loc_start"))).alias("open_since"),
         )
     )
+
+
+def overlap_summary(
+    intervals: DataFrame, group: Sequence[str], weights: DataFrame | None = None
+) -> DataFrame:
+    """Per group: `n_segments`, `n_overlapping` another, and `overlap_bases` covered twice or more.
+
+    This is a sweep over the positions at which the depth of cover changes. The sweep of a group
+    that is hot, by its count or by the given `key_weights`, is split into ranges.
+    """
     swept = with_preceding(
-        changes,
+        intervals,
         group,
         ["at"],
         sums={"depth": F.col("opens") - F.col("closes")},
         maxima={"previous": F.col("at")},
-        weights=key_weights(intervals, group),
+        weights=weights,
+        prepare=partial(_depth_changes, group=group),
     )
     # An interval is alone if it is the only one open when it closes and nothing happened meanwhile.
     alone = (F.col("depth") == 1) & (F.col("open_since") == F.col("previous"))

@@ -15,6 +15,8 @@ from studyloom.runtime.joins import lookup, stacked
 from studyloom.runtime.lineage import pin
 from studyloom.runtime.ordering import first_per_key
 from studyloom.runtime.parallel import together
+from studyloom.runtime.skew import key_weights
+from studyloom.sources.table_files import TableFiles
 from studyloom.sources.tables import Data, Tables
 
 
@@ -71,8 +73,14 @@ def matrix_discordance(spark: SparkSession, data: Data) -> DataFrame:
 
 def segment_overlaps(spark: SparkSession, data: Data) -> DataFrame:
     """Chromosomes on which a sample's merged segments overlap, as when it is delivered twice."""
-    rows = segments.segment_rows(Tables.open(spark, data).study_files("seg"), *segments.INTERVAL)
-    summary = intervals.overlap_summary(rows.where(segments.is_interval()), [*SAMPLE_KEY, "chrom"])
+    files, group = Tables.open(spark, data).study_files("seg").pinned(), [*SAMPLE_KEY, "chrom"]
+
+    def spans(of: TableFiles) -> DataFrame:
+        return segments.segment_rows(of, *segments.INTERVAL).where(segments.is_interval())
+
+    # Only a large study can hold a hot group, so the others need not be read twice to find one.
+    weights = key_weights(spans(files.of_hot_studies()), group)
+    summary = intervals.overlap_summary(spans(files), group, weights)
     return summary.where(F.col("n_overlapping") > 0)
 
 

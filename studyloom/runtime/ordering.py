@@ -1,13 +1,13 @@
 """Order-dependent work within groups of any size: first rows and running totals."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.runtime.joins import lookup
 from studyloom.runtime.lineage import pin_as_table
-from studyloom.runtime.skew import heaviest, key_hash, key_weights
+from studyloom.runtime.skew import hot_keys, key_hash, key_weights
 
 
 def first_per_key(
@@ -33,22 +33,25 @@ def with_preceding(
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
     weights: DataFrame | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add sums and maxima over the rows that precede each row in its group.
 
     `order` must be unique within a group. For a group's first row, sums are 0 and maxima null.
     Ordinary groups take one window. Hot groups are cut into ranges that are scanned side by
-    side, and each range then adds the totals of the ranges before it. `weights` may give the
-    groups' `key_weights` where they can be had more cheaply than by counting `rows`.
+    side, and each range then adds the totals of the ranges before it.
+
+    `weights` may give the groups' `key_weights` if counting `rows` is not the cheapest way to them.
+    `prepare` may first aggregate within groups; for ordinary ones it shares the window's shuffle.
     """
     maxima = maxima or {}
-    weights = key_weights(rows, group) if weights is None else weights
-    hot_keys = [row.key_hash for row in heaviest(weights).collect()]
-    if not hot_keys:
-        return _scan(rows, group, order, sums, maxima)
-    is_hot = key_hash(group).isin(hot_keys)
-    ordinary = _scan(rows.where(~is_hot), group, order, sums, maxima)
-    return ordinary.unionByName(_scan_in_ranges(rows.where(is_hot), group, order, sums, maxima))
+    hashes = hot_keys(key_weights(rows, group) if weights is None else weights)
+    is_hot = key_hash(group).isin(hashes)
+    ordinary = _scan(prepare(rows.where(~is_hot).repartition(*group)), group, order, sums, maxima)
+    if not hashes:
+        return ordinary
+    hot = _scan_in_ranges(prepare(rows.where(is_hot)), group, order, sums, maxima)
+    return ordinary.unionByName(hot)
 
 
 def with_position(

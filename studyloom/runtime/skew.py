@@ -29,6 +29,11 @@ def heaviest(weights: DataFrame) -> DataFrame:
     return hot.orderBy(F.desc("weight"), "key_hash").limit(MAX_HOT_KEYS)
 
 
+def hot_keys(weights: DataFrame) -> list[int]:
+    """The `key_hash` values of the `heaviest` keys."""
+    return [row.key_hash for row in heaviest(weights).collect()]
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Use all cores for a step that turns few rows into much work.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from studyloom.functions import cells
 from studyloom.runtime.joins import Measured, fan_out, lookup, measure
-from studyloom.runtime.skew import key_weights
+from studyloom.runtime.skew import hot_keys, key_hash, key_weights
 from studyloom.sources.rows import IS_ROW, with_cell_count, with_cells, with_columns
 
 FILE = ("kind", "source_id", "file_name")
@@ -113,6 +113,11 @@ class TableFiles:
         files = self.files.withColumn("is_sheet", F.col("kind") == "sheet")
         return self.with_files(files.join(listings, ["source_id", "is_sheet"]), *LISTING, *carried)
 
+    def of_hot_studies(self) -> "TableFiles":
+        """Only the files of studies that have more lines than one task should take."""
+        study = ["study_id"]
+        return self.where(key_hash(study).isin(hot_keys(key_weights(self.files, study, "n_lines"))))
+
     def body(self, *file_columns: Column | str) -> DataFrame:
         """The lines below each header, with `n_columns` and the given facts about their file."""
         wanted = dict.fromkeys((*self.key, *self.carried, "header_no", "n_columns"))

@@ -19,7 +19,8 @@ def spark() -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4,2]", config)

@@ -53,7 +53,7 @@ def test_similar_sets_equal_comparing_all_pairs(
     ]
     members = [(owner, str(item)) for owner, items in sets.items() for item in items]
     frame = spark.createDataFrame(members + members[:50], "owner string, item string")
-    assert bag(similar_sets(frame, threshold, 5)) == bag(expected)
+    assert bag(similar_sets(frame, threshold, min_size)) == bag(expected)
 
 
 def classify(spark, examples):
