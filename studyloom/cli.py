@@ -15,12 +15,13 @@ from studyloom.session import build_session
 from studyloom.sources.folders import REQUEST_SCHEMA, read_requests
 from studyloom.sources.vocabularies import with_vocabularies
 
-_READERS: dict[type, Callable[[str], Any]] = {
+_READERS: dict[Any, Callable[[str], Any]] = {
     bool: {"true": True, "false": False}.__getitem__,
     int: int,
     float: float,
     datetime: datetime.fromisoformat,
     str: str,
+    Sequence[str]: lambda text: text.split(","),
 }
 
 

@@ -5,6 +5,8 @@ file. The first choice needs only headers. The second is made on raw lines, whic
 cells after the last shuffle; no sample ever becomes a DataFrame column.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,9 +132,10 @@ def first_gene_rows(files: TableFiles, columns: DataFrame, *facts: str) -> DataF
     return with_values(lookup(firsts, chosen, STUDY_FILE, spread_by=["gene"]))
 
 
-def kept_blocks(files: TableFiles) -> Measured:
+def kept_blocks(files: TableFiles, annotation_columns: Sequence[str] = ()) -> Measured:
     """The column blocks of the merged matrices: each file with the samples it is first to have."""
-    return measure(per_file(kept_columns(files)))
+    is_sample = ~F.col("sample_id").isin(*annotation_columns)
+    return measure(per_file(kept_columns(files).where(is_sample)))
 
 
 def dense_gene_lines(files: TableFiles, kept: Measured) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding clinical columns that mean the same under different names.
 
-Evidence is pooled over all studies, since one study has too few rows to judge by. A column is
+Evidence is pooled over all studies, since one study has too few rows to go by. A column is
 described by three bags of tokens: the words of its name and definition, its values, and the files
 that have it. Synonyms use like words for like values, and some files have one without the other.
 """

@@ -1,5 +1,7 @@
 """Merged mutations, rearrangements, segments and copy-number matrices."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,17 +69,29 @@ def dedup_mutations(spark: SparkSession, data: Data, out: str | None = None) ->
     return store(whole.select(*columns, "names", "cells"), table).select(*columns)
 
 
-def merge_matrices(spark: SparkSession, data: Data) -> DataFrame:
-    """Every delivered matrix cell of each study, `used` marking those of the merged matrix."""
+def merge_matrices(
+    spark: SparkSession,
+    data: Data,
+    annotation_columns: Sequence[str] = (matrices.ANNOTATION_COLUMN,),
+) -> DataFrame:
+    """Every delivered matrix cell of each study, `used` marking those of the merged matrix.
+
+    `annotation_columns` are not samples, and give no rows.
+    """
     files = matrices.study_matrices(Tables.open(spark, data), *MATRIX_KINDS)
-    cells = matrices.marked_cells(files).where(F.col("sample_id") != matrices.ANNOTATION_COLUMN)
+    cells = matrices.marked_cells(files).where(~F.col("sample_id").isin(*annotation_columns))
     return cells.select(
         *STUDY_KIND, "source_rank", "source_id", "line_no", "gene", "sample_id", "value", "used"
     )
 
 
-def fill_missing(spark: SparkSession, data: Data) -> DataFrame:
-    """The dense gene-by-sample view of each study's matrices, with NA `filled` into the gaps."""
+def fill_missing(
+    spark: SparkSession, data: Data, annotation_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The dense gene-by-sample view of each study's matrices, with NA `filled` into the gaps.
+
+    As in the written matrices, every column but the `annotation_columns` counts as a sample.
+    """
     files = matrices.study_matrices(Tables.open(spark, data), *MATRIX_KINDS)
-    blocks = matrices.with_values(matrices.dense_gene_lines(files, matrices.kept_blocks(files)))
-    return blocks.select(*STUDY_KIND, "gene", matrices.each_value(), "filled")
+    lines = matrices.dense_gene_lines(files, matrices.kept_blocks(files, annotation_columns))
+    return matrices.with_values(lines).select(*STUDY_KIND, "gene", matrices.each_value(), "filled")

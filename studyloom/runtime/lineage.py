@@ -1,12 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they survive lost executors."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from studyloom.runtime.settings import is_single_machine
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
         if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_single_machine(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="studyloom-")
         context.setCheckpointDir(folder)

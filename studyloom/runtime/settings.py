@@ -1,5 +1,7 @@
 """Size limits, read from the session so that a cluster can tune them with `--conf`."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.studyloom.broadcastBytes"
@@ -24,9 +26,18 @@ def range_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(RANGE_BYTES, str(4 << 20)))
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks for work whose cost does not show in the size of its input rows."""
-    return spark.sparkContext.defaultParallelism
+    """The number of tasks for work whose cost does not show in the size of its input rows.
+
+    A cluster may not have all its executors yet, so there the shuffle size is the least.
+    """
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores if is_single_machine(spark) else max(n_cores, shuffle_partitions(spark))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

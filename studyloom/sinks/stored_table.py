@@ -68,7 +68,10 @@ class StoredTable:
         return self
 
     def change(self, rows: DataFrame, replaces: DataFrame | None = None) -> None:
-        """Add `rows`. Stored rows that match a row of `replaces`, on its columns, go."""
+        """Add `rows`. Stored rows that match a row of `replaces`, on its columns, go.
+
+        All changes to one table must name their rows by the same columns.
+        """
         versions = self.versions()
         if not versions:
             self.write(rows)

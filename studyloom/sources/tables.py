@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from studyloom.functions import kinds as K
 from studyloom.functions.cells import is_content
-from studyloom.runtime.joins import Measured, lookup, measure
-from studyloom.runtime.lineage import empty_frame
+from studyloom.runtime.joins import Measured, fan_out, lookup, measure
+from studyloom.runtime.lineage import empty_frame, pin
 from studyloom.runtime.parallel import together
-from studyloom.sources.table_files import LISTING, TableFiles, file_headers
+from studyloom.sources.table_files import FILE, LISTING, TableFiles, file_headers
 
 LINE_SCHEMA = "source_id bigint, file_name string, line_no bigint, line string"
 
@@ -122,16 +122,21 @@ class Tables:
         ids = studies.select("study_id")
         ids = ids if isinstance(ids, Measured) else measure(ids)
 
-        def kept(rows: DataFrame, spread_by: str) -> Measured:
-            return measure(lookup(rows, ids, ["study_id"], spread_by=[spread_by], how="left_semi"))
+        def kept(rows: DataFrame, spread_by: str) -> DataFrame:
+            return lookup(rows, ids, ["study_id"], spread_by=[spread_by], how="left_semi")
+
+        def kept_headers() -> Measured | None:
+            if self.study_headers is None:
+                return None
+            return measure(kept(self.study_headers.frame, "source_rank"), fan_out=fan_out(FILE))
 
         requests, sources, headers = together(
             self.spark,
-            lambda: kept(self["merge_requests"], "study_id"),
-            lambda: kept(self["study_sources"], "source_rank"),
-            lambda: self.study_headers and kept(self.study_headers.frame, "source_rank"),
+            lambda: pin(kept(self["merge_requests"], "study_id")),
+            lambda: pin(kept(self["study_sources"], "source_rank")),
+            kept_headers,
         )
-        tables = self.using(merge_requests=requests.frame, study_sources=sources.frame)
+        tables = self.using(merge_requests=requests, study_sources=sources)
         return replace(tables, study_headers=headers)
 
     def listings(self) -> DataFrame:

@@ -33,7 +33,7 @@ def stream_dedup_mutations(
 ) -> DataFrame:
     """Keep `<out>/distinct_mutations` at the first row per sample and variant as lines arrive.
 
-    Over-long lines go to `<out>/overlong_mutations`.
+    Over-long lines go to `<out>/overlong_mutations`. A file's header may arrive after its rows.
     """
     out = output_folder(spark, out)
     table, quarantine = f"{out}/distinct_mutations", f"{out}/overlong_mutations"

@@ -1,21 +1,18 @@
 """Stream writers that maintain stored tables. The caller picks a trigger and starts them."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from studyloom.functions.kinds import CASE_KINDS
 from studyloom.operators import descriptors, manifest
-from studyloom.operators.mutations import MUTATION, ROW_ORDER, mutation_rows
-from studyloom.operators.records import SEVERAL_COLUMNS, STUDY_KIND
+from studyloom.operators.records import STUDY_KIND
 from studyloom.plans.stores import add_samples
 from studyloom.runtime.joins import lookup, measure
-from studyloom.runtime.parallel import together
 from studyloom.sinks.stored_table import StoredTable
-from studyloom.sources.table_files import FILE
 from studyloom.sources.tables import Tables
+from studyloom.streaming.mutation_table import MutationTable
 
 SAMPLES_SCHEMA = (
     "study_id string, sample_id string, patient_id string, oncotree_code string, "
@@ -33,10 +30,6 @@ INTAKE_SCHEMA = (
 )
 
 
-class UnknownHeaderError(RuntimeError):
-    """Lines arrived for a file whose header was not known when the stream started."""
-
-
 def _writer(stream: DataFrame, table: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
     return writer.option("checkpointLocation", f"{table}/_stream")
@@ -55,32 +48,8 @@ def merged_samples_writer(study_sources: DataFrame, tables: Tables, table: str)
 def mutations_writer(
     mutation_lines: DataFrame, tables: Tables, table: str, quarantine: str
 ) -> DataStreamWriter:
-    """Upsert arriving mutation rows by sample and variant, and quarantine over-long lines.
-
-    Headers and listings are taken from `tables` at the start. A line of any other file stops the
-    stream before its batch is committed, and a restart, which looks again, takes it up.
-    """
-    spark = tables.spark
-    known = tables.files("mutations").pinned()
-    listed = known.where(SEVERAL_COLUMNS).in_studies(tables.listings()).pinned()
-    stored, set_aside = StoredTable(spark, table), StoredTable(spark, quarantine)
-
-    def apply(batch: DataFrame) -> None:
-        lines = tables.using(mutation_lines=batch).content_lines("mutations")
-        files = lines.select(*FILE).distinct()
-        strays = lookup(files, known.headers.select(*FILE), FILE, spread_by=FILE, how="left_anti")
-        if stray := strays.first():
-            raise UnknownHeaderError(f"No header for {stray.source_id}/{stray.file_name}")
-        rows = mutation_rows(replace(listed, lines=lines), *MUTATION, "gene")
-        rows = rows.select("study_id", *MUTATION, "gene", "source_id", *ROW_ORDER)
-        overlong = replace(known, lines=lines).measured_lines().where("n_cells > n_columns")
-        together(
-            spark,
-            lambda: stored.keep_first(rows, [*MUTATION, "study_id"], ROW_ORDER),
-            lambda: set_aside.keep_first(overlong, [*FILE, "line_no"]),
-        )
-
-    return _writer(mutation_lines, table, apply)
+    """Upsert arriving mutation rows by sample and variant, and quarantine over-long lines."""
+    return _writer(mutation_lines, table, MutationTable(tables, table, quarantine).apply)
 
 
 def case_members_writer(lines: DataFrame, tables: Tables, table: str) -> DataStreamWriter:

@@ -83,6 +83,8 @@ def test_a_batch_is_ingested_once_and_merged_with_deduplication(root):
 def test_job_options_take_their_declared_types():
     options = job_options(jobs()["upsert_samples"], ["out=007", "since=2024-02-03"])
     assert options == {"out": "007", "since": datetime(2024, 2, 3)}
+    options = job_options(jobs()["fill_missing"], ["annotation_columns=Cytoband,Locus"])
+    assert options == {"annotation_columns": ["Cytoband", "Locus"]}
     for name, settings, message in [
         ("merge_study", ["strict=yes"], "strict must be a bool"),
         ("merge_samples", ["out=x"], "no options"),

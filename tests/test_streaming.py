@@ -52,6 +52,28 @@ def test_a_later_run_takes_in_only_what_has_arrived_since(spark, tmp_path):
     assert spark.read.parquet(f"{out}/case_members/00000002-change/rows").count() == 1
 
 
+def test_a_header_that_arrives_after_its_rows_repairs_a_running_stream(spark, tmp_path):
+    name = "data_mutations_extended.txt"
+    files = {(1, name): "Hugo_Symbol|Chromosome|Note\nGA|1\nGB|2|x\nGC|3\nGD|4|x|surplus"}
+    files |= {(2, name): "Hugo_Symbol|Chromosome\nloses|1\nwins|"}
+    tables = project_tables({"s": [1, 2]}, files)
+    header = tables["mutation_lines"].pop(0)
+    data = write_tables(tmp_path / "in", tables)
+    table, quarantine = f"{tmp_path}/table", f"{tmp_path}/quarantine"
+    lines = arrivals(spark, data, "mutation_lines")
+    stream = mutations_writer(lines, Tables.open(spark, data), table, quarantine).start()
+    try:
+        stream.processAllAvailable()
+        write_table(tmp_path / "late.parquet", "mutation_lines", [header])
+        (tmp_path / "late.parquet").rename(tmp_path / "in/mutation_lines.parquet/late.parquet")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    kept = StoredTable(spark, table).read().collect()
+    assert sorted(row.gene for row in kept) == ["GA", "GB", "GC", "wins"]
+    assert [row.line_no for row in StoredTable(spark, quarantine).read().collect()] == [5]
+
+
 def test_lines_without_a_known_header_stop_the_stream_and_are_not_lost(spark, tmp_path):
     files = {(1, "data_mutations_extended.txt"): "Hugo_Symbol|Chromosome\nGA|1"}
     data = write_tables(tmp_path / "in", project_tables({"s": [1]}, files))
