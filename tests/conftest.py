@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from studyloom.runtime import settings
 from studyloom.session import build_session
 from tests.dirty_tables import dirty_tables
-from tests.support import read_tables, session_settings, write_tables
+from tests.support import TIGHT_LIMITS, read_tables, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,12 +45,6 @@ def mixed_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str
 
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
-    """Limits under which a few rows take the paths that very large inputs take."""
-    limits = {
-        settings.BROADCAST_BYTES: "0",
-        settings.TASK_ROWS: "6",
-        settings.RANGE_BYTES: "256",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, limits):
+    """Run a test under `TIGHT_LIMITS`."""
+    with session_settings(spark, TIGHT_LIMITS):
         yield

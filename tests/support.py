@@ -13,11 +13,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.functions.kinds import FILE_NAMES
+from studyloom.runtime import settings
 from studyloom.sources.tables import LINE_TABLES, SCHEMAS
 from studyloom.statements import with_terms
 
 Rows = dict[str, list[tuple]]
 
+# Limits under which a few rows take the paths that very large inputs take.
+TIGHT_LIMITS = {
+    settings.BROADCAST_BYTES: "0",
+    settings.TASK_ROWS: "6",
+    settings.RANGE_BYTES: "256",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

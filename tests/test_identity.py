@@ -94,16 +94,20 @@ def test_nothing_is_predicted_without_other_labels(spark):
     assert classify(spark, {1: ("lung", {"a"}), 2: (None, set())}) == {1: None, 2: "lung"}
 
 
-def test_held_out_tissues_beat_the_commonest_answer(spark, data_root, tmp_path):
-    data = data_root / "sf0.01"
-    rows = predict_sample_tissue(spark, str(data), str(tmp_path)).collect()
+def test_every_merged_sample_with_mutations_gets_a_known_tissue(spark, mixed_data):
+    rows = predict_sample_tissue(spark, mixed_data).collect()
     asked = run_terms(
         """SELECT study_id, sample_id, arg_min(ancestor, distance) FILTER (ancestor_level = 1)
            FROM coded_samples JOIN paths USING (code) SEMI JOIN called USING (study_id, sample_id)
            WHERE sample_id <> '' GROUP BY ALL""",
-        data,
+        mixed_data,
     )
     assert bag(row[:3] for row in rows) == bag(asked)
+    assert {row.predicted_tissue for row in rows} <= {row.known_tissue for row in rows} - {None}
+
+
+def test_held_out_tissues_beat_the_commonest_answer(spark, data_root, tmp_path):
+    rows = predict_sample_tissue(spark, str(data_root / "sf0.01"), str(tmp_path)).collect()
     known = Counter(row.known_tissue for row in rows if row.known_tissue)
     n_wrong = sum(row.known_tissue not in (None, row.predicted_tissue) for row in rows)
     assert n_wrong <= 0.8 * (known.total() - max(known.values()))

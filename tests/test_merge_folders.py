@@ -38,6 +38,13 @@ def test_a_merge_equals_the_one_made_by_hand_and_a_rerun_replaces_it(spark, root
     assert not list(out.glob("_staging/*"))
 
 
+def test_merging_a_merged_study_changes_nothing(spark, root):
+    write_files(root / "merged", OUTPUT)
+    merge_folders(spark, "demo", [f"{root}/merged"], f"{root}/out", taxonomy=f"{root}/tree.json")
+    again = read_files(root / "out" / "demo")
+    assert {name: again[name] for name in OUTPUT} == OUTPUT
+
+
 def test_strict_rules_reject_a_study_and_name_every_fault(spark, root):
     faults = {
         "a/again_data.seg": "ID|chrom\n",

@@ -1,39 +1,68 @@
-"""Every job that has a SQL statement returns exactly what the statement does."""
+"""Every job that has a SQL statement returns exactly what the statement does.
+
+On so few rows a job mostly waits for Spark to plan and schedule, so several run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from studyloom.catalog import jobs
 from studyloom.statements import statements
 from tests.dirty_tables import dirty_tables
-from tests.support import assert_matches, write_tables
+from tests.support import TIGHT_LIMITS, assert_matches, session_settings, write_tables
 
 STATEMENTS = statements()
 
 # Between them, these take every path that is reserved for large inputs and hot keys.
 SCALE_SENSITIVE = [
+    "write_matrix",
+    "linked_projects",
     "clinical_conflicts",
     "merge_records",
-    "write_matrix",
     "segment_overlaps",
     "duplicate_mutation_report",
-    "linked_projects",
     "refresh_changed_studies",
 ]
 
 
+def compare_selected(request, spark, data):
+    """Compare the jobs whose tests use the requesting fixture; gives each one's outcome."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def compare(name):
+        return assert_matches(jobs()[name](spark, data), STATEMENTS[name], data)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def n_matching_rows(request, spark, mixed_data):
+    return compare_selected(request, spark, mixed_data)
+
+
+@pytest.fixture(scope="module")
+def n_matching_rows_when_split(request, spark, tmp_path_factory):
+    data = write_tables(tmp_path_factory.mktemp("dirty"), dirty_tables(seed=2))
+    with session_settings(spark, TIGHT_LIMITS):
+        return compare_selected(request, spark, data)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, mixed_data, name):
-    assert assert_matches(jobs()[name](spark, mixed_data), STATEMENTS[name], mixed_data) > 0
+def test_job_equals_its_statement(n_matching_rows, name):
+    assert n_matching_rows[name].result() > 0
 
 
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)
-@pytest.mark.usefixtures("tight_limits")
-def test_result_is_the_same_when_keys_are_split(spark, tmp_path, name):
-    data = write_tables(tmp_path, dirty_tables(seed=2))
-    assert assert_matches(jobs()[name](spark, data), STATEMENTS[name], data) > 0
+def test_result_is_the_same_when_keys_are_split(n_matching_rows_when_split, name):
+    assert n_matching_rows_when_split[name].result() > 0
 
 
-@pytest.mark.parametrize("name", ["study_cancer_type", "override_attributes", "taxonomy_audit"])
+@pytest.mark.parametrize(
+    "name", ["study_cancer_type", "taxonomy_audit", "override_attributes", "merge_samples"]
+)
 def test_vocabularies_may_lack_the_root_and_the_patient_columns(spark, tmp_path, name):
     data = write_tables(tmp_path, dirty_tables(seed=3))
     assert assert_matches(jobs()[name](spark, data), STATEMENTS[name], data) > 0
