@@ -58,7 +58,13 @@ def load_mutation_table(spark: SparkSession, data: Data, out: str | None = None)
     )
     table = StoredTable(spark, f"{output_folder(spark, out)}/mutations")
     table.write(rows.sortWithinPartitions("status", *place), partition_by=["status"])
-    return table.read().where(F.col("status") == "loaded").select(*MUTATION_TABLE_COLUMNS)
+    return loaded_mutations(table)
+
+
+def loaded_mutations(table: StoredTable, study_id: str | None = None) -> DataFrame:
+    """The valid rows of a mutation table. For one study, only its row groups are read."""
+    rows = table.read().where(F.col("status") == "loaded").select(*MUTATION_TABLE_COLUMNS)
+    return rows if study_id is None else rows.where(F.col("study_id") == study_id)
 
 
 def add_samples(table: StoredTable, files: TableFiles) -> None:

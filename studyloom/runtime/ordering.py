@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyloom.runtime.joins import lookup
 from studyloom.runtime.lineage import pin_as_table
 from studyloom.runtime.skew import hot_keys, key_hash, key_weights
 
@@ -102,7 +101,8 @@ def _scan_in_ranges(
         {name: F.col(name) for name in sums},
         {name: F.col(name) for name in maxima},
     ).select(*part, F.struct(*sums, *maxima).alias("carried"))
-    joined = lookup(_scan(ranged, part, order, sums, maxima), carried, part, spread_by=order)
+    # No part is hot, and the window has already shuffled the rows by part.
+    joined = _scan(ranged, part, order, sums, maxima).join(carried.hint("shuffle_hash"), part)
     return joined.withColumns(
         {name: F.col(name) + F.col("carried")[name] for name in sums}
         | {name: F.greatest(name, F.col("carried")[name]) for name in maxima}

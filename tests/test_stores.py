@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from studyloom.plans import genomic, publishing, scans, stores
 from studyloom.sinks import stored_table
 from studyloom.sinks.stored_table import StoredTable
-from tests.support import bag, project_tables, run_terms, write_tables
+from tests.support import bag, plan_of, project_tables, run_terms, write_tables
 
 
 @pytest.fixture
@@ -78,6 +78,10 @@ def test_loaded_and_quarantined_rows_account_for_every_line(spark, mixed_data, t
     assert bag(loaded[place]) + bag(set_aside[place]) == bag(lines)
     reasons = {row.reason for row in set_aside.collect()}
     assert {"more cells than columns", "start is above end", "Chromosome is blank"} <= reasons
+    study_id = loaded.first().study_id
+    one_study = stores.loaded_mutations(StoredTable(spark, f"{tmp_path}/mutations"), study_id)
+    assert f"EqualTo(study_id,{study_id})" in plan_of(one_study)
+    assert bag(one_study) == bag(row for row in loaded.collect() if row.study_id == study_id)
 
 
 def test_deduplicated_mutations_are_also_stored_whole(spark, mixed_data, tmp_path):
