@@ -8,6 +8,7 @@ import pytest
 from studyloom import StudyRejectedError, merge_folders
 from studyloom.catalog import jobs
 from studyloom.cli import job_options, main
+from studyloom.sources.folders import REQUEST_SCHEMA, read_requests
 from tests.small_study import INPUT, OUTPUT, TAXONOMY
 from tests.support import read_files, write_files
 
@@ -87,6 +88,13 @@ def test_a_batch_is_ingested_once_and_merged_with_deduplication(root):
         assert files[f"demo/{file}"] == OUTPUT[file].replace(line, "", 1)
 
 
+@pytest.mark.parametrize("ids", [["twice", "once", "twice"], [None]])
+def test_each_request_needs_an_id_of_its_own(spark, ids):
+    requests = spark.createDataFrame([(each, None, None, [], []) for each in ids], REQUEST_SCHEMA)
+    with pytest.raises(ValueError, match=f"not {ids[0]!r}"):
+        read_requests(requests)
+
+
 def test_job_options_take_their_declared_types():
     options = job_options(jobs()["upsert_samples"], ["out=007", "since=2024-02-03"])
     assert options == {"out": "007", "since": datetime(2024, 2, 3)}
