@@ -1,24 +1,25 @@
-"""Connected components of things that are linked by sharing a key."""
+"""Connected components, by contracting a graph until no edge is left."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.runtime import settings
 from studyloom.runtime.joins import Measured, lookup, measure
 from studyloom.runtime.lineage import pin_as_table
 
+_ENDS = ("node", "other")
+
+# Two passes in one order fold any star, whichever of its nodes comes first.
+_PASSES_PER_ORDER = 2
+
 
 def _star_edges(links: DataFrame, key: Sequence[str]) -> DataFrame:
     """Tie the holders of each key to its smallest holder: one edge each, and never all pairs."""
     node = F.col("node")
     spans = links.groupBy(*key).agg(F.min(node).alias("other"), F.max(node).alias("largest"))
     hubs = spans.where(F.col("other") != F.col("largest")).drop("largest")
-    tied = lookup(links, hubs, key, spread_by=["node"])
-    return tied.where(node != F.col("other")).select("node", "other").distinct()
+    return lookup(links, hubs, key, spread_by=["node"]).select(*_ENDS)
 
 
 def _relabel(rows: DataFrame, column: str, merges: Measured, spread_by: str) -> DataFrame:
@@ -28,52 +29,48 @@ def _relabel(rows: DataFrame, column: str, merges: Measured, spread_by: str) ->
     return found.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[Measured, Measured]:
-    """Merge every node into whichever of itself and its neighbours has the lowest hash.
+def _precedence(end: str, n_passes: int) -> Column:
+    """The order of nodes in a pass: at first their own, then that of a changing hash."""
+    seed = n_passes // _PASSES_PER_ORDER
+    shuffled = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
+    return F.struct(shuffled.alias("place"), F.col(end).alias("end"))
+
 
-    A fresh hash per pass shrinks any graph, even a chain, by a constant factor in expectation
+def _contract(edges: DataFrame, n_passes: int) -> tuple[Measured, Measured]:
+    """Merge every node into whichever of itself and its neighbours comes first.
+
+    A fresh random order shrinks any graph, even a chain, by a constant factor in expectation
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    ends = ("node", "other")
-    hashed = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in ends)
-    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*hashed).alias("offer"))
+    first = F.least(*(_precedence(end, n_passes) for end in _ENDS))
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), first.alias("offer"))
     merges = measure(offers.groupBy("node").agg(F.min("offer")["end"].alias("other")), pin_as_table)
     moved = _relabel(_relabel(edges, "node", merges, "other"), "other", merges, "node")
-    remaining = moved.where(F.col("node") != F.col("other")).select(
-        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    remaining = moved.where("node != other").select(
+        F.greatest(*_ENDS).alias("node"), F.least(*_ENDS).alias("other")
     )
     return merges, measure(remaining.distinct(), pin_as_table)
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph that has been measured to fit one task, by hooking and pointer jumping."""
-
-    def label(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (held := list(batches)):
-            return
-        ends, nodes = pd.factorize(pd.concat(held).to_numpy().ravel())
-        left, right, root = ends[0::2], ends[1::2], np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            pairs = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, pairs[1], pairs[0])
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "other": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.schema)
+def components(edges: DataFrame) -> Measured:
+    """`node` and `component` for every node that an edge of `node` and `other` ties to another.
 
-
-def with_component(links: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add `component` to rows of `node` and `key`; nodes that share a key have the same one.
-
-    A component is named after one of its nodes, not necessarily the smallest. The graph is
-    contracted on the cluster until what is left of it is within one task's share of rows.
+    A component is named after one of its nodes, not necessarily the smallest. Edges have no
+    direction; loops and edges with a null end are ignored.
     """
-    edges, history = measure(_star_edges(links, key)), []
-    while edges.n_rows > settings.task_rows(links.sparkSession):
-        merges, edges = _contract(edges.frame, seed=len(history))
+    remaining = measure(edges.select(*_ENDS).where("node != other"), pin_as_table)
+    history = []
+    while remaining.n_rows:
+        merges, remaining = _contract(remaining.frame, len(history))
         history.append(merges)
-    labels = measure(_finish(edges.frame))
+    labels = history.pop() if history else remaining
     for merges in reversed(history):
         labels = measure(_relabel(merges.frame, "other", labels, "node"), pin_as_table)
-    return _relabel(links.withColumn("component", F.col("node")), "component", labels, key[-1])
+    return labels.select("node", F.col("other").alias("component"))
+
+
+def with_component(links: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `component` to rows of `node` and `key`; nodes that share a key have the same one."""
+    labels = components(_star_edges(links, key))
+    labelled = lookup(links, labels, ["node"], spread_by=key, how="left")
+    return labelled.select(*links.columns, F.coalesce("component", "node").alias("component"))

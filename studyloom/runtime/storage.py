@@ -43,7 +43,8 @@ def is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds `uri`, and the path within it."""
     if is_mounted(uri):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
     scheme, _, rest = uri.partition("://")
@@ -54,33 +55,33 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 
 def exists(uri: str) -> bool:
     """Whether there is a file or folder at `uri`."""
-    file_system, path = _open(uri)
+    file_system, path = locate(uri)
     return file_system.get_file_info(path).type != fs.FileType.NotFound
 
 
 def make_folder(uri: str) -> None:
     """Create a folder and its parents."""
-    file_system, path = _open(uri)
+    file_system, path = locate(uri)
     file_system.create_dir(path)
 
 
 def move(source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parents."""
-    file_system, target_path = _open(target)
+    file_system, target_path = locate(target)
     file_system.create_dir(posixpath.dirname(target_path))
-    file_system.move(_open(source)[1], target_path)
+    file_system.move(locate(source)[1], target_path)
 
 
 def folder_names(uri: str) -> list[str]:
     """The sorted names of the folders directly inside `uri`; none if it does not exist."""
-    file_system, path = _open(uri)
+    file_system, path = locate(uri)
     entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
     return sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
 
 
 def files_below(uri: str) -> Iterator[Row]:
     """Every file below a folder, or the file at `uri` itself; none if it does not exist."""
-    file_system, path = _open(uri)
+    file_system, path = locate(uri)
     top = file_system.get_file_info(path)
     if top.is_file:
         found = [(uri, top.base_name, top)]
@@ -104,7 +105,7 @@ class Workspace:
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, path = _open(self.uri)
+        file_system, path = locate(self.uri)
         # Tasks of a failed job may still be writing here, which must not hide that failure.
         with suppress(OSError):
             file_system.delete_dir(path)
@@ -123,7 +124,7 @@ def _line_start(file: pa.NativeFile, offset: int) -> int:
 
 def read_range(uri: str, start: int, end: int) -> bytes:
     """The whole lines that start within bytes `start` to `end - 1`, each ended by a newline."""
-    file_system, path = _open(uri)
+    file_system, path = locate(uri)
     with file_system.open_input_file(path) as file:
         first = _line_start(file, start)
         data = file.read_at(_line_start(file, end) - first, first)
@@ -152,7 +153,7 @@ def write_pieces(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[Row
     make_folder(folder)
     for number, (file, runs) in enumerate(groupby(_runs(batches), key=lambda run: run[0])):
         piece = file | {"piece": f"{folder}/{number}", "size_bytes": 0, "n_lines": 0}
-        file_system, path = _open(piece["piece"])
+        file_system, path = locate(piece["piece"])
         with file_system.open_output_stream(path) as stream:
             for _, data in runs:
                 stream.write(data)
@@ -162,7 +163,7 @@ def write_pieces(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[Row
 
 
 def _open_at(uri: str, offset: int, size: int) -> BinaryIO | pa.NativeFile:
-    file_system, path = _open(uri)
+    file_system, path = locate(uri)
     file_system.create_dir(posixpath.dirname(path))
     if not is_mounted(uri):
         return file_system.open_output_stream(path, compression=None)
@@ -177,7 +178,7 @@ def copy_pieces(pieces: Sequence[str], target: str, offset: int, size: int) -> N
     """Copy pieces into `target` from `offset` on. Doing so again writes the same bytes."""
     with _open_at(target, offset, size) as stream:
         for piece in pieces:
-            file_system, path = _open(piece)
+            file_system, path = locate(piece)
             with file_system.open_input_stream(path) as source:
                 while block := source.read(_BUFFER_BYTES):
                     stream.write(block)
