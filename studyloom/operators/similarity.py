@@ -1,101 +1,67 @@
-"""An exact join of sets by Jaccard similarity.
+"""A join of sets by Jaccard similarity whose work grows with the sets and not with their pairs.
 
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With items ordered from rare to
-common, two similar sets must share one of the first few items of each, so only those items propose
-pairs and a hotspot that most sets hold proposes next to none. Where many sets do start with the
-same item, they must share a second one too (Wang, Li and Feng, 2012), which splits that group.
-Equal sets are compared once, through one of them. No set is ever gathered into a single row.
+Bands of MinHash values propose the pairs (Broder, 1997), in the same way for sets of any size, and
+every proposal is then counted exactly. Equal sets are compared once, through one of them, and are
+always paired. No set is ever gathered into a single row.
 """
 
 from fractions import Fraction
+from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyloom.runtime import settings
 from studyloom.runtime.joins import Measured, lookup, measure
 from studyloom.runtime.lineage import pin
 from studyloom.runtime.skew import spread
 
-# An item in the prefixes of more sets than this is crowded, and proposes no pairs on its own.
-MAX_SETS_PER_ITEM = 64
+# The chance of missing a pair that lies exactly at the threshold. It falls steeply above it.
+MISS_RATE = 1e-4
 
-# Larger sets have too many pairs of items to list; their size alone rules out most partners.
-MAX_PAIRED_SIZE = 200
+# A band is as long as still lets such a pair agree on it this often.
+_BAND_HIT_RATE = 0.25
+_MAX_BAND_LENGTH = 16
 
-# Items of like frequency are dealt into this many tiers, so that a prefix ends close to its limit.
-_TIERS_PER_DOUBLING = 64
-_UNSHARED_TIER = -1
+_FACTS = ("owner", "size", "parity")
 
 
-def _tiered(members: DataFrame) -> DataFrame:
-    """Add each item's `tier`, its coarse place in the order from rare to common."""
-    doublings = F.length(F.bin("count"))
-    tier = doublings * _TIERS_PER_DOUBLING + F.pmod(F.hash("item"), F.lit(_TIERS_PER_DOUBLING))
-    shared = members.groupBy("item").count().where(F.col("count") > 1)
-    shared = shared.select("item", tier.alias("tier"))
-    tiered = lookup(members, shared, ["item"], spread_by=["owner"], how="left")
-    return tiered.fillna(_UNSHARED_TIER, ["tier"])
+def _summaries(members: DataFrame) -> DataFrame:
+    """Per set: its `size` and two digests.
 
-
-def _summaries(tiered: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Per set that could have a partner: its `size`, the ends of its prefixes, and two digests.
-
-    The first item in common with a partner lies at or before `first_tier`, and the second at or
-    before `second_tier`. `fingerprint` has 128 bits and identifies equal sets. `parity` has one
-    bit flipped per item, so two sets differ in at least as many items as their parities in bits.
+    `fingerprint` has 128 bits and identifies equal sets. `parity` has one bit flipped per item, so
+    two sets differ in at least as many items as their parities in bits.
     """
-    hashes = {
-        "low": F.xxhash64(F.lit(0), "item"),
-        "high": F.xxhash64(F.lit(1), "item"),
-        "parity": F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.lit(2), "item")),
-    }
-    tiers = tiered.groupBy("owner", "tier").agg(
-        F.count("*").alias("n"), *(F.bit_xor(value).alias(name) for name, value in hashes.items())
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (0, 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.lit(2), "item"))
+    return members.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        F.struct(*halves).alias("fingerprint"),
+        F.bit_xor(bit).alias("parity"),
     )
-    of_set = Window.partitionBy("owner")
-    counts = {
-        "from_here_on": F.sum("n").over(of_set.orderBy(F.desc("tier"))),
-        "size": F.sum("n").over(of_set),
-    }
 
-    def last_tier(n_found: int) -> Column:
-        reachable = (F.col("from_here_on") + n_found) * threshold.denominator
-        return F.max(F.when(reachable >= F.col("size") * threshold.numerator, F.col("tier")))
 
-    return (
-        tiers.withColumns(counts)
-        .groupBy("owner", "size")
-        .agg(
-            last_tier(0).alias("first_tier"),
-            last_tier(1).alias("second_tier"),
-            F.struct(F.bit_xor("low"), F.bit_xor("high")).alias("fingerprint"),
-            F.bit_xor("parity").alias("parity"),
-        )
-        .where((F.col("size") >= min_size) & (F.col("first_tier") != _UNSHARED_TIER))
-    )
+def _bands(threshold: Fraction) -> tuple[int, int]:
+    """How many bands there are, and how many values each has."""
+    lengths = range(1, _MAX_BAND_LENGTH + 1)
+    length = max((n for n in lengths if threshold**n >= _BAND_HIT_RATE), default=1)
+    return ceil(log(MISS_RATE) / log(max(MISS_RATE, 1 - threshold**length))), length
 
 
-def _signatures(items: Measured, threshold: Fraction) -> Measured:
-    """Rows of a set and a `signature`, such that similar sets have one in common."""
-    facts, size = ("owner", "size", "parity"), F.col("size")
-    prefixes = items.where(F.col("tier") <= F.col("first_tier"))
-    single = F.xxhash64("item").alias("signature")
-    holders = prefixes.frame.groupBy("item").count()
-    crowded = measure(holders.where(F.col("count") > MAX_SETS_PER_ITEM))
-    if not crowded.n_rows:
-        return prefixes.select(*facts, single)
-
-    marked = lookup(prefixes.frame, crowded, ["item"], spread_by=["owner"], how="left")
-    is_crowded = F.col("count").isNotNull()
-    # Such a set may have a partner that lists no pairs, or with which it shares a single item.
-    needs_single = (size > int(MAX_PAIRED_SIZE * threshold)) | (size <= int(1 / threshold))
-    seconds = items.where(F.col("tier") <= F.col("second_tier"))
-    seconds = seconds.select("owner", *_sided("next", "item", "tier"))
-    firsts = marked.where(is_crowded & (size <= MAX_PAIRED_SIZE))
-    paired = lookup(firsts, seconds, ["owner"], spread_by=["item"])
-    paired = paired.where("item != item_next AND tier <= tier_next")
-    singles = marked.where(~is_crowded | needs_single).select(*facts, single)
-    return measure(singles.union(paired.select(*facts, F.xxhash64("item", "item_next"))))
+def signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """A `signature` per set and band. Sets agree on one about as often as they are similar."""
+    n_bands, length = _bands(threshold)
+    hashed = items.select(*_FACTS, F.xxhash64("item").alias("hash"))
+    # With a set's items in one task, or a hot set's in several, bands combine before the shuffle.
+    n_parts = F.ceil(F.col("size") / settings.task_rows(items.sparkSession))
+    least = (F.min(F.xxhash64("hash", F.col("band") * length + n)) for n in range(length))
+    return (
+        spread(hashed, "owner", F.pmod("hash", n_parts))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy(*_FACTS, "band")
+        .agg(F.xxhash64(*least).alias("signature"))
+        .drop("band")
+    )
 
 
 def _sided(side: str, *names: str) -> list[Column]:
@@ -103,12 +69,14 @@ def _sided(side: str, *names: str) -> list[Column]:
 
 
 def _similar_leaders(items: Measured, threshold: Fraction) -> DataFrame:
-    """The similar pairs among distinct sets, given as their shared items."""
+    """The similar pairs among distinct sets, given as their items."""
     above, below = threshold.numerator, threshold.denominator
-    signatures, facts = _signatures(items, threshold), ("owner", "size", "parity")
+    signed = pin(signatures(items.frame, threshold))
+    repeated = signed.groupBy("signature").count().where("count > 1").drop("count")
+    shared = measure(lookup(signed, repeated, ["signature"], spread_by=["owner"], how="left_semi"))
     proposed = lookup(
-        spread(signatures.frame, "owner").select("signature", *_sided("a", *facts)),
-        signatures.select("signature", *_sided("b", *facts)),
+        spread(shared.frame, "owner").select("signature", *_sided("a", *_FACTS)),
+        shared.select("signature", *_sided("b", *_FACTS)),
         ["signature"],
         spread_by=["owner_a"],
     )
@@ -133,22 +101,22 @@ def _similar_leaders(items: Measured, threshold: Fraction) -> DataFrame:
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """All pairs of sets, of `min_size` items or more, whose similarity reaches `threshold`.
+    """The pairs of sets, of `min_size` items or more, whose similarity reaches `threshold`.
 
     `members` has rows of `owner` and `item`, possibly repeated. The result has `owner_a` before
-    `owner_b`, `n_shared` and `similarity`.
+    `owner_b`, and their exact `n_shared` and `similarity`. A pair of unequal sets is missed with a
+    chance of at most `MISS_RATE`, the same ones in every run.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1.")
-    tiered = _tiered(pin(members.select("owner", "item").distinct()))
-    summaries = pin(_summaries(tiered, threshold, min_size))
+    members = pin(members.select("owner", "item").distinct())
+    summaries = pin(_summaries(members).where(F.col("size") >= min_size))
     same_set = ["fingerprint", "size"]
     leaders = summaries.groupBy(*same_set).agg(F.min("owner").alias("leader"))
     sets = measure(lookup(summaries, leaders, same_set, spread_by=["owner"]).drop("fingerprint"))
     leading = sets.where(F.col("owner") == F.col("leader"))
 
-    shared_items = tiered.where(F.col("tier") != _UNSHARED_TIER)
-    items = measure(lookup(shared_items, leading, ["owner"], spread_by=["item"]).drop("leader"))
+    items = measure(lookup(members, leading.select(*_FACTS), ["owner"], spread_by=["item"]))
     with_itself = leading.frame.select("owner", "owner", "size", "size")
     pairs = _similar_leaders(items, threshold).union(with_itself)
     pairs = pairs.toDF("leader_a", "leader_b", "n_shared", "n_either")
