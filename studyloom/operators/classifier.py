@@ -2,6 +2,7 @@
 
 The model is nothing but counts. Taking an example's own counts back out of them gives exactly the
 model that was trained without it, so a single fit yields a held-out prediction for every example.
+Counts and scores are rows, so there may be any number of labels.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 from studyloom.runtime.joins import lookup, measure, stacked
 from studyloom.runtime.lineage import pin
 
-# Each label takes a score column; far more than this is no job for this classifier.
-MAX_LABELS = 1_000
-
 # Scores are summed as whole numbers, so the order of summation cannot change a prediction.
 _SCORE_UNIT = 1e6
 
+_ITSELF = ""
+
 
 def _score(log_value: Column) -> Column:
     return F.floor(log_value * _SCORE_UNIT)
@@ -27,53 +27,38 @@ def leave_one_out(labels: DataFrame, features: DataFrame, smoothing: float = 1.0
     `labels` has one row per `example`, with its `label` or null. `features` has distinct rows of
     `example` and `feature`. A prediction is null only if no other example has a label.
     """
-    label, feature = F.col("label"), F.col("feature")
     known = measure(labels)
-    labelled = lookup(features, known, ["example"], spread_by=["feature"])
-    # One row without a feature stands for the example itself, and counts towards the priors.
-    occurrences = pin(stacked(labelled, known.frame))
-    counts = pin(occurrences.groupBy("feature", "label").count())
-    totals = (
-        counts.rollup("label")
-        .agg(
-            F.sum(F.when(feature.isNull(), F.col("count"))).alias("n_examples"),
-            F.sum(F.when(feature.isNotNull(), F.col("count")).otherwise(0)).alias("n_occurrences"),
-            F.count_distinct(feature).alias("n_features"),
+    labelled = pin(lookup(features, known, ["example"], spread_by=["feature"]))
+    examples = stacked(labelled, known.frame).groupBy("example", "label")
+    examples = examples.agg(F.count("feature").alias("size"))
+    # One more row stands for the example itself. Every label has such rows, which give its prior.
+    terms = pin(
+        stacked(
+            labelled.select("example", "label", F.concat(F.lit("="), "feature").alias("term")),
+            examples.withColumn("term", F.lit(_ITSELF)),
         )
-        .limit(MAX_LABELS + 3)
-        .collect()
     )
-    classes = sorted((row for row in totals if row.label is not None), key=lambda row: row.label)
-    if len(classes) > MAX_LABELS:
-        raise ValueError(f"Cannot tell more than {MAX_LABELS} labels apart.")
-    if not classes:
-        return known.frame.withColumn("predicted", label)
-    n_features = max(1, *(row.n_features for row in totals))
+    counts = terms.groupBy("term", F.col("label").alias("candidate"))
+    model = measure(counts.agg(F.count("*").alias("count"), F.sum("size").alias("mass")))
+    n_features = max(1, model.frame.select("term").distinct().count() - 1)
 
-    per_class = (F.sum(F.when(label == c.label, F.col("count")).otherwise(0)) for c in classes)
-    model = counts.where(feature.isNotNull()).groupBy("feature").agg(F.array(*per_class).alias("n"))
-    own = [label.eqNullSafe(c.label).cast("int") for c in classes]
-    evidence = (
-        F.sum(_score(F.log(F.get("n", index) - own[index] + smoothing)))
-        for index in range(len(classes))
+    own, is_prior = F.col("label").eqNullSafe(
+        F.col("candidate")
+    ).cast("int"), F.col("term") == _ITSELF
+    n_others, size = F.col("count") - own, F.col("size")
+    mass = F.col("mass") - own * size + smoothing * n_features
+    # Features count by how far they exceed one that a label has never seen, so those need no row.
+    weight = F.when(is_prior, F.log(n_others) - size * F.log(mass)).otherwise(
+        F.log1p(n_others / smoothing)
     )
-    examples = (
-        lookup(occurrences, model, ["feature"], spread_by=["example"], how="left")
-        .groupBy("example", "label")
-        .agg(F.count(feature).alias("size"), F.array(*evidence).alias("evidence"))
+    candidates = model.where("candidate IS NOT NULL")
+    scored = (
+        lookup(terms, candidates, ["term"], spread_by=["example"], how="left")
+        .groupBy("example", "label", "candidate")
+        .agg((-F.sum(_score(weight))).alias("cost"), F.max(is_prior & (n_others > 0)).alias("seen"))
     )
-
-    def candidate(index: int) -> Column:
-        of_class, size = classes[index], F.col("size")
-        n_others = of_class.n_examples - own[index]
-        mass = of_class.n_occurrences - own[index] * size + smoothing * n_features
-        score = _score(F.log(n_others) - size * F.log(mass))
-        cost = -score - F.coalesce(F.get("evidence", index), F.lit(0))
-        entry = F.struct(cost.alias("cost"), F.lit(of_class.label).alias("label"))
-        return F.when(n_others > 0, entry)
-
-    best = F.array_min(F.array(*map(candidate, range(len(classes)))))
-    return examples.select("example", "label", best["label"].alias("predicted"))
+    best = F.min(F.when(F.col("seen"), F.struct("cost", "candidate")))
+    return scored.groupBy("example", "label").agg(best["candidate"].alias("predicted"))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

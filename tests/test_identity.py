@@ -10,21 +10,18 @@ import pytest
 
 from studyloom.operators.classifier import leave_one_out
 from studyloom.operators.graph import with_component
-from studyloom.operators.similarity import similar_sets
+from studyloom.operators.similarity import signatures, similar_sets
 from studyloom.plans.clinical import suggest_attribute_matches
 from studyloom.plans.identity import predict_sample_tissue
-from studyloom.runtime import settings
 from studyloom.sinks.stored_table import StoredTable
-from tests.support import bag, project_tables, run_terms, session_settings, write_tables
+from tests.support import bag, project_tables, run_terms, write_tables
 
 
-@pytest.mark.parametrize("task_rows", ["20", "100000"])
-def test_components_of_a_long_chain_a_hub_and_loners(spark, task_rows):
+def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [(node, f"link {n + step}") for n, node in enumerate(chain) for step in (0, 1)]
     links += [(node, "hub") for node in range(1000, 1100)] + [(-1, "own"), (-2, "other")]
-    with session_settings(spark, {settings.TASK_ROWS: task_rows}):
-        rows = with_component(spark.createDataFrame(links, "node bigint, key string"), ["key"])
+    rows = with_component(spark.createDataFrame(links, "node bigint, key string"), ["key"])
     groups: dict[int, set[int]] = {}
     for row in rows.collect():
         groups.setdefault(row.component, set()).add(row.node)
@@ -32,14 +29,9 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, task_rows):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "min_size", "sets_per_item"),
-    [(Fraction(4, 5), 5, 1000), (Fraction(4, 5), 5, 2), (Fraction(1, 2), 1, 0)],
+    ("threshold", "min_size"), [(Fraction(4, 5), 5), (Fraction(1, 2), 1), (Fraction(1), 1)]
 )
-def test_similar_sets_equal_comparing_all_pairs(
-    spark, monkeypatch, threshold, min_size, sets_per_item
-):
-    monkeypatch.setattr("studyloom.operators.similarity.MAX_SETS_PER_ITEM", sets_per_item)
-    monkeypatch.setattr("studyloom.operators.similarity.MAX_PAIRED_SIZE", 55)
+def test_similar_sets_equal_comparing_all_pairs(spark, threshold, min_size):
     draw = random.Random(2)
     sets = {f"small {n}": set(draw.sample(range(11), draw.randint(3, 10))) for n in range(150)}
     for n in range(20):
@@ -56,6 +48,21 @@ def test_similar_sets_equal_comparing_all_pairs(
     assert bag(similar_sets(frame, threshold, min_size)) == bag(expected)
 
 
+@pytest.mark.parametrize("size", [170, 500])
+def test_twice_as_many_unrelated_large_sets_take_about_twice_the_work(spark, size):
+    def n_joined_rows(n_sets):
+        items = spark.range(n_sets * size).selectExpr(
+            f"id div {size} AS owner",
+            f"{size} AS size",
+            "0 AS parity",
+            "pmod(hash(id), 3000) AS item",
+        )
+        groups = signatures(items, Fraction(4, 5)).groupBy("signature").count()
+        return groups.selectExpr("sum(count * count)").first()[0]
+
+    assert n_joined_rows(1000) < 2.1 * n_joined_rows(500)
+
+
 def classify(spark, examples):
     labels = [(name, label) for name, (label, _) in examples.items()]
     features = [(name, each) for name, (_, held) in examples.items() for each in held]
@@ -89,6 +96,13 @@ def test_each_prediction_is_that_of_a_model_trained_without_its_example(spark):
         assert score(name, label) == pytest.approx(best, abs=1e-4)
 
 
+def test_any_number_of_labels_is_told_apart(spark):
+    examples = {n: (f"label {n // 2}", {f"gene {n // 2}"}) for n in range(2 * 1001)}
+    examples |= {-n: (None, {f"gene {n}"}) for n in (1, 500, 1000)}
+    predicted = classify(spark, examples)
+    assert [predicted[-n] for n in (1, 500, 1000)] == ["label 1", "label 500", "label 1000"]
+
+
 def test_nothing_is_predicted_without_other_labels(spark):
     assert classify(spark, {1: (None, {"a"})}) == {1: None}
     assert classify(spark, {1: ("lung", {"a"}), 2: (None, set())}) == {1: None, 2: "lung"}
