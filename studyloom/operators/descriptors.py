@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.kinds import CASE_KINDS, FILE_NAMES, NAME_SUFFIXES, case_type_of
 from studyloom.functions.text import joined_values, or_empty
-from studyloom.operators.taxonomy import cancer_types
+from studyloom.operators.clinical import merged_samples
+from studyloom.operators.taxonomy import Samples, cancer_types
 from studyloom.runtime.joins import lookup
 from studyloom.runtime.skew import key_weights
 from studyloom.sources.tables import Tables
@@ -109,6 +110,12 @@ def distinct_members(list_fields: DataFrame) -> DataFrame:
     return members(list_fields).select("study_id", "case_type", "sample_id").distinct()
 
 
+def sequenced_samples(tables: Tables) -> DataFrame:
+    """`study_id` and `sample_id` of each member of a study's lists of sequenced samples."""
+    listed = members(study_fields(tables, "cases_sequenced"))
+    return listed.select("study_id", "sample_id").distinct()
+
+
 def _with_labels(targets: DataFrame, listed_fields: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each study and kind in `targets` one column per key, with its values joined."""
     key, value = F.col("key"), F.col("value")
@@ -138,7 +145,9 @@ def case_list_labels(requests: DataFrame, listed_fields: DataFrame) -> DataFrame
     )
 
 
-def study_descriptors(tables: Tables, listed_fields: DataFrame) -> DataFrame:
+def study_descriptors(
+    tables: Tables, listed_fields: DataFrame, samples: Samples = merged_samples
+) -> DataFrame:
     """Each request's study descriptor. What the request states is taken uncut, even if empty."""
     values = listed_fields.where("kind = 'study'").select("study_id", "kind", "key", "value")
     # A value and its separator take two characters or more, so later values cannot survive the
@@ -151,7 +160,7 @@ def study_descriptors(tables: Tables, listed_fields: DataFrame) -> DataFrame:
         .where(F.col("from_start") <= max(LENGTH_LIMITS.values()) // 2 + 1)
         .drop("from_start")
     )
-    targets = cancer_types(tables).withColumnRenamed("description", "stated_description")
+    targets = cancer_types(tables, samples).withColumnRenamed("description", "stated_description")
     merged = _with_labels(
         targets.withColumn("kind", F.lit("study")),
         leading.unionByName(values.where(F.col("key") == "groups")),

@@ -5,7 +5,7 @@ bounded by the size of the taxonomy and not by the number of samples.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ log = logging.getLogger(__name__)
 ROOT = "TISSUE"
 MIXED = "mixed"
 
+# The level of the taxonomy that names tissues of origin.
+TISSUE_LEVEL = 1
+
+# A way to the merged samples, which a caller that already has them can shorten.
+Samples = Callable[[Tables], DataFrame]
+
 SOURCE = ("study_id", "source_rank", "source_id")
 
 # Each pass multiplies the length of the known paths by this, so ordinary trees need one pass.
@@ -113,10 +119,12 @@ def resolve(samples: DataFrame, taxonomy: Measured) -> DataFrame:
     return found.withColumns({"code": code, "matched": matched})
 
 
-def resolved_samples(tables: Tables) -> tuple[DataFrame, Measured]:
+def resolved_samples(
+    tables: Tables, merged: Samples = merged_samples
+) -> tuple[DataFrame, Measured]:
     """The merged samples after `resolve`, and the `lineages` they were resolved against."""
     samples, taxonomy = together(
-        tables.spark, lambda: merged_samples(tables), lambda: lineages(tables["tumor_types"])
+        tables.spark, lambda: merged(tables), lambda: lineages(tables["tumor_types"])
     )
     return resolve(samples, taxonomy), taxonomy
 
@@ -127,6 +135,11 @@ def with_path(rows: DataFrame, taxonomy: Measured, spread_by: Sequence[str]) ->
     return lookup(rows, paths, ["code"], spread_by=spread_by)
 
 
+def tissue() -> Column:
+    """The first code of `TISSUE_LEVEL` on a row's path; null if there is none."""
+    return F.get("path", F.array_position("levels", TISSUE_LEVEL).cast("int") - 1)
+
+
 def ancestors() -> Column:
     """A row's path as structs of `ancestor` and `ancestor_level`."""
     pairs = F.arrays_zip("path", "levels")
@@ -168,9 +181,9 @@ def label(code: Column) -> Column:
     return F.when(lowered != ROOT.lower(), lowered).otherwise(MIXED)
 
 
-def cancer_types(tables: Tables) -> DataFrame:
+def cancer_types(tables: Tables, merged: Samples = merged_samples) -> DataFrame:
     """Every request with its `type_of_cancer`, `n_samples`, `n_codes` and `n_unmatched`."""
-    studies = common_ancestors(*resolved_samples(tables), ["study_id"])
+    studies = common_ancestors(*resolved_samples(tables, merged), ["study_id"])
     requests = tables["merge_requests"].join(studies, "study_id", "left")
     labelled = requests.withColumn("type_of_cancer", label(deepest("shared")["ancestor"]))
     return labelled.drop("shared").fillna(0, ["n_samples", "n_codes", "n_unmatched"])

@@ -16,7 +16,7 @@ from studyloom.operators.mutations import (
     mutation_rows,
 )
 from studyloom.operators.sketches import project_sketches, sizes_from_sketches
-from studyloom.runtime.joins import Measured, lookup, measure, stacked
+from studyloom.runtime.joins import lookup, measure, stacked
 from studyloom.runtime.lineage import output_folder
 from studyloom.runtime.ordering import first_per_key
 from studyloom.runtime.parallel import together
@@ -57,14 +57,11 @@ def sample_data_summary(spark: SparkSession, data: Data) -> DataFrame:
 def gene_mutation_frequency(spark: SparkSession, data: Data) -> DataFrame:
     """Per study and gene, the share of sequenced samples with a mutation that is not silent."""
     tables = Tables.open(spark, data)
-
-    def sequenced_samples() -> Measured:
-        members = descriptors.members(descriptors.study_fields(tables, "cases_sequenced"))
-        return measure(members.select(*SAMPLE_KEY).distinct())
-
     columns = (*MUTATION, "gene", "variant_classification")
     sequenced, rows = together(
-        spark, sequenced_samples, lambda: mutation_rows(tables.study_files("mutations"), *columns)
+        spark,
+        lambda: measure(descriptors.sequenced_samples(tables)),
+        lambda: mutation_rows(tables.study_files("mutations"), *columns),
     )
     per_sample = rows.where(alters_gene()).groupBy(*SAMPLE_KEY, "gene")
     per_sample = per_sample.agg(F.count_distinct(*VARIANT).alias("n_variants"))
@@ -243,9 +240,9 @@ def approx_study_sizes(spark: SparkSession, data: Data, out: str | None = None)
     They come from the per-project sketches in the table `<out>/project_sketches`, with which
     `sizes_from_sketches` can size any other set of projects without reading a mutation again.
     """
-    tables = Tables.open(spark, data)
+    out, tables = output_folder(spark, out), Tables.open(spark, data)
     sketches = project_sketches(mutation_rows(tables.files("mutations"), *MUTATION))
-    stored = store(sketches, f"{output_folder(spark, out)}/project_sketches")
+    stored = store(sketches, f"{out}/project_sketches")
     return sizes_from_sketches(stored, tables.projects())
 
 

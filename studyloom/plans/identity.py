@@ -18,14 +18,11 @@ from studyloom.runtime.parallel import together
 from studyloom.sinks.stored_table import store
 from studyloom.sources.tables import Data, Tables
 
-# The level of the taxonomy that names tissues of origin.
-TISSUE_LEVEL = 1
-
 
 def similar_samples(
     spark: SparkSession, data: Data, min_similarity: float = 0.8, min_variants: int = 5
 ) -> DataFrame:
-    """All pairs of samples with nearly the same variants: likely one specimen under two ids."""
+    """Pairs of samples with nearly the same variants: likely one specimen under two ids."""
     rows = mutation_rows(Tables.open(spark, data).files("mutations"), *MUTATION)
     members = rows.where(not_blank("sample_id")).select(
         F.col("sample_id").alias("owner"), variant_text().alias("item")
@@ -70,15 +67,14 @@ def predict_sample_tissue(spark: SparkSession, data: Data, out: str | None = Non
     No prediction has seen a label of its own sample id, in any study, so those for samples with a
     `known_tissue` measure held-out accuracy. That is written to the table `<out>/tissue_accuracy`.
     """
-    tables = Tables.open(spark, data)
+    out, tables = output_folder(spark, out), Tables.open(spark, data)
     (samples, paths), rows = together(
         spark,
         lambda: taxonomy.resolved_samples(tables),
         lambda: mutation_rows(tables.study_files("mutations"), "sample_id", "gene"),
     )
-    tissue = F.get("path", F.array_position("levels", TISSUE_LEVEL).cast("int") - 1)
     samples = taxonomy.with_path(samples.where(not_blank("sample_id")), paths, SAMPLE_KEY)
-    samples = samples.select(*SAMPLE_KEY, tissue.alias("known_tissue"))
+    samples = samples.select(*SAMPLE_KEY, taxonomy.tissue().alias("known_tissue"))
     genes = rows.select(*SAMPLE_KEY, "gene").distinct()
     mutated = pin(lookup(genes, samples, SAMPLE_KEY, spread_by=["gene"]))
 
@@ -86,7 +82,7 @@ def predict_sample_tissue(spark: SparkSession, data: Data, out: str | None = Non
     labels = mutated.groupBy(example).agg(F.min("known_tissue").alias("label"))
     features = mutated.where(not_blank("gene")).select(example, F.col("gene").alias("feature"))
     predictions = measure(leave_one_out(labels, features.distinct()))
-    store(accuracy(predictions.frame), f"{output_folder(spark, out)}/tissue_accuracy")
+    store(accuracy(predictions.frame), f"{out}/tissue_accuracy")
 
     predicted = predictions.select(
         F.col("example").alias("sample_id"), F.col("predicted").alias("predicted_tissue")
