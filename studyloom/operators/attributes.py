@@ -93,7 +93,7 @@ def with_agreed(definitions: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add `agreed`, the dictionary's definition of the attribute; null if it has none."""
     agreed = F.struct(*(F.col(field).cast("string").alias(field) for field in FIELDS))
     entries = dictionary.select("attribute", agreed.alias("agreed"))
-    return definitions.join(entries, "attribute", "left")
+    return lookup(definitions, entries, ["attribute"], spread_by=["source_id"], how="left")
 
 
 def offered_definitions(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.cells import slot_of
 from studyloom.functions.text import or_empty
+from studyloom.runtime.joins import lookup
 from studyloom.runtime.ordering import first_per_key
 from studyloom.sources.table_files import SOURCE_ORDER, TableFiles
 from studyloom.sources.tables import Tables
@@ -73,8 +74,10 @@ def entity_files(
     )
     attribute, in_dictionary = F.col("column.names"), F.lit(False)
     if dictionary is not None:
-        columns = columns.join(dictionary, attribute == F.col("attribute"), "left")
-        in_dictionary = F.col("attribute").isNotNull()
+        agreed = dictionary.select("attribute", F.lit(True).alias("agreed"))
+        columns = columns.withColumn("attribute", attribute)
+        columns = lookup(columns, agreed, ["attribute"], spread_by=["source_id"], how="left")
+        in_dictionary = F.col("agreed").isNotNull()
     offered = F.collect_list(F.when(is_offered(attribute, in_dictionary), F.col("column")))
     projected = columns.groupBy(*file).agg(
         F.any_value("header").alias("header"),
@@ -104,7 +107,8 @@ def winning_lines(files: TableFiles, **columns: str) -> DataFrame:
 
 def winning_rows(files: TableFiles, **columns: str) -> DataFrame:
     """The `winning_lines` whole, with their `names` and `cells`."""
-    return files.with_lines(winning_lines(files, **columns)).records()
+    files = files.with_layouts()
+    return files.whole_rows(winning_lines(files, **columns))
 
 
 def each_cell() -> Column:

@@ -58,14 +58,17 @@ def allele_fraction(ref_count: Column, alt_count: Column) -> Column:
 
 
 def first_mutations(files: TableFiles, *columns: str) -> DataFrame:
-    """The first row per study, kind, sample and variant, with `n_rows` that share its key.
-
-    Pass the result to `files.with_lines` to read the rows whole.
-    """
+    """The first row per study, kind, sample and variant, with `n_rows` that share its key."""
     rows = mutation_rows(files.where(SEVERAL_COLUMNS), *MUTATION, *columns, with_line=True)
     return first_per_key(rows, [*STUDY_KIND, *MUTATION], ROW_ORDER, n_rows=F.count("*"))
 
 
+def first_whole_rows(files: TableFiles, *columns: str) -> DataFrame:
+    """The `first_mutations` with their `names` and `cells`."""
+    files = files.with_layouts()
+    return files.whole_rows(first_mutations(files, *columns))
+
+
 def merged_lines(files: TableFiles, layouts: Measured, *, dedup: bool) -> DataFrame:
     """The `raw_records` of each study's merged files, aligned to their `merged_columns`.
 

@@ -74,13 +74,13 @@ def attribute_conflicts(spark: SparkSession, data: Data) -> DataFrame:
 
 def clinical_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The values that a merge discards because an earlier row for the same id won."""
-    files = clinical.study_entity_files(Tables.open(spark, data), ENTITIES)
+    files = clinical.study_entity_files(Tables.open(spark, data), ENTITIES).with_layouts()
     lines = clinical.keyed_lines(files)
     contested = first_per_key(lines, ENTITY_KEY, SOURCE_ORDER, n=F.count("*")).where(F.col("n") > 1)
     kept = (F.col("names").alias("kept_names"), F.col("cells").alias("kept_cells"))
-    winners = files.with_lines(contested).records().select(*ENTITY_KEY, *kept)
+    winners = files.whole_rows(contested).select(*ENTITY_KEY, *kept)
     rivals = lookup(lines, winners, ENTITY_KEY, spread_by=["source_id", "line_no"])
-    compared = files.with_lines(rivals).records()
+    compared = files.whole_rows(rivals)
     kept_value, lost_value = cell(F.col("attribute"), "kept_names", "kept_cells"), F.col("value")
     return (
         compared.select("*", each_cell())

@@ -32,6 +32,7 @@ def merge_records(
     `cells` tells an empty cell from a column that the row's file lacks, which is null or `fill`.
     The names that go with the cells are written to the table `<out>/record_columns`.
     """
+    names_table = f"{output_folder(spark, out)}/record_columns"
     files = Tables.open(spark, data).study_files(*RECORD_KINDS)
     files = files.where(records.CONTRIBUTES).pinned(shape=True)
     layouts = measure(records.merged_columns(files.files))
@@ -42,7 +43,6 @@ def merge_records(
         weights = key_weights(files.files, STUDY_KIND, "n_lines")
         return with_position(lines, STUDY_KIND, ROW_ORDER, "row_no", weights)
 
-    names_table = f"{output_folder(spark, out)}/record_columns"
     lines, _ = together(spark, numbered, lambda: store(layouts.frame, names_table))
     rows = with_cells(lines).select(*STUDY_KIND, "row_no", "source_id", "line_no", "cells")
     if fill is None:
@@ -62,10 +62,10 @@ def dedup_mutations(spark: SparkSession, data: Data, out: str | None = None) ->
 
     The table `<out>/kept_mutations` holds the same rows whole, with their `names` and `cells`.
     """
-    files = Tables.open(spark, data).study_files(*MUTATION_KINDS).pinned()
-    columns = [*STUDY_KIND, *MUTATION, "gene", "source_id", "line_no", "n_rows"]
-    whole = files.with_lines(mutations.first_mutations(files, "gene")).records()
     table = f"{output_folder(spark, out)}/kept_mutations"
+    files = Tables.open(spark, data).study_files(*MUTATION_KINDS)
+    columns = [*STUDY_KIND, *MUTATION, "gene", "source_id", "line_no", "n_rows"]
+    whole = mutations.first_whole_rows(files, "gene")
     return store(whole.select(*columns, "names", "cells"), table).select(*columns)
 
 

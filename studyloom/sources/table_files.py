@@ -19,6 +19,7 @@ from studyloom.sources.rows import IS_ROW, with_cell_count, with_cells, with_col
 FILE = ("kind", "source_id", "file_name")
 SHAPE = ("has_rows", "has_short", "has_overlong")
 LISTING = ("study_id", "is_sheet", "source_rank")
+_LAYOUT = ("n_columns", "names", "slots")
 
 # What "first" means in a study: projects before sheets, then as listed, then as written.
 FILE_ORDER = ("is_sheet", "source_rank", "file_name")
@@ -94,6 +95,23 @@ class TableFiles:
         known = (name for name in self.carried if name in lines.columns)
         return TableFiles(lines, self.pinned().headers, key=(*self.key, *known))
 
+    def with_layouts(self) -> "TableFiles":
+        """The same files with a `layout` on every row: a digest of the columns it is read by."""
+        files, columns = self.pinned(), F.to_json(F.struct(*_LAYOUT))
+        layout = F.substring(F.unhex(F.sha2(columns, 256)), 1, 16).alias("layout")
+        return files.with_files(files.headers.select("*", layout), "layout")
+
+    def whole_rows(self, lines: DataFrame) -> DataFrame:
+        """The `records` of `lines` that were read `with_layouts` and have been shuffled since.
+
+        There are far fewer layouts than files, so this needs no further shuffle even where the
+        files' headers are too many to broadcast.
+        """
+        layouts = self.files.groupBy("layout", *_LAYOUT).agg(
+            F.min("header_no").alias("header_no"), F.sum("n_lines").alias("n_lines")
+        )
+        return TableFiles(lines, measure(layouts), key=("layout",)).records()
+
     def where(self, condition: Column | str) -> "TableFiles":
         """Only the files that meet `condition`."""
         return self.with_files(self.headers.where(condition))

@@ -3,7 +3,11 @@
 import pytest
 
 from studyloom.catalog import jobs
-from tests.support import plan_of, write_tables
+from studyloom.functions.kinds import FILE_NAMES
+from studyloom.operators.mutations import first_whole_rows
+from studyloom.runtime import settings
+from studyloom.sources.tables import Tables
+from tests.support import plan_of, project_tables, session_settings, write_tables
 
 
 @pytest.mark.parametrize(
@@ -23,6 +27,23 @@ def test_merging_samples_shuffles_once_after_combining_and_filters_at_the_scan(s
     assert "EqualTo(file_name,data_clinical_sample.txt)" in plan
 
 
+@pytest.mark.parametrize("kind", ["sample", "mutations"])
+def test_kept_rows_are_not_shuffled_again_when_headers_are_too_many_to_broadcast(
+    spark, tmp_path, kind
+):
+    files = {(n, FILE_NAMES[kind]): f"SAMPLE_ID|Chromosome\n{n % 7}|{n % 7}" for n in range(100)}
+    data = write_tables(tmp_path, project_tables({"s": list(range(100))}, files))
+    with session_settings(spark, {settings.BROADCAST_BYTES: "2000"}):
+        if kind == "sample":
+            rows = jobs()["merge_samples"](spark, data)
+        else:
+            rows = first_whole_rows(Tables.open(spark, data).study_files(kind))
+    after_keeping, _, up_to_keeping = plan_of(rows).partition("Aggregate")
+    assert "SortMergeJoin" in up_to_keeping
+    assert "BroadcastHashJoin" in after_keeping and "Exchange" not in after_keeping
+    assert sorted(row.cells for row in rows.collect()) == [[str(n)] * 2 for n in range(7)]
+
+
 @pytest.mark.parametrize("name", ["scan_attributes", "merge_study_meta", "top_genes_by_tumor_type"])
 def test_ranked_windows_are_cut_before_the_shuffle(spark, mixed_data, name):
     assert ", Partial" in plan_of(jobs()[name](spark, mixed_data))
