@@ -22,9 +22,10 @@ def ingest_folders(
     Every line of every recognised file keeps its exact text and is numbered from 1. A rerun
     replaces the table.
     """
+    out = output_folder(spark, out)
     files = folders.list_files(folders.numbered_projects(spark, root))
     lines = folders.file_lines(files, windows_text=windows_text)
-    return store(lines, f"{output_folder(spark, out)}/lines")
+    return store(lines, f"{out}/lines")
 
 
 def scan_manifest(spark: SparkSession, data: Data) -> DataFrame:
@@ -118,11 +119,12 @@ def drop_empty_sources(spark: SparkSession, data: Data) -> DataFrame:
 
 def quarantine_ragged_rows(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Lines with more or fewer cells than their header; the long ones go to `<out>/quarantine`."""
+    out = output_folder(spark, out)
     files = Tables.open(spark, data).files(*K.TABLE_KINDS).where("has_short OR has_overlong")
     too_long = F.col("n_cells") > F.col("n_columns")
     ragged = files.measured_lines().where("n_cells != n_columns")
     ragged = pin(ragged.withColumn("line", F.when(too_long, F.col("line"))))
     set_aside = ragged.where(too_long).select(*FILE, "line_no", "line").hint("rebalance")
-    store(set_aside, f"{output_folder(spark, out)}/quarantine")
+    store(set_aside, f"{out}/quarantine")
     problem = F.when(too_long, "long").otherwise("short").alias("problem")
     return ragged.select(*FILE, "line_no", "n_cells", "n_columns", problem)

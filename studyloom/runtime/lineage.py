@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studyloom.runtime.settings import is_single_machine
+from studyloom.runtime.storage import publishable
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -31,9 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def fresh_folder(spark: SparkSession) -> str:
+    """A new name in the shared folder."""
+    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out: str | None) -> str:
-    """The folder a job writes to: the caller's, or else a fresh one in the shared folder."""
-    return out or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """The folder a job publishes in, by default a fresh one. An unsuitable store is refused."""
+    return publishable(spark, out or fresh_folder(spark))
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,3 +22,14 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """`step`, run for the first of several concurrent callers while the others wait for it."""
+    lock, remembered = Lock(), cache(step)
+
+    def shared() -> Any:
+        with lock:
+            return remembered()
+
+    return shared

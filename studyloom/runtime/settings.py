@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.studyloom.broadcastBytes"
 TASK_ROWS = "spark.studyloom.taskRows"
-RANGE_BYTES = "spark.studyloom.rangeBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -21,11 +20,6 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "200000"))
 
 
-def range_bytes(spark: SparkSession) -> int:
-    """The size of the byte ranges in which a text file is read."""
-    return int(spark.conf.get(RANGE_BYTES, str(4 << 20)))
-
-
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -1,12 +1,12 @@
-"""File access for what Spark's readers and writers cannot do: numbered lines and named files.
+"""File access for what Spark's readers and writers cannot do: listing, naming and moving files.
 
-Spark decides which task handles which folder, byte range or run of lines; these functions are what
-such a task does. Paths are URIs of a file system that Arrow can open and that renames atomically,
-such as HDFS or a shared mount.
+Spark decides which task handles which folder or run of lines; these functions are what such a task
+does. Paths are URIs of a file system that Arrow can open.
 """
 
 import os
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,7 +26,9 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 4 << 20
-_LOOKAHEAD_BYTES = 16 << 10
+
+# The file systems that rename a folder in one step. Object stores copy it file by file.
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs")
 
 Row = dict[str, Any]
 
@@ -38,6 +40,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def publishable(spark: SparkSession, path: str) -> str:
+    """The `qualified` path, or an error if nothing can be published there by an atomic rename."""
+    scheme = spark._jvm.org.apache.hadoop.fs.Path(str(path)).toUri().getScheme()
+    if (scheme or qualified(spark, path).partition(":")[0]) not in _RENAMING_SCHEMES:
+        raise ValueError(f"{path} cannot rename folders atomically; use HDFS or a shared mount.")
+    return qualified(spark, path)
+
+
 def is_mounted(uri: str) -> bool:
     """Whether the path is on a mounted file system, where tasks can write at any offset."""
     return uri.startswith("file:")
@@ -72,6 +82,13 @@ def move(source: str, target: str) -> None:
     file_system.move(locate(source)[1], target_path)
 
 
+def copy(source: str, target: str) -> None:
+    """Copy a file, creating the target's parents."""
+    (reading, source_path), (writing, target_path) = locate(source), locate(target)
+    writing.create_dir(posixpath.dirname(target_path))
+    fs.copy_files(source_path, target_path, reading, writing)
+
+
 def folder_names(uri: str) -> list[str]:
     """The sorted names of the folders directly inside `uri`; none if it does not exist."""
     file_system, path = locate(uri)
@@ -81,6 +98,8 @@ def folder_names(uri: str) -> list[str]:
 
 def files_below(uri: str) -> Iterator[Row]:
     """Every file below a folder, or the file at `uri` itself; none if it does not exist."""
+    site, place = re.fullmatch(r"(?s)(\w+:(?://[^/]*)?)(.*)", uri).groups()
+    uri = site + posixpath.normpath(place)
     file_system, path = locate(uri)
     top = file_system.get_file_info(path)
     if top.is_file:
@@ -93,6 +112,11 @@ def files_below(uri: str) -> Iterator[Row]:
         yield {"path": file_uri, "file_name": name, "size_bytes": entry.size, "mtime": entry.mtime}
 
 
+def folder_bytes(uri: str) -> int:
+    """The size of all files below a folder."""
+    return sum(file["size_bytes"] for file in files_below(uri))
+
+
 class Workspace:
     """A folder with a fresh name that one run creates for itself and removes when it is done."""
 
@@ -111,26 +135,6 @@ class Workspace:
             file_system.delete_dir(path)
 
 
-def _line_start(file: pa.NativeFile, offset: int) -> int:
-    """The offset of the first line that starts at or after `offset`, or the end of the file."""
-    if offset == 0:
-        return 0
-    file.seek(min(offset - 1, file.size()))
-    while block := file.read(_LOOKAHEAD_BYTES):
-        if (found := block.find(b"\n")) >= 0:
-            return file.tell() - len(block) + found + 1
-    return file.size()
-
-
-def read_range(uri: str, start: int, end: int) -> bytes:
-    """The whole lines that start within bytes `start` to `end - 1`, each ended by a newline."""
-    file_system, path = locate(uri)
-    with file_system.open_input_file(path) as file:
-        first = _line_start(file, start)
-        data = file.read_at(_line_start(file, end) - first, first)
-    return data if not data or data.endswith(b"\n") else data + b"\n"
-
-
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Row, bytes]]:
     """Each stretch of rows that differ only in `text`: their other columns, and the joined text."""
     for batch in batches:
@@ -193,6 +197,23 @@ def move_once(source: str, target: str) -> None:
             raise
 
 
+def settle(parked: str, target: str, retired: str) -> None:
+    """End a swap. What was `parked` is `retired` if it has a successor, and else goes back."""
+    if exists(parked):
+        move_once(parked, retired if exists(target) else target)
+
+
+def swap(new: str, target: str, parked: str, retired: str) -> None:
+    """Put `new` in the place of `target`. If this is cut short, a retry or `settle` mends it."""
+    try:
+        if exists(new):
+            if exists(target):
+                move_once(target, parked)
+            move_once(new, target)
+    finally:
+        settle(parked, target, retired)
+
+
 def _batched(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for row in rows:
@@ -214,7 +235,7 @@ def per_task(
 
 
 def per_row(frame: DataFrame, work: Callable[[Row], Iterable[Row]], adds: str) -> DataFrame:
-    """Run `work` for each row, which stands for a folder, a file or a byte range.
+    """Run `work` for each row, which stands for a folder or a file.
 
     Each result extends its input row by the columns that the DDL string `adds` declares.
     """

@@ -1,57 +1,107 @@
-"""Reading text files of any size into numbered lines, without shuffling the lines.
+"""Numbered lines of text files of any size, from Spark's text source.
 
-Spark's text source gives no line numbers, lists all files on one machine, and hides names that
-start with an underscore. Here the list of files is itself a DataFrame. Files are cut into byte
-ranges, the lines of all but each file's last range are counted, and a running total over those
-counts tells every range the number of its first line.
+The source tells for each line its file and its split, and ids that count up within a split. A
+running total over the splits of a file turns those into line numbers, so no file meets in one task.
 """
 
+import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyloom.runtime import settings
-from studyloom.runtime.skew import spread
-from studyloom.runtime.storage import Row, per_row, read_range
+from studyloom.runtime import storage
+from studyloom.runtime.joins import lookup, measure
+from studyloom.runtime.lineage import fresh_folder, pin, pin_as_table
+from studyloom.runtime.skew import key_weights, spread
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_SPLIT = ["uri", "split_start"]
 
-def _ranges(files: DataFrame) -> DataFrame:
-    """The byte ranges of each file, with the number of lines before each."""
-    step = F.lit(settings.range_bytes(files.sparkSession)).cast("bigint")
-    size, zero = F.col("size_bytes"), F.lit(0).cast("bigint")
+# Spark hides names that start with an underscore or a dot, takes brackets for patterns and trips
+# over colons. Other letters than ASCII depend on each executor's locale.
+_READABLE_PATH = r"\A\w+:(?://[^/]*)?[\w /.,&%=+()@~-]*/(?![_.])[\w .,&%=+()@~-]+\z"
 
-    def count(row: Row) -> Iterator[Row]:
-        is_last = row["end"] == row["size_bytes"]
-        data = b"" if is_last else read_range(row["path"], row["start"], row["end"])
-        yield {"n_range_lines": data.count(b"\n")}
 
-    small = files.where(size.between(1, step))
-    small = small.withColumns({"start": zero, "end": size, "lines_before": zero})
-    large = (
-        files.where(size > step)
-        .withColumn("start", F.explode(F.sequence(zero, size - 1, step)))
-        .withColumn("end", F.least(F.col("start") + step, size))
+def read_lines(files: DataFrame, *, windows_text: bool = False) -> DataFrame:
+    """`line_no` and `line` for every line of `files`, which has `path` and `size_bytes`.
+
+    The files' other columns are kept. Only a newline ends a line, and the text is otherwise exact;
+    bytes that are not UTF-8 become U+FFFD. `windows_text` drops the carriage return before a
+    newline and a file's byte order mark.
+    """
+    kept = files.drop("path", "size_bytes").columns
+    files = _under_readable_names(files.where("size_bytes > 0"))
+    paths = files.select("path").toArrow()["path"].unique().to_pylist()
+    if not paths:
+        return files.selectExpr(*kept, "1L AS line_no", "'' AS line")
+    text = files.sparkSession.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    lines = pin_as_table(
+        text.select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_id"),
+            "value",
+        )
+    )
+    splits = _splits(lines).join(
+        files.withColumn("path", _comparable(F.col("path"))), "path", "left"
     )
-    counted = per_row(spread(large, "path", "start"), count, "n_range_lines bigint")
-    so_far = F.sum("n_range_lines").over(Window.partitionBy(*files.columns).orderBy("start"))
-    large = counted.withColumn("lines_before", so_far - F.col("n_range_lines"))
-    return small.unionByName(large.drop("n_range_lines"))
+    splits = measure(splits.drop("path"), stray=F.min(F.when(F.isnull("size_bytes"), F.col("uri"))))
+    if stray := splits.metrics["stray"]:
+        raise ValueError(f"{stray} was read, but is not among the files as they were listed.")
 
+    def weights() -> DataFrame:
+        return key_weights(splits.frame, _SPLIT, "n_lines")
 
-def read_lines(files: DataFrame) -> DataFrame:
-    """`line_no` and `line` for every line of `files`, which has `path` and `size_bytes`.
+    line_no, line = F.col("line_id") + F.col("to_line_no"), F.make_valid_utf8("value")
+    if windows_text:
+        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    else:
+        # The text source swallows a byte order mark, which shows in the bytes that no line has.
+        had_mark = (line_no == 1) & (F.col("size_bytes") > F.col("bytes_read"))
+        line = F.when(had_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    numbered = lookup(lines, splits, _SPLIT, spread_by=["line_id"], weights=weights)
+    return numbered.select(*kept, line_no.alias("line_no"), line.alias("line"))
 
-    The files' other columns are kept. Only a newline ends a line, and the text is otherwise
-    exact; bytes that are not UTF-8 become U+FFFD.
-    """
 
-    def read(row: Row) -> Iterator[Row]:
-        if data := read_range(row["path"], row["start"], row["end"]):
-            yield {"text": data[:-1].decode(errors="replace")}
+def _under_readable_names(files: DataFrame) -> DataFrame:
+    """The files, with a copy in the shared folder in place of each that Spark would not read."""
+    is_readable = F.col("path").rlike(_READABLE_PATH)
+    files = measure(files, n_awkward=F.count_if(~is_readable))
+    if not files.metrics["n_awkward"]:
+        return files.frame
+    folder, copy = fresh_folder(files.frame.sparkSession), storage.copy
+
+    def stand_in(file: storage.Row) -> Iterator[storage.Row]:
+        target = f"{folder}/{uuid.uuid4().hex}"
+        copy(file["path"], target)
+        yield {"copy": target}
 
-    kept = [name for name in files.columns if name not in ("path", "size_bytes")]
-    texts = per_row(spread(_ranges(files), "path", "start"), read, "text string")
-    lines = texts.select(*kept, "lines_before", F.posexplode(F.split("text", "\n")))
-    line_no = F.col("lines_before") + F.col("pos") + 1
-    return lines.select(*kept, line_no.alias("line_no"), F.col("col").alias("line"))
+    copies = storage.per_row(
+        spread(files.frame.where(~is_readable), "path"), stand_in, "copy string"
+    )
+    copies = pin(copies.withColumn("path", F.col("copy")).drop("copy"))
+    return files.frame.where(is_readable).unionByName(copies)
+
+
+def _comparable(uri: Column) -> Column:
+    return F.regexp_replace(uri, r"\A(\w+):/+", "$1:/")
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: its file's `path` and `bytes_read`, and what turns a line's id into its number."""
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("n_lines"),
+        F.max("line_id").alias("last_id"),
+        F.sum(F.octet_length("value") + 1).alias("n_bytes"),
+    )
+    of_file = Window.partitionBy("uri")
+    last_line_no = F.sum("n_lines").over(of_file.orderBy("split_start"))
+    return splits.select(
+        *_SPLIT,
+        "n_lines",
+        _comparable(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))).alias("path"),
+        F.sum("n_bytes").over(of_file).alias("bytes_read"),
+        (last_line_no - F.col("last_id")).alias("to_line_no"),
+    )

@@ -23,7 +23,6 @@ Rows = dict[str, list[tuple]]
 TIGHT_LIMITS = {
     settings.BROADCAST_BYTES: "0",
     settings.TASK_ROWS: "6",
-    settings.RANGE_BYTES: "256",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 

@@ -9,7 +9,7 @@ from studyloom.plans.scans import ingest_folders
 from studyloom.runtime import storage
 from studyloom.sinks import text_folders
 from studyloom.sinks.text_folders import safe_name, write_text
-from tests.support import bag, read_files, write_files
+from tests.support import TIGHT_LIMITS, bag, read_files, session_settings, write_files
 
 LINES = {
     "big/a.txt": [f"{n}|é😀" + "x" * (n % 40) for n in range(400)],
@@ -71,6 +71,30 @@ def test_a_failed_run_leaves_the_earlier_output(spark, tmp_path):
     assert read_files(tmp_path) == earlier
 
 
+def test_a_failure_between_the_two_moves_puts_the_earlier_folder_back(tmp_path, monkeypatch):
+    write_files(tmp_path, {"new/a.txt": "new\n", "study/a.txt": "earlier\n"})
+    move = storage.move
+
+    def move_all_but_the_new(source, target):
+        if source.endswith("/new"):
+            raise OSError("made-up failure")
+        move(source, target)
+
+    monkeypatch.setattr(storage, "move", move_all_but_the_new)
+    with pytest.raises(OSError, match="made-up failure"):
+        storage.swap(*(f"file:{tmp_path}/{name}" for name in ("new", "study", "parked", "retired")))
+    assert read_files(tmp_path) == {"new/a.txt": "new\n", "study/a.txt": "earlier\n"}
+
+
+def test_the_next_run_mends_the_swaps_of_a_killed_one(spark, tmp_path):
+    parked = {"folders/lost/a.txt": "1\n", "files/half/b.txt": "2\n", "folders/done/a.txt": "3\n"}
+    write_files(tmp_path / "_swapping", parked)
+    write_files(tmp_path, {"done/a.txt": "4\n"})
+    write(spark, tmp_path, {})
+    assert read_files(tmp_path) == {"lost/a.txt": "1\n", "half/b.txt": "2\n", "done/a.txt": "4\n"}
+    assert list(read_files(tmp_path / "_replaced").values()) == ["3\n"]
+
+
 def test_replacing_single_files_leaves_their_neighbours(spark, tmp_path):
     write_files(tmp_path, {"small/a.txt": "earlier\n", "small/b.txt": "stays\n"})
     write(spark, tmp_path, {"small/a.txt": ["new"]}, whole_folders=False)
@@ -88,21 +112,14 @@ def test_no_study_id_escapes_the_output_folder_or_meets_another(spark):
         assert name[0] not in "._" and not {"/", "\0"} & set(name) and len(name.encode()) <= 220
 
 
-@pytest.mark.parametrize("step", [1, 2, 3, 7, 100_000])
-def test_every_line_belongs_to_exactly_one_range(tmp_path, step):
-    data = ("\n\nab\né😀\n\n" + "long" * (10_000 if step > 3 else 5) + "\nno newline").encode()
-    (tmp_path / "f").write_bytes(data)
-    starts = range(0, len(data), step)
-    parts = [storage.read_range(f"file:{tmp_path}/f", start, start + step) for start in starts]
-    assert b"".join(parts) == data + b"\n"
-    assert all(part.endswith(b"\n") for part in parts if part)
-
-
-@pytest.mark.usefixtures("tight_limits")
-def test_ingesting_numbers_lines_across_ranges_and_can_be_repeated(spark, tmp_path):
+def test_ingesting_numbers_lines_across_splits_and_can_be_repeated(spark, tmp_path):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
     recognised = {
         (7, "data_CNA.txt", "cna"): LINES["big/a.txt"],
         (7, "_my data.seg", "seg"): ["x" * 1000, *LINES["big/sub/b.gz"]],
+        (7, "data_fusions.txt", "fusions"): [f"{mark}kept", *LINES["big/a.txt"][:30]],
+        (9, "100% data+.seg", "seg"): [f"{mark}kept"],
+        (9, "a:b [data] é.seg", "seg"): ["awkward"],
         (-8, "case_lists/cases_all.txt", "cases_all"): ["", ""],
     }
     files = {f"{n}/{name}": "\n".join([*lines, ""]) for (n, name, _), lines in recognised.items()}
@@ -113,5 +130,13 @@ def test_ingesting_numbers_lines_across_ranges_and_can_be_repeated(spark, tmp_pa
         for file, lines in recognised.items()
         for number, line in enumerate(lines, 1)
     ]
-    for _ in range(2):
-        assert bag(ingest_folders(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == bag(expected)
+    for limits in ({}, TIGHT_LIMITS | {"spark.sql.files.maxPartitionBytes": "500"}):
+        with session_settings(spark, limits):
+            assert bag(ingest_folders(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == bag(expected)
+
+
+def test_a_last_line_needs_no_newline_and_stray_bytes_are_replaced(spark, tmp_path):
+    (tmp_path / "1").mkdir()
+    (tmp_path / "1" / "data_sv.txt").write_bytes(b"not \xff UTF-8\nend")
+    lines = ingest_folders(spark, str(tmp_path)).select("line_no", "line")
+    assert bag(lines) == bag([(1, "not \N{REPLACEMENT CHARACTER} UTF-8"), (2, "end")])
