@@ -5,16 +5,18 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyloom.functions.kinds import FILE_NAMES, MUTATION_KINDS
-from studyloom.operators import clinical, mutations
-from studyloom.operators.clinical import SAMPLE_KEY
-from studyloom.runtime.joins import lookup, measure, stacked
+from studyloom.functions.kinds import ENTITIES, FILE_NAMES, MUTATION_KINDS
+from studyloom.functions.text import blank_as_null, is_boolean, is_filled, number
+from studyloom.operators import attributes, clinical, mutations
+from studyloom.operators.attributes import ATTRIBUTE_KEY
+from studyloom.operators.clinical import ENTITY_KEY, SAMPLE_KEY
+from studyloom.runtime.joins import Measured, lookup, measure, stacked
 from studyloom.runtime.lineage import output_folder, pin
 from studyloom.runtime.ordering import first_per_key
 from studyloom.runtime.parallel import together
 from studyloom.sinks.stored_table import StoredTable, store
-from studyloom.sources.table_files import SOURCE_ORDER, TableFiles
-from studyloom.sources.tables import Data, Tables, with_roles
+from studyloom.sources.table_files import SOURCE_ORDER
+from studyloom.sources.tables import Data, Tables, is_since, with_roles
 
 MUTATION_TABLE_COLUMNS = (
     "study_id",
@@ -33,10 +35,8 @@ MUTATION_TABLE_COLUMNS = (
 # The day on which a source without `added_at` is taken to have joined.
 BEGINNING = date(1970, 1, 1)
 
-
-def _is_since(moment: str, cutoff: datetime) -> Column:
-    """Whether a UTC time is at or after `cutoff`, whatever the session's zone; false for null."""
-    return F.coalesce(F.col(moment) >= F.to_timestamp_ntz(F.lit(cutoff.isoformat())), F.lit(False))
+_PROJECT = ["study_id", "source_id"]
+_ORIGIN = ("source_id", "file_name", "line_no")
 
 
 def load_mutation_table(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -47,6 +47,7 @@ def load_mutation_table(spark: SparkSession, data: Data, out: str | None = None)
     `study_id`, so a filter on a study reads only its row groups while a large study still spreads
     over many files. A rerun replaces the table.
     """
+    table = StoredTable(spark, f"{output_folder(spark, out)}/mutations")
     files = Tables.open(spark, data).study_files(*MUTATION_KINDS)
     place, is_valid = ["study_id", "kind", "source_id", "line_no"], F.col("reason").isNull()
     lines = files.raw_columns(**mutations.COLUMNS).repartitionByRange(*place)
@@ -56,7 +57,6 @@ def load_mutation_table(spark: SparkSession, data: Data, out: str | None = None)
         F.when(~is_valid, F.col("line")).alias("line"),
         F.when(is_valid, "loaded").otherwise("quarantined").alias("status"),
     )
-    table = StoredTable(spark, f"{output_folder(spark, out)}/mutations")
     table.write(rows.sortWithinPartitions("status", *place), partition_by=["status"])
     return loaded_mutations(table)
 
@@ -67,11 +67,64 @@ def loaded_mutations(table: StoredTable, study_id: str | None = None) -> DataFra
     return rows if study_id is None else rows.where(F.col("study_id") == study_id)
 
 
-def add_samples(table: StoredTable, files: TableFiles) -> None:
-    """Upsert the samples of newly listed files into a table of merged samples.
+def load_clinical_table(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+    """Load the cells of each merged sample and its patient, typed, into `<out>/clinical_cells`.
+
+    A filled cell gives a number, a boolean or text, as its study declares, and is returned. Those
+    that do not fit form the partition `quarantined`, with their `source_id`, `file_name`, `line_no`
+    and `reason`. The table is sorted into ranges of `study_id`. A rerun replaces it.
+    """
+    table = StoredTable(spark, f"{output_folder(spark, out)}/clinical_cells")
+    tables = Tables.open(spark, data)
+
+    def merged_rows() -> DataFrame:
+        files = clinical.study_entity_files(tables, ENTITIES)
+        rows = clinical.winning_rows(files, patient_id=clinical.PATIENT_ID)
+        patient = blank_as_null("patient_id").alias("patient_id")
+        return pin(rows.select(*ENTITY_KEY, patient, *_ORIGIN, "names", "cells"))
+
+    def datatypes() -> Measured:
+        settled = attributes.first_definitions(attributes.offered_definitions(tables))
+        return measure(settled.select(*ATTRIBUTE_KEY, "definition.datatype"))
+
+    rows, declared = together(spark, merged_rows, datatypes)
+    samples = rows.where("entity = 'sample' AND entity_id != ''")
+    samples = samples.withColumnRenamed("entity_id", "sample_id")
+    patients = rows.where("entity = 'patient'").drop("entity_id")
+    links = samples.select(*SAMPLE_KEY, "patient_id")
+    inherited = lookup(links, patients, ["study_id", "patient_id"], spread_by=["sample_id"])
+    cells = stacked(samples, inherited).select("*", clinical.each_cell()).drop("names", "cells")
+    cells = lookup(
+        cells.where(is_filled("value")), declared, ATTRIBUTE_KEY, spread_by=["sample_id"]
+    )
+
+    datatype, value = F.col("datatype"), F.col("value")
+    typed = {
+        "text_value": F.when(~datatype.isin("NUMBER", "BOOLEAN"), value),
+        "number_value": F.when(datatype == "NUMBER", number(value)),
+        "boolean_value": F.when(
+            (datatype == "BOOLEAN") & is_boolean(value), F.lower(value) == "true"
+        ),
+    }
+    unfit = F.expr(" AND ".join(f"{name} IS NULL" for name in typed))
+    loaded = [*SAMPLE_KEY, "patient_id", "entity", "attribute", "datatype", *typed]
+    checked = cells.withColumns(typed).select(
+        *loaded,
+        *_ORIGIN,
+        F.when(unfit, F.format_string("'%s' is no %s", value, datatype)).alias("reason"),
+        F.when(unfit, "quarantined").otherwise("loaded").alias("status"),
+    )
+    table.write(checked.orderBy("status", *SAMPLE_KEY), partition_by=["status"])
+    return table.read().where("status = 'loaded'").select(*loaded)
+
+
+def add_samples(table: StoredTable, tables: Tables, study_sources: DataFrame) -> None:
+    """Upsert the samples of newly listed sources, reading only those, into a table of samples.
 
     Precedence decides, not arrival: a late project displaces sheets and projects ranked after it.
     """
+    listings = measure(tables.using(study_sources=study_sources).listings())
+    files = tables.for_sources(listings).files("sample", "sheet").in_studies(listings.frame)
     table.keep_first(clinical.sample_rows(files), SAMPLE_KEY, SOURCE_ORDER)
 
 
@@ -84,16 +137,11 @@ def upsert_samples(
     """
     tables = Tables.open(spark, data)
     table = StoredTable(spark, f"{output_folder(spark, out)}/samples")
-    files, is_new = tables.files("sample", "sheet").pinned(), _is_since("added_at", since)
-
-    def add(listed: Column) -> None:
-        sources = tables.using(study_sources=tables["study_sources"].where(listed))
-        add_samples(table, files.in_studies(sources.listings()))
-
+    sources, is_new = tables["study_sources"], is_since("added_at", since)
     if not table.exists():
-        add(~is_new)
+        add_samples(table, tables, sources.where(~is_new))
     before = table.read().select(*SAMPLE_KEY, F.col("source_id").alias("source_before"))
-    add(is_new)
+    add_samples(table, tables, sources.where(is_new))
     action = (
         F.when(F.col("source_before").isNull(), "insert")
         .when(F.col("source_before") != F.col("source_id"), "update")
@@ -109,7 +157,7 @@ def sample_history(spark: SparkSession, data: Data, out: str | None = None) -> D
 
     Offers are reduced to the best one per day first, so a sample's window has at most a row a day.
     """
-    tables = Tables.open(spark, data)
+    out, tables = output_folder(spark, out), Tables.open(spark, data)
     day = F.coalesce(F.col("added_at").cast("date"), F.lit(BEGINNING)).alias("valid_from")
     sources = with_roles(tables["study_sources"]).groupBy("study_id", "source_id", "is_sheet", day)
     files = tables.files("sample", "sheet")
@@ -125,26 +173,24 @@ def sample_history(spark: SparkSession, data: Data, out: str | None = None) -> D
         .withColumn("valid_to", F.lead("valid_from").over(by_day))
         .select(*SAMPLE_KEY, "valid_from", "valid_to", "best.source_id", "best.oncotree_code")
     )
-    return store(periods, f"{output_folder(spark, out)}/sample_history")
+    return store(periods, f"{out}/sample_history")
 
 
-def _projects_since(tables: Tables, last_run: datetime) -> DataFrame:
-    """Each study's projects with `is_new`: listed, or sent its mutations, since `last_run`."""
+def _deliveries(tables: Tables, last_run: datetime) -> DataFrame:
+    """Each study's projects, when their mutations were `received_at`, and which are `recent`."""
     listed = (
         with_roles(tables["study_sources"])
         .where("NOT is_sheet")
-        .groupBy("study_id", "source_id", "is_sheet")
+        .groupBy(*_PROJECT, "is_sheet")
         .agg(
             F.min("source_rank").alias("source_rank"),
-            F.every(_is_since("added_at", last_run)).alias("listed_since"),
+            F.every(is_since("added_at", last_run)).alias("recent"),
         )
     )
-    is_mutations = F.col("file_name") == FILE_NAMES["mutations"]
-    sent = tables["source_files"].where(is_mutations & _is_since("received_at", last_run))
-    sent = sent.groupBy("source_id").count()
+    sent = tables["source_files"].where(F.col("file_name") == FILE_NAMES["mutations"])
+    sent = sent.groupBy("source_id").agg(F.max("received_at").alias("received_at"))
     projects = lookup(listed, sent, ["source_id"], spread_by=["study_id"], how="left")
-    is_new = F.col("listed_since") | F.col("count").isNotNull()
-    return projects.withColumn("is_new", is_new).drop("listed_since", "count")
+    return projects.withColumn("recent", F.col("recent") | is_since("received_at", last_run))
 
 
 def refresh_changed_studies(
@@ -153,38 +199,46 @@ def refresh_changed_studies(
     out: str | None = None,
     last_run: datetime = datetime(2024, 10, 1),
 ) -> DataFrame:
-    """Rebuild, in the table `<out>/study_mutations`, only the studies changed since `last_run`.
+    """Rebuild, in the table `<out>/study_mutations`, only the studies that have changed.
 
-    The other studies' rows are not rewritten. If there is no table yet, it is first built from the
-    projects known at `last_run`. Returns each study's row counts before and after.
+    The table remembers which delivery of which project it holds for each study, and how many rows.
+    A study is rebuilt if a project has joined or left it, or has sent its mutations anew. Other
+    studies' projects are not parsed, and if nothing has changed nothing is written. If there is no
+    table yet, it is first built from the projects known at `last_run`. Returns each study's row
+    counts before and after.
     """
-    tables = Tables.open(spark, data)
-    table = StoredTable(spark, f"{output_folder(spark, out)}/study_mutations")
-    files, projects = together(
-        spark, tables.files("mutations").pinned, lambda: pin(_projects_since(tables, last_run))
-    )
+    path, tables = f"{output_folder(spark, out)}/study_mutations", Tables.open(spark, data)
+    table, holdings = StoredTable(spark, path), StoredTable(spark, f"{path}/_holdings")
+    projects = pin(_deliveries(tables, last_run))
 
     def rows_of(listings: DataFrame) -> DataFrame:
-        rows = files.in_studies(listings).records()
-        return rows.select("study_id", "source_id", "line_no", "names", "cells")
-
-    def sizes(name: str) -> DataFrame:
-        return table.read().groupBy("study_id").agg(F.count("*").alias(name))
-
-    if not table.exists():
-        table.write(rows_of(projects.where("NOT is_new")))
-    before = sizes("n_rows_before")
-    stale = measure(projects.where("is_new").select("study_id").distinct())
-    if stale.n_rows:
-        table.change(rows_of(tables.for_studies(stale).listings()), replaces=stale.frame)
-    n_new = F.count_if("is_new")
-    return (
-        stacked(projects, before, sizes("n_rows_after"))
+        rows = tables.for_sources(listings).files("mutations").in_studies(listings).records()
+        return rows.select(*_PROJECT, "line_no", "names", "cells")
+
+    def held(listings: DataFrame, rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(*_PROJECT).agg(F.count("*").alias("n_rows"))
+        deliveries = listings.select(*_PROJECT, F.col("received_at").alias("delivery"))
+        return deliveries.join(sizes, _PROJECT, "left").fillna(0, ["n_rows"])
+
+    if not holdings.exists():
+        known = projects.where("NOT recent")
+        holdings.write(held(known, table.write(rows_of(known)).read()))
+    differs = F.expr("n_rows IS NULL OR source_rank IS NULL OR NOT received_at <=> delivery")
+    studies = (
+        projects.join(holdings.read(), _PROJECT, "full")
         .groupBy("study_id")
         .agg(
-            n_new.alias("n_new_projects"),
-            (n_new > 0).alias("rebuilt"),
-            F.coalesce(F.max("n_rows_before"), F.lit(0)).alias("n_rows_before"),
-            F.coalesce(F.max("n_rows_after"), F.lit(0)).alias("n_rows_after"),
+            F.count_if(differs & F.isnotnull("source_rank")).alias("n_new_projects"),
+            F.max(differs).alias("rebuilt"),
+            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows_before"),
         )
     )
+    studies = measure(studies, n_stale=F.count_if("rebuilt"))
+    if studies.metrics["n_stale"]:
+        stale = studies.where("rebuilt").select("study_id")
+        due = lookup(projects, stale, ["study_id"], spread_by=["source_id"], how="left_semi")
+        written = table.change(rows_of(due), replaces=stale.frame)
+        # Noted last, so that a stop before this point leads to the same rebuild again.
+        holdings.change(held(due, written), replaces=stale.frame)
+    after = holdings.read().groupBy("study_id").agg(F.sum("n_rows").alias("n_rows_after"))
+    return studies.frame.join(after, "study_id")

@@ -1,10 +1,13 @@
-"""A Parquet table whose every change is atomic and costs only as much as it changes.
+"""A Parquet table whose every change is atomic and writes only what it changes.
 
 Each write goes to a hidden folder that is then renamed to the next number: `00000001-full`,
 `00000002-change` and so on. The table is the last full version plus the changes after it. A
 change holds new rows and may name keys whose earlier rows it replaces. A job that stops half-way
 leaves only a hidden folder, and a DataFrame once read keeps showing the version it was read from.
 
+When changes pile up, the latest are folded into one such as `00000014-since-00000002`. A version
+is folded in only once those after it have grown as large, so small changes leave a large table be.
+
 One writer at a time. Folders before the last full version are no longer read, and are left for
 the owner's retention policy to remove.
 """
@@ -21,87 +24,115 @@ from studyloom.runtime import storage
 from studyloom.runtime.joins import lookup, measure
 from studyloom.runtime.lineage import empty_frame
 from studyloom.runtime.ordering import first_per_key
+from studyloom.runtime.selection import Selection
 from studyloom.runtime.skew import key_weights
 
-# After this many changes they are folded into a new full version, which keeps reads cheap.
+# This many changes are folded, which keeps reads cheap.
 MAX_CHANGES = 12
 
 
 class StoredTable:
-    """The table in the folder `path`. With a `schema`, it reads as empty until it is written."""
+    """The table in the folder `path`. With a `schema`, it reads as empty until it is written.
+
+    With a `sort_key`, every version is sorted into ranges of it. A read for some values of its
+    leading columns then skips the row groups and pages of all others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        sort_key: Sequence[str] = (),
+    ):
         self.spark = spark
-        self.path = storage.qualified(spark, path)
+        self.path = storage.publishable(spark, path)
         self.schema = schema
+        self.sort_key = sort_key
 
     def versions(self) -> list[str]:
         """The folders that make up the current table, oldest first."""
-        names = [name for name in storage.folder_names(self.path) if name[0].isdigit()]
-        full = [index for index, name in enumerate(names) if name.endswith("-full")]
-        return names[full[-1] :] if full else []
+        current: list[str] = []
+        for name in storage.folder_names(self.path):
+            if name[0].isdigit():
+                first = 0 if name.endswith("-full") else _number(name.split("-since-")[-1])
+                current = [*(each for each in current if _number(each) < first), name]
+        return current
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self.versions())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        versions = self.versions()
-        if not versions:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.path}")
-            return empty_frame(self.spark, self.schema)
-        rows = self._union(versions, "rows", self.schema)
-        if replacing := [v for v in versions if storage.exists(f"{self.path}/{v}/replaces")]:
-            replaced = self._union(replacing, "replaces", None)
-            keys = replaced.drop("version").columns
-            latest = replaced.groupBy(*keys).agg(F.max("version").alias("replaced_in"))
-            weights = partial(key_weights, rows, keys)
-            marked = lookup(rows, latest, keys, spread_by=rows.columns, how="left", weights=weights)
-            rows = marked.where("replaced_in IS NULL OR replaced_in <= version")[rows.columns]
-        return rows.drop("version")
+    def read(self, only: Selection | None = None) -> DataFrame:
+        """The current rows, or `only` those of some keys."""
+        if versions := self.versions():
+            return self._resolve(versions, only)
+        if self.schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return empty_frame(self.spark, self.schema)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "StoredTable":
         """Make `rows` the whole table."""
         self._commit("full", rows, partition_by=partition_by)
         return self
 
-    def change(self, rows: DataFrame, replaces: DataFrame | None = None) -> None:
-        """Add `rows`. Stored rows that match a row of `replaces`, on its columns, go.
+    def change(self, rows: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+        """Add `rows`, and return them as stored. Rows that match one of `replaces` go.
 
         All changes to one table must name their rows by the same columns.
         """
-        versions = self.versions()
-        if not versions:
-            self.write(rows)
-            return
-        self._commit("change", rows, replaces)
-        if len(versions) >= MAX_CHANGES:
-            self.write(self.read())
+        if not self.exists():
+            return self.write(rows).read()
+        version = self._commit("change", rows, replaces)
+        if len(self.versions()) > MAX_CHANGES:
+            self._fold()
+        return self._union([version], "rows", self.schema).drop("version")
 
     def keep_first(
         self, offered: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     ) -> None:
         """Upsert: per key, keep whichever of the stored and the offered rows is first in `order`.
 
+        The table is sorted by the keys, and only the stored rows of the offered keys are fetched.
         Without an `order`, only new keys are added. Offering the same rows again writes nothing,
         which makes it safe to repeat after a failure.
         """
         best = first_per_key(offered, keys, order) if order else offered.dropDuplicates(list(keys))
         best = best.select(*offered.columns)
+        self.schema, self.sort_key = best.schema, keys
         if not self.exists():
             self.write(best)
             return
-        self.schema = best.schema
-        place = F.struct(*order, F.lit(0).alias("tie"))
-        stored = self.read().select(*keys, place.alias("stored"))
+        best, place = measure(best), F.struct(*order, F.lit(0).alias("tie"))
+        if not best.n_rows:
+            return
+        stored = self.read(Selection(best.select(*keys))).select(*keys, place.alias("stored"))
         wins = F.col("stored").isNull() | (place < F.col("stored"))
-        winners = measure(best.join(stored, list(keys), "left").where(wins))
+        winners = measure(best.frame.join(stored, list(keys), "left").where(wins))
         if winners.n_rows:
             beaten = winners.frame.where(F.col("stored").isNotNull()).select(*keys)
             self.change(winners.frame.select(*offered.columns), beaten if order else None)
 
+    def _resolve(self, versions: list[str], only: Selection | None = None) -> DataFrame:
+        """The rows of these versions that no later one of them replaces."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            applies = only is not None and set(only.columns) <= set(rows.columns)
+            return only.of(rows, spread_by=rows.columns) if applies else rows
+
+        rows = narrowed(self._union(versions, "rows", self.schema))
+        if (replaced := self._replaced(versions)) is not None:
+            keys = replaced.drop("version").columns
+            latest = narrowed(replaced).groupBy(*keys).agg(F.max("version").alias("replaced_in"))
+            weights = partial(key_weights, rows, keys)
+            marked = lookup(rows, latest, keys, spread_by=rows.columns, how="left", weights=weights)
+            rows = marked.where("replaced_in IS NULL OR replaced_in <= version")[rows.columns]
+        return rows.drop("version")
+
+    def _replaced(self, versions: list[str]) -> DataFrame | None:
+        replacing = [each for each in versions if storage.exists(f"{self.path}/{each}/replaces")]
+        return self._union(replacing, "replaces", None) if replacing else None
+
     def _union(self, versions: list[str], part: str, schema: StructType | str | None) -> DataFrame:
         def read(version: str) -> DataFrame:
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -110,26 +141,40 @@ class StoredTable:
 
         return reduce(DataFrame.unionByName, map(read, versions))
 
+    def _fold(self) -> None:
+        versions = self.versions()
+        sizes = [storage.folder_bytes(f"{self.path}/{version}") for version in versions]
+        outgrown = (n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :]))
+        folded = versions[next(outgrown, -2) :]
+        if folded == versions:
+            self.write(self._resolve(folded))
+        else:
+            replaced = self._replaced(folded)
+            replaced = None if replaced is None else replaced.drop("version").distinct()
+            self._commit(f"since-{_number(folded[0]):08d}", self._resolve(folded), replaced)
+
     def _commit(
         self,
         extent: str,
         rows: DataFrame,
         replaces: DataFrame | None = None,
         partition_by: Sequence[str] = (),
-    ) -> None:
-        number = max(map(_number, self.versions()), default=0) + 1
+    ) -> str:
+        version = f"{max(map(_number, self.versions()), default=0) + 1:08d}-{extent}"
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+        rows = rows.orderBy(*self.sort_key) if self.sort_key else rows
         rows.write.parquet(f"{pending}/rows", partitionBy=list(partition_by))
         if replaces is not None:
             replaces.write.parquet(f"{pending}/replaces")
-        storage.move(pending, f"{self.path}/{number:08d}-{extent}")
+        storage.move(pending, f"{self.path}/{version}")
         self.schema = rows.schema
+        return version
 
 
 def _number(version: str) -> int:
     return int(version.partition("-")[0])
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, sort_key: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the table at `path`, and return them as read back from there."""
-    return StoredTable(rows.sparkSession, path).write(rows).read()
+    return StoredTable(rows.sparkSession, path, sort_key=sort_key).write(rows).read()

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,7 @@ from studyloom.functions.cells import is_content
 from studyloom.runtime.joins import Measured, fan_out, lookup, measure
 from studyloom.runtime.lineage import empty_frame, pin
 from studyloom.runtime.parallel import together
+from studyloom.runtime.selection import Selection
 from studyloom.sources.table_files import FILE, LISTING, TableFiles, file_headers
 
 LINE_SCHEMA = "source_id bigint, file_name string, line_no bigint, line string"
@@ -67,6 +69,11 @@ def with_roles(study_sources: DataFrame) -> DataFrame:
     return known.withColumn("is_sheet", role == SHEET_ROLE)
 
 
+def is_since(moment: str, cutoff: datetime) -> Column:
+    """Whether a UTC time is at or after `cutoff`, whatever the session's zone; false for null."""
+    return F.coalesce(F.col(moment) >= F.to_timestamp_ntz(F.lit(cutoff.isoformat())), F.lit(False))
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables in `SCHEMAS`, by name. A table is opened only when a job asks for it."""
@@ -74,6 +81,7 @@ class Tables:
     spark: SparkSession
     load: Callable[[str], DataFrame]
     study_headers: Measured | None = None
+    known_listings: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data: "Data") -> "Tables":
@@ -103,7 +111,7 @@ class Tables:
             table: lines.where(F.col("kind").isin(*kinds)).drop("kind")
             for table, kinds in LINE_TABLES.items()
         }
-        return self.using(**parts)
+        return replace(self, load=self.using(**parts).load)
 
     def save(self, data_dir: str) -> None:
         """Write all tables to a folder that `open` reads. Fails if one is already there."""
@@ -115,7 +123,18 @@ class Tables:
 
     def with_headers(self, *kinds: str, shape: bool = True) -> "Tables":
         """Find the headers of these kinds in one pass, for a job that reads them and no others."""
-        return replace(self, study_headers=self.study_files(*kinds).pinned(shape=shape).headers)
+        listed = replace(self, known_listings=pin(self.listings()))
+        return replace(listed, study_headers=listed.study_files(*kinds).pinned(shape=shape).headers)
+
+    def for_sources(self, sources: DataFrame | Measured) -> "Tables":
+        """These tables with only the lines of the given `source_id` values."""
+        chosen = Selection(sources.select("source_id"))
+
+        def load(name: str) -> DataFrame:
+            rows = self[name]
+            return chosen.of(rows, ["file_name", "line_no"]) if name in LINE_TABLES else rows
+
+        return replace(self, load=load)
 
     def for_studies(self, studies: DataFrame | Measured) -> "Tables":
         """These tables with only the requests and sources of the given `study_id` values."""
@@ -130,17 +149,24 @@ class Tables:
                 return None
             return measure(kept(self.study_headers.frame, "source_rank"), fan_out=fan_out(FILE))
 
-        requests, sources, headers = together(
+        requests, listings, headers = together(
             self.spark,
             lambda: pin(kept(self["merge_requests"], "study_id")),
-            lambda: pin(kept(self["study_sources"], "source_rank")),
+            lambda: pin(kept(self.listings(), "source_rank")),
             kept_headers,
         )
-        tables = self.using(merge_requests=requests, study_sources=sources)
-        return replace(tables, study_headers=headers)
+
+        def load(name: str) -> DataFrame:
+            if name == "study_sources":
+                return kept(self[name], "source_rank")
+            return requests if name == "merge_requests" else self[name]
+
+        return Tables(self.spark, load, headers, listings)
 
     def listings(self) -> DataFrame:
         """Each study's projects and sheets. A source listed twice keeps its lowest rank."""
+        if self.known_listings is not None:
+            return self.known_listings
         sources = with_roles(self["study_sources"]).groupBy("study_id", "source_id", "is_sheet")
         return sources.agg(F.min("source_rank").alias("source_rank"))
 

@@ -1,30 +1,41 @@
 """Deduplicating mutation lines as they arrive, even where a header arrives after its rows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.operators.mutations import MUTATION, ROW_ORDER, mutation_rows
 from studyloom.operators.records import SEVERAL_COLUMNS
-from studyloom.runtime.joins import Measured, lookup, measure
+from studyloom.runtime.joins import Measured, measure
 from studyloom.runtime.ordering import first_per_key
 from studyloom.runtime.parallel import together
+from studyloom.runtime.selection import Selection
 from studyloom.sinks.stored_table import StoredTable
 from studyloom.sources.rows import IS_ROW
-from studyloom.sources.table_files import FILE, TableFiles
+from studyloom.sources.table_files import FILE, SHAPE, TableFiles
 from studyloom.sources.tables import Tables
 
 _KEY = ("study_id", *MUTATION)
 _COLUMNS = (*_KEY, "gene", "source_id", *ROW_ORDER)
 
+# A project has one file of this kind, so its id names the file.
+_SOURCE = ["source_id"]
+_LINE = ("source_id", "line_no")
+
+# Whether a batch's topmost line of a file lies above what was taken for the header.
+_IS_HEADLESS = "header_no IS NULL OR top < header_no"
+
 
 class UnknownHeaderError(RuntimeError):
     """Lines arrived for a file whose header is not in the table at rest."""
 
 
-def _rows(files: TableFiles) -> DataFrame:
-    return mutation_rows(files, *MUTATION, "gene").select(*_COLUMNS)
+def _headers(tables: Tables) -> DataFrame:
+    return tables.files("mutations").files.drop(*SHAPE)
+
+
+def _rows(files: TableFiles, listings: DataFrame) -> DataFrame:
+    listed = files.where(SEVERAL_COLUMNS).in_studies(listings)
+    return mutation_rows(listed, *MUTATION, "gene").select(*_COLUMNS)
 
 
 def _overlong(files: TableFiles) -> DataFrame:
@@ -34,61 +45,63 @@ def _overlong(files: TableFiles) -> DataFrame:
 class MutationTable:
     """The first row per study, sample and variant, and a quarantine of over-long lines.
 
-    Headers come from the lines at rest in `tables`, and are looked up again whenever a batch has a
-    new file or a line above a supposed header. Studies that were read under a wrong header are
-    then rebuilt.
+    Headers are kept in a table of their own. One is looked up, among its own project's lines at
+    rest in `tables`, when a batch has a new file or a line above a supposed header. Studies that
+    were read under a wrong header are then rebuilt.
     """
 
     def __init__(self, tables: Tables, table: str, quarantine: str):
-        self.tables = tables
-        self.kept = StoredTable(tables.spark, table)
-        self.quarantine = StoredTable(tables.spark, quarantine)
-        self.headers_used = StoredTable(tables.spark, f"{table}/_headers")
-        self.known, self.listed = self._find_headers()
+        self.tables, spark = tables, tables.spark
+        self.kept = StoredTable(spark, table, sort_key=_KEY)
+        self.quarantine = StoredTable(spark, quarantine, sort_key=_LINE)
+        self.headers = StoredTable(spark, f"{table}/_headers", _headers(tables).schema, _SOURCE)
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch of mutation lines. Taking it in again changes nothing."""
         lines = self.tables.using(mutation_lines=batch).content_lines("mutations")
-        if not self._headless(lines).isEmpty():
-            self.known, self.listed = self._find_headers()
-            if stray := self._headless(lines).first():
-                raise UnknownHeaderError(f"No header for {stray.source_id}/{stray.file_name}")
-        known, listed = replace(self.known, lines=lines), replace(self.listed, lines=lines)
+        tops = measure(lines.groupBy(*FILE).agg(F.min("line_no").alias("top")))
+        sources = Selection(tops.select(*_SOURCE))
+        supposed = self.headers.read(sources).select(*_SOURCE, "header_no")
+        headless = tops.frame.join(supposed, _SOURCE, "left").where(_IS_HEADLESS)
+        headless = measure(headless, n_misread=F.count("header_no"))
+        if headless.n_rows:
+            self._find_headers(headless)
+        files = TableFiles(lines, self.headers.read(sources))
+        listings = self._listings(sources)
         together(
             self.tables.spark,
-            lambda: self.kept.keep_first(_rows(listed), _KEY, ROW_ORDER),
-            lambda: self.quarantine.keep_first(_overlong(known), [*FILE, "line_no"]),
+            lambda: self.kept.keep_first(_rows(files, listings), _KEY, ROW_ORDER),
+            lambda: self.quarantine.keep_first(_overlong(files), _LINE),
         )
 
-    def _headless(self, lines: DataFrame) -> DataFrame:
-        """The files of which `lines` has one that no known header stands at or above."""
-        tops = lines.groupBy(*FILE).agg(F.min("line_no").alias("top"))
-        headers = self.known.headers.select(*FILE, "header_no")
-        placed = lookup(tops, headers, FILE, spread_by=FILE, how="left")
-        return placed.where("header_no IS NULL OR top < header_no")
-
-    def _find_headers(self) -> tuple[TableFiles, TableFiles]:
-        """All files at rest, and those that count for each study; repairs the tables to match."""
-        known = self.tables.files("mutations").pinned()
-        listed = known.where(SEVERAL_COLUMNS).in_studies(self.tables.listings()).pinned()
-        headers = known.files.select(*FILE, "header_no")
-        if self.headers_used.exists():
-            misread = measure(self.headers_used.read().subtract(headers).select(*FILE))
-            if misread.n_rows:
-                self._rebuild(misread, known, listed)
+    def _listings(self, only: Selection) -> DataFrame:
+        chosen = only.of(self.tables["study_sources"], spread_by=["study_id", "source_rank"])
+        return self.tables.using(study_sources=chosen).listings()
+
+    def _find_headers(self, headless: Measured) -> None:
+        """Store the headers that these files have at rest, and repair the tables to match."""
+        tops = headless.frame.select(*FILE, "top")
+        placed = tops.join(_headers(self.tables.for_sources(headless)), list(FILE), "left")
+        stray = F.min(F.when(F.expr(_IS_HEADLESS), F.concat_ws("/", "source_id", "file_name")))
+        placed = measure(placed, stray=stray)
+        if placed.metrics["stray"]:
+            raise UnknownHeaderError(f"No header for {placed.metrics['stray']}")
+        found = placed.frame.drop("top")
+        misread = headless.where("header_no IS NOT NULL").select(*_SOURCE)
+        if headless.metrics["n_misread"]:
+            self._rebuild(misread, found)
         # Written last, so that a stop before this point leads to the same repair again.
-        self.headers_used.write(headers)
-        return known, listed
+        self.headers.change(found, misread.frame if headless.metrics["n_misread"] else None)
 
-    def _rebuild(self, misread: Measured, known: TableFiles, listed: TableFiles) -> None:
-        def matching(rows: DataFrame, keys: Measured, spread_by: str) -> DataFrame:
-            return lookup(rows, keys, keys.frame.columns, spread_by=[spread_by], how="left_semi")
+    def _rebuild(self, misread: Measured, found: DataFrame) -> None:
+        def at_rest(sources: DataFrame | Measured, headers: DataFrame) -> TableFiles:
+            return TableFiles(self.tables.for_sources(sources).content_lines("mutations"), headers)
 
-        listings = matching(self.tables.projects(), misread.select("source_id"), "study_id")
-        studies = measure(listings.select("study_id").distinct())
-        rows = _rows(listed.with_files(matching(listed.files, studies, "source_id")))
+        studies = Selection(self._listings(Selection(misread)).select("study_id"))
+        listings = self._listings(studies)
+        others = self.headers.read(Selection(listings.select(*_SOURCE)))
+        headers = found.unionByName(others.join(found.select(*_SOURCE), _SOURCE, "left_anti"))
         if self.kept.exists():
-            stale = matching(self.kept.read(), studies, "line_no").select(*_KEY)
-            self.kept.change(first_per_key(rows, _KEY, ROW_ORDER).select(*_COLUMNS), stale)
-        reread = known.with_files(matching(known.files, misread, "source_id"))
-        self.quarantine.change(_overlong(reread), replaces=misread.frame)
+            rows = first_per_key(_rows(at_rest(listings, headers), listings), _KEY, ROW_ORDER)
+            self.kept.change(rows.select(*_COLUMNS), self.kept.read(studies).select(*_KEY))
+        self.quarantine.change(_overlong(at_rest(misread, found)), replaces=misread.frame)

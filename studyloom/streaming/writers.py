@@ -9,7 +9,8 @@ from studyloom.functions.kinds import CASE_KINDS
 from studyloom.operators import descriptors, manifest
 from studyloom.operators.records import STUDY_KIND
 from studyloom.plans.stores import add_samples
-from studyloom.runtime.joins import lookup, measure
+from studyloom.runtime.joins import measure
+from studyloom.runtime.selection import Selection
 from studyloom.sinks.stored_table import StoredTable
 from studyloom.sources.tables import Tables
 from studyloom.streaming.mutation_table import MutationTable
@@ -37,12 +38,8 @@ def _writer(stream: DataFrame, table: str, apply: Callable[[DataFrame], None]) -
 
 def merged_samples_writer(study_sources: DataFrame, tables: Tables, table: str) -> DataStreamWriter:
     """Upsert the samples of each arriving listing; the clinical lines in `tables` are at rest."""
-    files, stored = tables.files("sample", "sheet").pinned(), StoredTable(tables.spark, table)
-
-    def apply(batch: DataFrame) -> None:
-        add_samples(stored, files.in_studies(tables.using(study_sources=batch).listings()))
-
-    return _writer(study_sources, table, apply)
+    stored = StoredTable(tables.spark, table)
+    return _writer(study_sources, table, lambda batch: add_samples(stored, tables, batch))
 
 
 def mutations_writer(
@@ -76,7 +73,7 @@ def file_intake_writer(
         files.keep_first(arrived, ["study_id", "source_rank", "file_name"])
         # Recounting what the batch touches, new or not, also repairs a stop between the two writes.
         touched = measure(arrived.select(*STUDY_KIND).distinct())
-        affected = lookup(files.read(), touched, STUDY_KIND, spread_by=["source_id", "file_name"])
+        affected = files.read(Selection(touched))
         status.change(manifest.intake_status(affected), replaces=touched.frame)
 
     return _writer(source_files, table, apply)

@@ -74,6 +74,19 @@ def test_a_header_that_arrives_after_its_rows_repairs_a_running_stream(spark, tm
     assert [row.line_no for row in StoredTable(spark, quarantine).read().collect()] == [5]
 
 
+def test_a_new_mutation_file_adds_only_its_own_header(spark, tmp_path):
+    name, out = "data_mutations_extended.txt", str(tmp_path / "out")
+    tables = project_tables({"s": [1, 2]}, {(1, name): "Hugo_Symbol|Chromosome\nGA|1"})
+    data = write_tables(tmp_path / "in", tables)
+    jobs()["stream_dedup_mutations"](spark, data, out)
+    late = [(2, name, 1, "Chromosome\tHugo_Symbol"), (2, name, 2, "2\tGB")]
+    write_table(tmp_path / "in/mutation_lines.parquet/late.parquet", "mutation_lines", late)
+    kept = jobs()["stream_dedup_mutations"](spark, data, out).collect()
+    assert sorted(row.gene for row in kept) == ["GA", "GB"]
+    headers = spark.read.parquet(f"{out}/distinct_mutations/_headers/00000002-change/rows")
+    assert [row.source_id for row in headers.collect()] == [2]
+
+
 def test_lines_without_a_known_header_stop_the_stream_and_are_not_lost(spark, tmp_path):
     files = {(1, "data_mutations_extended.txt"): "Hugo_Symbol|Chromosome\nGA|1"}
     data = write_tables(tmp_path / "in", project_tables({"s": [1]}, files))
