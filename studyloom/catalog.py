@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 
 from studyloom.plans import (
     analyses,
+    associations,
     audits,
     clinical,
     descriptors,
     genomic,
     identity,
     publishing,
+    releases,
     scans,
     stores,
     taxonomy,
@@ -28,8 +30,10 @@ _MODULES = (
     taxonomy,
     audits,
     analyses,
+    associations,
     identity,
     stores,
+    releases,
     streams,
 )
 

@@ -38,6 +38,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
         dictionary=args.dictionary,
         dedup_mutations=args.dedup_mutations,
         strict=args.strict,
+        annotation_columns=args.annotation_columns,
     )
     files.select("file_name", "n_lines", "size_bytes").orderBy("file_name").show(30, False)
 
@@ -81,7 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="studyloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     vocabularies = argparse.ArgumentParser(add_help=False)
-    vocabularies.add_argument("--taxonomy", help="tumour types, as a JSON array or Parquet")
+    taxonomy = vocabularies.add_mutually_exclusive_group(required=True)
+    taxonomy.add_argument("--taxonomy", help="tumour types, as a JSON array or Parquet")
+    taxonomy.add_argument("--no-taxonomy", action="store_true", help="call the cancer type mixed")
     vocabularies.add_argument("--dictionary", help="agreed attributes, as a JSON array or Parquet")
 
     merge = commands.add_parser("merge", parents=[vocabularies], help="merge folders into a study")
@@ -93,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--description")
     merge.add_argument("--dedup-mutations", action="store_true", help="drop repeated mutations")
     merge.add_argument("--strict", action="store_true", help="reject conflicts and mixed builds")
+    merge.add_argument("--annotation-columns", nargs="*", default=[], help="to drop from matrices")
     merge.set_defaults(action=_merge)
 
     ingest = commands.add_parser("ingest", parents=[vocabularies], help="read folders into tables")

@@ -26,6 +26,7 @@ FILE_NAMES = {
 # Segment files are named after their project: patterns on input, suffixes on output.
 NAME_PATTERNS = {"seg": "*data*.seg", "seg_meta": "*meta*seg.txt"}
 NAME_SUFFIXES = {"seg": "_data_cna_hg19.seg", "seg_meta": "_meta_cna_hg19_seg.txt"}
+_MAX_NAME_BYTES = 255
 
 ENTITIES = ("sample", "patient")
 MATRIX_KINDS = ("cna", "ascna")
@@ -72,3 +73,15 @@ def merged_file_name(study_id: Column, kind: Column, kinds: Sequence[str]) -> Co
         return F.concat(study_id, F.lit(NAME_SUFFIXES[of]))
 
     return F.coalesce(*(F.when(kind == each, name(each)) for each in kinds))
+
+
+def merged_kind(file_name: Column) -> Column:
+    """The kind of a merged study's file, whatever the study is called; null for a profile."""
+    by_suffix = (F.when(file_name.endswith(end), kind) for kind, end in NAME_SUFFIXES.items())
+    return F.coalesce(kind_of(file_name, list(FILE_NAMES)), *by_suffix)
+
+
+def can_name_files(study_id: Column) -> Column:
+    """Whether the files named after a study can exist, and be named on one line of a descriptor."""
+    room = _MAX_NAME_BYTES - max(map(len, NAME_SUFFIXES.values()))
+    return (F.octet_length(study_id) <= room) & ~study_id.rlike(r"[/\x00\r\n]")

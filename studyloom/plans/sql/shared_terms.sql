@@ -112,8 +112,15 @@ overlong AS (
     SELECT study_id FROM body_lines JOIN listings USING (source_id, is_sheet)
     WHERE n_cells > n_columns
 ),
+unusable_ids AS (
+    SELECT study_id
+    FROM (SELECT study_id FROM merge_requests UNION SELECT study_id FROM study_sources)
+    WHERE strlen(study_id || '_meta_cna_hg19_seg.txt') > 255
+       OR regexp_matches(study_id, '[/\x00\r\n]')
+),
 accepted AS (
     SELECT study_id FROM merge_requests
+    EXCEPT SELECT study_id FROM unusable_ids
     EXCEPT SELECT study_id FROM overlong
     EXCEPT SELECT study_id FROM ambiguities
 ),
@@ -481,6 +488,7 @@ descriptor_files AS (
     FROM profiles
 ),
 descriptor_text AS (
-    SELECT study_id, file_name, generate_subscripts(texts, 1) AS line_no, unnest(texts) AS line
-    FROM descriptor_files
+    SELECT study_id, file_name, generate_subscripts(texts, 1) AS line_no,
+           regexp_replace(unnest(texts), '\r\n|\r|\n', ' ', 'g') AS line
+    FROM descriptor_files ANTI JOIN unusable_ids USING (study_id)
 )

@@ -13,6 +13,14 @@ TAXONOMY = [
     ]
 ]
 
+DICTIONARY = [
+    ("SAMPLE_ID", "Specimen", "Its id", "STRING", 1),
+    ("PATIENT_ID", "Donor", "Their id", "STRING", 1),
+    ("ONCOTREE_CODE", "Type", "Its code", "STRING", 1),
+    ("SEX", "Sex", "As stated", "STRING", 1),
+    ("GENE_PANEL", "Panel", "Genes read", "STRING", 1),
+]
+
 MUTATION_HEADER = (
     "Hugo_Symbol|Chromosome|Start_Position|End_Position|Reference_Allele|Tumor_Seq_Allele2"
     "|Tumor_Sample_Barcode"
@@ -121,8 +129,8 @@ A file of no kind.
 # The merged files that depend on the input, and one of each sort that does not.
 OUTPUT = _files(f"""
 ==> data_clinical_sample.txt
-#Sample Identifier|Patient Identifier|Oncotree Code|Purity|Note|Gene Panel
-#Sample Identifier|Patient Identifier|Oncotree Code|Tumour purity|Free text|Gene Panel
+#Specimen|Donor|Type|Purity|Note|Panel
+#Its id|Their id|Its code|Tumour purity|Free text|Genes read
 #STRING|STRING|STRING|NUMBER|STRING|STRING
 #1|1|1|1|0|1
 SAMPLE_ID|PATIENT_ID|ONCOTREE_CODE|PURITY|NOTE|GENE_PANEL
@@ -132,8 +140,8 @@ SM3|PT2|LUAD|NA|"block #4|left"|
 SM4|PT3|LUSC|||00042
 SM5|PT3|LUAD|||00042
 ==> data_clinical_patient.txt
-#Patient Identifier|Sex
-#Patient Identifier|Sex
+#Donor|Sex
+#Their id|As stated
 #STRING|STRING
 #1|1
 PATIENT_ID|SEX

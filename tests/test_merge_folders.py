@@ -5,12 +5,13 @@ from datetime import datetime
 
 import pytest
 
-from studyloom import StudyRejectedError, merge_folders
+from studyloom import StudyRejectedError, merge_folders, merge_study
 from studyloom.catalog import jobs
 from studyloom.cli import job_options, main
 from studyloom.sources.folders import REQUEST_SCHEMA, read_requests
-from tests.small_study import INPUT, OUTPUT, TAXONOMY
-from tests.support import read_files, write_files
+from studyloom.sources.tables import SCHEMAS
+from tests.small_study import DICTIONARY, INPUT, OUTPUT, TAXONOMY
+from tests.support import project_tables, read_files, write_files, write_tables
 
 
 @pytest.fixture
@@ -19,47 +20,78 @@ def root(tmp_path):
     return tmp_path
 
 
-def test_a_merge_equals_the_one_made_by_hand_and_a_rerun_replaces_it(spark, root):
+@pytest.fixture
+def vocabularies(spark, root):
+    dictionary = spark.createDataFrame(DICTIONARY, SCHEMAS["attribute_dictionary"])
+    return {"taxonomy": f"{root}/tree.json", "dictionary": dictionary}
+
+
+def test_a_merge_equals_the_one_by_hand_and_a_rerun_replaces_it(spark, root, vocabularies, caplog):
     out = root / "out"
     projects = [f"{root}/a", f"{root}/b", f"{root}/a/", f"{root}/missing"]
-    sheets, taxonomy = [f"{root}/intake sheet.txt"], f"{root}/tree.json"
-    written = merge_folders(spark, "demo", projects, str(out), sheets=sheets, taxonomy=taxonomy)
+    sheets = [f"{root}/b/../intake sheet.txt"]
+    written = merge_folders(spark, "demo", projects, str(out), sheets=sheets, **vocabularies)
     first = read_files(out / "demo")
     assert {name: first[name] for name in OUTPUT} == OUTPUT
     assert len(first) == written.count() == 22
+    assert "intake sheet.txt: dropped_sheet_column (UNLISTED)" in caplog.text
 
     arguments = ["--study-id", "demo", "--projects", f"{root}/a", "--out", str(out), "--title", ""]
-    assert main(["merge", *arguments, "--description", "two\nlines", "--strict"]) == 0
+    arguments += ["--description", "two\nlines", "--strict", "--annotation-columns", "SM2"]
+    with pytest.raises(SystemExit):
+        main(["merge", *arguments])
+    assert main(["merge", *arguments, "--no-taxonomy"]) == 0
     second = read_files(out / "demo")
     assert len(second) == 20
     assert "description: two lines\nname: \n" in second["meta_study.txt"]
     assert "type_of_cancer: mixed" in second["meta_study.txt"]
+    assert second["data_CNA.txt"] == "Hugo_Symbol|SM1\nTP53|-2\nEGFR|2\n"
+    assert second["data_clinical_patient.txt"].startswith("#Patient|Sex\n")
     [replaced] = out.glob("_replaced/*/demo")
     assert read_files(replaced) == first
     assert not list(out.glob("_staging/*"))
 
 
-def test_merging_a_merged_study_changes_nothing(spark, root):
+def test_merging_a_merged_study_changes_nothing(spark, root, vocabularies):
     write_files(root / "merged", OUTPUT)
-    merge_folders(spark, "demo", [f"{root}/merged"], f"{root}/out", taxonomy=f"{root}/tree.json")
+    merge_folders(spark, "demo", [f"{root}/merged"], f"{root}/out", **vocabularies)
     again = read_files(root / "out" / "demo")
     assert {name: again[name] for name in OUTPUT} == OUTPUT
 
 
+def test_line_tables_give_the_same_clinical_files_as_folders(spark, tmp_path):
+    clinical = ("data_clinical_sample.txt", "data_clinical_patient.txt")
+    files = {
+        (source_id, name): INPUT[f"{folder}/{name}"].lstrip("\N{ZERO WIDTH NO-BREAK SPACE}")
+        for source_id, folder in enumerate("ab")
+        for name in clinical
+    }
+    sheet = INPUT["intake sheet.txt"].replace("|", "\t").splitlines()
+    tables = project_tables({"demo": [0, 1]}, files) | {"attribute_dictionary": DICTIONARY}
+    tables["sheet_lines"] = [(2, "sheet", line_no, line) for line_no, line in enumerate(sheet)]
+    tables["study_sources"].append(("demo", 2, "supplemental", 2, None))
+    merge_study(spark, write_tables(tmp_path / "in", tables), f"{tmp_path}/out")
+    written = read_files(tmp_path / "out" / "demo")
+    assert [written[name] for name in clinical] == [OUTPUT[name] for name in clinical]
+
+
 def test_strict_rules_reject_a_study_and_name_every_fault(spark, root):
     faults = {
         "a/again_data.seg": "ID|chrom\n",
         "b/data_sv.txt": "sample|gene1\nSM3|ALK|surplus\n",
         "b/meta_seg.txt": "reference_genome_id: hg38\n",
+        "c/data_sv.txt": "sample\n" + "SM3|surplus\n" * 30,
     }
     write_files(root, faults)
     with pytest.raises(StudyRejectedError) as rejection:
-        merge_folders(spark, "demo", [f"{root}/a", f"{root}/b"], f"{root}/out", strict=True)
+        projects = [f"{root}/{name}" for name in "abc"]
+        merge_folders(spark, "demo", projects, f"{root}/out", taxonomy=None, strict=True)
     for expected in [
         "/a, again_data.seg: competing_file",
         "/b, data_sv.txt, 2: overlong_line",
         "/b, data_clinical_sample.txt: conflicting_definition (sample PURITY)",
         "/b, meta_seg.txt, 1: genome_build (hg38)",
+        f"20 of 36 findings; all are in file:{root}/out/_reports/requests",
     ]:
         assert expected in str(rejection.value)
     assert read_files(root / "out") == {}

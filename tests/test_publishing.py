@@ -1,11 +1,14 @@
 """Batches of merges that stop and resume, and jobs that rewrite single kinds of file."""
 
+import inspect
 from collections import defaultdict
 
 import pytest
 
 from studyloom import StoredTable, merge_resumably
-from studyloom.plans.publishing import merge_study_resume, write_segments
+from studyloom.catalog import jobs
+from studyloom.plans import publishing
+from studyloom.plans.publishing import merge_study, merge_study_resume, write_segments
 from studyloom.sinks import text_folders
 from studyloom.statements import statements
 from tests.support import bag, project_tables, read_files, run_statement, write_files, write_tables
@@ -86,3 +89,50 @@ def test_writing_one_kind_reports_faults_and_leaves_other_files(spark, data, tmp
             ("twice", "competing_file", "b_data.seg", None),
         ]
     )
+
+
+def test_every_file_that_a_study_names_is_on_disk_whatever_its_id(spark, tmp_path):
+    usable, unusable = ["lung,2024", "BRCA&OV", "x" * 221, "_a:b*"], ["a/b", "y" * 234, "a\nb"]
+    tables = project_tables(
+        dict.fromkeys(usable + unusable, [1]), {(1, "data.seg"): "ID|chrom\nS|1"}
+    )
+    title, out = "one\rtype_of_cancer: x\r\ntwo", tmp_path / "out"
+    tables["merge_requests"] = [(study_id, title, None) for study_id in usable + unusable]
+    lines = merge_study(spark, write_tables(tmp_path / "in", tables), str(out)).collect()
+    folders = {
+        file.read_text().partition("\n")[0].removeprefix("cancer_study_identifier: "): file.parent
+        for file in out.glob("*/meta_study.txt")
+    }
+    assert {row.study_id for row in lines} == folders.keys() == set(usable)
+    for row in lines:
+        named = row.line.partition("data_filename: ")[2] or row.file_name
+        assert all((folders[row.study_id] / name).is_file() for name in (row.file_name, named))
+    assert sum(row.line == "name: one type_of_cancer: x two" for row in lines) == len(usable)
+    report = StoredTable(spark, f"{out}/_reports/requests").read().select("study_id", "problem")
+    assert bag(report) == bag((study_id, "unusable_study_id") for study_id in unusable)
+
+
+def test_a_wave_reads_its_own_lines_and_a_resume_keeps_findings(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path / "in", project_tables({"a": [1, 404], "b": [2], "c": [3]}, FILES))
+    out, publish, waves = str(tmp_path / "out"), publishing._publish_studies, []
+
+    def note_and_publish(tables, *options):
+        lines = tables["mutation_lines"].selectExpr("source_id", "input_file_name() AS file")
+        waves.append({(row.source_id, row.file.split("/")[-3]) for row in lines.collect()})
+        return publish(tables, *options)
+
+    monkeypatch.setattr(publishing, "_publish_studies", note_and_publish)
+    for _ in range(2):
+        states = merge_resumably(spark, data, out, waves=2).select("study_id", "n_mutations")
+        assert bag(states) == bag([("a", 3), ("b", 0), ("c", 0)])
+        report = StoredTable(spark, f"{out}/_reports/requests").read().select("study_id", "problem")
+        assert bag(report) == bag([("a", "absent_source"), ("c", "overlong_line")])
+    assert waves == [{(1, "wave=0")}, {(2, "wave=1")}]
+
+
+def test_a_store_without_atomic_renames_is_refused_before_any_table_is_read(spark, tmp_path):
+    writing = [job for job in jobs().values() if "out" in inspect.signature(job).parameters]
+    assert len(writing) > 20
+    for job in writing:
+        with pytest.raises(ValueError, match="cannot rename folders"):
+            job(spark, f"{tmp_path}/no-tables", out="s3a://made-up-bucket/studies")

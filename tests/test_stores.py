@@ -1,13 +1,16 @@
 """Stored tables change atomically, repeatably, and only where they must."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from studyloom.operators.validation import ABSENT, DROPPED, UNUSABLE_ID
 from studyloom.plans import genomic, publishing, scans, stores
 from studyloom.sinks import stored_table
 from studyloom.sinks.stored_table import StoredTable
-from tests.support import bag, plan_of, project_tables, run_terms, write_tables
+from tests.support import bag, plan_of, project_tables, run_terms, session_settings, write_tables
 
 
 @pytest.fixture
@@ -33,6 +36,34 @@ def test_the_first_row_wins_whenever_it_arrives(spark, tmp_path, rows, monkeypat
     assert bag(start) == bag([("a", 5), ("b", 1)])
 
 
+def test_a_small_upsert_neither_reads_nor_shuffles_nor_rewrites_the_table(
+    spark, tmp_path, rows, monkeypatch
+):
+    table, read, fetched = StoredTable(spark, str(tmp_path)), StoredTable.read, []
+    large = spark.range(1_000_000).selectExpr("string(id) AS key", "9 AS place")
+    table.keep_first(large, ["key"], ["place"])
+
+    def note_and_read(*arguments):
+        fetched.append(read(*arguments))
+        return fetched[-1]
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stored_table, "MAX_CHANGES", 3)
+        patched.setattr(StoredTable, "read", note_and_read)
+        for row in [("5", 8), ("new", 1), ("5", 7)]:
+            table.keep_first(rows(row), ["key"], ["place"])
+    assert table.versions() == ["00000001-full", "00000005-since-00000002"]
+    assert bag(table.read().groupBy("place").count()) == bag([(9, 999_999), (7, 1), (1, 1)])
+    assert len(fetched) == 3
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for frame in (each.select("*") for each in fetched):
+            assert len(frame.collect()) <= 1 and "hashpartitioning" not in plan_of(frame)
+            leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+            leaves = map(leaves.apply, range(leaves.size()))
+            metrics = (leaf.metrics() for leaf in leaves if leaf.nodeName() != "ReusedExchange")
+            assert sum(each.apply("numOutputRows").value() for each in metrics) < 50_000
+
+
 def test_a_change_that_stops_half_way_is_not_seen(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path)).write(rows(("a", 1), ("b", 2)))
     failing = rows(("a", 0)).select(F.raise_error("made-up failure").cast("string").alias("key"))
@@ -58,13 +89,43 @@ def test_refreshing_ends_in_a_full_rebuild_however_often_it_runs(spark, mixed_da
            WHERE kind = 'mutations'""",
         mixed_data,
     )
-    for _ in range(2):
-        result = stores.refresh_changed_studies(spark, mixed_data, str(tmp_path))
-        assert bag(stored(spark, tmp_path, "study_mutations")) == bag(rebuilt)
+    result = stores.refresh_changed_studies(spark, mixed_data, str(tmp_path))
+    files = sorted(tmp_path.rglob("*"))
+    again = stores.refresh_changed_studies(spark, mixed_data, str(tmp_path))
+    assert bag(again) == bag((row[0], 0, False, row[4], row[4]) for row in result.collect())
+    assert sorted(tmp_path.rglob("*")) == files
+    assert bag(stored(spark, tmp_path, "study_mutations")) == bag(rebuilt)
     written = spark.read.parquet(f"{tmp_path}/study_mutations/00000002-change/rows")
     assert written[["study_id"]].subtract(result.where("rebuilt")[["study_id"]]).isEmpty()
 
 
+def test_a_refresh_notices_a_new_delivery_and_a_withdrawn_project(spark, tmp_path):
+    name, out = "data_mutations_extended.txt", str(tmp_path / "out")
+    files = {(source_id, name): "Hugo_Symbol|Chromosome\nGA|1" for source_id in (1, 2, 3)}
+    first = project_tables({"same": [1], "resent": [2], "shrunk": [1, 3], "gone": [3]}, files)
+    stores.refresh_changed_studies(spark, write_tables(tmp_path / "first", first), out)
+    files[2, name] += "\nGB|2"
+    second = project_tables({"same": [1], "resent": [2], "shrunk": [1]}, files)
+    second["source_files"][1] = (2, name, 9, None, datetime(2024, 2, 1))
+    result = stores.refresh_changed_studies(spark, write_tables(tmp_path / "second", second), out)
+    assert bag(result) == bag(
+        [("same", 0, False, 1, 1), ("resent", 1, True, 1, 2), ("shrunk", 0, True, 2, 1)]
+    )
+    assert stored(spark, out, "study_mutations").count() == 4
+
+
+def test_unfit_clinical_cells_are_quarantined_with_their_origin(spark, tmp_path):
+    name, out = "data_clinical_sample.txt", str(tmp_path / "out")
+    files = {(7, name): "#\n#\n#STRING|NUMBER\nSAMPLE_ID|AGE\nA|1e1\nB|old\nC|NA"}
+    data = write_tables(tmp_path / "in", project_tables({"s": [7]}, files))
+    for _ in range(2):
+        loaded = stores.load_clinical_table(spark, data, out).where("attribute = 'AGE'")
+    assert bag(loaded.select("sample_id", "number_value")) == bag([("A", 10.0)])
+    unfit = stored(spark, out, "clinical_cells").where("status = 'quarantined'")
+    origin = unfit.select("source_id", "file_name", "line_no", "reason")
+    assert bag(origin) == bag([(7, name, 6, "'old' is no NUMBER")])
+
+
 def test_loaded_and_quarantined_rows_account_for_every_line(spark, mixed_data, tmp_path):
     place = ["study_id", "kind", "source_id", "line_no"]
     for _ in range(2):
@@ -114,7 +175,8 @@ def test_overlong_lines_are_quarantined_unchanged(spark, mixed_data, tmp_path):
 
 def test_validation_reports_files_and_writes_no_study(spark, mixed_data, tmp_path):
     verdicts = publishing.validate_requests(spark, mixed_data, str(tmp_path))
-    faults = stored(spark, tmp_path, "_reports/requests").where("problem != 'absent_source'")
+    faults = stored(spark, tmp_path, "_reports/requests")
+    faults = faults.where(~F.col("problem").isin(ABSENT, DROPPED, UNUSABLE_ID))
     assert faults.where("file_name IS NULL").isEmpty()
     failing = verdicts.where("NOT ok_strict")
     assert bag(faults[["study_id"]].distinct()) == bag(failing[["study_id"]])
