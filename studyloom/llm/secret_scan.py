@@ -19,25 +19,29 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of part. Of its leftmost, disjoint matches, those lacking `requires` are dropped."""
+    """A kind of part: what `pattern` matches, right after a `key` if there is one.
+
+    Matches are leftmost and do not overlap. A part in which `requires` is not found is dropped.
+    """
 
     name: str
     role: str | None
     strong: bool
     pattern: str
+    key: str = ""
     requires: str = ""
 
 
 _GETS = r"""["']?\x20*[:=]\x20*["']?"""
-_KEY_CHARACTER = "[A-Za-z0-9+/_.=-]"
 
 KINDS = (
     Kind(
         "assign",
         SECRET,
         strong=True,
-        pattern=f"(?i)(?:password|passwd|secret|token|api_?key){_GETS}{_KEY_CHARACTER}+",
-        requires=f"^[A-Za-z_]+{_GETS}{_KEY_CHARACTER}{{6}}",
+        key=f"(?i)(?:password|passwd|secret|token|api_?key){_GETS}",
+        pattern="[A-Za-z0-9+/_.=-]+",
+        requires=".{6}",
     ),
     Kind("access", IDENTIFIER, strong=True, pattern="AKIA[A-Z0-9]{16,}"),
     Kind("hex", SECRET, strong=True, pattern="[0-9a-f]{24,}"),
@@ -45,14 +49,15 @@ KINDS = (
         "account",
         IDENTIFIER,
         strong=False,
-        pattern=r"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|account|app|key)_?id)"
-        + rf"{_GETS}[\w@.+-]{{3,}}",
+        key=f"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|account|app|key)_?id){_GETS}",
+        pattern=r"[\w@.+-]{3,}",
     ),
     Kind(
         "passcode",
         SECRET,
         strong=False,
-        pattern=rf"""(?i)(?<![a-z])(?:pwd|pass|passphrase|pin){_GETS}[^\s"',;]{{4,}}""",
+        key=f"(?i)(?<![a-z])(?:pwd|pass|passphrase|pin){_GETS}",
+        pattern=r"""[^\s"',;]{4,}""",
     ),
     Kind("userinfo", SECRET, strong=False, pattern=r"(?<=://)[^\s:/@]+:[^\s/@]+(?=@)"),
     Kind(
@@ -142,20 +147,21 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 200)
 
 
 def _matches(kind: Kind) -> Column:
-    """A struct per match: its length, and how far its end lies beyond the previous match's."""
-    found = F.col(kind.name)
+    """Per match: its part's length, and how far its end lies beyond the previous match's."""
+    found, gaps = F.col(kind.name), F.split("text", kind.key + kind.pattern)
 
     def describe(match: Column, skipped: Column) -> Column:
+        part = F.regexp_replace(match, rf"\A{kind.key}", "") if kind.key else match
         return F.struct(
             F.lit(kind.name).alias("kind"),
             F.lit(kind.role).cast("string").alias("role"),
             F.lit(kind.strong).alias("strong"),
-            match.rlike(kind.requires).alias("passes"),
-            F.length(match).alias("length"),
+            part.rlike(kind.requires).alias("passes"),
+            F.length(part).alias("length"),
             (F.length(skipped) + F.length(match)).alias("advance"),
         )
 
-    between = F.when(F.size(found) > 0, F.slice(F.split("text", kind.pattern), 1, F.size(found)))
+    between = F.when(F.size(found) > 0, F.slice(gaps, 1, F.size(found)))
     return F.zip_with(found, between.otherwise(found), describe)
 
 
@@ -163,7 +169,10 @@ def _parts(docs: DataFrame) -> DataFrame:
     """One row per part, with its offsets and the number of its scope. Texts are not shuffled."""
     kinds = (*KINDS, _SCOPE_END)
     found = docs.withColumns(
-        {kind.name: F.regexp_extract_all("text", F.lit(kind.pattern), 0) for kind in kinds}
+        {
+            kind.name: F.regexp_extract_all("text", F.lit(kind.key + kind.pattern), 0)
+            for kind in kinds
+        }
     )
     has_parts = F.greatest(*(F.size(kind.name) for kind in KINDS)) > 0
     matches = found.select(

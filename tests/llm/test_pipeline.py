@@ -26,7 +26,7 @@ def corpus(spark, tmp_path_factory):
     )
     items = table(spark, [(1, ITEM), (None, None)], "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
-    return str(folder), clean | {30: f"{prose(30, 90)} [REDACTED] end"}
+    return str(folder), clean | {30: f"{prose(30, 90)} token=[REDACTED] end"}
 
 
 def test_only_clean_and_masked_documents_are_packed(spark, corpus):

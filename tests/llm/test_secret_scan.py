@@ -27,7 +27,7 @@ STRONG = {
 
 def strong_spans(text):
     found = sorted(
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, (pattern, group, least)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -99,7 +99,7 @@ def test_masking_covers_overlapping_findings_and_leaves_the_rest(spark):
     masked = redact_secrets(docs, mask="#")
     assert masked.dtypes == docs.dtypes
     assert {row.doc_id: (row.text, row.n_chars) for row in masked.collect()} == {
-        1: ('\ufeff😀 #" é #\ufeff!', 11),
+        1: ('\ufeff😀 token = "#" é #\ufeff!', 20),
         2: ("#", 1),
         3: ("é # " * 20_000, 80_000),
         4: ("nothing to hide", -1),
