@@ -20,7 +20,7 @@ from studyloom.llm.suffix_dedup import remove_repeats
 from studyloom.llm.token_files import read_token_files, write_token_files
 from studyloom.llm.toxicity import fit_toxicity, score_toxicity
 from studyloom.llm.url_filter import filter_urls, rule_table
-from studyloom.runtime.lineage import output_folder
+from studyloom.runtime.lineage import fresh_folder
 
 # What to do with a host, its subdomains and a path below them.
 URL_RULES = (
@@ -125,7 +125,7 @@ def token_file_index(
     spark: SparkSession, data_dir: str, out: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
-    out, docs = output_folder(spark, out), read_table(spark, data_dir, "documents")
+    out, docs = out or fresh_folder(spark), read_table(spark, data_dir, "documents")
     write_token_files(docs, out, vocabulary_path(tokenizer_dir), END_ID)
     return read_token_files(spark, out).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
