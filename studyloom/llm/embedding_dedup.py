@@ -22,19 +22,25 @@ from studyloom.llm.batches import Batches, Columns, map_batches, map_groups
 from studyloom.llm.clusters import Forest, smallest_reachable
 from studyloom.llm.documents import one_per_id
 from studyloom.llm.rotation_codes import Codes, Quantizer, estimate_cosines, unit_rows
-from studyloom.runtime.joins import lookup, measure, stacked
+from studyloom.runtime import settings
+from studyloom.runtime.joins import Measured, lookup, measure, stacked
 from studyloom.runtime.lineage import pin_as_table
 
 _CELL = ["label", "dimensions", "cell"]
 _TILE = [*_CELL, "host_block", "visitor_block"]
 _CODE = ["bits", "radius", "alignment"]
 _INDEXED = "bits binary, radius double, alignment double, cells array<int>"
+_LINKS = "node long, other long, n_links long"
 
 # A tile has this many times as many visitors as residents: twice what an ordinary cell gets.
 _VISITORS_PER_HOST = 24
 _SAMPLE_ROWS_PER_CELL = 32
 _VISITORS_AT_ONCE = 128
 
+# A crowd of near copies leaves far more pairs open than other tiles do. Its tile is cut into this
+# many parts on either side for the exact step.
+_CROWD_PARTS = 4
+
 # Keeps rounding from ruling out a pair whose code has no error at all.
 _ROUNDING = 1e-9
 
@@ -141,22 +147,22 @@ class _Matcher:
                 ), codes.radius, codes.alignment, cells
 
     def screen(self, tile: pa.Table) -> Columns:
-        """The visitors whose code may be near a resident."""
+        """The visitors whose code may be near some residents, and near how many."""
         hosts, visitors = tile.filter(tile["is_host"]), tile.filter(pc.invert(tile["is_host"]))
-        wanted = np.zeros(visitors.num_rows, bool)
-        for rows, _, _ in self._candidates(hosts, visitors):
-            wanted[rows] = True
-        return visitors.filter(wanted).select([*_TILE, "node"]).columns
+        n_open = np.zeros(visitors.num_rows, np.int64)
+        for rows, _, open_pairs in self._candidates(hosts, visitors):
+            n_open[rows] = open_pairs.sum(axis=1)
+        return *visitors.filter(n_open > 0).select([*_TILE, "node"]).columns, n_open[n_open > 0]
 
     def confirm(self, tile: pa.Table) -> Columns:
         """Per vector with links in this tile: their number, and a vector they connect it to."""
         hosts, visitors = tile.filter(tile["is_host"]), tile.filter(pc.invert(tile["is_host"]))
         both = pa.concat_tables([hosts, visitors])
-        nodes, copies, vectors = both["node"].to_numpy(), both["n_copies"].to_numpy(), _matrix(both)
+        nodes, copies = both["node"].to_numpy(), both["n_copies"].to_numpy()
         forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
         for rows, columns, open_pairs in self._candidates(hosts, visitors):
-            rows = rows + hosts.num_rows
-            linked = open_pairs & (vectors[rows] @ vectors[columns].T >= self.threshold)
+            cosines = _matrix(visitors.take(rows)) @ _matrix(hosts.take(columns)).T
+            linked, rows = open_pairs & (cosines >= self.threshold), rows + hosts.num_rows
             n_links[rows] += linked @ copies[columns]
             n_links[columns] += copies[rows] @ linked
             visitor, host = np.nonzero(linked & (forest.roots[rows, None] != forest.roots[columns]))
@@ -190,43 +196,46 @@ class _Matcher:
             near = estimates + self.search.confidence * errors >= self.threshold - _ROUNDING
             near &= (host_ids < ids[some, None]) | ~visits[homes[some]]
             rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            yield first + rows, columns, near[np.ix_(rows, columns)]
+            if len(rows):
+                yield first + rows, columns, near[np.ix_(rows, columns)]
+
+
+def _on_grid(rows: DataFrame, side: str, grid: Measured, unit: str) -> DataFrame:
+    """Put each host or visitor in one `unit` of its side, once for every one of the other side."""
+    other = "visitor" if side == "host" else "host"
+    key = grid.frame.drop("host_units", "visitor_units").columns
+    return lookup(rows, grid, key, spread_by=["node"]).select(
+        *rows.drop("is_host").columns,
+        F.lit(side == "host").alias("is_host"),
+        F.pmod(F.xxhash64("node", F.lit(unit)), f"{side}_units").alias(f"{side}_{unit}"),
+        F.explode(F.expr(f"sequence(0L, {other}_units - 1)")).alias(f"{other}_{unit}"),
+    )
 
 
 def _links(distinct: DataFrame, matcher: _Matcher) -> DataFrame:
     """`node`, `other` and `n_links` from every tile in which a vector has links."""
     indexed = StructType([*distinct.schema, *StructType.fromDDL(_INDEXED)])
     index = pin_as_table(map_batches(distinct, matcher.index, indexed))
-    index = index.withColumn("home", F.col("cells")[0])
-    hosts = index.drop(*_CODE).withColumn("cell", F.col("home"))
-    visitors = index.select(
+    index, size = index.withColumn("home", F.col("cells")[0]), matcher.search.tile_rows
+    codes = index.select(
         "label", "dimensions", "node", "home", *_CODE, F.explode("cells").alias("cell")
     )
-
-    size = matcher.search.tile_rows
-    blocks = visitors.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(F.expr("home = cell")) / size).alias("host_blocks"),
-        F.ceil(F.count("*") / (size * _VISITORS_PER_HOST)).alias("visitor_blocks"),
-        F.count("*").alias("n_visitors"),
-    )
-    blocks = measure(
-        blocks.where("host_blocks > 0 AND n_visitors > 1").drop("n_visitors"), pin_as_table
+    blocks = codes.groupBy(*_CELL).agg(
+        F.ceil(F.count_if(F.expr("home = cell")) / size).alias("host_units"),
+        F.ceil((F.count("*") - 1) / (size * _VISITORS_PER_HOST)).alias("visitor_units"),
     )
-
-    def tiled(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        """Each row in one block of its own side, for every block of the opposite side."""
-        return lookup(rows, blocks, _CELL, spread_by=["node"]).select(
-            *rows.columns,
-            F.lit(own == "host").alias("is_host"),
-            F.pmod(F.xxhash64("node"), f"{own}_blocks").alias(f"{own}_block"),
-            F.explode(F.expr(f"sequence(0L, {opposite}_blocks - 1)")).alias(f"{opposite}_block"),
-        )
-
-    hosts, visitors = tiled(hosts, "host", "visitor"), tiled(visitors, "visitor", "host")
-    calls = visitors.select(*_TILE, "node").schema.toNullable()
-    called = map_groups(stacked(hosts, visitors), _TILE, matcher.screen, calls)
+    blocks = measure(blocks.where("host_units > 0 AND visitor_units > 0"), pin_as_table)
+    hosts = _on_grid(index.drop(*_CODE).withColumn("cell", F.col("home")), "host", blocks, "block")
+    tiles = stacked(hosts, _on_grid(codes, "visitor", blocks, "block"))
+    calls = tiles.select(*_TILE, "node").schema.toNullable().add("n_open", "long")
+    called = pin_as_table(map_groups(tiles, _TILE, matcher.screen, calls))
+
+    is_crowded = F.sum("n_open") > settings.task_rows(distinct.sparkSession)
+    n_parts = F.when(is_crowded, _CROWD_PARTS).otherwise(1)
+    parts = called.groupBy(*_TILE).agg(n_parts.alias("host_units"), n_parts.alias("visitor_units"))
+    parts = measure(parts, pin_as_table)
     arrivals = called.join(index.drop("label", "dimensions", "cells"), "node")
-    arrivals = arrivals.withColumn("is_host", F.lit(False))
-    return map_groups(
-        stacked(hosts, arrivals), _TILE, matcher.confirm, "node long, other long, n_links long"
+    tiles = stacked(
+        _on_grid(hosts, "host", parts, "part"), _on_grid(arrivals, "visitor", parts, "part")
     )
+    return map_groups(tiles, [*_TILE, "host_part", "visitor_part"], matcher.confirm, _LINKS)
