@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Line tables compress well and cost far more to parse than to read: prefer small splits.
     "spark.sql.files.openCostInBytes": "512k",
+    # Studies are many small files, and by default each one gets a task just to be listed.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "20000",
     # One merge generates several hundred classes, and jobs share most of theirs.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The jobs bring no JVM code, and without a loader per session a class is compiled only once.
