@@ -38,7 +38,9 @@ _MIN_LIFT = 8
 _FALSE_CUE_RATE = 0.05
 _N_SHUFFLES = 8
 
-_TAGGER_PENALTY = 0.1
+# The field's penalty grows with the tagged words, so a cue with a sliver of the evidence, which is
+# most likely a chance one, stays weak in a sample of any size.
+_PENALTY_PER_TAG = 2e-3
 _CURVE_PENALTY = 0.05
 
 
@@ -170,10 +172,15 @@ def _fit(
     strings: list[str], toxic: np.ndarray, spans: list | None, toxic_share: float
 ) -> ToxicityModel:
     words = _split(strings)
-    tags = _tags_from_documents(words, toxic) if spans is None else _tags_from_spans(words, spans)
-    kept = _informative(words, tags)
+    in_new_text, in_new_passage = _novelty(words)
+    if spans is None:
+        tags = _tags_from_documents(words, toxic, in_new_text & in_new_passage)
+    else:
+        tags = _tags_from_spans(words, spans)
+    kept = np.flatnonzero(in_new_text & _informative(words, tags))
+    penalty = _PENALTY_PER_TAG * (100 + tags[kept].sum())
     begins = words.begins[kept] | changes(kept - np.arange(len(kept)))
-    tagger = crf.fit_tagger(words.features[:, kept], begins, tags[kept], _TAGGER_PENALTY)
+    tagger = crf.fit_tagger(words.features[:, kept], begins, tags[kept], penalty)
     marginals = tagger.marginals(words.features, words.begins)
     evidence = _evidence(marginals, words.rows, len(strings))
     return ToxicityModel(tagger, _fit_curve(evidence, toxic, toxic_share))
@@ -216,19 +223,20 @@ def _firsts(keys: np.ndarray) -> np.ndarray:
     return first
 
 
-def _independent(words: _Words) -> np.ndarray:
-    """The words that count as evidence: once per text, and not in a passage seen before.
+def _novelty(words: _Words) -> tuple[np.ndarray, np.ndarray]:
+    """Which words stand in a text, and which in a passage, that is no copy of an earlier one.
 
-    Otherwise every rare word of a much-copied toxic document would look like a cue.
+    Without this, every rare word of a much-copied toxic document would look like a cue.
     """
     word, bits = words.features[0].astype(np.int64), crf.N_SLOT_BITS
     new_triple = _firsts((np.roll(word, 2) << (63 - bits)) ^ (np.roll(word, 1) << bits) ^ word)
-    return new_triple & np.roll(new_triple, -2) & _firsts(words.rows << bits | word)
+    new_text = 2 * np.bincount(words.rows, new_triple) > np.bincount(words.rows)
+    return new_text[words.rows], new_triple & np.roll(new_triple, -2)
 
 
-def _tags_from_documents(words: _Words, toxic: np.ndarray) -> np.ndarray:
+def _tags_from_documents(words: _Words, toxic: np.ndarray, new: np.ndarray) -> np.ndarray:
     """The words of toxic documents that carry a cue: a word or affix typical of such documents."""
-    counted = _independent(words)
+    counted = new & _firsts(words.rows << crf.N_SLOT_BITS | words.features[0])
     own, rows = words.features[:_N_OWN_FEATURES], words.rows[counted]
     slots, totals = np.unique(own[:, counted], return_counts=True)
     places = np.zeros(1 << crf.N_SLOT_BITS, np.int32)
@@ -262,7 +270,7 @@ def _tags_from_documents(words: _Words, toxic: np.ndarray) -> np.ndarray:
 
 
 def _informative(words: _Words, tags: np.ndarray, n_plain_words: int = 100_000) -> np.ndarray:
-    """The positions to train on: around every word that is ever tagged, and some plain passages.
+    """Which words to train on: those around any word that is ever tagged, and a few passages.
 
     The choice looks at the words and not at their tags there, so it does not bias the field.
     """
@@ -270,4 +278,4 @@ def _informative(words: _Words, tags: np.ndarray, n_plain_words: int = 100_000)
     suspect = np.isin(word, word[tags], kind="table")
     near = np.any([np.roll(suspect, shift) for shift in range(-2, 3)], axis=0)
     passages = np.arange(len(word)) // 16
-    return np.flatnonzero(near | (passages % (1 + len(word) // n_plain_words) == 0))
+    return near | (passages % (1 + len(word) // n_plain_words) == 0)

@@ -54,11 +54,19 @@ def test_document_labels_teach_the_offending_offsets(spark):
             words.insert(chance.randrange(40), chance.choice(INSULTS))
         training[doc_id] = " ".join(words)
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in training]
+    # A harmless word of one toxic document must not become a cue through that document's copies.
+    training |= {doc_id: f"{training[0]} quince {prose(doc_id, 2)}" for doc_id in range(200, 240)}
+    labels += [(doc_id, 1) for doc_id in range(200, 240)]
     labels += [(0, 0), (1, 0), (2, None), (None, 1), (901, 0), (5000, 1)]
     model = fit_toxicity(
         documents(spark, training, odd=True), with_clashing_columns(table(spark, labels, LABELS))
     )
-    texts = {1: "😀 kato, ZLORB grubnax! miren wuzzock", 2: "zlorb mi", 3: prose(500, 150_000)}
+    texts = {
+        1: "😀 kato, ZLORB grubnax! miren wuzzock",
+        2: "zlorb mi",
+        4: "quince mi",
+        3: prose(500, 150_000),
+    }
     result = {
         row.doc_id: row
         for row in score_toxicity(documents(spark, texts, odd=True), model).collect()
