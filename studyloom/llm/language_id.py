@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 _RESULT = "doc_id long, language string, similarity double, rejected boolean"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _KMEANS_STEPS = 8
+_LEAST_FRACTION = 0.25
 
 # The features that a text has, and their weights.
 Vector = tuple[np.ndarray, np.ndarray]
@@ -91,21 +92,24 @@ def fit_languages(
     return replace(model, usual={label: np.array(points).T for label, points in usual.items()})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, margin: float = 0.45) -> DataFrame:
     """Classify every whole text of `docs`, without shuffling any.
 
     Returns `doc_id`, `language`, `similarity` (the cosine to its centroid, 0 to 1) and `rejected`:
-    whether that cosine is below `tolerance` times the usual one. Of equally near languages the
-    first in the alphabet wins. A text that is null or has no letter is `und`, with similarity 0,
-    and is rejected. A model that has learned no language calls every text `und` and rejects no
-    other.
+    whether its cosine distance exceeds the usual one for its size by `margin`. Short texts are far
+    from every centroid, and are rejected only at a small fraction of their usual cosine.
+
+    Of equally near languages the first in the alphabet wins. A text that is null or has no letter
+    is `und`, with similarity 0, and is rejected. A model that has learned no language calls every
+    text `und` and rejects no other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def classify(batch: pa.RecordBatch) -> Columns:
         usual, rows = shared.value.usual, []
         for language, similarity, size in _nearest(batch, shared.value):
-            least = tolerance * np.interp(size, *usual[language]) if language in usual else 0
+            expected = np.interp(size, *usual[language]) if language in usual else 0
+            least = max(expected - margin, _LEAST_FRACTION * expected)
             rows.append((language, similarity, not size or bool(similarity < least)))
         return batch["doc_id"], *zip(*rows, strict=True)
 
