@@ -22,6 +22,9 @@ Columns = Sequence[Sequence]
 _ARCHIVE = "studyloom-tasks.zip"
 _SHIPPING = Lock()
 
+# A batch is held several times over outside the JVM's heap, so Spark's 64 MB is too much for texts.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # Arrays with an element per character of this much text stay within a core's cache.
 _BATCH_BYTES = 256 << 10
 
@@ -53,8 +56,13 @@ def _struct(schema: StructType | str) -> StructType:
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """Run `work` on the batches of each task. It yields the columns of `schema`, in order."""
+    """Run `work` on the batches of each task. It yields the columns of `schema`, in order.
+
+    A session that has not chosen a size for Arrow batches is given a small one.
+    """
     ship_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     fields = to_arrow_schema(_struct(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:

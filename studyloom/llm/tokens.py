@@ -38,6 +38,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as bytes of `ID_TYPE`."""
+        # Arrow would otherwise hold on to the buffers of earlier batches.
+        pa.default_memory_pool().release_unused()
         if self._splits_at_spaces:
             words = pc.ascii_split_whitespace(texts.cast(pa.string()))
             coded = words.values.dictionary_encode()
