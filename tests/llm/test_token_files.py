@@ -9,8 +9,10 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+from studyloom.llm.batches import map_batches
 from studyloom.llm.plane_shards import Layout, ShardReader, ShardWriter
 from studyloom.llm.queries import END_ID, token_file_index, vocabulary_path
 from studyloom.llm.token_files import read_token_files, write_token_files
@@ -92,6 +94,22 @@ def test_odd_documents_round_trip_through_several_shards(spark, tmp_path, tight_
         write_token_files(docs, out, vocabulary_path(), END_ID)
 
 
+def test_every_task_may_fail_once_after_doing_its_work(spark, tmp_path, monkeypatch):
+    def unreliable(rows, work, schema):
+        def work_then_fail(batches):
+            yield from work(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+        return map_batches(rows, work_then_fail, schema)
+
+    monkeypatch.setattr("studyloom.llm.token_files.map_batches", unreliable)
+    texts = {doc_id: prose(doc_id, 30) for doc_id in range(20)}
+    write_token_files(documents(spark, texts), str(tmp_path), vocabulary_path(), END_ID)
+    rows = sorted(read_token_files(spark, str(tmp_path)).collect())
+    assert [row.ids for row in rows] == list(map(plain_ids, texts.values()))
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert write_token_files(
         documents(spark, {}), str(tmp_path), vocabulary_path(), END_ID
