@@ -15,6 +15,14 @@ _POSITION_BITS = np.uint64(MAX_BLOCK_BYTES - 1)
 # long periodic text into equal runs.
 _OCCURRENCES_PER_RUN = 32
 
+# The q-grams of the initial buckets leave one byte of a word for their length.
+_BUCKET_GRAM = _WORD_BYTES - 1
+
+# Buckets are finished in this many waves, each of which builds on those before it.
+_N_WAVES = 4
+
+_COMPARED_BYTES = 256 << 10
+
 
 def _grams(data: bytes, length: int) -> np.ndarray:
     """The `length` bytes, at most 8, at each position as a number that sorts as they do."""
@@ -72,33 +80,70 @@ def anchored_runs(texts: list[bytes], window: int, gram: int) -> tuple[np.ndarra
     return anchors[opens].view(np.int64), rows, firsts - starts[rows], n_windows, n_occurrences
 
 
-def bucket_pointers(data: bytes, room: np.ndarray, depth: int) -> np.ndarray:
-    """Sort the suffixes of `data` by their first `depth` bytes, by bucket-pointer refinement.
+def _initial_keys(data: bytes, room: np.ndarray) -> np.ndarray:
+    """Each suffix's q-gram, cut off where its text ends, followed by the length that is left."""
+    lengths = np.minimum(room, _BUCKET_GRAM).astype(np.uint64)
+    beyond = 8 * (_BUCKET_GRAM - lengths)
+    return _grams(data, _BUCKET_GRAM) >> beyond << beyond + 8 | lengths
 
-    A suffix's pointer is where its bucket starts in the suffix array. Buckets begin as those of
-    equal q-grams. Each is then sorted by the pointers of the suffixes some bytes further on, which
-    stand for all that is known about those. Every pass reuses the pointers that the last one has
-    updated, so the sorted depth doubles, and a bucket of one suffix is done (Schürmann and Stoye,
-    "An incomplex algorithm for fast suffix array construction", 2007).
 
-    Pointers compare as the prefixes do wherever `room`, the bytes left, is at least `depth`.
-    """
-    known = min(depth, _WORD_BYTES)
-    pointers = np.zeros(len(data), np.int64)
+def _has_company(opens: np.ndarray) -> np.ndarray:
+    """Which suffixes share their bucket, given which ones open a bucket."""
+    return ~(opens & np.append(opens[1:], True))
+
+
+def suffix_array(data: bytes, room: np.ndarray, depth: int) -> np.ndarray:
+    """The suffixes of `data`, each as long as its `room`, sorted by at least `depth` bytes.
 
-    def refine(suffixes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    A suffix's pointer is where its bucket starts in the array, and buckets begin as those of equal
+    q-grams. A bucket whose suffixes share n bytes is sorted by the pointers of the suffixes n bytes
+    further on, and its parts are refined in turn until they are single or deep enough. Pointers are
+    updated at once, so a bucket that meets finished pointers is itself finished in one step
+    (Schürmann and Stoye, "An incomplex algorithm for fast suffix array construction", 2007).
+    """
+    keys = _initial_keys(data, room)
+    suffixes = np.argsort(keys)
+    opens = changes(keys[suffixes])
+    # The last element of both stands for the empty suffix, which sorts first and is finished.
+    pointers = np.full(len(data) + 1, -1)
+    n_shared = np.append(np.full(len(data), _BUCKET_GRAM), depth)
+    pointers[suffixes] = run_starts(opens)
+
+    def refine(places: np.ndarray) -> np.ndarray:
+        """Split the buckets at these places of the array; gives the places still unfinished."""
+        members, offsets = suffixes[places], n_shared[places]
+        later = pointers[np.where(offsets < room[members], members + offsets, -1)]
+        keys = (pointers[members] << 32) + later
         order = np.argsort(keys)
-        suffixes, opens = suffixes[order], changes(keys[order])
-        old = pointers[suffixes]
-        pointers[suffixes] = old + run_starts(opens) - run_starts(changes(old))
-        return suffixes[~(opens & np.roll(opens, -1))]
-
-    unsorted = np.flatnonzero(room >= known)
-    unsorted = refine(unsorted, _grams(data, known)[unsorted])
-    for offset in _doublings(known, depth):
-        known += offset
-        unsorted = unsorted[room[unsorted] >= known]
-        unsorted = refine(unsorted, pointers[unsorted] << 32 | pointers[unsorted + offset])
+        members, opens = members[order], changes(keys[order])
+        reached = offsets + n_shared[later[order]]
+        suffixes[places], n_shared[places] = members, reached
+        pointers[members] = places[run_starts(opens)]
+        return places[_has_company(opens) & (reached < depth)]
+
+    waves = pointers[suffixes] * _N_WAVES // len(pointers)
+    unfinished = _has_company(opens)
+    for wave in range(_N_WAVES):
+        places = np.flatnonzero(unfinished & (waves == wave))
+        while len(places):
+            places = refine(places)
+    return suffixes
+
+
+def bucket_pointers(data: bytes, room: np.ndarray, depth: int) -> np.ndarray:
+    """Numbers that compare as the first `depth` bytes do, wherever `room` is at least `depth`.
+
+    Reused pointers may tell suffixes apart by later bytes. Those with equal prefixes are still
+    neighbours in the suffix array, and are joined again by comparing the bytes.
+    """
+    suffixes = suffix_array(data, room, depth)
+    suffixes = suffixes[room[suffixes] >= depth]
+    prefixes = np.ndarray(len(data), f"S{depth}", data + bytes(depth), strides=1)
+    opens, step = np.ones(len(suffixes), bool), max(1, _COMPARED_BYTES // depth)
+    for first in range(1, len(suffixes), step):
+        opens[first : first + step] = changes(prefixes[suffixes[first - 1 : first + step]])[1:]
+    pointers = np.zeros(len(data), np.int64)
+    pointers[suffixes] = run_starts(opens)
     return pointers
 
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from studyloom.llm.queries import repeat_removal
-from studyloom.llm.suffix_buckets import anchored_runs, bucket_pointers
+from studyloom.llm.suffix_buckets import anchored_runs, bucket_pointers, suffix_array
 from studyloom.llm.suffix_dedup import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -48,6 +48,15 @@ def test_bucket_pointers_sort_suffixes_by_their_prefixes(parts, depth):
     assert (np.diff([pointer for _, pointer in pairs]) > 0).all()
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9])).map(b"".join)))
+def test_full_refinement_sorts_the_suffixes_of_several_texts(texts):
+    room = np.array([left for text in texts for left in range(len(text), 0, -1)], int)
+    suffixes = [text[start:] for text in texts for start in range(len(text))]
+    order = suffix_array(b"".join(texts), room, len(room))
+    assert [suffixes[n] for n in order] == sorted(suffixes)
+
+
 @settings(database=None, deadline=None)
 @given(
     st.lists(st.text("ab", min_size=12, max_size=120).map(str.encode), min_size=1),
@@ -69,12 +78,8 @@ def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor(texts, gr
 )
 def test_removal_is_exact_however_buckets_are_split(spark, window, gram, bucket_bytes):
     chance, passage = random.Random(0), prose(-1, 60, "é ü ka to 😀")
-    texts = {
-        doc_id: prose(doc_id, 20) + passage[chance.randrange(90) :][
-            : chance.randrange(150)
-        ] + prose(-doc_id, 9)
-        for doc_id in range(2, 120)
-    }
+    shared = {n: passage[chance.randrange(90) :][: chance.randrange(150)] for n in range(2, 120)}
+    texts = {n: prose(n, 20) + part + prose(-n, 9) for n, part in shared.items()}
     long = prose(7, 30_000)
     texts |= {-(2**63): passage, -5: passage, 2**63 - 1: passage, 200: "a" * 5000, 201: "a" * 100}
     texts |= {202: "ab " * 700, 203: long + long[65_400:65_700], 204: long[:99], 205: long[99:199]}
