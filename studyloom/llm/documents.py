@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.runtime.joins import lookup, measure
@@ -52,6 +52,19 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return join_by_id(packed, dropped.select("doc_id"), "left_anti").select("row.*")
 
 
+def lot(key: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the column `key`."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 52)) / (1 << 52)
+
+
+def winning_chance(n_wanted: int, n_rows: int) -> float:
+    """The `lot` that somewhat more than `n_wanted` of `n_rows` rows stay below.
+
+    A sample makes this cut first, so that only few rows meet in the task that ranks them.
+    """
+    return (1.25 * n_wanted + 32) / n_rows
+
+
 def training_sample(
     docs: DataFrame, labels: DataFrame, counts: Mapping[object, int], max_rows: int, max_bytes: int
 ) -> DataFrame:
@@ -60,12 +73,10 @@ def training_sample(
     `labels` has a `label` for some ids of `docs`, and `counts` says how often it has each. The
     choice follows a hash of the id, so it does not depend on how the rows are partitioned.
     """
-    # A generous cut by chance comes first, so that no label's rows all meet in one task.
-    chances = [(label, (1.25 * max_rows + 32) / count) for label, count in counts.items()]
+    chances = [(label, winning_chance(max_rows, count)) for label, count in counts.items()]
     schema = labels.select("label", F.lit(1.0).alias("chance")).schema
-    lot = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)).alias("lot")
     drawn = (
-        labels.select("doc_id", "label", lot)
+        labels.select("doc_id", "label", lot("doc_id").alias("lot"))
         .join(F.broadcast(docs.sparkSession.createDataFrame(chances, schema)), "label")
         .where("lot < chance")
     )

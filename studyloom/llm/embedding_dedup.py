@@ -1,10 +1,10 @@
 """Near-duplicate embeddings, screened by binary codes and confirmed by exact cosines.
 
-Each distinct vector lives in its nearest cell, and its code (see `rotation_codes`) visits the few
-next nearest. Where the upper confidence bound of a code's cosine with some resident reaches the
-threshold, the full vector follows and the pairs in question are recomputed exactly. So most of
-what is replicated is one bit per dimension. Crowded cells are cut into tiles of bounded size, and a
-tile passes on counts and a spanning forest, never its pairs.
+Each distinct vector lives in its nearest cell (see `vector_cells`), and its code (see
+`rotation_codes`) visits the few next nearest. Where the upper confidence bound of a code's cosine
+with some resident reaches the threshold, the full vector follows and the pairs in question are
+recomputed exactly. So most of what is replicated is one bit per dimension. Crowded cells are cut
+into tiles of bounded size, and a tile passes on counts and a spanning forest, never its pairs.
 """
 
 from collections.abc import Iterator
@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from studyloom.llm.batches import Batches, Columns, map_batches, map_groups
 from studyloom.llm.clusters import Forest, smallest_reachable
-from studyloom.llm.documents import one_per_id
+from studyloom.llm.documents import lot, one_per_id, winning_chance
 from studyloom.llm.rotation_codes import Codes, Quantizer, estimate_cosines, unit_rows
+from studyloom.llm.vector_cells import SAMPLE_ROWS, Cells, fit_cells
 from studyloom.runtime import settings
 from studyloom.runtime.joins import Measured, lookup, measure, stacked
 from studyloom.runtime.lineage import pin_as_table
@@ -29,12 +30,11 @@ from studyloom.runtime.lineage import pin_as_table
 _CELL = ["label", "dimensions", "cell"]
 _TILE = [*_CELL, "host_block", "visitor_block"]
 _CODE = ["bits", "radius", "alignment"]
-_INDEXED = "bits binary, radius double, alignment double, cells array<int>"
+_INDEXED = "bits binary, radius double, alignment double, cells array<long>"
 _LINKS = "node long, other long, n_links long"
 
-# A tile has this many times as many visitors as residents: twice what an ordinary cell gets.
+# A tile has room for this many times as many visitors as residents.
 _VISITORS_PER_HOST = 24
-_SAMPLE_ROWS_PER_CELL = 32
 _VISITORS_AT_ONCE = 128
 
 # A crowd of near copies leaves far more pairs open than other tiles do. Its tile is cut into this
@@ -49,16 +49,16 @@ _ROUNDING = 1e-9
 class Search:
     """What trades recall against work.
 
-    There is a cell for every `cell_rows` vectors of the largest label, up to `max_cells`, fitted on
-    at most `sample_values` numbers. A code visits `n_probes` cells. A pair is recomputed if its
-    estimate is within `confidence` standard errors of the threshold. A task holds about
-    `tile_rows` residents of a cell.
+    There is a cell for every `cell_rows` vectors of the largest label, fitted on at most
+    `sample_values` numbers. A code visits `min_probes` cells, and more until the share `recall` of
+    pairs right at the threshold meets. A pair is recomputed if its estimate is within `confidence`
+    standard errors of the threshold. A task holds about `tile_rows` residents of a cell.
     """
 
     cell_rows: int = 256
-    max_cells: int = 4096
     sample_values: int = 1 << 23
-    n_probes: int = 12
+    min_probes: int = 12
+    recall: float = 0.99
     confidence: float = 4.0
     tile_rows: int = 2048
 
@@ -85,7 +85,7 @@ def near_duplicate_vectors(
         F.min("vec_id").alias("node"), F.count("*").alias("n_copies")
     )
     distinct = pin_as_table(distinct.withColumn("dimensions", F.size("embedding")))
-    matcher = _Matcher(_fit_quantizers(distinct, search), threshold, search)
+    matcher = _Matcher(_fit_models(distinct, threshold, search), threshold, search)
     found = pin_as_table(_links(distinct, matcher))
 
     ids = distinct.select("node", F.col("node").alias("id"))
@@ -113,17 +113,21 @@ def _by_dimensions(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Ta
         yield dimensions.as_py(), rows.filter(pc.equal(rows["dimensions"], dimensions))
 
 
-def _fit_quantizers(distinct: DataFrame, search: Search) -> Broadcast:
-    """A `Quantizer` per length of vector in the sample. All together are no larger than it."""
+def _fit_models(distinct: DataFrame, threshold: float, search: Search) -> Broadcast:
+    """A `Quantizer` and `Cells` per length of vector in the sample, which bounds their size."""
     groups = distinct.groupBy("label", "dimensions").count()
-    largest, longest = groups.agg(F.max("count"), F.max("dimensions")).first()
-    n_cells = min(search.max_cells, max(1, (largest or 0) // search.cell_rows))
-    n_rows = min(_SAMPLE_ROWS_PER_CELL * n_cells, search.sample_values // (longest or 1))
-    sample = distinct.orderBy(F.xxhash64("node")).limit(n_rows).select("dimensions", "embedding")
-    fitted = {
-        dimensions: Quantizer.fit(_matrix(rows), n_cells)
-        for dimensions, rows in _by_dimensions(sample.toArrow())
-    }
+    total, largest, longest = groups.agg(
+        F.sum("count"), F.max("count"), F.max("dimensions")
+    ).first()
+    n_cells = max(1, (largest or 0) // search.cell_rows)
+    n_rows = min(SAMPLE_ROWS, search.sample_values // (longest or 1))
+    drawn = distinct.where(lot("node") < winning_chance(n_rows, total or 1))
+    sample = drawn.orderBy(lot("node")).limit(n_rows).select("dimensions", "embedding")
+    fitted = {}
+    for dimensions, rows in _by_dimensions(sample.toArrow()):
+        vectors = _matrix(rows)
+        cells = fit_cells(vectors, n_cells, threshold, search.recall, search.min_probes)
+        fitted[dimensions] = Quantizer(vectors.mean(axis=0)), cells
     return distinct.sparkSession.sparkContext.broadcast(fitted)
 
 
@@ -131,7 +135,7 @@ def _fit_quantizers(distinct: DataFrame, search: Search) -> Broadcast:
 class _Matcher:
     """What tasks do. In a tile, rows with `is_host` are the cell's residents and the rest visit."""
 
-    quantizers: Broadcast
+    models: Broadcast
     threshold: float
     search: Search
 
@@ -139,12 +143,11 @@ class _Matcher:
         """The rows with their codes and their cells, the home cell first."""
         for batch in batches:
             for dimensions, rows in _by_dimensions(batch):
-                quantizer, vectors = self._quantizer(dimensions), _matrix(rows)
-                codes = quantizer.encode(vectors)
-                cells = quantizer.nearest_cells(vectors, self.search.n_probes).tolist()
-                yield *rows.columns, list(
-                    map(bytes, codes.bits)
-                ), codes.radius, codes.alignment, cells
+                quantizer, cells = self._model(dimensions)
+                vectors = _matrix(rows)
+                codes, visited = quantizer.encode(vectors), cells.visited(vectors).tolist()
+                bits = list(map(bytes, codes.bits))
+                yield *rows.columns, bits, codes.radius, codes.alignment, visited
 
     def screen(self, tile: pa.Table) -> Columns:
         """The visitors whose code may be near some residents, and near how many."""
@@ -169,8 +172,8 @@ class _Matcher:
             forest.link(rows[visitor], columns[host])
         return nodes[n_links > 0], nodes[forest.roots][n_links > 0], n_links[n_links > 0]
 
-    def _quantizer(self, dimensions: int) -> Quantizer:
-        return self.quantizers.value.get(dimensions) or Quantizer.fit(np.zeros((0, dimensions)), 1)
+    def _model(self, dimensions: int) -> tuple[Quantizer, Cells]:
+        return self.models.value.get(dimensions) or (Quantizer(np.zeros(dimensions)), Cells())
 
     def _candidates(self, hosts: pa.Table, visitors: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """Some visitors, some hosts, and which of their pairs the bounds leave open.
@@ -179,11 +182,9 @@ class _Matcher:
         """
         if not (hosts.num_rows and visitors.num_rows):
             return
-        quantizer = self._quantizer(hosts["dimensions"][0].as_py())
+        quantizer, _ = self._model(hosts["dimensions"][0].as_py())
         offsets, host_ids = quantizer.offsets(_matrix(hosts)), hosts["node"].to_numpy()
-        visits = np.zeros((len(quantizer.cells), hosts.num_rows), bool)
-        cells = hosts["cells"].combine_chunks()
-        visits[cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy()] = True
+        visited = pc.list_flatten(hosts["cells"]).to_numpy().reshape(hosts.num_rows, -1)
         ids, homes, radius, alignment = (
             visitors[name].to_numpy() for name in ("node", "home", "radius", "alignment")
         )
@@ -194,10 +195,13 @@ class _Matcher:
                 Codes(bits[some], radius[some], alignment[some]), offsets
             )
             near = estimates + self.search.confidence * errors >= self.threshold - _ROUNDING
-            near &= (host_ids < ids[some, None]) | ~visits[homes[some]]
             rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            if len(rows):
-                yield first + rows, columns, near[np.ix_(rows, columns)]
+            near, rows = near[np.ix_(rows, columns)], first + rows
+            origins, origin = np.unique(homes[rows], return_inverse=True)
+            mutual = (visited[columns] == origins[:, None, None]).any(axis=2)[origin]
+            near &= (host_ids[columns] < ids[rows, None]) | ~mutual
+            if (left := near.any(axis=1)).any():
+                yield rows[left], columns, near[left]
 
 
 def _on_grid(rows: DataFrame, side: str, grid: Measured, unit: str) -> DataFrame:

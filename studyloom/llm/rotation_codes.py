@@ -12,8 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 
 _ROTATION_PASSES = 3
-_KMEANS_STEPS = 6
-_ROWS_AT_ONCE = 1024
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -43,35 +41,11 @@ class Codes:
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The centre that codes refer to, and the cells that keep distant vectors apart."""
+    """The centre that codes refer to, and the seed of their rotation."""
 
     centre: np.ndarray
-    cells: np.ndarray
     seed: int = 0
 
-    @classmethod
-    def fit(cls, sample: np.ndarray, n_cells: int) -> "Quantizer":
-        """Spherical k-means over unit rows in random order. Without rows, there is one cell."""
-        if not len(sample):
-            return cls(np.zeros(sample.shape[1]), np.zeros((1, sample.shape[1])))
-        fitted = cls(sample.mean(axis=0), sample[:n_cells])
-        for _ in range(_KMEANS_STEPS):
-            sums = np.zeros_like(fitted.cells)
-            np.add.at(sums, fitted.nearest_cells(sample, 1)[:, 0], sample)
-            if sums.any():
-                fitted = cls(fitted.centre, unit_rows(sums[sums.any(axis=1)]))
-        return fitted
-
-    def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Up to `count` cells for each unit row, the nearest first."""
-        count, found = min(count, len(self.cells)), []
-        for first in range(0, len(vectors), _ROWS_AT_ONCE):
-            remoteness = -vectors[first : first + _ROWS_AT_ONCE] @ self.cells.T
-            best = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-            order = np.take_along_axis(remoteness, best, axis=1).argsort(axis=1)
-            found.append(np.take_along_axis(best, order, axis=1))
-        return np.concatenate(found)
-
     def offsets(self, vectors: np.ndarray) -> np.ndarray:
         """The rotated offsets of unit rows from the centre."""
         return rotate(vectors - self.centre, self.seed)
