@@ -6,12 +6,13 @@ running total over the splits of a file turns those into line numbers, so no fil
 
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.runtime import storage
-from studyloom.runtime.joins import lookup, measure
+from studyloom.runtime.joins import lookup, measure, stacked
 from studyloom.runtime.lineage import fresh_folder, pin, pin_as_table
 from studyloom.runtime.skew import key_weights, spread
 
@@ -23,27 +24,23 @@ _SPLIT = ["uri", "split_start"]
 _READABLE_PATH = r"\A\w+:(?://[^/]*)?[\w /.,&%=+()@~-]*/(?![_.])[\w .,&%=+()@~-]+\z"
 
 
-def read_lines(files: DataFrame, *, windows_text: bool = False) -> DataFrame:
+def read_lines(
+    files: DataFrame, *, windows_text: bool = False, files_per_scan: int = 100_000
+) -> DataFrame:
     """`line_no` and `line` for every line of `files`, which has `path` and `size_bytes`.
 
     The files' other columns are kept. Only a newline ends a line, and the text is otherwise exact;
     bytes that are not UTF-8 become U+FFFD. `windows_text` drops the carriage return before a
     newline and a file's byte order mark.
+
+    The text source keeps its paths in the submitting process, and gets `files_per_scan` at a time.
     """
     kept = files.drop("path", "size_bytes").columns
     files = _under_readable_names(files.where("size_bytes > 0"))
-    paths = files.select("path").toArrow()["path"].unique().to_pylist()
-    if not paths:
+    scans = list(_scans(files, files_per_scan))
+    if not scans:
         return files.selectExpr(*kept, "1L AS line_no", "'' AS line")
-    text = files.sparkSession.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    lines = pin_as_table(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_id"),
-            "value",
-        )
-    )
+    lines = stacked(*scans)
     splits = _splits(lines).join(
         files.withColumn("path", _comparable(F.col("path"))), "path", "left"
     )
@@ -65,6 +62,21 @@ def read_lines(files: DataFrame, *, windows_text: bool = False) -> DataFrame:
     return numbered.select(*kept, line_no.alias("line_no"), line.alias("line"))
 
 
+def _scans(files: DataFrame, n_files: int) -> Iterator[DataFrame]:
+    """Stored lines with their `uri`, `split_start` and `line_id`, of `n_files` files at a time."""
+    paths = (row.path for row in files.select("path").distinct().toLocalIterator())
+    while some := list(islice(paths, n_files)):
+        text = files.sparkSession.read.text(some, lineSep="\n", recursiveFileLookup=True)
+        yield pin_as_table(
+            text.select(
+                F.col("_metadata.file_path").alias("uri"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.monotonically_increasing_id().alias("line_id"),
+                "value",
+            )
+        )
+
+
 def _under_readable_names(files: DataFrame) -> DataFrame:
     """The files, with a copy in the shared folder in place of each that Spark would not read."""
     is_readable = F.col("path").rlike(_READABLE_PATH)

@@ -9,6 +9,7 @@ from studyloom.plans.scans import ingest_folders
 from studyloom.runtime import storage
 from studyloom.sinks import text_folders
 from studyloom.sinks.text_folders import safe_name, write_text
+from studyloom.sources.text_files import read_lines
 from tests.support import TIGHT_LIMITS, bag, read_files, session_settings, write_files
 
 LINES = {
@@ -135,6 +136,17 @@ def test_ingesting_numbers_lines_across_splits_and_can_be_repeated(spark, tmp_pa
             assert bag(ingest_folders(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == bag(expected)
 
 
+def test_files_read_in_several_scans_give_each_line_once_per_listing(spark, tmp_path):
+    texts = {f"{n}.txt": "".join(f"{n}.{k}\n" for k in range(1, n + 1)) for n in range(6)}
+    write_files(tmp_path, texts)
+    listed = [(name, f"file:{tmp_path}/{name}", len(text)) for name, text in texts.items()]
+    listed.append(("again", *listed[2][1:]))
+    files = spark.createDataFrame(listed, "name string, path string, size_bytes long")
+    expected = [(f"{n}.txt", k, f"{n}.{k}") for n in range(6) for k in range(1, n + 1)]
+    expected += [("again", 1, "2.1"), ("again", 2, "2.2")]
+    assert bag(read_lines(files, files_per_scan=2)) == bag(expected)
+
+
 def test_a_last_line_needs_no_newline_and_stray_bytes_are_replaced(spark, tmp_path):
     (tmp_path / "1").mkdir()
     (tmp_path / "1" / "data_sv.txt").write_bytes(b"not \xff UTF-8\nend")
