@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # How ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
@@ -22,6 +23,7 @@ BATCH_BYTES = 6 << 20
 _KNOWN_BYTES = 48 << 20
 
 _TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 256
 _SPACING_PROBE = " One  word,\tand\r\n\nthe\x0b\x0cnext 1 2. "
 
 
@@ -65,6 +67,17 @@ class Encoder:
         whole, *of_words = self._ask_library([probe, *probe.split()]).to_pylist()
         return whole == b"".join(of_words)
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray | None:
+        """Which ids end a word, if the vocabulary can mark the end of a word of any bytes."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+            return None
+        marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        marked[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return marked
+
     def _ask_library(self, texts: list[str]) -> pa.Array:
         ids = []
         for first in range(0, len(texts), _TEXTS_PER_CALL):
@@ -73,14 +86,34 @@ class Encoder:
             ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
         return pa.array(ids, pa.binary())
 
+    def _ask_at_once(self, words: list[str]) -> pa.Array:
+        """The ids of words of letters, cut out of those of one text, which costs the library less.
+
+        Each word has a marked end. If some have several, the words are asked for one by one.
+        """
+        if self._ends_word is not None:
+            ids = self._ask_library([" ".join(words)])[0].as_buffer()
+            ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
+            if len(ends) == len(words):
+                offsets = pa.py_buffer(ID_TYPE.itemsize * np.append(0, ends).astype(np.int32))
+                return pa.Array.from_buffers(pa.binary(), len(words), [None, offsets, ids])
+        return self._ask_library(words)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. New ones are remembered while there is room."""
         places = pc.index_in(self._known_words, words)
         rows = np.full(len(words), -1)
         rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._known_words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._ask_library(new.to_pylist())])
+        missing = np.flatnonzero(rows < 0)
+        of_letters = pc.utf8_is_alpha(words.take(missing)).to_numpy(zero_copy_only=False)
+        order = np.append(missing[of_letters], missing[~of_letters])
+        rows[order] = len(self._known_words) + np.arange(len(order))
+        new, n_plain = words.take(order), int(of_letters.sum())
+        plain, mixed = new[:n_plain].to_pylist(), new[n_plain:].to_pylist()
+        parts = (plain[n : n + _WORDS_PER_TEXT] for n in range(0, n_plain, _WORDS_PER_TEXT))
+        ids = pa.concat_arrays(
+            [self._known_ids, *map(self._ask_at_once, parts), self._ask_library(mixed)]
+        )
         if self._known_words.nbytes + new.nbytes + ids.nbytes <= _KNOWN_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
         return ids.take(rows)

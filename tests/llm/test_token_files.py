@@ -80,9 +80,8 @@ def test_unused_planes_take_no_space_and_damage_is_noticed():
 def test_odd_documents_round_trip_through_several_shards(spark, tmp_path, tight_limits, plane_bits):
     texts = {doc_id: prose(doc_id, 30) for doc_id in range(40, -40, -3)} | {0: prose(0, 50_000)}
     docs, out = documents(spark, texts, odd=True), str(tmp_path)
-    assert write_token_files(
-        docs, out, vocabulary_path(), END_ID, Layout(1001, plane_bits)
-    ).count() > 1
+    manifest = write_token_files(docs, out, vocabulary_path(), END_ID, Layout(1001, plane_bits))
+    assert manifest.count() > 1
     ids = {doc_id: plain_ids(text) for doc_id, text in sorted((texts | ODD_TEXTS).items())}
     lengths = [len(each) // 4 for each in ids.values()]
     expected = list(zip(ids, accumulate([0, *lengths]), lengths, ids.values(), strict=False))
@@ -110,10 +109,15 @@ def test_every_task_may_fail_once_after_doing_its_work(spark, tmp_path, monkeypa
     assert [row.ids for row in rows] == list(map(plain_ids, texts.values()))
 
 
+def test_many_new_words_keep_their_ids_beside_one_that_falls_apart():
+    texts = [prose(1, 2000), "İstanbul été 東京 don't x2 \xa0 ", prose(2, 2000)]
+    encoder = Encoder(vocabulary_path().read_text(encoding="utf-8"), END_ID)
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
-    assert write_token_files(
-        documents(spark, {}), str(tmp_path), vocabulary_path(), END_ID
-    ).count() == 0
+    manifest = write_token_files(documents(spark, {}), str(tmp_path), vocabulary_path(), END_ID)
+    assert manifest.count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
 
 
