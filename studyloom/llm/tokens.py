@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -10,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Tokenizer, normalizers
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 # How ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
@@ -25,13 +26,25 @@ _KNOWN_BYTES = 48 << 20
 _TEXTS_PER_CALL = 64
 _WORDS_PER_TEXT = 256
 _SPACING_PROBE = " One  word,\tand\r\n\nthe\x0b\x0cnext 1 2. "
+_FORM_PROBE = "The, HTML. Über; straße: It! d? McCoy café,"
+_PLAIN_PROBE = "a the unthinkingly straße déjà así señor ÿ"
+
+# Lower-case Latin letters, which neither lower-casing nor composing accents changes.
+_PLAIN_LETTERS = "a-zß-öø-ÿ"
+_PLAIN_WORD = f"^[{_PLAIN_LETTERS}]+$"
+
+# Letters and perhaps a closing mark. Only some may come last: others, such as İ, end in a combining
+# accent once in lower case, which would be encoded together with the mark.
+_CLOSING_MARKS = ".,;:!?"
+_WORD_FORM = rf"^\pL*[A-Z{_PLAIN_LETTERS}][{_CLOSING_MARKS}]?$"
 
 
 class Encoder:
     """Gives exactly the library's ids for each text, followed by `end_id`.
 
     If the vocabulary ignores white space between words, a text's ids are those of its words. Each
-    distinct word then goes to the library only once, which is several times cheaper.
+    distinct word then goes to the library only once, which is several times cheaper. If it also
+    ignores case and sets punctuation apart, forms such as `Word` and `word,` count as one word.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -45,10 +58,11 @@ class Encoder:
         if self._splits_at_spaces:
             words = pc.ascii_split_whitespace(texts.cast(pa.string()))
             coded = words.values.dictionary_encode()
-            of_words = self._encode_words(coded.dictionary).take(coded.indices)
+            encode = self._encode_forms if self._shares_stems else self._encode_words
+            of_words = encode(coded.dictionary).take(coded.indices)
             ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_words), b"")
         else:
-            ids = self._ask_library(texts.to_pylist())
+            ids = _ask(self._tokenizer, texts.to_pylist())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     @cached_property
@@ -64,9 +78,30 @@ class Encoder:
     def _splits_at_spaces(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = " ".join([_SPACING_PROBE, *(token.content for token in added)])
-        whole, *of_words = self._ask_library([probe, *probe.split()]).to_pylist()
+        whole, *of_words = _ask(self._tokenizer, [probe, *probe.split()]).to_pylist()
         return whole == b"".join(of_words)
 
+    @cached_property
+    def _has_added_words(self) -> bool:
+        """Whether a token added to the vocabulary could lie inside a word."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return any(token.content.strip(_CLOSING_MARKS).isalpha() for token in added)
+
+    @cached_property
+    def _shares_stems(self) -> bool:
+        forms = _FORM_PROBE.split()
+        agrees = self._encode_forms(pa.array(forms)).equals(_ask(self._tokenizer, forms))
+        return agrees and not self._has_added_words
+
+    @cached_property
+    def _plain_tokenizer(self) -> Tokenizer:
+        """For plain words: the same model without the costly steps that leave them as they are."""
+        bare = Tokenizer(self._tokenizer.model)
+        bare.normalizer = normalizers.ByteLevel()
+        bare.pre_tokenizer = CharDelimiterSplit(bare.normalizer.normalize_str(" "))
+        agrees = _ask(bare, [_PLAIN_PROBE]).equals(_ask(self._tokenizer, [_PLAIN_PROBE]))
+        return bare if agrees and not self._has_added_words else self._tokenizer
+
     @cached_property
     def _ends_word(self) -> np.ndarray | None:
         """Which ids end a word, if the vocabulary can mark the end of a word of any bytes."""
@@ -78,26 +113,32 @@ class Encoder:
         marked[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         return marked
 
-    def _ask_library(self, texts: list[str]) -> pa.Array:
-        ids = []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return pa.array(ids, pa.binary())
-
-    def _ask_at_once(self, words: list[str]) -> pa.Array:
+    def _ask_at_once(self, tokenizer: Tokenizer, words: list[str]) -> pa.Array:
         """The ids of words of letters, cut out of those of one text, which costs the library less.
 
         Each word has a marked end. If some have several, the words are asked for one by one.
         """
         if self._ends_word is not None:
-            ids = self._ask_library([" ".join(words)])[0].as_buffer()
+            ids = _ask(tokenizer, [" ".join(words)])[0].as_buffer()
             ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
             if len(ends) == len(words):
                 offsets = pa.py_buffer(ID_TYPE.itemsize * np.append(0, ends).astype(np.int32))
                 return pa.Array.from_buffers(pa.binary(), len(words), [None, offsets, ids])
-        return self._ask_library(words)
+        return _ask(tokenizer, words)
+
+    def _ask_in_parts(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[pa.Array]:
+        for first in range(0, len(words), _WORDS_PER_TEXT):
+            yield self._ask_at_once(tokenizer, words[first : first + _WORDS_PER_TEXT])
+
+    def _encode_forms(self, words: pa.Array) -> pa.Array:
+        """The ids of words, put together from those of their lower-case stems and closing marks."""
+        is_form = pc.match_substring_regex(words, _WORD_FORM)
+        stems = pc.if_else(is_form, pc.ascii_lower(pc.ascii_rtrim(words, _CLOSING_MARKS)), words)
+        has_mark = pc.less(pc.binary_length(stems), pc.binary_length(words))
+        marks = pc.if_else(has_mark, pc.binary_slice(words.view(pa.binary()), -1), b"")
+        coded = pa.concat_arrays([stems, marks.view(pa.string())]).dictionary_encode()
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. New ones are remembered while there is room."""
@@ -105,20 +146,35 @@ class Encoder:
         rows = np.full(len(words), -1)
         rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         missing = np.flatnonzero(rows < 0)
-        of_letters = pc.utf8_is_alpha(words.take(missing)).to_numpy(zero_copy_only=False)
-        order = np.append(missing[of_letters], missing[~of_letters])
-        rows[order] = len(self._known_words) + np.arange(len(order))
-        new, n_plain = words.take(order), int(of_letters.sum())
-        plain, mixed = new[:n_plain].to_pylist(), new[n_plain:].to_pylist()
-        parts = (plain[n : n + _WORDS_PER_TEXT] for n in range(0, n_plain, _WORDS_PER_TEXT))
+        unknown = words.take(missing)
+        is_plain = np.asarray(pc.match_substring_regex(unknown, _PLAIN_WORD))
+        of_letters = np.asarray(pc.utf8_is_alpha(unknown))
+        kinds = missing[is_plain], missing[of_letters & ~is_plain], missing[~of_letters]
+        plain, lettered, mixed = (np.asarray(words.take(kind)).tolist() for kind in kinds)
         ids = pa.concat_arrays(
-            [self._known_ids, *map(self._ask_at_once, parts), self._ask_library(mixed)]
+            [
+                self._known_ids,
+                *self._ask_in_parts(self._plain_tokenizer, plain),
+                *self._ask_in_parts(self._tokenizer, lettered),
+                _ask(self._tokenizer, mixed),
+            ]
         )
+        order = np.concatenate(kinds)
+        new, rows[order] = words.take(order), len(self._known_words) + np.arange(len(order))
         if self._known_words.nbytes + new.nbytes + ids.nbytes <= _KNOWN_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
         return ids.take(rows)
 
 
+def _ask(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    ids = []
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[first : first + _TEXTS_PER_CALL]
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
+    return pa.array(ids, pa.binary())
+
+
 def share_encoder(spark: SparkSession, tokenizer_path: str | Path, end_id: int) -> Broadcast:
     """Broadcast an `Encoder`, so that only the submitting machine needs the vocabulary file."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")

@@ -1,7 +1,7 @@
 """Token ids equal the library's, and come back from the files exactly."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from studyloom.llm.batches import map_batches
 from studyloom.llm.plane_shards import Layout, ShardReader, ShardWriter
@@ -41,6 +41,29 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
     assert encoder.encode(pa.array(["skip", *texts])[1:]).to_pylist() == list(map(plain_ids, texts))
 
 
+def test_forms_of_a_word_keep_their_ids_whatever_its_letters_and_marks(encoder):
+    letters = [*map(chr, range(0x21, 0x180)), "J\u030c", "\u212a", "Σ", "\u1100\u1161", "'S"]
+    forms = product(["", "Th", "İ", "<|ENDOFTEXT|"], letters, ["", ".", ",", "?!", ".e", "'s"])
+    texts = list(map("".join, forms))
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
+
+
+@pytest.mark.parametrize("change", ["keeps case", "parts accents", "keeps marks", "adds a word"])
+def test_shortcuts_that_a_vocabulary_does_not_allow_are_not_taken(change):
+    tokenizer = Tokenizer.from_file(str(vocabulary_path()))
+    if change == "keeps case":
+        tokenizer.normalizer = normalizers.NFC()
+    elif change == "parts accents":
+        tokenizer.normalizer = normalizers.Sequence([normalizers.NFD(), normalizers.Lowercase()])
+    elif change == "keeps marks":
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    else:
+        tokenizer.add_special_tokens(["zyx"])
+    text = "Zyx, abzyxo. Voilà: the señora's Words!"
+    ids = Encoder(tokenizer.to_str(), 9).encode(pa.array([text]))[0].as_py()
+    assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text).ids, 9]
+
+
 def test_a_vocabulary_that_keeps_spaces_gets_whole_texts():
     path, text = vocabulary_path().with_name("byte_bpe_50k.json"), "two  spaces\nand a line"
     ids = Encoder(path.read_text(encoding="utf-8"), 9).encode(pa.array([text]))[0].as_py()
