@@ -14,7 +14,8 @@ from studyloom.llm.queries import END_ID, vocabulary_path
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row start end score spans kept node label count size piece length ids offset sequence_id "
-    "fingerprint component_id salt key_hash kind hex cell masked host path rule"
+    "fingerprint component_id salt key_hash kind hex cell masked host path rule position segment "
+    "cost audit anchor partition pages pairs groups"
 ).split()
 
 # A null and an empty text, a repeated row, one id with two texts, and a row without an id.
