@@ -16,11 +16,14 @@ from studyloom.llm.language_id import fit_languages, identify_languages
 from studyloom.llm.packing import cut_pieces, pack_best_fit
 from studyloom.llm.secret_scan import KINDS, find_secrets
 from studyloom.llm.simhash import near_duplicate_groups
+from studyloom.llm.substring_dedup import remove_repeated_windows
 from studyloom.llm.suffix_dedup import remove_repeats
+from studyloom.llm.token_alignment import align_tokens, score_links
 from studyloom.llm.token_files import read_token_files, write_token_files
+from studyloom.llm.tokenizer_pair import TokenizerPair
 from studyloom.llm.toxicity import fit_toxicity, score_toxicity
 from studyloom.llm.url_filter import filter_urls, rule_table
-from studyloom.runtime.lineage import fresh_folder
+from studyloom.runtime.lineage import fresh_folder, pin_as_table
 
 # What to do with a host, its subdomains and a path below them.
 URL_RULES = (
@@ -38,6 +41,31 @@ REPEAT_BYTES = 100
 MIN_COSINE = 0.93
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+WINDOW_WORDS = 13
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+# What `window_removal` returns, stated for DuckDB.
+WINDOW_REMOVAL_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(max(text), ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents WHERE doc_id IS NOT NULL GROUP BY doc_id),
+windows AS (
+    SELECT doc_id, place, word, string_agg(word, ' ') OVER ahead AS passage,
+           count(*) OVER ahead = {WINDOW_WORDS} AS is_whole
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND {WINDOW_WORDS - 1} FOLLOWING)),
+judged AS (
+    SELECT *, is_whole AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats FROM windows),
+covered AS (
+    SELECT *, bool_or(repeats) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS {WINDOW_WORDS - 1} PRECEDING) AS removed
+    FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM (SELECT doc_id FROM split) LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,9 +73,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary_path(tokenizer_dir: str | None = None) -> Path:
-    """The vocabulary file in `tokenizer_dir`, by default the folder that `TOKENIZER_DIR` names."""
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / VOCABULARY
+def vocabulary_path(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> Path:
+    """A vocabulary file in `tokenizer_dir`, by default the folder that `TOKENIZER_DIR` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
 
 
 def held_out() -> Column:
@@ -152,3 +180,22 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier document, and a digest of the others."""
+    cut = remove_repeated_windows(read_table(spark, data_dir, "documents"), WINDOW_WORDS)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's tokens in two vocabularies group and link, and how usual the links are."""
+    pair = TokenizerPair(*(vocabulary_path(tokenizer_dir, name) for name in ALIGNED_VOCABULARIES))
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = pin_as_table(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return aligned.join(score_links(aligned).hint("merge"), "doc_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
