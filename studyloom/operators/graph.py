@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.runtime.joins import Measured, lookup, measure
-from studyloom.runtime.lineage import pin_as_table
+from studyloom.runtime.lineage import Scratch, pin_as_table
 
 _ENDS = ("node", "other")
 
@@ -58,14 +58,17 @@ def components(edges: DataFrame) -> Measured:
     A component is named after one of its nodes, not necessarily the smallest. Edges have no
     direction; loops and edges with a null end are ignored.
     """
-    remaining = measure(edges.select(*_ENDS).where("node != other"), pin_as_table)
-    history = []
-    while remaining.n_rows:
-        merges, remaining = _contract(remaining.frame, len(history))
-        history.append(merges)
-    labels = history.pop() if history else remaining
-    for merges in reversed(history):
-        labels = measure(_relabel(merges.frame, "other", labels, "node"), pin_as_table)
+    with Scratch(edges.sparkSession) as scratch:
+        remaining = measure(edges.select(*_ENDS).where("node != other"), pin_as_table)
+        history = []
+        while remaining.n_rows:
+            merges, remaining = _contract(remaining.frame, len(history))
+            history.append(merges)
+            scratch.keep_only(remaining.frame, *(merges.frame for merges in history))
+        labels = history.pop() if history else remaining
+        for merges in reversed(history):
+            labels = measure(_relabel(merges.frame, "other", labels, "node"), pin_as_table)
+        scratch.keep_only(labels.frame)
     return labels.select("node", F.col("other").alias("component"))
 
 

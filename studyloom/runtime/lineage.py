@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The names of the tables that have been pinned within the innermost `Scratch`.
+_PINNED: ContextVar[list[str] | None] = ContextVar("pinned", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -48,7 +52,9 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def pin(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, now, into a reliable checkpoint."""
+    """Compute `frame` once, now, into a reliable checkpoint; within a `Scratch`, into a table."""
+    if _PINNED.get() is not None:
+        return pin_as_table(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -59,12 +65,43 @@ def pin_as_table(frame: DataFrame) -> DataFrame:
     The table is compressed and read by column. It also has a true size, whereas a checkpoint
     inherits its plan's estimate, which a loop of joins inflates until planning itself stalls.
     """
-    spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    spark, name = frame.sparkSession, f"table-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{name}"
     frame.write.parquet(path)
+    if (pinned := _PINNED.get()) is not None:
+        pinned.append(name)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class Scratch:
+    """A block of work that can delete the tables it has pinned, once their successors are written.
+
+    It knows only the tables made within it, so it can never delete an input or anyone else's table.
+    What is left at its end passes to the enclosing block, if there is one.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._names = spark, []
+
+    def __enter__(self) -> "Scratch":
+        self._outer = _PINNED.set(self._names)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _PINNED.reset(self._outer)
+        if (outer := _PINNED.get()) is not None:
+            outer.extend(self._names)
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Delete this block's tables but for those that the `needed` frames read."""
+        read = {file.split("/")[-2] for frame in needed for file in frame.inputFiles()}
+        spark = self._spark
+        for name in set(self._names) - read:
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/{name}")
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._names.remove(name)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, and not when garbage is next collected.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from threading import Lock
 from typing import Any
@@ -16,11 +17,12 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run `steps` side by side and return their results in order.
 
     Many steps measure or write a small table, which alone would leave most of a cluster idle.
-    Their jobs keep the caller's job group and scheduler pool.
+    They keep the caller's job group, scheduler pool and `Scratch`.
     """
     shared_folder(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]
 
 
