@@ -12,6 +12,7 @@ from studyloom.sinks.stored_table import store
 from studyloom.sources import folders
 from studyloom.sources.table_files import FILE
 from studyloom.sources.tables import Data, Tables
+from studyloom.sources.text_files import scan_lines
 
 
 def ingest_folders(
@@ -24,8 +25,7 @@ def ingest_folders(
     """
     out = output_folder(spark, out)
     files = folders.list_files(folders.numbered_projects(spark, root))
-    lines = folders.file_lines(files, windows_text=windows_text)
-    return store(lines, f"{out}/lines")
+    return store(scan_lines(files.drop("modified_at"), windows_text=windows_text), f"{out}/lines")
 
 
 def scan_manifest(spark: SparkSession, data: Data) -> DataFrame:

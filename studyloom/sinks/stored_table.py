@@ -13,7 +13,7 @@ the owner's retention policy to remove.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,9 @@ from studyloom.runtime.skew import key_weights
 # This many changes are folded, which keeps reads cheap.
 MAX_CHANGES = 12
 
+# A table's rows, at once or in parts that are written one after the other.
+Rows = DataFrame | Iterable[DataFrame]
+
 
 class StoredTable:
     """The table in the folder `path`. With a `schema`, it reads as empty until it is written.
@@ -71,7 +74,7 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return empty_frame(self.spark, self.schema)
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "StoredTable":
+    def write(self, rows: Rows, partition_by: Sequence[str] = ()) -> "StoredTable":
         """Make `rows` the whole table."""
         self._commit("full", rows, partition_by=partition_by)
         return self
@@ -156,18 +159,19 @@ class StoredTable:
     def _commit(
         self,
         extent: str,
-        rows: DataFrame,
+        rows: Rows,
         replaces: DataFrame | None = None,
         partition_by: Sequence[str] = (),
     ) -> str:
         version = f"{max(map(_number, self.versions()), default=0) + 1:08d}-{extent}"
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        rows = rows.orderBy(*self.sort_key) if self.sort_key else rows
-        rows.write.parquet(f"{pending}/rows", partitionBy=list(partition_by))
+        for part in [rows] if isinstance(rows, DataFrame) else rows:
+            in_order = part.orderBy(*self.sort_key) if self.sort_key else part
+            in_order.write.parquet(f"{pending}/rows", "append", list(partition_by))
         if replaces is not None:
             replaces.write.parquet(f"{pending}/replaces")
         storage.move(pending, f"{self.path}/{version}")
-        self.schema = rows.schema
+        self.schema = part.schema
         return version
 
 
@@ -175,6 +179,6 @@ def _number(version: str) -> int:
     return int(version.partition("-")[0])
 
 
-def store(rows: DataFrame, path: str, sort_key: Sequence[str] = ()) -> DataFrame:
+def store(rows: Rows, path: str, sort_key: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the table at `path`, and return them as read back from there."""
     return StoredTable(rows.sparkSession, path, sort_key=sort_key).write(rows).read()

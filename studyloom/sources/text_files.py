@@ -2,13 +2,15 @@
 
 The source tells for each line its file and its split, and ids that count up within a split. A
 running total over the splits of a file turns those into line numbers, so no file meets in one task.
+A first pass counts the lines and stores one row per split. The second numbers them as it reads.
 """
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyloom.runtime import storage
@@ -18,6 +20,7 @@ from studyloom.runtime.skew import key_weights, spread
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SPLIT = ["uri", "split_start"]
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 # Spark hides names that start with an underscore or a dot, takes brackets for patterns and trips
 # over colons. Other letters than ASCII depend on each executor's locale.
@@ -27,20 +30,60 @@ _READABLE_PATH = r"\A\w+:(?://[^/]*)?[\w /.,&%=+()@~-]*/(?![_.])[\w .,&%=+()@~-]
 def read_lines(
     files: DataFrame, *, windows_text: bool = False, files_per_scan: int = 100_000
 ) -> DataFrame:
+    """All of `scan_lines`, stored once as a table."""
+    scans = scan_lines(files, windows_text=windows_text, files_per_scan=files_per_scan)
+    return stacked(*map(pin_as_table, scans))
+
+
+def scan_lines(
+    files: DataFrame, *, windows_text: bool = False, files_per_scan: int = 100_000
+) -> Iterator[DataFrame]:
     """`line_no` and `line` for every line of `files`, which has `path` and `size_bytes`.
 
     The files' other columns are kept. Only a newline ends a line, and the text is otherwise exact;
     bytes that are not UTF-8 become U+FFFD. `windows_text` drops the carriage return before a
     newline and a file's byte order mark.
 
-    The text source keeps its paths in the submitting process, and gets `files_per_scan` at a time.
+    The text source keeps its paths in the submitting process, so this yields one or more scans of
+    up to `files_per_scan` whole files. Finish with each before asking for the next.
     """
-    kept = files.drop("path", "size_bytes").columns
+    spark, kept = files.sparkSession, files.drop("path", "size_bytes").columns
     files = _under_readable_names(files.where("size_bytes > 0"))
-    scans = list(_scans(files, files_per_scan))
-    if not scans:
-        return files.selectExpr(*kept, "1L AS line_no", "'' AS line")
-    lines = stacked(*scans)
+    paths = (row.path for row in files.select("path").distinct().toLocalIterator())
+    some = list(islice(paths, files_per_scan))
+    if not some:
+        yield files.selectExpr(*kept, "1L AS line_no", "'' AS line")
+    while some:
+        with _steady_splits(spark):
+            lines = _numbered(_scan(spark, some), files, windows_text)
+            yield lines.select(*kept, "line_no", "line")
+        some = list(islice(paths, files_per_scan))
+
+
+@contextmanager
+def _steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Have every pass cut files alike, though executors come and go between them."""
+    if spark.conf.get(_LEAST_SPLITS, None) is not None:
+        yield
+        return
+    n_cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    spark.conf.set(_LEAST_SPLITS, n_cores or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LEAST_SPLITS)
+
+
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line_id"),
+        "value",
+    )
+
+
+def _numbered(lines: DataFrame, files: DataFrame, windows_text: bool) -> DataFrame:
     splits = _splits(lines).join(
         files.withColumn("path", _comparable(F.col("path"))), "path", "left"
     )
@@ -58,23 +101,11 @@ def read_lines(
         # The text source swallows a byte order mark, which shows in the bytes that no line has.
         had_mark = (line_no == 1) & (F.col("size_bytes") > F.col("bytes_read"))
         line = F.when(had_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    numbered = lookup(lines, splits, _SPLIT, spread_by=["line_id"], weights=weights)
-    return numbered.select(*kept, line_no.alias("line_no"), line.alias("line"))
-
-
-def _scans(files: DataFrame, n_files: int) -> Iterator[DataFrame]:
-    """Stored lines with their `uri`, `split_start` and `line_id`, of `n_files` files at a time."""
-    paths = (row.path for row in files.select("path").distinct().toLocalIterator())
-    while some := list(islice(paths, n_files)):
-        text = files.sparkSession.read.text(some, lineSep="\n", recursiveFileLookup=True)
-        yield pin_as_table(
-            text.select(
-                F.col("_metadata.file_path").alias("uri"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("line_id"),
-                "value",
-            )
-        )
+    as_counted = (F.col("last_id") - F.col("line_id")).between(0, F.col("n_lines") - 1)
+    changed = F.raise_error(F.concat("uri", F.lit(" has changed since its lines were counted.")))
+    met = lookup(lines, splits, _SPLIT, spread_by=["line_id"], how="left", weights=weights)
+    line_no = F.when(as_counted, line_no).otherwise(changed)
+    return met.withColumns({"line": line, "line_no": line_no})
 
 
 def _under_readable_names(files: DataFrame) -> DataFrame:
@@ -113,6 +144,7 @@ def _splits(lines: DataFrame) -> DataFrame:
     return splits.select(
         *_SPLIT,
         "n_lines",
+        "last_id",
         _comparable(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))).alias("path"),
         F.sum("n_bytes").over(of_file).alias("bytes_read"),
         (last_line_no - F.col("last_id")).alias("to_line_no"),
