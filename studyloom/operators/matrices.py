@@ -49,10 +49,10 @@ def kept_columns(files: TableFiles, **aggregates: Column) -> DataFrame:
     return first_per_key(sample_columns(files), keys, ["source_rank"], **aggregates)
 
 
-def per_file(columns: DataFrame, *facts: str) -> DataFrame:
-    """Some `sample_columns` per file: arrays of `slots`, `samples` and `facts` in header order."""
+def per_file(columns: DataFrame, *facts: str, by: Sequence[str] = ()) -> DataFrame:
+    """Some `sample_columns` per file and `by`: `slots`, `samples` and `facts` in header order."""
     in_order = F.sort_array(F.collect_list(F.struct("slot", "sample_id", *facts)))
-    return columns.groupBy(*STUDY_FILE, "source_rank").agg(
+    return columns.groupBy(*STUDY_FILE, "source_rank", *by).agg(
         (F.max("slot") + 1).alias("n_columns"),
         in_order["slot"].alias("slots"),
         in_order["sample_id"].alias("samples"),
@@ -132,10 +132,14 @@ def first_gene_rows(files: TableFiles, columns: DataFrame, *facts: str) -> DataF
     return with_values(lookup(firsts, chosen, STUDY_FILE, spread_by=["gene"]))
 
 
+def kept_samples(files: TableFiles, annotation_columns: Sequence[str] = ()) -> DataFrame:
+    """The `kept_columns` that are not annotations."""
+    return kept_columns(files).where(~F.col("sample_id").isin(*annotation_columns))
+
+
 def kept_blocks(files: TableFiles, annotation_columns: Sequence[str] = ()) -> Measured:
     """The column blocks of the merged matrices: each file with the samples it is first to have."""
-    is_sample = ~F.col("sample_id").isin(*annotation_columns)
-    return measure(per_file(kept_columns(files).where(is_sample)))
+    return measure(per_file(kept_samples(files, annotation_columns)))
 
 
 def dense_gene_lines(files: TableFiles, kept: Measured) -> DataFrame:

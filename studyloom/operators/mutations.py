@@ -78,8 +78,9 @@ def merged_lines(files: TableFiles, layouts: Measured, *, dedup: bool) -> DataFr
     if not dedup:
         return placed.raw_records()
     placed, is_mutation = placed.pinned(), F.col("kind").isin(*MUTATION_KINDS)
-    firsts = placed.with_lines(first_mutations(files.where(is_mutation)))
-    return stacked(placed.where(~is_mutation).raw_records(), firsts.raw_records())
+    firsts = first_mutations(placed.of_kinds(is_mutation).with_placement())
+    firsts = firsts.select("*", "placement.*").drop("placement")
+    return stacked(placed.of_kinds(~is_mutation).raw_records(), firsts)
 
 
 def checked_mutations(lines: DataFrame) -> DataFrame:

@@ -1,142 +1,71 @@
-"""Cutting the files of merged studies into one set of files per tissue.
+"""Dealing the parts of merged studies out to one folder per tissue, before they are rendered.
 
-Lines keep their order and their quoting. A row follows the sample or patient that it names, a
-matrix or a case list is cut to the tissue's samples, and every other line goes to all tissues.
+A row follows the sample or patient that it names, and so does a matrix column or a member of a case
+list. Headers and descriptors go to every tissue.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions import kinds as K
-from studyloom.functions.cells import TAB, raw_cells, slot_of, split_cells, unquote
 from studyloom.functions.text import not_blank
-from studyloom.operators import attributes, taxonomy
-from studyloom.operators.clinical import PATIENT_ID, SAMPLE_KEY
-from studyloom.operators.descriptors import MEMBERS_KEY
-from studyloom.operators.mentions import SAMPLE_COLUMNS, sample_column
+from studyloom.operators import taxonomy
+from studyloom.operators.clinical import SAMPLE_KEY
 from studyloom.operators.records import STUDY_KIND
-from studyloom.runtime.joins import Measured, lookup, measure, stacked
-from studyloom.runtime.lineage import pin, pin_as_table
+from studyloom.operators.rendering import Folders
+from studyloom.runtime.joins import lookup, measure, stacked
+from studyloom.runtime.lineage import pin
 from studyloom.runtime.parallel import together
+from studyloom.runtime.skew import key_weights
 from studyloom.sources.tables import Tables
 
-TISSUE_FILE = ("study_id", "tissue", "file_name")
-
-_FILE = ["study_id", "file_name"]
-_ROW_KINDS = (*K.ENTITIES, *K.RECORD_KINDS, "seg")
-_MEMBERS, _CANCER_TYPE = f"{MEMBERS_KEY}: ", "type_of_cancer: "
+_OWNER = ["study_id", "owner_is", "owner"]
 
 
-def split(tables: Tables, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut the merged `files` and their `lines`.
+class TissueFolders(Folders):
+    """One folder for each tissue that a study has samples of, with a cancer type of its own.
 
-    Gives the sorted `text` of every `TISSUE_FILE`, and per merged file the `n_rows` and `n_columns`
-    that reach no tissue.
+    A sample's tissue is the first code of that level on its path, or else the root.
     """
-    samples, paths = taxonomy.resolved_samples(tables)
-    samples = samples.where(not_blank("sample_id"))
-    tissue = F.coalesce(taxonomy.tissue(), F.lit(taxonomy.ROOT)).alias("tissue")
-    samples = taxonomy.with_path(samples, paths, SAMPLE_KEY)
-    samples = measure(samples.select(*SAMPLE_KEY, "patient_id", "code", "matched", tissue))
-    label = taxonomy.label(taxonomy.deepest("shared")["ancestor"]).alias("cancer_type")
-    folders = taxonomy.common_ancestors(samples.frame, paths, ["study_id", "tissue"])
-    folders = measure(folders.select("study_id", "tissue", label))
 
-    kind, line = F.col("kind"), F.col("line")
-    lines = lines.withColumn("kind", K.merged_kind(F.col("file_name")))
-    header_no = F.when(kind.isin(*K.ENTITIES), len(attributes.FIELDS) + 1).otherwise(1)
-    role = (
-        F.when(kind.isin(*_ROW_KINDS) & (F.col("line_no") > header_no), "row")
-        .when(kind.isin(*K.MATRIX_KINDS), "matrix")
-        .when(kind.isin(*K.CASE_KINDS) & line.startswith(_MEMBERS), "members")
-        .otherwise("common")
-    )
-    rows, columns = together(
-        tables.spark,
-        lambda: pin_as_table(
-            _assign_rows(lines.where(role == "row"), _id_slots(tables, lines), samples)
-        ),
-        lambda: pin(_assign_columns(lines, role, samples)),
-    )
-    kept = columns.dropna(subset="tissue").groupBy(*TISSUE_FILE)
-    kept = measure(kept.agg(F.sort_array(F.collect_list("slot")).alias("slots")))
-
-    # A file without a line makes sure that each folder has every file, if only an empty one.
-    shared = stacked(lines.where(role.isin("common", "members")), files.select(*_FILE))
-    shared = lookup(shared, folders, ["study_id"], spread_by=["file_name", "line_no"])
-    shared = lookup(shared, kept, TISSUE_FILE, spread_by=["line_no"], how="left")
-    shared = shared.withColumn("cells", F.when(role == "members", _members())).withColumn(
-        "line",
-        F.when(role == "members", F.concat_ws("", F.lit(_MEMBERS), _kept_cells()))
-        .when(
-            (kind == "study") & line.startswith(_CANCER_TYPE),
-            F.concat(F.lit(_CANCER_TYPE), "cancer_type"),
+    key = ("tissue",)
+
+    def __init__(self, tables: Tables):
+        samples, paths = taxonomy.resolved_samples(tables)
+        samples = taxonomy.with_path(samples.where(not_blank("sample_id")), paths, SAMPLE_KEY)
+        tissue = F.coalesce(taxonomy.tissue(), F.lit(taxonomy.ROOT)).alias("tissue")
+        samples = pin(samples.select(*SAMPLE_KEY, "patient_id", "code", "matched", tissue))
+        folder = ["study_id", "tissue"]
+        covered = taxonomy.common_ancestors(samples, paths, folder)
+        label = taxonomy.label(taxonomy.deepest("shared")["ancestor"]).alias("type_of_cancer")
+        owners = samples.unpivot(folder, ["sample_id", "patient_id"], "owner_is", "owner")
+        self._folders, self._owners = together(
+            tables.spark,
+            lambda: measure(covered.select(*folder, label)),
+            lambda: measure(owners.where(not_blank("owner")).distinct()),
         )
-        .otherwise(line),
-    )
-    matrices = lines.where(role == "matrix").select(
-        *_FILE, "line_no", raw_cells("line").alias("cells")
-    )
-    matrices = lookup(matrices, kept, _FILE, spread_by=["line_no"])
-    matrices = matrices.withColumn("line", F.concat_ws(TAB, F.get("cells", 0), _kept_cells()))
-
-    text = F.coalesce(F.concat(line, F.lit("\n")), F.lit("")).alias("text")
-    parts = (rows.dropna(subset="tissue"), shared, matrices)
-    cut = stacked(*(part.select(*TISSUE_FILE, "line_no", text) for part in parts))
-    unassigned = (
-        stacked(rows, columns.where(kind.isin(*K.MATRIX_KINDS)))
-        .where("tissue IS NULL")
-        .groupBy(*_FILE)
-        .agg(F.count("line_no").alias("n_rows"), F.count("slot").alias("n_columns"))
-    )
-    order = [*TISSUE_FILE, "line_no"]
-    return cut.repartitionByRange(*order).sortWithinPartitions(*order), unassigned
-
-
-def _members() -> Column:
-    return F.split(F.substr("line", F.lit(len(_MEMBERS) + 1)), TAB)
-
-
-def _kept_cells() -> Column:
-    return F.array_join(F.transform("slots", lambda slot: F.get("cells", slot)), TAB)
-
-
-def _id_slots(tables: Tables, lines: DataFrame) -> DataFrame:
-    """Per study and kind, the `slot` of the column that names a row's sample or patient."""
-    kind = F.col("kind")
-    genomic = lines.where(kind.isin(*K.RECORD_KINDS, "seg") & (F.col("line_no") == 1))
-    # A clinical header is written without quoting, so its names are taken from where it came from.
-    clinical = attributes.settled_definitions(tables).select(
-        "study_id", "entity", "columns.attribute"
-    )
-    headers = genomic.select(*STUDY_KIND, split_cells("line").alias("header")).union(clinical)
-    name = F.when(kind == "patient", PATIENT_ID).otherwise(sample_column(list(SAMPLE_COLUMNS)))
-    return headers.select(*STUDY_KIND, slot_of("header", name).alias("slot"))
-
-
-def _assign_rows(rows: DataFrame, slots: DataFrame, samples: Measured) -> DataFrame:
-    """Each row once for every `tissue` that it belongs to, or once with a null one."""
-    owners = samples.frame.unpivot(
-        ["study_id", "tissue"], ["sample_id", "patient_id"], "role", "id"
-    )
-    named = lookup(rows, slots, STUDY_KIND, spread_by=["line_no"]).withColumns(
-        {
-            "role": F.when(F.col("kind") == "patient", "patient_id").otherwise("sample_id"),
-            "id": F.get(raw_cells("line"), "slot"),
-        }
-    )
-    named, owners = named.withColumn("id", unquote(F.col("id"))), owners.where(not_blank("id"))
-    owned = lookup(
-        named, owners.distinct(), ["study_id", "role", "id"], spread_by=["line_no"], how="left"
-    )
-    return owned.select(*TISSUE_FILE, "line_no", "line")
-
-
-def _assign_columns(lines: DataFrame, role: Column, samples: Measured) -> DataFrame:
-    """The `slot` and the `tissue`, if any, of each sample of a matrix or a case list."""
-    is_header = (role == "matrix") & (F.col("line_no") == 1)
-    names = F.when(is_header, split_cells("line")).when(role == "members", _members())
-    columns = lines.select(*_FILE, "kind", F.posexplode(names).alias("slot", "sample_id"))
-    columns = columns.where((F.col("slot") > 0) | F.col("kind").isin(*K.CASE_KINDS))
-    known = samples.select(*SAMPLE_KEY, "tissue")
-    return lookup(columns, known, SAMPLE_KEY, spread_by=["file_name"], how="left")
+        self._strays: list[DataFrame] = []
+
+    def to_all(self, rows: DataFrame) -> DataFrame:
+        rows = rows.drop("type_of_cancer")
+        return lookup(rows, self._folders, ["study_id"], spread_by=["study_id"])
+
+    def to_owners(self, rows: DataFrame, owner: Column, spread_by: str) -> DataFrame:
+        owner_is = F.when(F.col("kind") == "patient", "patient_id").otherwise("sample_id")
+        named = rows.withColumns({"owner_is": owner_is, "owner": owner})
+        weights = partial(key_weights, named, _OWNER)
+        found = lookup(
+            named, self._owners, _OWNER, spread_by=[spread_by], how="left", weights=weights
+        )
+        self._strays.append(found.where("tissue IS NULL").select(*STUDY_KIND))
+        return found.where("tissue IS NOT NULL").select(*rows.columns, "tissue")
+
+    def unassigned(self) -> DataFrame:
+        """Per table file rendered so far, its `n_rows` and `n_columns` that reached no tissue."""
+        kinds, kind = (*K.ENTITIES, *K.GENOMIC_KINDS), F.col("kind")
+        file_name = K.merged_file_name(F.col("study_id"), kind, kinds).alias("file_name")
+        is_column, strays = kind.isin(*K.MATRIX_KINDS), stacked(*self._strays)
+        counts = F.count_if(~is_column).alias("n_rows"), F.count_if(is_column).alias("n_columns")
+        return strays.where(kind.isin(*kinds)).groupBy("study_id", file_name).agg(*counts)

@@ -26,6 +26,13 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 4 << 20
+_STRETCH_BYTES = 1 << 20
+
+# What a task reports of a piece. A stretch is a run of lines up to the newline at its `end`.
+PIECE = (
+    "piece string, size_bytes bigint, n_lines bigint, "
+    "stretches array<struct<start: bigint, first_line: bigint, end: bigint>>"
+)
 
 # The file systems that rename a folder in one step. Object stores copy it file by file.
 _RENAMING_SCHEMES = ("file", "hdfs", "viewfs")
@@ -148,6 +155,22 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Row, bytes]]:
         yield from zip(firsts.to_pylist(), pc.binary_join(texts, b"").to_pylist(), strict=True)
 
 
+def write_piece(blocks: Iterable[bytes], uri: str) -> Row:
+    """Write some of a file's bytes, and describe them as a `PIECE`."""
+    file_system, path = locate(uri)
+    size, n_lines, stretches = 0, 0, [{"start": 0, "first_line": 0, "end": 0}]
+    cut = (b[at : at + _STRETCH_BYTES] for b in blocks for at in range(0, len(b), _STRETCH_BYTES))
+    with file_system.open_output_stream(path) as stream:
+        for data in cut:
+            stream.write(data)
+            if (newline := data.rfind(b"\n")) >= 0:
+                if size + newline - stretches[-1]["start"] > _STRETCH_BYTES and n_lines:
+                    stretches.append({"start": stretches[-1]["end"] + 1, "first_line": n_lines})
+                stretches[-1]["end"] = size + newline
+            size, n_lines = size + len(data), n_lines + data.count(b"\n")
+    return {"piece": uri, "size_bytes": size, "n_lines": n_lines, "stretches": stretches[:n_lines]}
+
+
 def write_pieces(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[Row]:
     """Write the sorted `text` of one task as one piece per file, and describe the pieces.
 
@@ -156,14 +179,22 @@ def write_pieces(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[Row
     folder = f"{folder}/{uuid.uuid4().hex}"
     make_folder(folder)
     for number, (file, runs) in enumerate(groupby(_runs(batches), key=lambda run: run[0])):
-        piece = file | {"piece": f"{folder}/{number}", "size_bytes": 0, "n_lines": 0}
-        file_system, path = locate(piece["piece"])
-        with file_system.open_output_stream(path) as stream:
-            for _, data in runs:
-                stream.write(data)
-                piece["size_bytes"] += len(data)
-                piece["n_lines"] += data.count(b"\n")
-        yield piece
+        yield file | write_piece((data for _, data in runs), f"{folder}/{number}")
+
+
+def read_blocks(uri: str, size: int, start: int, end: int) -> Iterator[bytes]:
+    """The bytes from `start` to `end` of a file, which must still have this `size`."""
+    file_system, path = locate(uri)
+    with file_system.open_input_file(path) as stream:
+        if stream.size() != size:
+            raise OSError(f"{uri} has changed: it has {stream.size()} bytes instead of {size}.")
+        for offset in range(start, end, _BUFFER_BYTES):
+            yield stream.read_at(min(_BUFFER_BYTES, end - offset), offset)
+
+
+def read_stretch(uri: str, size: int, start: int, end: int) -> bytes:
+    """The `read_blocks` as one."""
+    return b"".join(read_blocks(uri, size, start, end))
 
 
 def _open_at(uri: str, offset: int, size: int) -> BinaryIO | pa.NativeFile:

@@ -20,6 +20,7 @@ FILE = ("kind", "source_id", "file_name")
 SHAPE = ("has_rows", "has_short", "has_overlong")
 LISTING = ("study_id", "is_sheet", "source_rank")
 _LAYOUT = ("n_columns", "names", "slots")
+_MOVED_SLOTS = "CASE WHEN slots != sequence(0, n_columns - 1) THEN slots END"
 
 # What "first" means in a study: projects before sheets, then as listed, then as written.
 FILE_ORDER = ("is_sheet", "source_rank", "file_name")
@@ -87,13 +88,14 @@ class TableFiles:
         """The same lines under other headers, which may have more columns to carry."""
         return replace(self, headers=files, carried=(*self.carried, *carried))
 
-    def with_lines(self, lines: DataFrame) -> "TableFiles":
-        """The same files with only `lines`, which were read from them and know for which use.
+    def with_placement(self) -> "TableFiles":
+        """The same files with a `placement` on every row: what `raw_records` adds to a line.
 
-        This lets a row cross a shuffle as its raw line, its most compact form, and be split after.
+        A row can then cross a shuffle as its raw line, its most compact form, and be split after it
+        without meeting its file again.
         """
-        known = (name for name in self.carried if name in lines.columns)
-        return TableFiles(lines, self.pinned().headers, key=(*self.key, *known))
+        placement = F.struct("n_columns", F.expr(_MOVED_SLOTS).alias("slots"))
+        return self.with_files(self.files.withColumn("placement", placement), "placement")
 
     def with_layouts(self) -> "TableFiles":
         """The same files with a `layout` on every row: a digest of the columns it is read by."""
@@ -116,6 +118,10 @@ class TableFiles:
         """Only the files that meet `condition`."""
         return self.with_files(self.headers.where(condition))
 
+    def of_kinds(self, condition: Column) -> "TableFiles":
+        """Only the files whose `kind` meets `condition`. The lines of the others are not read."""
+        return replace(self.where(condition), lines=self.lines.where(condition))
+
     def pinned(self, *, shape: bool = False) -> "TableFiles":
         """Find the headers now, for callers that use them several times.
 
@@ -162,8 +168,7 @@ class TableFiles:
 
     def raw_records(self, *file_columns: str) -> DataFrame:
         """The `body`, with the file's `slots` unless they are simply all its columns."""
-        moved = F.expr("CASE WHEN slots != sequence(0, n_columns - 1) THEN slots END")
-        return self.body(moved.alias("slots"), *file_columns)
+        return self.body(F.expr(_MOVED_SLOTS).alias("slots"), *file_columns)
 
     def records(self) -> DataFrame:
         """One row per table row, whole: the file's `names`, and the row's `cells` for them."""

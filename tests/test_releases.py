@@ -3,12 +3,14 @@
 import re
 from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
 
 from studyloom import StoredTable
 from studyloom.functions.kinds import FILE_NAMES
 from studyloom.operators.mentions import SAMPLE_COLUMNS
 from studyloom.plans.publishing import split_study_by_tissue
 from studyloom.plans.releases import study_release_diff
+from studyloom.runtime.lineage import shared_folder
 from studyloom.statements import statements
 from tests.support import (
     bag,
@@ -110,7 +112,10 @@ def test_a_tissue_folder_is_a_whole_study_and_replaces_earlier_ones(spark, tmp_p
     tables, out = project_tables({"s": [1]}, files), tmp_path / "out"
     tables["tumor_types"] = [("LUNG", "", 1, "TISSUE"), ("LUAD", "", 2, "LUNG")]
     write_files(out, {"s/SKIN/meta_study.txt": "from an earlier run\n"})
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("output-*"))
     split_study_by_tissue(spark, write_tables(tmp_path / "in", tables), str(out))
+    assert set(scratch.glob("output-*")) == before
     written = read_files(out / "s")
     assert bag([name.split("/")[0]] for name in written) == {("LUNG",): 20, ("TISSUE",): 20}
     assert written["LUNG/case_lists/cases_all.txt"].endswith("\ncase_list_ids: A|C\n")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from studyloom.plans.scans import ingest_folders
 from studyloom.runtime import storage
+from studyloom.runtime.lineage import shared_folder
 from studyloom.sinks import text_folders
 from studyloom.sinks.text_folders import safe_name, write_text
-from studyloom.sources.text_files import read_lines
+from studyloom.sources.text_files import read_lines, scan_lines
 from tests.support import TIGHT_LIMITS, bag, read_files, session_settings, write_files
 
 LINES = {
@@ -29,10 +30,10 @@ def write(spark, out, lines=LINES, *, whole_folders=True, text="text"):
     frame = spark.createDataFrame(rows[::-1], "name string, number int, text string")
     frame = frame.repartitionByRange("name", "number").sortWithinPartitions("name", "number")
     frame = frame.withColumn("text", F.expr(text))
-    files = write_text(
+    published = write_text(
         spark, [lambda: frame], ["name"], F.col("name"), str(out), whole_folders=whole_folders
     )
-    return {row.name: row.n_lines for row in files.collect()}
+    return {row.name: row.n_lines for row in published.files.collect()}
 
 
 @pytest.mark.parametrize("at_offsets", [True, False])
@@ -152,3 +153,19 @@ def test_a_last_line_needs_no_newline_and_stray_bytes_are_replaced(spark, tmp_pa
     (tmp_path / "1" / "data_sv.txt").write_bytes(b"not \xff UTF-8\nend")
     lines = ingest_folders(spark, str(tmp_path)).select("line_no", "line")
     assert bag(lines) == bag([(1, "not \N{REPLACEMENT CHARACTER} UTF-8"), (2, "end")])
+
+
+def test_ingesting_stores_the_lines_only_in_its_table(spark, tmp_path):
+    write_files(tmp_path, {"in/1/data_sv.txt": "".join(f"{n**7:x}\n" for n in range(50_000))})
+    before = storage.folder_bytes(shared_folder(spark))
+    assert ingest_folders(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 50_000
+    assert storage.folder_bytes(shared_folder(spark)) - before < 20_000
+
+
+def test_a_file_that_changes_between_counting_and_numbering_is_an_error(spark, tmp_path):
+    write_files(tmp_path, {"a.txt": "one\n"})
+    files = spark.createDataFrame([(f"file:{tmp_path}/a.txt", 4)], "path string, size_bytes long")
+    for lines in scan_lines(files):
+        write_files(tmp_path, {"a.txt": "1\n2\n"})
+        with pytest.raises(PySparkException, match="has changed"):
+            lines.collect()
