@@ -3,7 +3,7 @@
 Intervals have `loc_start` and `loc_end`, both inclusive and from 0 to below 2**40.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from studyloom.runtime.joins import lookup, measure, stacked
 from studyloom.runtime.ordering import with_preceding
-from studyloom.runtime.skew import key_hash
+from studyloom.runtime.skew import key_hash, key_weights
 
 # A point is compared directly with the intervals of its group while there are no more than this.
 MAX_DIRECT_INTERVALS = 64
@@ -62,6 +62,52 @@ def overlap_summary(
     )
 
 
+def _sweep(
+    steps: DataFrame, group: Sequence[str], levels: Sequence[str], weights: DataFrame
+) -> DataFrame:
+    """Per position `at` which one of the `levels` moves: by how much, and what it was `_before`.
+
+    `previous` is the last such position of the group.
+    """
+
+    def net(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*group, "at").agg(*(F.sum(name).alias(name) for name in levels))
+        return sums.where(" OR ".join(f"{name} != 0" for name in levels))
+
+    sums, previous = {f"{name}_before": F.col(name) for name in levels}, {"previous": F.col("at")}
+    return with_preceding(
+        steps, group, ["at"], sums=sums, maxima=previous, weights=weights, prepare=net
+    )
+
+
+def member_depths(
+    intervals: DataFrame, group: Sequence[str], member: str, counts: Mapping[str, Column]
+) -> DataFrame:
+    """The longest runs of a group's positions over which the `counts` are steady and not all 0.
+
+    A count is of the distinct members that cover a position with an interval that meets its
+    condition. One sweep per member finds where its cover begins and ends, however its intervals
+    overlap, and one per group adds those steps up. A hot member or group is swept in ranges.
+    """
+
+    def step(position: Column, sign: int) -> Column:
+        moves = ((sign * holds.cast("int")).alias(name) for name, holds in counts.items())
+        return F.struct(position.alias("at"), *moves)
+
+    own, names = [*group, member], list(counts)
+    ends = F.inline(F.array(step(F.col("loc_start"), 1), step(F.col("loc_end") + 1, -1)))
+    depths = _sweep(intervals.select(*own, ends), own, names, key_weights(intervals, own))
+    turns = (f"int({n}_before + {n} > 0) - int({n}_before > 0) AS {n}" for n in names)
+    steps = depths.selectExpr(*group, "at", *turns).where(" OR ".join(f"{n} != 0" for n in names))
+    runs = _sweep(steps, group, names, key_weights(intervals, group)).selectExpr(
+        *group,
+        "previous AS loc_start",
+        "at - 1 AS loc_end",
+        *(f"{name}_before AS {name}" for name in names),
+    )
+    return runs.where(F.greatest(F.lit(0), *names) > 0)
+
+
 def _block_index(position: Column) -> Column:
     return F.call_function("shiftright", position, F.col("level"))
 

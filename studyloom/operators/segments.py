@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.text import not_blank, number, whole_number
+from studyloom.runtime.ordering import first_per_key
 from studyloom.sources.table_files import TableFiles
 
 # Columns of the segment format, by the names they have in results.
@@ -36,6 +37,13 @@ def is_interval() -> Column:
     return not_blank("sample_id") & not_blank("chrom") & (F.col("loc_start") <= F.col("loc_end"))
 
 
+def measured_segments(files: TableFiles) -> DataFrame:
+    """Each file's intervals that have a `seg_mean`. Of those that it repeats, the first counts."""
+    rows = segment_rows(files, *INTERVAL, "seg_mean")
+    usable = rows.where(is_interval() & F.col("seg_mean").isNotNull())
+    return first_per_key(usable, [*INTERVAL, "source_id", "file_name"], ["line_no"])
+
+
 def bare_chromosome(name: str) -> Column:
     """A chromosome without its optional `chr`, so that both spellings meet."""
     prefixed = F.col(name).startswith("chr")

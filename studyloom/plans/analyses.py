@@ -1,5 +1,7 @@
 """What analysts first ask of a merged study: frequencies, burdens and sizes."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,16 +12,18 @@ from studyloom.operators.clinical import SAMPLE_KEY
 from studyloom.operators.mentions import rearranged_genes, sample_mentions
 from studyloom.operators.mutations import (
     MUTATION,
+    ROW_ORDER,
     VARIANT,
     allele_fraction,
     alters_gene,
     mutation_rows,
 )
 from studyloom.operators.sketches import project_sketches, sizes_from_sketches
-from studyloom.runtime.joins import lookup, measure, stacked
-from studyloom.runtime.lineage import output_folder
+from studyloom.runtime.joins import fan_out, lookup, measure, stacked
+from studyloom.runtime.lineage import output_folder, pin, pin_as_table
 from studyloom.runtime.ordering import first_per_key
 from studyloom.runtime.parallel import together
+from studyloom.runtime.skew import key_weights
 from studyloom.sinks.stored_table import store
 from studyloom.sources.tables import Data, Tables
 
@@ -138,9 +142,7 @@ def fraction_genome_altered(
     once. Files are summed up before they meet the studies that list them.
     """
     tables = Tables.open(spark, data)
-    rows = segments.segment_rows(tables.files("seg"), *segments.INTERVAL, "seg_mean")
-    usable = rows.where(segments.is_interval() & F.col("seg_mean").isNotNull())
-    distinct = first_per_key(usable, [*segments.INTERVAL, "source_id", "file_name"], ["line_no"])
+    distinct = segments.measured_segments(tables.files("seg"))
     length = F.col("loc_end") - F.col("loc_start") + 1
     altered = F.when(F.abs("seg_mean") >= min_log_ratio, length).otherwise(0)
     per_file = distinct.groupBy("source_id", "file_name", "sample_id").agg(
@@ -156,6 +158,67 @@ def fraction_genome_altered(
     )
 
 
+def copy_number_landscape(
+    spark: SparkSession, data: Data, min_log_ratio: float = 0.2
+) -> DataFrame:
+    """Along each study's genome, the share of the measured samples with a gain and with a loss.
+
+    A row is a longest run of positions, ends included, over which the three counts are steady. The
+    segments are those of `fraction_genome_altered`, with `chr1` and `1` as one chromosome. A sample
+    whose segments overlap counts once, but can be gained and lost at the same place.
+    """
+    tables, delivery = Tables.open(spark, data), ["source_id", "file_name", "sample_id"]
+    rows = pin_as_table(segments.measured_segments(tables.files("seg")))
+    offers = rows.select(*delivery).distinct()
+    offers = lookup(offers, tables.projects(), ["source_id"], spread_by=["sample_id"])
+    firsts = first_per_key(offers, SAMPLE_KEY, ["source_rank", "file_name"])
+    weights = partial(key_weights, rows, delivery)
+    rows = lookup(rows, firsts, delivery, spread_by=["line_no"], weights=weights)
+    counts = {
+        "n_measured": F.lit(True),
+        "n_gained": F.col("seg_mean") >= min_log_ratio,
+        "n_lost": F.col("seg_mean") <= -min_log_ratio,
+    }
+    rows = rows.withColumn("chrom", segments.bare_chromosome("chrom"))
+    return intervals.member_depths(rows, ["study_id", "chrom"], "sample_id", counts).selectExpr(
+        "*", "n_gained / n_measured AS gain_frequency", "n_lost / n_measured AS loss_frequency"
+    )
+
+
+def track_patient_variants(spark: SparkSession, data: Data) -> DataFrame:
+    """Follow each variant called in one of a patient's merged samples through all the others.
+
+    A sample's `status` is called, uncalled or unreported, and its `allele_fraction` that of the
+    first row with this status. Patients with a single sample have nothing to follow and no rows.
+    """
+    tables, patient = Tables.open(spark, data), ["study_id", "patient_id"]
+    samples = clinical.merged_samples(tables).select(*patient, "sample_id")
+    samples, files = together(
+        spark,
+        lambda: pin(samples.where(not_blank("sample_id") & not_blank("patient_id"))),
+        tables.study_files(*MUTATION_KINDS).pinned,
+    )
+    sizes = samples.groupBy(*patient).agg(F.count("*").alias("n_samples")).where("n_samples > 1")
+    members = lookup(samples, sizes, patient, spread_by=["sample_id"])
+    members = measure(members, fan_out=fan_out(patient))
+
+    rows = mutation_rows(files, *MUTATION, "t_ref_count", "t_alt_count")
+    fraction = allele_fraction(whole_number("t_ref_count"), whole_number("t_alt_count"))
+    status = F.when(F.col("kind") == "mutations", "called").otherwise("uncalled")
+    facts = (status.alias("status"), fraction.alias("allele_fraction"))
+    rows = rows.select("study_id", *MUTATION, *ROW_ORDER, *facts)
+    rows = lookup(rows, members.frame.drop("n_samples"), SAMPLE_KEY, spread_by=["line_no"])
+    key = [*patient, *MUTATION]
+    evidence = pin_as_table(first_per_key(rows, key, ["status", *ROW_ORDER]).drop(*ROW_ORDER))
+
+    called = evidence.where("status = 'called'").groupBy(*patient, *VARIANT)
+    called = called.agg(F.count("*").alias("n_called"))
+    weights = partial(key_weights, evidence, patient)
+    tracked = lookup(called, members, patient, spread_by=VARIANT, weights=weights)
+    tracked = tracked.join(evidence.hint("merge"), key, "left").fillna("unreported", ["status"])
+    return tracked.select(*key, "status", "allele_fraction", "n_called", "n_samples")
+
+
 def mutation_copy_state(spark: SparkSession, data: Data) -> DataFrame:
     """Each merged mutation with the number of segments covering it, and the first one's mean."""
     tables = Tables.open(spark, data).with_headers("mutations", "seg", shape=False)

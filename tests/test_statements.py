@@ -23,6 +23,8 @@ SCALE_SENSITIVE = [
     "segment_overlaps",
     "duplicate_mutation_report",
     "refresh_changed_studies",
+    "track_patient_variants",
+    "copy_number_landscape",
 ]
 
 
