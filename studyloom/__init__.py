@@ -5,8 +5,10 @@ from studyloom.plans.publishing import (
     merge_folders,
     merge_resumably,
     merge_study,
+    publish_studies,
     validate_requests,
 )
+from studyloom.plans.retractions import retract_from_studies
 from studyloom.session import build_session
 from studyloom.sinks.stored_table import StoredTable
 from studyloom.sources.tables import Tables
@@ -19,5 +21,7 @@ __all__ = [
     "merge_folders",
     "merge_resumably",
     "merge_study",
+    "publish_studies",
+    "retract_from_studies",
     "validate_requests",
 ]

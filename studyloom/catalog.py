@@ -15,6 +15,7 @@ from studyloom.plans import (
     identity,
     publishing,
     releases,
+    retractions,
     scans,
     stores,
     taxonomy,
@@ -34,6 +35,7 @@ _MODULES = (
     identity,
     stores,
     releases,
+    retractions,
     streams,
 )
 

@@ -1,4 +1,4 @@
-"""The command line: merge one study, ingest a batch of requests, or run any job on the tables."""
+"""The command line: merge a study, retract samples, ingest requests, or run a job on the tables."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.catalog import jobs
 from studyloom.plans.publishing import StudyRejectedError, merge_folders
+from studyloom.plans.retractions import retract_from_studies
 from studyloom.session import build_session
 from studyloom.sources.folders import REQUEST_SCHEMA, read_requests
 from studyloom.sources.vocabularies import with_vocabularies
@@ -43,6 +44,12 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     files.select("file_name", "n_lines", "size_bytes").orderBy("file_name").show(30, False)
 
 
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    sample_ids = spark.read.text(args.samples).toDF("sample_id")
+    removed = retract_from_studies(spark, args.studies, sample_ids, taxonomy=args.taxonomy)
+    removed.orderBy("study_id", "file_name").show(30, False)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     requests = spark.read.schema(REQUEST_SCHEMA).json(args.requests, mode="FAILFAST")
     tables, locations = read_requests(requests)
@@ -81,10 +88,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="studyloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    vocabularies = argparse.ArgumentParser(add_help=False)
-    taxonomy = vocabularies.add_mutually_exclusive_group(required=True)
+    labelling = argparse.ArgumentParser(add_help=False)
+    taxonomy = labelling.add_mutually_exclusive_group(required=True)
     taxonomy.add_argument("--taxonomy", help="tumour types, as a JSON array or Parquet")
     taxonomy.add_argument("--no-taxonomy", action="store_true", help="call the cancer type mixed")
+    vocabularies = argparse.ArgumentParser(add_help=False, parents=[labelling])
     vocabularies.add_argument("--dictionary", help="agreed attributes, as a JSON array or Parquet")
 
     merge = commands.add_parser("merge", parents=[vocabularies], help="merge folders into a study")
@@ -99,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--annotation-columns", nargs="*", default=[], help="to drop from matrices")
     merge.set_defaults(action=_merge)
 
+    retract = commands.add_parser("retract", parents=[labelling], help="remove published samples")
+    retract.add_argument("--studies", required=True, help="the folder that holds the study folders")
+    retract.add_argument("--samples", required=True, help="a text file with one sample id per line")
+    retract.set_defaults(action=_retract)
+
     ingest = commands.add_parser("ingest", parents=[vocabularies], help="read folders into tables")
     ingest.add_argument("--requests", required=True, help=f"JSON lines of: {REQUEST_SCHEMA}")
     ingest.add_argument("--data", required=True, help="the folder of tables to create")
