@@ -303,3 +303,29 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_gives_the_rows_worked_out_by_hand(results, name):
     assert results[name].result() == bag(EXPECTED[name])
+
+
+def test_the_clinical_table_types_each_cell_as_its_study_declares(spark, tmp_path):
+    def defined(datatypes, *lines):
+        return "\n".join(["#", "#", f"#{datatypes}", "#", *lines])
+
+    samples = ["SAMPLE_ID|PATIENT_ID|FROZEN|GRADE", "A|P|TRUE|007", "B||yes|NA", "|P|false|1"]
+    files = {
+        (1, SAMPLE_FILE): defined("STRING|STRING|BOOLEAN|number", *samples),
+        (1, FILE_NAMES["patient"]): defined(
+            "STRING|NUMBER|BOOLEAN", "PATIENT_ID|AGE|SMOKER", "P|1.5e1|fAlse", "|3|true"
+        ),
+    }
+    data = write_tables(tmp_path, project_tables({"s": [1]}, files))
+    assert bag(jobs()["load_clinical_table"](spark, data)) == bag(
+        [
+            ("s", "A", "P", "sample", "SAMPLE_ID", "STRING", "A", None, None),
+            ("s", "A", "P", "sample", "PATIENT_ID", "STRING", "P", None, None),
+            ("s", "A", "P", "sample", "FROZEN", "BOOLEAN", None, None, True),
+            ("s", "A", "P", "sample", "GRADE", "number", "007", None, None),
+            ("s", "A", "P", "patient", "PATIENT_ID", "STRING", "P", None, None),
+            ("s", "A", "P", "patient", "AGE", "NUMBER", None, 15.0, None),
+            ("s", "A", "P", "patient", "SMOKER", "BOOLEAN", None, None, False),
+            ("s", "B", None, "sample", "SAMPLE_ID", "STRING", "B", None, None),
+        ]
+    )
