@@ -1,71 +1,67 @@
 """Finding benchmark items in documents, even after edits, by the pigeonhole principle.
 
-An item that may have k errors is split into k + 1 pieces, of which any such occurrence leaves one
-intact. An automaton finds all exact piece hits in one pass over each text, and Myers' algorithm
-verifies them: first the hit together with its neighbouring piece, thousands of hits at once, and
-then the whole item. Neither filter can lose a match.
+Tasks index the benchmark in blocks of bounded size (`piece_index`) and store them in the shared
+folder. The documents are scanned once and never shuffled: a task holds a few megabytes of them, and
+takes the blocks in turn. So no process ever holds a whole benchmark.
 """
 
-from collections import defaultdict
+import pickle
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain, pairwise
+from functools import lru_cache
+from urllib.parse import unquote
 
-import ahocorasick
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.llm import letters
-from studyloom.llm.batches import Columns, map_texts, stretches
+from studyloom.llm.batches import Batches, Columns, map_batches, map_groups, text_batches
 from studyloom.llm.documents import texts, without
-from studyloom.llm.edit_distance import LANE_BITS, best_match, least_distances
-from studyloom.runtime.joins import stacked
-from studyloom.runtime.lineage import empty_frame
+from studyloom.llm.piece_index import CHUNK_CHARS, PieceIndex
+from studyloom.runtime import storage
+from studyloom.runtime.lineage import pin_as_table
 
 _MATCHES = "doc_id long, item_id long, start long, end long, distance int, max_distance int"
 
-# The first check tells this many classes of characters apart, which can only lower a distance.
-_N_CLASSES = 64
+# The text that a task searches with one block before it turns to the next.
+_HELD_BYTES = 16 << 20
 
-_CANDIDATES_AT_ONCE = 1 << 14
+# What an item counts for in a block besides its text.
+_ITEM_CHARS = 16
 
 
 def find_benchmark_items(
-    docs: DataFrame,
-    items: DataFrame,
-    error_rate: float = 0.1,
-    min_chars: int = 20,
-    block_chars: int = 1 << 20,
+    docs: DataFrame, items: DataFrame, error_rate: float = 0.1, block_chars: int = 4 << 20
 ) -> DataFrame:
     """The `items` of `item_id` and `text` that occur in `docs` of `doc_id` and `text`.
 
     Texts are compared as their lower-cased words of letters and digits, joined by single spaces.
-    An item occurs if some part of a document is within `error_rate` edits per item character.
+    An item occurs if some part of a document is within `error_rate` edits per item character, so a
+    very short one must occur exactly. To spare common phrases, filter `items` by their length.
 
     Returns one row per document and item found: `doc_id`, `item_id`, `start` and exclusive `end`
     in code points of the original text, `distance` and the item's `max_distance`. It describes the
     nearest occurrence, and of equally near ones the first.
 
-    Items under `min_chars`, null ones included, are too short to show a leak and match nothing.
-    Nor does a null or empty document. A repeated item counts once; a null `item_id` is reported as
-    it is. Items are broadcast in blocks of `block_chars`, and each block takes one scan of the
-    documents, which are never shuffled.
+    A text without a letter or digit, such as a null or empty one, has nothing to compare and no
+    match. A repeated item counts once; a null `item_id` is reported as it is. Documents without an
+    id and other columns are ignored, documents that share an id count once, and an empty table
+    gives no rows. A very long text takes about eighty times its size in its task, and a block of
+    items about twenty times `block_chars`.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1.")
-    spark, docs = docs.sparkSession, texts(docs)
+    files = [unquote(uri) for uri in _indexed(items, error_rate, block_chars).inputFiles()]
 
-    def scan(block: Broadcast) -> DataFrame:
-        return map_texts(docs, lambda batch: block.value.matches(batch), _MATCHES)
+    def search(batches: Batches) -> Iterator[Columns]:
+        for held in text_batches(batches, _HELD_BYTES):
+            for index in (index for file in files for index in _load(file)):
+                for batch in text_batches([held], CHUNK_CHARS):
+                    if found := list(index.matches(batch["text"].to_pylist())):
+                        rows, *columns = zip(*found, strict=True)
+                        yield batch["doc_id"].take(rows), *columns
 
-    scans = [
-        scan(spark.sparkContext.broadcast(_Block(block, error_rate, max(1, min_chars))))
-        for block in _blocks(items, block_chars)
-    ]
-    return stacked(empty_frame(spark, _MATCHES), *scans).distinct()
+    return map_batches(texts(docs), search, _MATCHES).distinct()
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **matching: float) -> DataFrame:
@@ -73,133 +69,24 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **matching: float) -> D
     return without(docs, find_benchmark_items(docs, items, **matching).select("doc_id").distinct())
 
 
-def _blocks(items: DataFrame, n_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The items in lists of at most `n_chars`, or of a single longer one."""
-    rows = items.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    block, size = [], 0
-    for item_id, text in rows.where("text != ''").toLocalIterator():
-        if block and size + len(text) > n_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    if block:
-        yield block
+def _indexed(items: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
+    """A stored table with a `PieceIndex` for each block of about `block_chars` of the items."""
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    items = items.select(F.col("item_id").cast("long"), text).where("text != ''")
+    n_blocks = (items.agg(F.sum(F.length("text") + _ITEM_CHARS)).first()[0] or 0) // block_chars + 1
 
+    def build(block: pa.Table) -> Columns:
+        rows = zip(block["item_id"].to_pylist(), block["text"].to_pylist(), strict=True)
+        return [[pickle.dumps(PieceIndex(rows, error_rate))]]
 
-class _Normalised:
-    """Texts as their words joined by single spaces, end to end, with their original offsets."""
+    dealt = items.distinct().withColumn("block", F.pmod(F.xxhash64("*"), F.lit(n_blocks)))
+    dealt = dealt.repartition(n_blocks, "block")
+    return pin_as_table(map_groups(dealt, ["block"], build, "index binary"))
 
-    def __init__(self, strings: list[str]):
-        codes, self._origins = letters.fold(strings, letters.LETTERS_AND_DIGITS)
-        in_word = codes != letters.SPACE
-        self._sources = np.flatnonzero(in_word | np.roll(in_word, 1))
-        self.codes = codes[self._sources]
-        self.text = self.codes.astype("<u4", copy=False).tobytes().decode("utf-32-le")
-        self.starts = np.searchsorted(self._sources, self._origins)
 
-    def bounds(self, row: int) -> tuple[int, int]:
-        """Where a text lies, less the space after its last word."""
-        return self.starts[row], max(self.starts[row], self.starts[row + 1] - 1)
-
-    def original(self, row: int, position: int) -> int:
-        """The offset in the original text of the character at `position`."""
-        return self._sources[position] - self._origins[row]
-
-
-class _Pieces:
-    """The pieces of some patterns, and the filters that turn a text into places worth verifying.
-
-    Pieces are checked in groups of two, or three at the end. If every group of j pieces had j
-    errors or more, the pattern would be over its budget. So some group has fewer, and one of that
-    group's pieces is intact.
-    """
-
-    def __init__(self, patterns: list[str], budgets: list[int]):
-        uses, groups, checked = defaultdict(list), [], []
-        for number, (pattern, budget) in enumerate(zip(patterns, budgets, strict=True)):
-            cuts = [len(pattern) * n // (budget + 1) for n in range(budget + 2)]
-            for first, last in pairwise([*range(0, max(1, budget), 2), budget + 1]):
-                for start, end in pairwise(cuts[first : last + 1]):
-                    uses[pattern[start:end]].append((len(groups), end - 1 - cuts[first]))
-                checked.append(pattern[cuts[first] : cuts[last]][:LANE_BITS])
-                groups.append((number, cuts[first], len(checked[-1]), last - first - 1))
-        self._pattern, self._offset, self._length, self._errors = np.array(groups).T
-        self._group, self._lead = np.array(list(chain.from_iterable(uses.values()))).T
-        self._first_use = np.cumsum([0, *map(len, uses.values())])
-        self._equalities = np.zeros(len(groups) * _N_CLASSES, np.uint64)
-        for group, text in enumerate(checked):
-            for place, character in enumerate(text):
-                self._equalities[group * _N_CLASSES + ord(character) % _N_CLASSES] |= 1 << place
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(uses):
-            self._automaton.add_word(piece, number)
-        self._automaton.make_automaton()
-
-    def candidates(self, docs: _Normalised) -> Iterator[tuple[int, int, int]]:
-        """The text, the pattern, and where the pattern would start if it had no errors."""
-        hits = np.fromiter(chain.from_iterable(self._automaton.iter(docs.text)), np.int64)
-        ends, pieces = hits[0::2], hits[1::2]
-        counts = self._first_use[pieces + 1] - self._first_use[pieces]
-        classes = (docs.codes % _N_CLASSES).astype(np.uint8)
-        for some in stretches(counts, _CANDIDATES_AT_ONCE):
-            count = counts[some]
-            use = np.repeat(self._first_use[pieces[some] + 1] - np.cumsum(count), count)
-            use += np.arange(len(use))
-            group, end = self._group[use], np.repeat(ends[some], count)
-            start, errors, length = end - self._lead[use], self._errors[group], self._length[group]
-            table, earliest = group * _N_CLASSES, start - errors
-            equalities = (
-                self._equalities[table + classes.take(earliest + step, mode="clip")]
-                for step in range((length + 2 * errors).max())
-            )
-            near = least_distances(equalities, length) <= errors
-            rows = np.searchsorted(docs.starts, end[near], side="right") - 1
-            found = (rows, self._pattern[group[near]], start[near] - self._offset[group[near]])
-            yield from zip(*(column.tolist() for column in found), strict=True)
-
-
-class _Block:
-    """Some benchmark items. Each worker builds the index over them on first use."""
-
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float, min_chars: int):
-        normal, ids = _Normalised([text for _, text in items]), defaultdict(set)
-        for row, (item_id, _) in enumerate(items):
-            ids[normal.text[slice(*normal.bounds(row))]].add(item_id)
-        self._patterns = [pattern for pattern in ids if len(pattern) >= min_chars]
-        self._ids = [ids[pattern] for pattern in self._patterns]
-        self._budgets = [int(len(pattern) * error_rate) for pattern in self._patterns]
-
-    @cached_property
-    def _pieces(self) -> _Pieces:
-        return _Pieces(self._patterns, self._budgets)
-
-    def matches(self, batch: pa.RecordBatch) -> Columns:
-        """The columns of the matches in a batch of documents."""
-        docs, doc_ids = _Normalised(batch["text"].to_pylist()), batch["doc_id"].to_pylist()
-        places, rows = defaultdict(set), []
-        for row, pattern, start in self._pieces.candidates(docs) if self._patterns else ():
-            places[row, pattern].add(start)
-        for (row, pattern), starts in places.items():
-            distance, end, start = min(self._verify(docs, row, pattern, starts))
-            if distance <= (budget := self._budgets[pattern]):
-                span = docs.original(row, start), docs.original(row, end - 1) + 1
-                rows += [
-                    (doc_ids[row], item, *span, distance, budget) for item in self._ids[pattern]
-                ]
-        return list(zip(*rows, strict=True)) or [()] * len(_MATCHES.split(","))
-
-    def _verify(
-        self, docs: _Normalised, row: int, number: int, starts: set[int]
-    ) -> Iterator[tuple[int, int, int]]:
-        """The distance, end and start of the best match in each stretch around the `starts`."""
-        pattern, budget = self._patterns[number], self._budgets[number]
-        (first, last), windows = docs.bounds(row), []
-        for start in sorted(starts):
-            low, high = max(first, start - budget), min(last, start + len(pattern) + budget)
-            if windows and low <= windows[-1][1]:
-                low = windows.pop()[0]
-            windows.append((low, high))
-        for low, high in windows:
-            distance, start, end = best_match(pattern, docs.text[low:high])
-            yield distance, low + end, low + start
+@lru_cache(maxsize=1)
+def _load(uri: str) -> list[PieceIndex]:
+    file_system, path = storage.locate(uri)
+    with file_system.open_input_file(path) as stream:
+        blocks = pq.ParquetFile(stream).read(use_threads=False)["index"]
+    return [pickle.loads(block.as_buffer()) for block in blocks]

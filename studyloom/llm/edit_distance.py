@@ -6,6 +6,7 @@ bit-vector algorithm for approximate string matching based on dynamic programmin
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import TypeVar
 
 import numpy as np
@@ -15,6 +16,9 @@ Bits = TypeVar("Bits", int, np.ndarray)
 
 LANE_BITS = 64
 
+# Copies of a document ask for the same match, so the latest ones of up to this size are remembered.
+_REMEMBERED_CHARS = 2048
+
 
 def _distances(equalities: Iterable[Bits], length: Bits, all_bits: Bits) -> Iterator[Bits]:
     """For each text character, the least distance of the pattern to a part that ends with it.
@@ -55,6 +59,15 @@ def best_match(pattern: str, text: str) -> tuple[int, int, int]:
 
     Of equally near parts this is the shortest of those that end first.
     """
+    is_small = len(pattern) + len(text) <= _REMEMBERED_CHARS
+    return (_remembered_match if is_small else _match)(pattern, text)
+
+
+def _match(pattern: str, text: str) -> tuple[int, int, int]:
     distance, end = _first_best_end(pattern, text)
     before = text[max(0, end - len(pattern) - distance) : end]
-    return distance, end - _first_best_end(pattern[::-1], before[::-1])[1], end
+    length = _first_best_end(pattern[::-1], before[::-1])[1] if distance else len(pattern)
+    return distance, end - length, end
+
+
+_remembered_match = lru_cache(maxsize=1 << 13)(_match)
