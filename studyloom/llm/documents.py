@@ -84,8 +84,7 @@ def training_sample(
     chosen = drawn.withColumn("place", F.row_number().over(in_order)).where(f"place <= {max_rows}")
     size = F.octet_length("text")
     return (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        join_by_id(docs.select("doc_id", "text"), chosen, "inner")
         .withColumn("filled", F.sum(F.when(size <= max_bytes, size)).over(in_order))
         .where(F.greatest("filled", size) <= max_bytes)
         .select("doc_id", "label", "text")

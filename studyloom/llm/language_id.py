@@ -4,25 +4,34 @@ A text is the unit vector of the TF-IDF weights of its hashed character 1- to 3-
 k-means gives each language a few centroids, for its scripts and registers, and a text takes the
 language of the centroid with the greatest cosine. It is rejected if it lies much further from that
 centroid than texts of its size in that language do.
+
+Centroids are a table, and are broadcast in blocks of bounded size, one block at a time. So there is
+no limit on the number of languages.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studyloom.llm import letters
 from studyloom.llm.batches import Batches, Columns, map_batches, map_groups, map_texts, text_batches
 from studyloom.llm.documents import texts, training_sample
+from studyloom.runtime.joins import Measured, measure, stacked
+from studyloom.runtime.lineage import pin_as_table
+from studyloom.runtime.ordering import first_per_key
 
 UNDETERMINED = "und"
 
-_RESULT = "doc_id long, language string, similarity double, rejected boolean"
+_CENTROIDS = "language string, features array<int>, weights array<float>"
+_NEAREST = "language string, similarity double, size double, usual double"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _KMEANS_STEPS = 8
 _LEAST_FRACTION = 0.25
@@ -33,15 +42,21 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Feature weights, centroids as columns with their `languages`, and how near texts usually are.
+    """Feature weights, a table of sparse `centroids`, and how near texts usually are to them.
 
     `usual` has per language the mean cosine of its texts, by the log of their number of features.
+    `block_centroids` are broadcast at a time.
     """
 
     idf: np.ndarray
-    centroids: np.ndarray
-    languages: list[str]
+    centroids: Measured
     usual: dict[str, np.ndarray]
+    block_centroids: int
+
+    @property
+    def languages(self) -> list[str]:
+        """The languages that have been learned."""
+        return sorted(name for (name,) in self.centroids.frame[["language"]].distinct().collect())
 
 
 def fit_languages(
@@ -50,41 +65,31 @@ def fit_languages(
     feature_bits: int = 15,
     sample_rows: int = 1000,
     sample_bytes: int = 4 << 20,
-    max_model_bytes: int = 256 << 20,
+    block_bytes: int = 32 << 20,
 ) -> LanguageModel:
     """Learn from the rows of `doc_id`, `text` and `lang` that have a language and a letter.
 
     Document frequencies and the distances for rejection come from all those rows. The centroids
-    are clustered from whole texts, at most `sample_rows` and `sample_bytes` per language. The model
-    is broadcast, so one that would exceed `max_model_bytes` is refused before any work.
+    are clustered from whole texts, at most `sample_rows` and `sample_bytes` per language. Each
+    `block_bytes` of centroids, by default those of 64 languages, take one pass over the texts.
+    Rows are read as by `identify_languages`, and without any the model has no language.
     """
-    spark = docs.sparkSession
     docs = texts(docs, "lang").select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     docs = docs.dropna(subset="label")
-    by_language = docs.groupBy("label").count()
-    if (size := (by_language.count() * n_centroids * 4) << feature_bits) > max_model_bytes:
-        raise ValueError(f"The model would take {size} bytes; lower feature_bits or n_centroids.")
     idf = _inverse_frequencies(docs, feature_bits)
 
     def cluster(sample: pa.Table) -> Columns:
         batches = text_batches(sample.sort_by("doc_id").to_batches())
         vectors = [each for batch in batches for each in _vectors(batch, idf) if len(each[0])]
         found = _spherical_kmeans(vectors, n_centroids, len(idf))
-        return [sample["label"][0].as_py()] * len(found), [each.tobytes() for each in found]
-
-    sample = training_sample(docs, docs, dict(by_language.collect()), sample_rows, sample_bytes)
-    found = sorted(
-        map_groups(sample, ["label"], cluster, "label string, centroid binary").collect()
-    )
-    centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32)
-    centroids = np.ascontiguousarray(centroids.reshape(len(found), len(idf)).T)
-    model = LanguageModel(idf, centroids, [row.label for row in found], {})
-    shared = spark.sparkContext.broadcast(model)
-
-    def place(batch: pa.RecordBatch) -> Columns:
-        return batch["label"], *zip(*_nearest(batch, shared.value), strict=True)
-
-    placed = map_texts(docs, place, "label string, language string, similarity double, size double")
+        features, weights = map(np.flatnonzero, found), (each[each != 0] for each in found)
+        return [sample["label"][0].as_py()] * len(found), list(features), list(weights)
+
+    counts = dict(docs.groupBy("label").count().collect())
+    sample = training_sample(docs, docs, counts, sample_rows, sample_bytes)
+    centroids = measure(map_groups(sample, ["label"], cluster, _CENTROIDS), pin_as_table)
+    model = LanguageModel(idf, centroids, {}, max(1, block_bytes // idf.nbytes))
+    placed = _nearest(docs, model)
     bands = placed.where("label = language").groupBy("label", F.floor("size"))
     usual = defaultdict(lambda: [(0.0, 0.0)])
     for label, _, *point in sorted(bands.agg(F.avg("size"), F.avg("similarity")).collect()):
@@ -93,7 +98,7 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, margin: float = 0.45) -> DataFrame:
-    """Classify every whole text of `docs`, without shuffling any.
+    """Classify every whole text of `docs`. No text is shuffled.
 
     Returns `doc_id`, `language`, `similarity` (the cosine to its centroid, 0 to 1) and `rejected`:
     whether its cosine distance exceeds the usual one for its size by `margin`. Short texts are far
@@ -101,19 +106,59 @@ def identify_languages(docs: DataFrame, model: LanguageModel, margin: float = 0.
 
     Of equally near languages the first in the alphabet wins. A text that is null or has no letter
     is `und`, with similarity 0, and is rejected. A model that has learned no language calls every
-    text `und` and rejects no other.
+    text `und` and rejects no other. Rows without an id and other columns are ignored, rows that
+    share an id count once, and no rows give no rows. A very long text takes some fifty times its
+    size in its task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def classify(batch: pa.RecordBatch) -> Columns:
-        usual, rows = shared.value.usual, []
-        for language, similarity, size in _nearest(batch, shared.value):
-            expected = np.interp(size, *usual[language]) if language in usual else 0
-            least = max(expected - margin, _LEAST_FRACTION * expected)
-            rows.append((language, similarity, not size or bool(similarity < least)))
-        return batch["doc_id"], *zip(*rows, strict=True)
-
-    return map_texts(texts(docs), classify, _RESULT)
+    usual, similarity = F.col("usual"), F.col("similarity")
+    too_far = similarity < F.greatest(usual - margin, usual * _LEAST_FRACTION)
+    rejected = (too_far | (F.col("size") == 0)).alias("rejected")
+    return _nearest(texts(docs), model).select("doc_id", "language", similarity, rejected)
+
+
+def _nearest(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """`docs` with the `_NEAREST` centroid of all blocks in place of their text."""
+    schema = StructType([*docs.drop("text").schema, *StructType.fromDDL(_NEAREST)])
+    n_blocks = -(-model.centroids.n_rows // model.block_centroids)
+
+    def scan(centroids: list[Row]) -> tuple[DataFrame, Broadcast]:
+        block = docs.sparkSession.sparkContext.broadcast(_Block(centroids, model))
+        return map_texts(docs, lambda batch: block.value.nearest(batch), schema), block
+
+    if n_blocks <= 1:
+        return scan(model.centroids.frame.collect())[0]
+    centroids, parts = model.centroids.frame.toLocalIterator(), []
+    for _ in range(n_blocks):
+        part, block = scan(list(islice(centroids, model.block_centroids)))
+        parts.append(pin_as_table(part).withColumn("distance", -F.col("similarity")))
+        block.destroy()
+    return first_per_key(stacked(*parts), ["doc_id"], ["distance", "language"]).drop("distance")
+
+
+class _Block:
+    """Some centroids as the columns of a matrix, in the order of their languages."""
+
+    def __init__(self, centroids: list[Row], model: LanguageModel):
+        centroids, self._idf = sorted(centroids), model.idf
+        self._languages = [centroid.language for centroid in centroids]
+        self._usual = [model.usual.get(name, np.zeros((2, 1))) for name in self._languages]
+        self._matrix = np.zeros((len(model.idf), len(centroids)), np.float32)
+        for column, centroid in enumerate(centroids):
+            self._matrix[centroid.features, column] = centroid.weights
+
+    def nearest(self, batch: pa.RecordBatch) -> Columns:
+        """The batch's other columns, and the `_NEAREST` ones of its texts."""
+        rows = [self._place(*vector) for vector in _vectors(batch, self._idf)]
+        return *batch.drop_columns("text").columns, *zip(*rows, strict=True)
+
+    def _place(self, features: np.ndarray, weights: np.ndarray) -> tuple[str, float, float, float]:
+        size = float(np.log2(1 + len(features)))
+        if not (size and self._languages):
+            return UNDETERMINED, 0.0, size, 0.0
+        cosines = weights @ self._matrix.take(features, axis=0)
+        best = cosines.argmax()
+        usual = float(np.interp(size, *self._usual[best]))
+        return self._languages[best], min(1.0, float(cosines[best])), size, usual
 
 
 def _term_counts(batch: pa.RecordBatch, feature_bits: int) -> Iterator[Vector]:
@@ -154,18 +199,6 @@ def _vectors(batch: pa.RecordBatch, idf: np.ndarray) -> Iterator[Vector]:
         yield features, weights / np.sqrt(weights @ weights)
 
 
-def _nearest(batch: pa.RecordBatch, model: LanguageModel) -> Iterator[tuple[str, float, float]]:
-    """Per text, the nearest language, the cosine to it, and the log of its number of features."""
-    for features, weights in _vectors(batch, model.idf):
-        size = float(np.log2(1 + len(features)))
-        if size and model.languages:
-            cosines = weights @ model.centroids.take(features, axis=0)
-            best = cosines.argmax()
-            yield model.languages[best], min(1.0, float(cosines[best])), size
-        else:
-            yield UNDETERMINED, 0.0, size
-
-
 def _spherical_kmeans(vectors: list[Vector], n_centroids: int, n_features: int) -> np.ndarray:
     """Up to `n_centroids` unit vectors as rows, starting from the texts dealt out in turn."""
     clusters = [number % n_centroids for number in range(len(vectors))]
