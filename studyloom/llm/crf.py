@@ -10,10 +10,15 @@ from functools import cached_property
 
 import numpy as np
 
+from studyloom.llm.batches import stretches
+
 N_SLOT_BITS = 22
 
 _MAX_SCORE = 30.0
 
+# Training takes whole chains of about this many tokens at a time, which stay in a core's cache.
+_TOKENS_AT_ONCE = 1 << 15
+
 
 def _iterate(gain: np.ndarray, base: np.ndarray, damping: np.ndarray) -> np.ndarray:
     """Every x[t] = (gain[t] x[t-1] + base[t]) / (damping[t] x[t-1] + 1), starting from zero.
@@ -94,23 +99,34 @@ class Tagger:
 def fit_tagger(
     features: np.ndarray, begins: np.ndarray, tags: np.ndarray, penalty: float
 ) -> Tagger:
-    """The field under which `tags` are likeliest, less `penalty` times half its squared weights."""
+    """The field under which `tags` are likeliest, less `penalty` times half its squared weights.
+
+    Every token counts. Every feature of the first template gets a weight, and those of the others
+    if a tagged token has them, which keeps the model small.
+    """
     used = np.zeros(1 << N_SLOT_BITS, bool)
-    used[features] = True
-    slots = np.flatnonzero(used)
-    templates = (np.cumsum(used, dtype=np.int32) - 1)[features].astype(np.intp)
+    used[features[0]] = used[features[:, tags]] = True
+    slots, numbers = np.flatnonzero(used), np.cumsum(used, dtype=np.int32) - 1
+    tokens, templates = np.nonzero(used[features].T)
+    weighted = numbers[features[templates, tokens]].astype(np.intp)
     n_pairs = np.count_nonzero(tags[:-1] & tags[1:] & ~begins[1:])
+    bounds = np.append(np.flatnonzero(begins), len(begins))
+    chains = stretches(np.diff(bounds), _TOKENS_AT_ONCE)
+    parts = [slice(bounds[some.start], bounds[some.stop]) for some in chains]
+    tokens = np.ascontiguousarray(tokens)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         bias, transition = parameters[-2:]
-        scores = np.clip(
-            bias + sum(parameters[each] for each in templates), -_MAX_SCORE, _MAX_SCORE
-        )
-        posterior = forward_backward(scores, transition, begins)
-        excess = posterior.marginals - tags
-        by_slot = sum(np.bincount(each, excess, len(slots)) for each in templates)
-        gradient = np.append(by_slot, [excess.sum(), posterior.expected_pairs - n_pairs])
-        value = posterior.log_partition - scores[tags].sum() - transition * n_pairs
+        scores = bias + np.bincount(tokens, parameters[weighted], len(tags))
+        scores, excess = np.clip(scores, -_MAX_SCORE, _MAX_SCORE), np.empty(len(tags))
+        value, excess_pairs = -scores[tags].sum() - transition * n_pairs, -n_pairs
+        for part in parts:
+            posterior = forward_backward(scores[part], transition, begins[part])
+            excess[part] = posterior.marginals - tags[part]
+            value += posterior.log_partition
+            excess_pairs += posterior.expected_pairs
+        by_slot = np.bincount(weighted, excess[tokens], len(slots))
+        gradient = np.append(by_slot, [excess.sum(), excess_pairs])
         return value + penalty * parameters @ parameters / 2, gradient + penalty * parameters
 
     best = minimize(loss, len(slots) + 2)

@@ -6,6 +6,7 @@ forward-backward over each whole text: runs of likely words are the offending sp
 curve turns the summed marginals into the document's score.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ from studyloom.llm import crf, letters
 from studyloom.llm.batches import Columns, changes, map_texts, true_runs
 from studyloom.llm.documents import one_per_id, texts, training_sample
 
+log = logging.getLogger(__name__)
+
 _RESULT = (
     "doc_id long, score double, n_words long, expected_toxic_words double, "
     "spans array<struct<start: long, end: long, probability: double>>"
@@ -25,9 +28,6 @@ _RESULT = (
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7), (3, 4)
 
-# A word is known by its length, its suffixes and this many leading characters.
-_N_LEADING = 10
-
 # The word and its affixes come first among a token's features; its two neighbours follow.
 _N_OWN_FEATURES = 1 + len(_PREFIXES) + len(_SUFFIXES)
 
@@ -38,6 +38,9 @@ _MIN_LIFT = 8
 _FALSE_CUE_RATE = 0.05
 _N_SHUFFLES = 8
 
+# If no cue is that certain, the strongest are taken, until this share of the toxic texts has one.
+_SEEDED_SHARE = 0.75
+
 # The field's penalty grows with the tagged words, so a cue with a sliver of the evidence, which is
 # most likely a chance one, stays weak in a sample of any size.
 _PENALTY_PER_TAG = 2e-3
@@ -74,10 +77,13 @@ def fit_toxicity(
 
     `spans` may name a column of `labels` that lists the `start` and exclusive `end` of each toxic
     passage; it then labels the words. Training takes whole texts, at most `sample_rows` and
-    `sample_bytes` of each class, and weights them back to the classes' true shares.
+    `sample_bytes` of each class, and weights them back to the classes' true shares. The field
+    learns from every word of them, except that a text which mostly repeats itself or earlier ones
+    counts as a copy, and only helps to set the scores.
 
     Null labels and labels without a document are ignored. A document labelled both ways is toxic.
-    Without toxic examples, every text gets a low score.
+    Without toxic examples, every text gets a low score. With too few to tell offending words from
+    chance, the likeliest are taken and a warning is logged; so it is if no word can be tagged.
     """
     docs = texts(docs)
     label = (F.col("toxic").cast("int") != 0).alias("label")
@@ -103,7 +109,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Returns `doc_id`, `score` (0 to 1), `n_words`, `expected_toxic_words` (the summed marginals)
     and `spans`: the runs of words that are likelier toxic than not, by `start` and exclusive `end`
     in code points, with their highest `probability`. A null or empty text has no words or spans,
-    and the score of a text in which nothing offends.
+    and the score of a text in which nothing offends. Equal texts score equally. Rows without an id
+    and other columns are ignored, rows that share an id count once, and no rows give no rows. A
+    very long text takes some forty times its size in its task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(texts(docs), lambda batch: _score(batch, shared.value), _RESULT)
@@ -116,13 +124,13 @@ def _split(strings: list[str]) -> _Words:
     begins, affixes = changes(rows), []
     # Past either end of a word, these read the space next to it.
     prefix, suffix = np.zeros(len(rows), np.uint32), np.ones(len(rows), np.uint32)
-    for n in range(1, _N_LEADING + 1):
+    for n in range(1, max(_PREFIXES) + 1):
         prefix = _mix(prefix + codes[np.minimum(starts + (n - 1), ends)])
         affixes += [prefix] * (n in _PREFIXES)
     for n in range(1, max(_SUFFIXES) + 1):
         suffix = _mix(suffix * _MULTIPLIER + codes[np.maximum(ends - n, starts - 1)])
         affixes += [suffix] * (n in _SUFFIXES)
-    word = _mix(_mix(prefix + (ends - starts).astype(np.uint32)) + suffix)
+    word = _mix(_mix(prefix + _hash_ranges(codes, starts + max(_PREFIXES), ends)) + suffix)
     previous = _mix(np.roll(word, 1) * ~begins + np.uint32(1))
     following = _mix(np.roll(word * ~begins, -1) + np.uint32(2))
     features = np.stack([word, *affixes, previous, following])
@@ -134,6 +142,15 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> 15)) * _MULTIPLIER
 
 
+def _hash_ranges(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of all the codes in each range, however long; 0 for a range that holds none."""
+    sizes = np.maximum(ends - starts, 0)
+    bounds = np.append(0, np.cumsum(sizes))
+    places = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+    terms = _mix(_mix(codes[np.repeat(starts, sizes) + places] + _mix(places.astype(np.uint32))))
+    return np.diff(np.append(np.uint32(0), np.cumsum(_mix(terms), dtype=np.uint32))[bounds])
+
+
 def _evidence(marginals: np.ndarray, rows: np.ndarray, n_texts: int) -> np.ndarray:
     """Per text: a constant, how many words offend, and how densely.
 
@@ -177,10 +194,11 @@ def _fit(
         tags = _tags_from_documents(words, toxic, in_new_text & in_new_passage)
     else:
         tags = _tags_from_spans(words, spans)
-    kept = np.flatnonzero(in_new_text & _informative(words, tags))
-    penalty = _PENALTY_PER_TAG * (100 + tags[kept].sum())
-    begins = words.begins[kept] | changes(kept - np.arange(len(kept)))
-    tagger = crf.fit_tagger(words.features[:, kept], begins, tags[kept], penalty)
+    if toxic.any() and not tags[in_new_text].any():
+        log.warning("No word of the %d toxic examples is tagged; nothing is learned.", toxic.sum())
+    features, begins = words.features[:, in_new_text], words.begins[in_new_text]
+    tags = tags[in_new_text]
+    tagger = crf.fit_tagger(features, begins, tags, _PENALTY_PER_TAG * (100 + tags.sum()))
     marginals = tagger.marginals(words.features, words.begins)
     evidence = _evidence(marginals, words.rows, len(strings))
     return ToxicityModel(tagger, _fit_curve(evidence, toxic, toxic_share))
@@ -264,18 +282,11 @@ def _tags_from_documents(words: _Words, toxic: np.ndarray, new: np.ndarray) -> n
         shuffled = np.sort(strengths(random.permutation(toxic)))
         n_by_chance += (len(shuffled) - np.searchsorted(shuffled, levels)) / _N_SHUFFLES
     least = levels[n_by_chance <= _FALSE_CUE_RATE * n_found].min(initial=np.inf)
+    if least == np.inf and len(levels):
+        log.warning("%d toxic examples are too few to tell cues from chance.", toxic.sum())
+        strongest = np.zeros(len(toxic))
+        np.maximum.at(strongest, rows, np.max([observed[each] for each in templates], axis=0))
+        least = np.quantile(strongest[toxic & (strongest > 0)], 1 - _SEEDED_SHARE, method="lower")
     is_cue = np.zeros(1 << crf.N_SLOT_BITS, bool)
     is_cue[slots[observed >= least]] = True
     return toxic[words.rows] & np.any([is_cue[template] for template in own], axis=0)
-
-
-def _informative(words: _Words, tags: np.ndarray, n_plain_words: int = 100_000) -> np.ndarray:
-    """Which words to train on: those around any word that is ever tagged, and a few passages.
-
-    The choice looks at the words and not at their tags there, so it does not bias the field.
-    """
-    word = words.features[0]
-    suspect = np.isin(word, word[tags], kind="table")
-    near = np.any([np.roll(suspect, shift) for shift in range(-2, 3)], axis=0)
-    passages = np.arange(len(word)) // 16
-    return near | (passages % (1 + len(word) // n_plain_words) == 0)

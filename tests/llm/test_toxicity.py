@@ -1,15 +1,17 @@
 """The conditional random field against enumeration, and the scorer on held-out documents."""
 
 import random
-from itertools import product
+import re
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from studyloom.llm.crf import fit_tagger, forward_backward
+from studyloom.llm import crf, toxicity
+from studyloom.llm.crf import Tagger, fit_tagger, forward_backward
 from studyloom.llm.queries import toxicity_scores
-from studyloom.llm.toxicity import fit_toxicity, score_toxicity
+from studyloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 # Insults made up for the test.
@@ -46,6 +48,56 @@ def test_transitions_carry_a_tag_over_an_ambiguous_token():
     assert ((tagger.marginals(features, begins) > 0.5) == tags).all()
 
 
+def test_scores_and_spans_equal_summing_over_all_taggings_of_the_words(spark):
+    # The long words differ only in their middle.
+    long = "interminable{}interminable"
+    weights = {"zlorb": 3, "mi": -1, "été": 0.5, long.format("a"): 4, long.format("b"): -2}
+    slots, bias, transition = toxicity._split(list(weights)).features[0], -1.0, 1.5
+    tagger = Tagger(slots, np.array(list(weights.values()), np.float32), bias, transition)
+    curve, chance, stock = np.array([-2, 1.5, 0.7]), random.Random(1), [*weights, "ZLORB", "other"]
+    texts = {
+        n: "".join(word + chance.choice([" ", "! 😀\n"]) for word in chance.choices(stock, k=n % 9))
+        for n in range(60)
+    }
+    rows = score_toxicity(documents(spark, texts), ToxicityModel(tagger, curve)).collect()
+    for row in rows:
+        words = list(re.finditer(r"\w+", texts[row.doc_id]))
+        scores = np.array([bias + weights.get(word[0].lower(), 0) for word in words])
+        taggings = np.array(list(product([0, 1], repeat=len(words))))
+        mass = np.exp(taggings @ scores + transition * (taggings[:, 1:] * taggings[:, :-1]).sum(1))
+        marginals = mass @ taggings / mass.sum()
+        amount = marginals @ marginals
+        logit = curve @ [1, np.log1p(amount), np.sqrt(100 * amount / (100 + len(words)))]
+        runs = [list(r) for is_on, r in groupby(range(len(words)), (marginals > 0.5).item) if is_on]
+        assert row[1:4] == pytest.approx((1 / (1 + np.exp(-logit)), len(words), marginals.sum()))
+        assert row.spans == [
+            (words[run[0]].start(), words[run[-1]].end(), pytest.approx(marginals[run].max()))
+            for run in runs
+        ]
+    assert len(rows) == len(texts) and len(set(slots)) == len(weights)
+
+
+def test_the_field_learns_from_every_word_of_its_sample(spark, monkeypatch):
+    n_words = []
+
+    def count_words(features, begins, tags, penalty):
+        n_words.append(len(tags))
+        return fit_tagger(features[:, :9], begins[:9], tags[:9], penalty)
+
+    monkeypatch.setattr(crf, "fit_tagger", count_words)
+    docs = documents(spark, {n: prose(n, 30_000) for n in range(8)})
+    fit_toxicity(docs, table(spark, [(n, n % 2) for n in range(8)], LABELS))
+    assert n_words == [240_000]
+
+
+def test_few_labels_teach_what_they_can_and_say_so(spark, data_root, caplog):
+    labels = pq.read_table(data_root / "sf0.001" / "labels.parquet").to_pandas()
+    scored = toxicity_scores(spark, str(data_root / "sf0.001")).toPandas().merge(labels)
+    flagged = scored[~scored.held_out].groupby("toxic").predicted.mean()
+    assert flagged[1] > 0.5 and flagged[0] < 0.1
+    assert "too few to tell cues from chance" in caplog.text
+
+
 def test_document_labels_teach_the_offending_offsets(spark):
     chance, training = random.Random(0), {}
     for doc_id in range(160):
