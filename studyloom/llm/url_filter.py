@@ -8,9 +8,11 @@ blocked page cannot take a good site's aliases down by redirecting to it.
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyloom.llm.batches import ship_package
 from studyloom.llm.documents import one_per_id
 from studyloom.operators.graph import components
 from studyloom.runtime.joins import Measured, lookup, measure
@@ -25,9 +27,12 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _TRACKING = r"^(?:utm_\w+|fbclid|gclid)=|^$"
 _INERT_HTML = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
-_VALUE = r"""\s*=\s*["']?\s*([^"'\s>]+)"""
-_CANONICAL = r"""(?i)<link(?=[^<>]*\srel\s*=\s*["']?canonical\b)[^<>]*?\shref""" + _VALUE
-_REFRESH = r"""(?i)<meta(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)[^<>]*?\burl""" + _VALUE
+
+# Anyone can publish a page, so these never give back what they have matched, and take linear time.
+_GETS = r"""\s*+=\s*+["']?+"""
+_VALUE = rf"""{_GETS}\s*+([^"'\s>]++)"""
+_CANONICAL = rf"(?i)<link(?=[^<>]*?\srel{_GETS}canonical\b)[^<>]*?\shref{_VALUE}"
+_REFRESH = rf"(?i)<meta(?=[^<>]*?\shttp-equiv{_GETS}refresh\b)[^<>]*?(?<!\w)url{_VALUE}"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
@@ -56,7 +61,9 @@ def filter_urls(
 
     A URL that is null or lacks `://` has an empty host and path, and is allowed. Null HTML has no
     links. Rules without a host or a known action are ignored, and a null path is empty. Repeated
-    rules, links and cycles of links change nothing.
+    rules, links and cycles of links change nothing. A page takes time in proportion to its size,
+    however hostile its HTML. Pages without an id and other columns are ignored, pages that share an
+    id count once, by their greatest URL, and no pages give no rows.
     """
     pages = one_per_id(pages.select("page_id", "url", "html"), "page_id", "url")
     markup = pages.withColumn("html", F.regexp_replace("html", _INERT_HTML, ""))
@@ -107,18 +114,28 @@ def _address(url: Column) -> Column:
     return F.concat(F.lit("://"), F.nullif(_host(url), F.lit("")), place)
 
 
+def _without_dot_segments(paths: pa.Array) -> pa.Array:
+    """Follow `.` and `..`. A fold in SQL would copy the whole path again for each segment."""
+
+    def followed(path: str) -> str:
+        kept: list[str] = []
+        for segment in path.split("/"):
+            if segment == "..":
+                del kept[max(1, len(kept) - 1) :]
+            elif segment != ".":
+                kept.append(segment)
+        return "/".join(kept)
+
+    return pa.array([path and followed(path) for path in paths.to_pylist()], pa.string())
+
+
 def _resolve(base: Column, reference: Column) -> Column:
     """The URL that `reference` means on the page at `base`; null if it names no page."""
     site, path = F.concat(F.lit("://"), _host(base)), _part(base, 2)
     folder = F.regexp_extract(path, "(?s)^(.*)/", 1)
     relative = F.concat(folder, F.lit("/"), F.regexp_extract(reference, "^[^?#]*", 0))
-    segments = F.aggregate(
-        F.split(F.regexp_replace(relative, r"/\.\.?\z", "$0/"), "/"),
-        F.array().cast("array<string>"),
-        lambda kept, segment: F.when(segment == ".", kept)
-        .when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
-        .otherwise(F.array_append(kept, segment)),
-    )
+    closed = F.make_valid_utf8(F.regexp_replace(relative, r"/\.\.?\z", "$0/"))
+    followed = F.arrow_udf(_without_dot_segments, "string")(F.when(relative.contains("/."), closed))
     rest = F.regexp_extract(reference, "(?s)[?#].*", 0)
     return (
         F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), reference)
@@ -126,12 +143,13 @@ def _resolve(base: Column, reference: Column) -> Column:
         .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
         .when(reference.startswith("/"), F.concat(site, reference))
         .when(reference.startswith("?"), F.concat(site, path, reference))
-        .otherwise(F.concat(site, F.array_join(segments, "/"), rest))
+        .otherwise(F.concat(site, F.coalesce(followed, relative), rest))
     )
 
 
 def _alias_edges(nodes: DataFrame, links: DataFrame, mirrors: Sequence[str]) -> DataFrame:
     """Edges of `node` and `other`. Every address is on one, if only on a loop."""
+    ship_package(links.sparkSession)
     resolved = links.select("url", _resolve(F.col("url"), F.col("location")).alias("target"))
     stated = resolved.select(
         _address(F.col("url")).alias("node"), _address(F.col("target")).alias("other")

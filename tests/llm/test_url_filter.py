@@ -1,11 +1,14 @@
 """Rules, and how blocks spread to aliases. All sites are made up."""
 
+import random
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
 from studyloom.llm.queries import URL_RULES, url_verdicts
 from studyloom.llm.url_filter import filter_urls, rule_table
-from tests.llm.corpora import table, with_clashing_columns
+from tests.llm.corpora import smallest_connected, table, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
 
@@ -81,6 +84,51 @@ def test_blocks_reach_aliases_but_never_pass_an_explicit_allow(spark):
     ]
 
 
+def test_blocks_spread_as_through_union_find_over_cycles_a_hub_and_a_chain(spark):
+    chance, nodes = random.Random(3), range(600)
+    sites = [*chance.choices(["bad", "good", "plain"], [1, 1, 10], k=400), *["plain"] * 200]
+    sites[0], sites[400], sites[550] = "plain", "bad", "good"
+    urls = [f"http://{site}.test/{n}" for n, site in enumerate(sites)]
+    links = [(n, chance.randrange(60, 400)) for n in range(60, 400) if chance.random() < 0.6]
+    links += [(n, 0) for n in range(1, 60)] + [(n, n + 1) for n in range(400, 599)]
+    html = {a: chance.choice([canonical, refresh])(urls[b]) for a, b in links[::2]}
+    redirects = [(urls[a], urls[b]) for a, b in links[1::2] + [link[::-1] for link in links[::7]]]
+    passable = (link for link in links if "good" not in {sites[n] for n in link})
+    groups = smallest_connected(nodes, passable)
+
+    def verdict(n):
+        causes = [urls[m][7:] for m in nodes if groups[m] == groups[n] and sites[m] == "bad"]
+        alias = min(causes, default=None) if sites[n] == "plain" else None
+        return n, "block" if causes else "allow", alias
+
+    result = filter_urls(
+        table(spark, [(n, urls[n], html.get(n)) for n in nodes], PAGES),
+        rule_table(spark, [("block", "bad.test/"), ("allow", "good.test/")]),
+        table(spark, redirects, "url string, location string"),
+    )
+    expected = list(map(verdict, nodes))
+    assert sorted(result.select("page_id", "verdict", "blocked_alias").collect()) == expected
+    assert (expected[549][1], expected[551][1]) == ("block", "allow")
+
+
+def test_hostile_pages_of_a_megabyte_are_judged_in_seconds(spark):
+    size = 1 << 20
+    hostile = [
+        "<link rel=canonical href=" + " " * size + ">",
+        "<meta http-equiv=refresh url=" + " " * size + ">",
+        "<link rel" + " " * size + ">",
+        "<link" + " href rel = " * (size // 12) + ">",
+        "<link rel=canonical" * (size // 19),
+        "<!--<script" * (size // 11),
+        canonical("a/" * (size // 4) + "../" * (size // 4) + "7"),
+    ]
+    pages = [(n, f"http://site.test/{n}", html) for n, html in enumerate(hostile)]
+    rules, start = rule_table(spark, [("block", "site.test/7")]), time.monotonic()
+    result = sorted(filter_urls(table(spark, pages, PAGES), rules).collect())
+    assert [row.verdict for row in result] == ["allow"] * 6 + ["block"]
+    assert time.monotonic() - start < 120
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "http://a.test/b", "")]])
 def test_without_pages_or_rules_nothing_is_blocked(spark, rows):
     result = filter_urls(table(spark, rows, PAGES), rule_table(spark, [])).collect()
