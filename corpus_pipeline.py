@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents with the columns they were given. In every stage, rows without a
-`doc_id` are left out, rows that share one count once, and no documents give no rows.
+All but the last return documents with the columns they were given, whatever those are called. In
+every stage, rows without a `doc_id` are left out, rows that share one count once, by their greatest
+text, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,31 +15,51 @@ from studyloom.llm.language_id import fit_languages, identify_languages
 from studyloom.llm.packing import pack_best_fit
 from studyloom.llm.secret_scan import redact_secrets
 from studyloom.llm.simhash import drop_near_duplicates
-from studyloom.runtime.lineage import pin_as_table
+from studyloom.runtime.lineage import Scratch, pin_as_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are far from every language in `lang`."""
+    """Drop texts that are null, empty, have no letter, or are far from every language in `lang`.
+
+    A null `lang` teaches nothing, but its text is judged. Equal texts share their fate. A very long
+    text takes some fifty times its size in its task. Odd rows and columns: see the module.
+    """
     return without(docs, identify_languages(docs, fit_languages(docs)).where("rejected"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the smallest id. Texts without words are one group."""
+    """Of each group of near duplicates or equal texts, keep the smallest id.
+
+    Null and empty texts and others without words are one group. A very long text is fingerprinted
+    whole, in some tens of times its size. Odd rows and columns: see the module.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the table `benchmark`. Null and empty ones stay."""
+    """Drop documents that contain an item of the table `benchmark`; an empty table drops none.
+
+    Null and empty texts stay, and equal ones share their fate. A very long text is searched whole,
+    in about eighty times its size. Odd rows and columns: see the module.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked. Null and empty texts stay as they are."""
+    """Keep every document, with its credentials masked and `n_chars` following the new text.
+
+    Null and empty texts stay as they are, and findings that overlap get one mask. A very long text
+    is searched whole, in a few times its size. Odd rows and columns: see the module.
+    """
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place. A null text is just the end id."""
+    """One row per piece, with its token ids and its place, and none of the input's other columns.
+
+    A null or empty text is just the end id, a very long one is encoded whole and cut into pieces,
+    and equally long pieces are placed in the order of their ids. Odd rows: see the module.
+    """
     packed = pack_best_fit(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
 
@@ -53,8 +74,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, writing each result as Parquet for the next."""
+    """Apply the stages to the table `documents`, writing each result as Parquet for the next.
+
+    Once a result is written, the one before it and the stage's own tables are deleted. No unmasked
+    copy of the corpus outlasts a finished run.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = pin_as_table(stage(spark, docs, sf_dir))
+    with Scratch(spark) as scratch:
+        for _, stage in STAGES:
+            docs = pin_as_table(stage(spark, docs, sf_dir))
+            scratch.keep_only(docs)
     return docs
