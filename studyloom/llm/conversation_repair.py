@@ -169,7 +169,8 @@ def _gather(rows: DataFrame, *segment: Column) -> DataFrame:
     )
     skipped = F.try_subtract("turn", "previous.turn") - 1
     follows = F.concat(_initial("previous.role"), "initial").isin(*_LEGAL_INITIALS)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "initial", "fault", "role", "text")))
+    row = F.struct("position", "initial", "fault", "role", "text")
+    in_order = F.sort_array(F.collect_list(row))
     kinds = {"blank": E.BLANK, "duplicate": E.DUPLICATE, "truncated": E.TRUNCATED}
     return (
         rows.withColumns({"fault": fault, "initial": _initial("role")})
@@ -214,7 +215,7 @@ def _edited(segments: DataFrame, costs: Costs) -> DataFrame:
 
 
 def _passages(segments: DataFrame, costs: Costs) -> DataFrame:
-    """The `_PASSAGES` of each segment. No audit begins with another, so ranks can stand for them."""
+    """The `_PASSAGES` of each segment. No audit begins with another, so ranks stand for them."""
 
     def of_segment(row: dict) -> list[tuple[int, int, int]]:
         found = [

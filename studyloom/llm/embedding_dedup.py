@@ -74,7 +74,8 @@ def near_duplicate_vectors(
     smallest id that links reach) and `kept` (whether that is its own).
 
     Equal vectors are always linked, and are searched once. A row links with nothing if its label
-    or vector is null, or the vector is empty, zero, or holds null, NaN or infinity.
+    or vector is null, or the vector is empty, zero, or holds null, NaN or infinity. Rows without
+    an id and other columns are ignored, rows that share an id count once, and no rows give no rows.
     """
     search = search or Search()
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")

@@ -21,7 +21,7 @@ from studyloom.llm.batches import Columns, map_texts
 from studyloom.llm.documents import texts
 from studyloom.llm.ranges import with_total_before
 from studyloom.runtime.joins import stacked
-from studyloom.runtime.lineage import pin_as_table
+from studyloom.runtime.lineage import Scratch, pin_as_table
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -33,6 +33,8 @@ def cut_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
     as little-endian unsigned 32-bit integers. A null or empty text is one piece of just `end_id`.
+    Rows without an id and other columns are ignored, rows that share an id count once, and no rows
+    give no rows. A very long text takes some tens of times its size in its task.
     """
     encoder = tokens.share_encoder(docs.sparkSession, tokenizer_path, end_id)
     width = tokens.ID_TYPE.itemsize
@@ -56,7 +58,7 @@ def pack_best_fit(
     No sequence holds more than `capacity`, and offsets run without gaps from 0. Equal lengths are
     ranked by `key`, so the packing does not depend on partitioning. A piece whose length is null or
     outside 1 to `capacity` stays unplaced, with null in both columns. Input columns of those two
-    names are replaced, and all others are kept.
+    names are replaced, and all others are kept. No pieces give no rows.
     """
     pieces = pin_as_table(pieces.drop("sequence_id", "offset"))
     keyed = pieces.select(F.struct(*key).alias("piece"), F.struct("*").alias("row"))
@@ -65,13 +67,13 @@ def pack_best_fit(
         "piece", nothing.alias("sequence_id"), F.col("row.length").cast("long").alias("size")
     ).where(F.col("size").between(1, capacity))
     placed, n_sequences = [waiting.withColumn("offset", nothing).limit(0)], 0
+    spark, is_placed = pieces.sparkSession, F.col("offset").isNotNull()
     while step := _plan_step(waiting, capacity):
-        opened = pieces.sparkSession.range(
-            n_sequences, n_sequences + step.n_new
-        ).toDF("sequence_id")
+        opened = spark.range(n_sequences, n_sequences + step.n_new).toDF("sequence_id")
         waiting = stacked(waiting, opened.withColumn("size", F.lit(capacity)))
-        outcome = pin_as_table(_fill_gaps(_match(_offer_slots(waiting, step)), capacity))
-        is_placed = F.col("offset").isNotNull()
+        with Scratch(spark) as scratch:
+            outcome = pin_as_table(_fill_gaps(_match(_offer_slots(waiting, step)), capacity))
+            scratch.keep_only(outcome)
         placed.append(outcome.where(is_placed))
         waiting = outcome.where(~is_placed).drop("offset")
         n_sequences += step.n_new

@@ -57,13 +57,14 @@ windows AS (
         PARTITION BY doc_id ORDER BY place
         ROWS BETWEEN CURRENT ROW AND {WINDOW_WORDS - 1} FOLLOWING)),
 judged AS (
-    SELECT *, is_whole AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats FROM windows),
+    SELECT *, is_whole AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
+    FROM windows),
 covered AS (
     SELECT *, bool_or(repeats) OVER (
         PARTITION BY doc_id ORDER BY place ROWS {WINDOW_WORDS - 1} PRECEDING) AS removed
     FROM judged)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(concat(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed))) AS kept_sha256
 FROM (SELECT doc_id FROM split) LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
@@ -191,7 +192,7 @@ def window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """How each document's tokens in two vocabularies group and link, and how usual the links are."""
+    """How each document's tokens in two vocabularies group and link, and how usual that is."""
     pair = TokenizerPair(*(vocabulary_path(tokenizer_dir, name) for name in ALIGNED_VOCABULARIES))
     aligned = align_tokens(read_table(spark, data_dir, "documents"), pair)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")

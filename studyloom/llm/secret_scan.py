@@ -88,7 +88,8 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     `reach` code points lie between the two. Returns one row per strong or complemented part:
     `doc_id`, `kind`, `role`, `start` and exclusive `end` in code points, `strong`, and `linked_to`,
     the sorted kinds that complement it. Parts of different kinds may overlap or coincide. A null
-    or empty text has none.
+    or empty text has none, and a very long one takes a few times its size. Rows without an id and
+    other columns are ignored, rows that share an id count once, and no rows give no rows.
     """
     parts = pin_as_table(_parts(texts(docs)))
     width = max(1, reach)

@@ -46,6 +46,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     Words are split at ASCII white space, with A-Z lower-cased. A bit is set if it is in the XXH64
     of over half the shingles, repeats included; a tie leaves it clear. A text with fewer words than
     a shingle is one shingle, and a null text or one without words has the fingerprint zero.
+    Rows without an id and other columns are ignored, rows that share an id count once, and no rows
+    give no rows. A very long text takes some tens of times its size in its task.
     """
 
     def compute(batch: pa.RecordBatch) -> Columns:
@@ -58,7 +60,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, page_size: int = 1 << 14
 ) -> DataFrame:
-    """`doc_id`, `fingerprint` and `component_id` for every document; see `group_fingerprints`."""
+    """`doc_id`, `fingerprint` and `component_id` for every document.
+
+    `fingerprints` says what becomes of odd rows, and `group_fingerprints` how they are linked.
+    """
     return group_fingerprints(fingerprints(docs, shingle_words), max_distance, page_size)
 
 

@@ -64,9 +64,10 @@ def remove_repeated_windows(
     if window < 1:
         raise ValueError("window must be at least one word.")
     spark, docs = docs.sparkSession, texts(docs)
-    n_bytes, n_tasks = docs.agg(F.sum(F.octet_length("text"))).first()[0], settings.parallelism(spark)
-    sketch = sketch or Sketch.sized_for((n_bytes or 0) // _BYTES_PER_WORD, n_tasks)
-    n_partitions = max(n_tasks, (n_bytes or 0) // partition_bytes + 1)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_tasks = settings.parallelism(spark)
+    sketch = sketch or Sketch.sized_for(n_bytes // _BYTES_PER_WORD, n_tasks)
+    n_partitions = max(n_tasks, n_bytes // partition_bytes + 1)
     with releasing_shuffles(spark):
         excerpts = measure(_suspect_excerpts(docs, window, sketch, n_partitions), pin_as_table)
         marked = join_by_id(docs, _pages(_repeats(excerpts, window)), "left")

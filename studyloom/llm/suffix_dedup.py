@@ -48,8 +48,10 @@ def remove_repeats(
     `doc_id`, `n_bytes`, `spans` (the maximal removed runs by `start` and exclusive `end`) and
     `kept`, the other bytes, which may begin or end inside a character.
 
-    A null text is empty, and a text shorter than `window` stays whole. `gram`, the anchors' length,
-    and `bucket_bytes`, the size from which a bucket is split, affect only the cost.
+    A null text is empty, a text shorter than `window` stays whole, and a very long one is searched
+    in blocks. Rows without an id and other columns are ignored, rows that share an id count once,
+    and no rows give no rows. `gram`, the anchors' length, and `bucket_bytes`, the size from which a
+    bucket is split, affect only the cost.
     """
     if not 2 <= window <= MAX_BLOCK_BYTES // 4 or gram < 1:
         raise ValueError(f"window must be 2 to {MAX_BLOCK_BYTES // 4} bytes, and gram positive.")

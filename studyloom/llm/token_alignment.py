@@ -143,7 +143,7 @@ def _cut_near_middle(
 
 
 class _Tokens:
-    """One vocabulary's tokens of some texts, end to end, and the `bounds` of the texts among them."""
+    """One vocabulary's tokens of some texts, end to end, and the `bounds` of those texts."""
 
     def __init__(self, vocabulary: Vocabulary, lists: pa.ListArray):
         if len(vocabulary.lengths) > 1 << ID_BITS:

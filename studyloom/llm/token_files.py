@@ -36,6 +36,7 @@ def write_token_files(
 
     Returns the manifest. A null or empty text is just `end_id`, a long one spans chunks, and an
     empty table gives a manifest without shards. A folder that already has a manifest is refused.
+    Rows without an id and other columns are ignored, and rows that share an id count once.
     """
     spark = docs.sparkSession
     out = storage.qualified(spark, out)

@@ -63,7 +63,8 @@ class _ByteLevel(Vocabulary):
         for number, token in added.items():
             spellings[number] = token.content.encode()
         plain = tokenizer.normalizer is None and all(token.special for token in added.values())
-        super().__init__(spellings, plain and isinstance(splitter, ByteLevel) and splitter.use_regex)
+        by_words = isinstance(splitter, ByteLevel) and splitter.use_regex
+        super().__init__(spellings, plain and by_words)
 
     def _ask(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -63,7 +63,8 @@ def plain_report(rows, costs=Costs()):
         for _ in range(2):
             best = extend(inserts, "", best.items())
         for role, text in said[n : n + 1]:
-            tests = (not text.strip(SPACE), said[n] in said[:n], text.rstrip(SPACE)[-1:] not in ".!?")
+            last = text.rstrip(SPACE)[-1:]
+            tests = (not last, said[n] in said[:n], last not in ".!?")
             faults.append((E.BLANK, E.DUPLICATE, E.TRUNCATED, E.SOUND)[(*tests, True).index(True)])
             best = extend(list(choices(role, faults[-1], costs)), text)
     cost, audit, lines = min(best["^"], best["a"])

@@ -1,13 +1,14 @@
 """Bulk best fit against the sequential algorithm, and documents through packing and back."""
 
 import random
+import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 
 import pytest
 
 from studyloom.llm.packing import assemble_sequences, cut_pieces, pack_best_fit
-from studyloom.llm.queries import END_ID, vocabulary_path
+from studyloom.llm.queries import END_ID, packed_pieces, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, documents, plain_ids, prose, table, with_clashing_columns
 from tests.support import session_settings
 
@@ -76,6 +77,18 @@ def test_documents_come_back_whole_from_the_sequences(spark):
     assert n_valid_sequences(rows, 64) == len(sequences)
 
 
+def test_the_query_packs_every_piece_of_the_sample(spark, sample_dir, sample_texts):
+    expected = []
+    for doc_id, text in sorted(sample_texts.items()):
+        ids = plain_ids(text)
+        pieces = enumerate(ids[start : start + 4 * 4096] for start in range(0, len(ids), 4 * 4096))
+        expected += [(doc_id, n, 4096 * n, len(own) // 4, zlib.crc32(own)) for n, own in pieces]
+    rows = sorted(packed_pieces(spark, sample_dir).collect())
+    assert [row[:5] for row in rows] == expected
+    one_by_one = n_sequences_one_by_one([row.length for row in rows], 4096)
+    assert n_valid_sequences(rows, 4096) <= 1.01 * one_by_one
+
+
 def test_no_documents_give_no_pieces(spark):
     pieces = cut_pieces(documents(spark, {}), vocabulary_path(), 64, END_ID)
     assert pack_best_fit(pieces, 64).select("sequence_id", "offset").collect() == []

@@ -5,7 +5,9 @@ import zlib
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import plain_ids, prose, table, with_clashing_columns
+from studyloom.runtime.lineage import shared_folder
+from studyloom.runtime.storage import folder_names
+from tests.llm.corpora import ODD_ROWS, plain_ids, prose, table, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(999, 25)
@@ -31,11 +33,32 @@ def corpus(spark, tmp_path_factory):
 
 def test_only_clean_and_masked_documents_are_packed(spark, corpus):
     folder, expected = corpus
-    packed = {}
+    packed, before = {}, set(folder_names(shared_folder(spark)))
     for row in sorted(corpus_pipeline.run(spark, folder).collect()):
         assert row.ids_crc32 == zlib.crc32(row.ids) and row.offset + row.length <= 4096
         packed[row.doc_id] = packed.get(row.doc_id, b"") + row.ids
     assert packed == {doc_id: plain_ids(text) for doc_id, text in expected.items()}
+    assert len(set(folder_names(shared_folder(spark))) - before) == 1
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_meets_odd_rows(spark, corpus, name, stage):
+    ordinary = [(1, prose(1, 60_000)), (2, prose(2, 80)), (3, prose(2, 80))]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in ordinary + ODD_ROWS]
+    docs = with_clashing_columns(table(spark, rows, DOCUMENTS))
+    dropped = {"language_id": {901, 902}, "simhash_near_dedup": {3, 902}}.get(name, set())
+    expected = {doc_id: text for doc_id, text, *_ in rows if doc_id not in {None, *dropped}}
+    result = stage(spark, docs, corpus[0])
+    if name == corpus_pipeline.STAGES[-1][0]:
+        packed = dict.fromkeys(expected, b"")
+        for row in sorted(result.collect()):
+            packed[row.doc_id] += row.ids
+        assert packed == {doc_id: plain_ids(text or "") for doc_id, text in expected.items()}
+    else:
+        assert result.dtypes == docs.dtypes
+        assert sorted(result.select("doc_id", "text", "size").collect()) == [
+            (*document, "x") for document in expected.items()
+        ]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -7,6 +7,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from studyloom.llm.queries import secret_findings
 from studyloom.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -88,6 +90,35 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("reach", [1, 30, 200])
+def test_linking_equals_trying_all_pairs_of_parts(spark, reach):
+    stock = {
+        "assign": (True, "token=", "made-up"),
+        "access": (False, "", ACCESS_ID),
+        "account": (False, "user=", "alice"),
+        "passcode": (True, "pwd=", "hunter9"),
+        "opaque": (True, "", OPAQUE),
+        "endpoint": (False, "", "https://db.invalid/" + "x." * 60),
+    }
+    chance, texts, parts = random.Random(reach), dict.fromkeys(range(80), ""), []
+    for doc_id in texts:
+        for kind in chance.choices(list(stock), k=doc_id % 10):
+            (is_secret, key, value), scope = stock[kind], texts[doc_id].count("\n\n")
+            start = len(texts[doc_id]) + len(key)
+            parts.append(((doc_id, scope), kind, is_secret, start, start + len(value)))
+            gaps = ["\n\n", " ", " " * reach, " " * (reach + 1), " é" * chance.randrange(60) + " "]
+            texts[doc_id] += key + value + chance.choice(gaps)
+    expected = []
+    for place, kind, is_secret, start, end in parts:
+        near = (p for p in parts if p[0] == place and max(p[3] - end, start - p[4]) <= reach)
+        linked = sorted({p[1] for p in near if p[2] != is_secret})
+        if linked or kind in STRONG:
+            expected.append((place[0], start, end, kind, linked))
+    found = find_secrets(documents(spark, texts), reach)
+    assert sorted(found.select("doc_id", "start", "end", "kind", "linked_to").collect()) == expected
+    assert len(parts) / 3 < len(expected) < len(parts)
+
+
 def test_masking_covers_overlapping_findings_and_leaves_the_rest(spark):
     texts = {
         1: f'\ufeff😀 token = "{"ab12" * 10}" é {ACCESS_ID}\ufeff!',

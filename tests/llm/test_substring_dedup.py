@@ -59,7 +59,8 @@ def test_a_saturated_sketch_changes_nothing(spark):
 
 
 def test_a_passage_in_every_document_is_spread(spark, tight_limits):
-    texts = {n: f"{prose(n, 20)} {prose(-1, 6 + 20 * (n % 2))} {prose(n + 99, 9)}" for n in range(60)}
+    common = prose(-1, 6), prose(-1, 26)
+    texts = {n: f"{prose(n, 20)} {common[n % 2]} {prose(n + 99, 9)}" for n in range(60)}
     assert removal(documents(spark, texts), 13) == plain_removal(texts, 13)
 
 
