@@ -12,7 +12,7 @@ thousands of places at once, and then as a whole. No step can lose a match.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
@@ -20,12 +20,11 @@ import numpy as np
 from studyloom.llm import letters
 from studyloom.llm.batches import changes, stretches
 from studyloom.llm.edit_distance import LANE_BITS, best_match, least_distances
+from studyloom.llm.hashing import BASE, Hashes
 
 # How much text is worked on at once.
 CHUNK_CHARS = 512 << 10
 
-_BASE = 0x9E3779B97F4A7C15
-
 # More characters of a piece than these would not make a hit any rarer.
 _HASHED_CHARS = 16
 
@@ -62,31 +61,8 @@ class Normalised:
         return int(self._sources[position] - self._origins[row])
 
 
-@lru_cache(maxsize=1)
-def _powers(n_powers: int) -> list[np.ndarray]:
-    bases = _BASE, pow(_BASE, -1, 1 << 64)
-    return [np.cumprod(np.full(n_powers, base, np.uint64)) for base in bases]
-
-
-class _Hashes:
-    """Polynomial hashes of any stretch of some codes, from one running sum."""
-
-    def __init__(self, codes: np.ndarray):
-        # The padding lets a probe look past the end.
-        codes = np.pad(codes, (1, 2 * _HASHED_CHARS))
-        rising, falling = _powers(max(len(codes), 2 * CHUNK_CHARS))
-        self._sums, self._falling = np.cumsum(codes * rising[: len(codes)]), falling
-
-    def at(self, starts: np.ndarray, n_chars: np.ndarray | int) -> np.ndarray:
-        return (self._sums[starts + n_chars] - self._sums[starts]) * self._falling[starts]
-
-    def everywhere(self, n_chars: int) -> np.ndarray:
-        n_starts = max(0, len(self._sums) - 2 * _HASHED_CHARS - n_chars)
-        return (self._sums[n_chars:][:n_starts] - self._sums[:n_starts]) * self._falling[:n_starts]
-
-
 def _key(pieces: np.ndarray, halves: np.ndarray, is_second: bool) -> np.ndarray:
-    return ((pieces ^ pieces >> 31) + is_second) * np.uint64(_BASE) + halves
+    return ((pieces ^ pieces >> 31) + is_second) * np.uint64(BASE) + halves
 
 
 class _Filter:
@@ -133,7 +109,7 @@ class PieceIndex:
     def _tables(self, some: slice) -> tuple[np.ndarray, ...]:
         """For some patterns: pieces, keys, the pattern and offset of each key, and lane masks."""
         codes = np.frombuffer("".join(self._patterns[some]).encode("utf-32-le"), "<u4")
-        hashes, lengths = _Hashes(codes), self._lengths[some]
+        hashes, lengths = Hashes(codes), self._lengths[some]
         patterns, numbers = _members(self._budgets[some] + 1)
         sizes = self._piece_chars[some][patterns]
         width, offsets = np.minimum(sizes, _HASHED_CHARS), (numbers + 1) * sizes
@@ -177,7 +153,7 @@ class PieceIndex:
         longest, classes = self._lengths.max(), (docs.codes % _N_CLASSES).astype(np.uint8)
         shape = len(self._patterns), len(docs.ends), len(docs.codes) + longest + 1
         places = np.empty(0, np.int64)
-        for patterns, ends, offsets in self._hits(_Hashes(docs.codes)):
+        for patterns, ends, offsets in self._hits(Hashes(docs.codes, _HASHED_CHARS + 1)):
             rows = np.searchsorted(docs.starts, ends) - 1
             found = np.sort(np.ravel_multi_index((patterns, rows, ends - offsets + longest), shape))
             found = found[changes(found)]
@@ -190,7 +166,7 @@ class PieceIndex:
         opens = changes(patterns) | changes(rows) | (low > np.roll(high, 1))
         return patterns[opens], rows[opens], low[opens], high[np.roll(opens, -1)]
 
-    def _hits(self, hashes: _Hashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _hits(self, hashes: Hashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Patterns, and where a piece of theirs ends in the text and where in the pattern."""
         ends, keys = [], []
         for width in self._widths:
