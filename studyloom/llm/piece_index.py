@@ -109,7 +109,7 @@ class PieceIndex:
     def _tables(self, some: slice) -> tuple[np.ndarray, ...]:
         """For some patterns: pieces, keys, the pattern and offset of each key, and lane masks."""
         codes = np.frombuffer("".join(self._patterns[some]).encode("utf-32-le"), "<u4")
-        hashes, lengths = Hashes(codes), self._lengths[some]
+        hashes, lengths = Hashes(codes, _HASHED_CHARS), self._lengths[some]
         patterns, numbers = _members(self._budgets[some] + 1)
         sizes = self._piece_chars[some][patterns]
         width, offsets = np.minimum(sizes, _HASHED_CHARS), (numbers + 1) * sizes
