@@ -453,6 +453,25 @@ genomic_text AS (
            kind
     FROM genomic_cells JOIN kind_names USING (kind)
 ),
+published_tables AS (
+    SELECT *, kind IN ('cna', 'ascna') AS is_matrix, line_no > header_no AS is_row,
+           cells[list_position(header, CASE kind
+               WHEN 'sample' THEN 'SAMPLE_ID' WHEN 'patient' THEN 'PATIENT_ID'
+               WHEN 'sv' THEN 'Sample_Id' WHEN 'seg' THEN 'ID' ELSE 'Tumor_Sample_Barcode' END)]
+               AS owner
+    FROM (
+        SELECT *, if(kind IN ('sample', 'patient'), 5, 1) AS header_no,
+               nth_value(cells, header_no) OVER (PARTITION BY study_id, kind ORDER BY line_no)
+                   AS header
+        FROM (
+            SELECT *, regexp_extract_all(line || chr(9), '("(?:[^"]|"")*"|[^\t]*)\t', 1) AS written,
+                   [if(starts_with(c, '"'), replace(c[2:-2], '""', '"'), c) FOR c IN written]
+                       AS cells
+            FROM (SELECT * FROM genomic_text UNION ALL SELECT * FROM clinical_text)
+            SEMI JOIN accepted USING (study_id)
+        )
+    )
+),
 descriptor_files AS (
     SELECT study_id, 'meta_study.txt' AS file_name, [
         'cancer_study_identifier: ' || study_id, 'description: ' || description, 'name: ' || name,
