@@ -8,7 +8,7 @@ from studyloom.functions.cells import count_cells, is_content
 from studyloom.functions.text import joined_values
 from studyloom.operators import attributes, clinical, descriptors, manifest, matrices, records
 from studyloom.runtime.lineage import output_folder, pin
-from studyloom.sinks.stored_table import store
+from studyloom.sinks.stored_table import StoredTable, store
 from studyloom.sources import folders
 from studyloom.sources.table_files import FILE
 from studyloom.sources.tables import Data, Tables
@@ -25,7 +25,8 @@ def ingest_folders(
     """
     out = output_folder(spark, out)
     files = folders.list_files(folders.numbered_projects(spark, root))
-    return store(scan_lines(files.drop("modified_at"), windows_text=windows_text), f"{out}/lines")
+    scans = scan_lines(files.drop("modified_at"), windows_text=windows_text)
+    return StoredTable(spark, f"{out}/lines").write(scans).read()
 
 
 def scan_manifest(spark: SparkSession, data: Data) -> DataFrame:
