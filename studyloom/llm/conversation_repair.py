@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from studyloom.llm import edit_search as E
 from studyloom.llm.batches import Batches, Columns, map_batches, ship_package
 from studyloom.llm.edit_search import Costs, cheapest_script
-from studyloom.runtime.joins import Measured, lookup, measure
-from studyloom.runtime.lineage import pin_as_table
+from studyloom.runtime.joins import Measured, lookup, measure, stacked
+from studyloom.runtime.lineage import Scratch, pin_as_table
 from studyloom.runtime.ordering import with_preceding
-from studyloom.runtime.skew import key_weights
+from studyloom.runtime.skew import key_weights, spread
 
 COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 
@@ -30,6 +30,7 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _CLOSING_MARKS = (".", "!", "?")
 _LEGAL_INITIALS = ("su", "ua", "au")
 _ROW_ORDER = ("turn", "role", "text")
+_COPIES_AT_ONCE = 1 << 16
 _SCRIPT = "struct<cost: long, audit: string, turns: array<struct<row: int, role: string>>>"
 
 # The best passage through a stretch of rows for each pair of states, in the order of their audits.
@@ -40,7 +41,7 @@ _Route = tuple[int, tuple[int, ...], tuple[int, ...]]
 
 
 def repair_conversations(
-    rows: DataFrame, costs: Costs = Costs(), segment_rows: int = 256
+    rows: DataFrame, costs: Costs = Costs(), segment_rows: int = 32
 ) -> DataFrame:
     """Edit `rows` of `conv_id`, `turn`, `role` and `text` until the role initials fit `(s?(ua)+)?`.
 
@@ -52,7 +53,7 @@ def repair_conversations(
     the repaired `turns` of `role` and `text`, the edits' initials in `audit`, and counts that add
     up over the segments: `gaps` (skipped turn numbers), the three faults, `illegal` (neighbours
     whose roles cannot follow each other) and `cost`. Of equally cheap repairs, the audit that sorts
-    first wins. `segment_rows` changes no edit.
+    first wins. `segment_rows` changes no edit; a segment's search grows with its square.
 
     A null turn comes first, and rows of one turn are ordered by role and text. A null role is
     illegal and a null text blank. A repeated row is a duplicate. Rows without a `conv_id` and other
@@ -75,7 +76,9 @@ def repair_conversations(
         lookup(rows, long, ["conv_id"], spread_by=_ROW_ORDER, how=how, weights=weights)
         for how in ("left_anti", "inner")
     )
-    segments = pin_as_table(_in_segments(of_long, weights(), segment_rows))
+    with Scratch(rows.sparkSession) as scratch:
+        segments = pin_as_table(_in_segments(of_long, weights(), segment_rows))
+        scratch.keep_only(segments)
     ends = _best_ends(_passages(segments, costs), segment_rows)
     routed = segments.join(ends.hint("merge"), ["conv_id", "segment"])
     return _edited(_whole(of_short).unionByName(routed), costs)
@@ -123,14 +126,14 @@ def _whole(rows: DataFrame) -> DataFrame:
 
 def _in_segments(rows: DataFrame, weights: DataFrame, segment_rows: int) -> DataFrame:
     """Long conversations in segments. Neither one of them nor a much repeated row fills a task."""
-    # Rows that `tie` tells apart are equal, so it does not matter which of them comes first.
     numbered = with_preceding(
-        rows.withColumn("tie", F.monotonically_increasing_id()),
+        rows,
         ["conv_id"],
-        [*_ROW_ORDER, "tie"],
-        sums={"position": F.lit(1)},
+        _ROW_ORDER,
+        sums={"position": F.col("n_equal")},
         maxima={"previous": F.struct("turn", "role")},
         weights=weights,
+        prepare=lambda some: some.groupBy(*rows.columns).agg(F.count("*").alias("n_equal")),
     )
     content = F.concat_ws(":", F.length("role"), "role", "text")
     numbered = pin_as_table(numbered.withColumn("content", F.unhex(F.sha2(content, 256))))
@@ -148,12 +151,24 @@ def _in_segments(rows: DataFrame, weights: DataFrame, segment_rows: int) -> Data
         weights=lambda: key_weights(repeats.frame, said, "n_times"),
     )
     return _gather(
-        marked,
+        stacked(marked, _further_copies(numbered)),
         F.expr(f"position div {segment_rows}").alias("segment"),
         F.expr(f"(n_rows - 1) div {segment_rows} + 1").alias("n_segments"),
     )
 
 
+def _further_copies(numbered: DataFrame) -> DataFrame:
+    """The rows that were counted together with an equal one before them, at their own positions."""
+    batches = F.expr(f"explode(sequence(1, n_equal - 1, {_COPIES_AT_ONCE}))")
+    copies = F.expr(f"explode(sequence(batch, least(batch + {_COPIES_AT_ONCE}, n_equal) - 1))")
+    repeated = numbered.where("n_equal > 1").withColumn("batch", batches)
+    repeated = spread(repeated, "conv_id", "position", "batch").withColumn("copy", copies)
+    placed = repeated.withColumnRenamed("position", "first_position")
+    return placed.withColumns(
+        {"position": F.expr("first_position + copy"), "previous": F.struct("turn", "role")}
+    )
+
+
 def _initial(role: str) -> Column:
     return F.rpad(F.make_valid_utf8(role), 1, " ")
 
@@ -231,7 +246,7 @@ def _passages(segments: DataFrame, costs: Costs) -> DataFrame:
             yield batch["conv_id"], batch["segment"], list(map(of_segment, batch.to_pylist()))
 
     shapes = segments.select("conv_id", "segment", "n_segments", "initials", "faults")
-    return map_batches(shapes, search, _PASSAGES)
+    return map_batches(spread(shapes, "conv_id", "segment"), search, _PASSAGES)
 
 
 def _routes(stretches: list[list[dict]], entry: int) -> dict[int, _Route]:

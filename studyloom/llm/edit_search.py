@@ -61,7 +61,7 @@ def cheapest_script(
     A goal other than `FINISHED` is for a stretch that more rows follow, so nothing is inserted
     after its last row. Gives None if the goal cannot be reached.
     """
-    search = _Search(initials, faults, costs, goal)
+    search = _search_for(initials, faults, costs, goal)
     while (bound := search.least[0][entry]) < inf:
         if (path := search.first_path(entry, bound)) is not None:
             turns = (
@@ -122,3 +122,7 @@ class _Search:
                 if self._initials[n_used] == ROLES[speaker][0]:
                     yield KEEP, surcharge, n_used + 1, speaker
             yield REROLE, costs.rerole + surcharge, n_used + 1, due
+
+
+# What has failed on the way to a goal fails from every entry, so those searches share one table.
+_search_for = lru_cache(maxsize=len(STATES))(_Search)

@@ -7,6 +7,7 @@ from itertools import pairwise, product
 
 import pytest
 
+from studyloom.llm import conversation_repair
 from studyloom.llm import edit_search as E
 from studyloom.llm.conversation_repair import repair_conversations, repair_report
 from studyloom.llm.edit_search import Costs, cheapest_script
@@ -138,7 +139,8 @@ def test_segments_change_no_edit(spark, costs, segment_rows):
     assert_repaired(spark, conversations, costs, segment_rows=segment_rows)
 
 
-def test_a_hot_conversation_with_a_hot_row_is_split(spark, tight_limits):
+def test_a_hot_conversation_with_a_hot_row_is_split(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(conversation_repair, "_COPIES_AT_ONCE", 7)
     conversations = {n: chatter(n, 2 + n % 5) for n in range(30)}
     conversations[-1] = chatter(99, 150) + [(40, "user", "Once more.")] * 80
     assert_repaired(spark, conversations, segment_rows=16)
