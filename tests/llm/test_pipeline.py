@@ -3,8 +3,10 @@
 import zlib
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
+from studyloom.llm import batches
 from studyloom.runtime.lineage import shared_folder
 from studyloom.runtime.storage import folder_names
 from tests.llm.corpora import ODD_ROWS, plain_ids, prose, table, with_clashing_columns
@@ -31,6 +33,20 @@ def corpus(spark, tmp_path_factory):
     return str(folder), clean | {30: f"{prose(30, 90)} token=[REDACTED] end"}
 
 
+@pytest.fixture
+def failing_tasks(monkeypatch):
+    """Have each task that maps texts fail once, after it has done its work."""
+    reliable = batches.text_batches
+
+    def unreliable(*arguments):
+        yield from reliable(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    monkeypatch.setattr(batches, "text_batches", unreliable)
+
+
+@pytest.mark.usefixtures("failing_tasks")
 def test_only_clean_and_masked_documents_are_packed(spark, corpus):
     folder, expected = corpus
     packed, before = {}, set(folder_names(shared_folder(spark)))
