@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from studyloom.llm.batches import Columns, changes, map_groups
 
 # One shard of one partition's sketch, and those of its addresses that proved frequent.
-PARTS = "partition long, shard long, addresses binary, counts binary"
-_ANSWERS = "partition long, shard long, addresses binary"
+PARTS = "partition int, shard int, addresses binary, counts binary"
+_ANSWERS = "partition int, shard int, addresses binary"
 
 _N_ROWS, _SLOT_BITS = 3, 4
 _ADDRESS, _COUNT = np.dtype("<u4"), np.dtype("u1")
@@ -53,7 +53,7 @@ class Sketch:
         firsts = np.flatnonzero(changes(places >> 32))
         columns = places.astype(_ADDRESS), np.minimum(counts, 255).astype(_COUNT)
         packed = ([part.tobytes() for part in np.split(each, firsts)[1:]] for each in columns)
-        return [partition] * len(firsts), (places[firsts] >> 32).astype(np.int64), *packed
+        return [partition] * len(firsts), (places[firsts] >> 32).astype(np.int32), *packed
 
     def estimates(self, addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Add up the entries of one shard, row by row, and give each entry's estimate."""
@@ -80,14 +80,17 @@ class Sketch:
             answers = np.split(addresses[chosen], np.searchsorted(chosen, np.cumsum(sizes)[:-1]))
             return shard["partition"], shard["shard"], [each.tobytes() for each in answers]
 
-        return map_groups(parts.repartition(self.n_shards, "shard"), ["shard"], merge, _ANSWERS)
+        return map_groups(parts.repartitionById(self.n_shards, "shard"), ["shard"], merge, _ANSWERS)
 
     def among(self, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Which items lie at one of the `places` that `repeated_places` gave."""
         if not len(places):
             return np.zeros(len(hashes), bool)
-        own = self.locate(hashes)
-        return places.take(np.searchsorted(places, own), mode="clip") == own
+        own, found = self.locate(hashes), np.empty(len(hashes), bool)
+        # Searching in ascending order spares most cache misses.
+        own = own[order := np.argsort(own)]
+        found[order] = places.take(np.searchsorted(places, own), mode="clip") == own
+        return found
 
 
 def repeated_places(answers: pa.Table) -> np.ndarray:

@@ -14,16 +14,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.llm.batches import Columns, changes, map_groups, map_texts, text_batches
 from studyloom.llm.count_min import PARTS, Sketch, repeated_places
 from studyloom.llm.documents import join_by_id, texts
+from studyloom.llm.hashing import Hashes
 from studyloom.runtime import settings
 from studyloom.runtime.joins import Measured, lookup, measure
-from studyloom.runtime.lineage import pin_as_table, releasing_shuffles
+from studyloom.runtime.lineage import Scratch, pin_as_table, releasing_shuffles
 from studyloom.runtime.skew import hot_keys, key_hash, key_weights
 
 _EXCERPTS = "anchor long, doc_id long, start long, text string"
@@ -32,7 +32,7 @@ _RESULT = (
     "kept string"
 )
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _ANCHOR_WORDS = 4
 
 # Sizes the sketch. Shorter words only let more single windows through to the exact pass.
@@ -58,7 +58,7 @@ def remove_repeated_windows(
     A null or empty text has no words, and a text shorter than `window` stays whole. Of equal texts
     the smallest id stays, and so does what a document repeats only within itself. Rows without an
     id and other columns are ignored, rows that share an id count once, and no rows give no rows.
-    A task holds about `partition_bytes` of text, and a very long text some twenty times over.
+    A task holds about `partition_bytes` of text, and a very long text some fifty times over.
     That size and the shape of the `sketch`, by default fitted to the corpus, affect only the cost.
     """
     if window < 1:
@@ -68,9 +68,10 @@ def remove_repeated_windows(
     n_tasks = settings.parallelism(spark)
     sketch = sketch or Sketch.sized_for(n_bytes // _BYTES_PER_WORD, n_tasks)
     n_partitions = max(n_tasks, n_bytes // partition_bytes + 1)
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), Scratch(spark) as scratch:
         excerpts = measure(_suspect_excerpts(docs, window, sketch, n_partitions), pin_as_table)
         marked = join_by_id(docs, _pages(_repeats(excerpts, window)), "left")
+        scratch.keep_only(marked)
     return map_texts(marked, partial(_cut_out, window=window), _RESULT)
 
 
@@ -86,9 +87,10 @@ class _Words:
 
     def hashes(self) -> np.ndarray:
         """A hash of each word."""
-        coded = self.words.view(pa.binary()).dictionary_encode()
-        distinct = map(xxhash.xxh3_64_intdigest, np.asarray(coded.dictionary))
-        return np.fromiter(distinct, np.uint64, len(coded.dictionary))[coded.indices.to_numpy()]
+        lengths = pc.binary_length(self.words).to_numpy()
+        content = np.frombuffer(self.words.buffers()[2] or b"", np.uint8, lengths.sum())
+        hashes = Hashes(content).at(np.cumsum(lengths) - lengths, lengths)
+        return hashes ^ hashes >> 32
 
     def window_starts(self, window: int) -> np.ndarray:
         """The words at which `window` words of one text begin."""
@@ -122,10 +124,10 @@ def _suspect_excerpts(docs: DataFrame, window: int, sketch: Sketch, n_partitions
         places, batches = repeated_places(answers), text_batches(partition.to_batches())
         return pa.concat_tables(_excerpts(batch, window, sketch, places) for batch in batches)
 
-    dealt = docs.withColumn("partition", F.pmod(F.xxhash64("doc_id"), F.lit(n_partitions)))
-    dealt = dealt.repartition(n_partitions, "partition")
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(n_partitions)).cast("int")
+    dealt = docs.withColumn("partition", number).repartitionById(n_partitions, "partition")
     answers = sketch.repeated(map_groups(dealt, ["partition"], count, PARTS))
-    answers = answers.repartition(n_partitions, "partition").groupBy("partition")
+    answers = answers.repartitionById(n_partitions, "partition").groupBy("partition")
     return dealt.groupBy("partition").cogroup(answers).applyInArrow(select, _EXCERPTS)
 
 
@@ -167,7 +169,8 @@ def _repeats(excerpts: Measured, window: int) -> DataFrame:
 
     The windows of a hot anchor do not meet: they are aggregated first, and looked up by their text.
     """
-    hashes = hot_keys(key_weights(excerpts.frame, ["anchor"]))
+    most_windows = excerpts.frame.withColumn("n_windows", F.lit(_PAGE))
+    hashes = hot_keys(key_weights(most_windows, ["anchor"], "n_windows"))
     is_hot, earliest = key_hash(["anchor"]).isin(hashes), F.min("doc_id")
     n_tasks = settings.parallelism(excerpts.frame.sparkSession)
     n_tasks = max(n_tasks, excerpts.n_bytes // _EXCERPT_BYTES_PER_TASK)
