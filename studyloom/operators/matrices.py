@@ -16,7 +16,7 @@ from studyloom.operators.records import CONTRIBUTES, STUDY_KIND
 from studyloom.runtime.joins import Measured, lookup, measure, stacked
 from studyloom.runtime.ordering import first_per_key
 from studyloom.runtime.parallel import together
-from studyloom.runtime.skew import key_hash, spread
+from studyloom.runtime.skew import key_hash, key_weights, spread
 from studyloom.sources.rows import IS_ROW, with_cells
 from studyloom.sources.table_files import FILE, TableFiles
 from studyloom.sources.tables import Tables
@@ -167,4 +167,11 @@ def dense_gene_lines(files: TableFiles, kept: Measured) -> DataFrame:
             F.min("gene_line").alias("gene_line"),
         )
     )
-    return lookup(blocks, kept, file, spread_by=["gene"])
+
+    def weights() -> DataFrame:
+        """A block has about as many rows as the longest file of its matrix."""
+        longest = files.files.groupBy(*STUDY_KIND).agg(F.max("n_lines").alias("n_genes"))
+        sized = lookup(kept.frame.select(*file), longest, STUDY_KIND, spread_by=["source_id"])
+        return key_weights(sized, file, "n_genes")
+
+    return lookup(blocks, kept, file, spread_by=["gene"], weights=weights)

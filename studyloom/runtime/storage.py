@@ -168,7 +168,8 @@ def write_piece(blocks: Iterable[bytes], uri: str) -> Row:
                     stretches.append({"start": stretches[-1]["end"] + 1, "first_line": n_lines})
                 stretches[-1]["end"] = size + newline
             size, n_lines = size + len(data), n_lines + data.count(b"\n")
-    return {"piece": uri, "size_bytes": size, "n_lines": n_lines, "stretches": stretches[:n_lines]}
+    stretches = stretches if n_lines else []
+    return {"piece": uri, "size_bytes": size, "n_lines": n_lines, "stretches": stretches}
 
 
 def write_pieces(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[Row]:
