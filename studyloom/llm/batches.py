@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from studyloom.runtime import storage
+from studyloom.runtime import settings, storage
 from studyloom.runtime.lineage import shared_folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -31,6 +31,8 @@ _BATCH_BYTES = 256 << 10
 # What a row counts for besides its text, so that empty texts fill a batch too.
 _ROW_BYTES = 64
 
+_TASKS_PER_CORE = 16
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, unless it came in an archive that they have too."""
@@ -96,6 +98,12 @@ def map_groups(
     )
 
 
+def tasks_for(spark: SparkSession, n_groups: int) -> int:
+    """A task per group of work, but one for every core, and no more than a shuffle copes with."""
+    n_cores = settings.parallelism(spark)
+    return min(max(n_groups, n_cores), _TASKS_PER_CORE * n_cores)
+
+
 def text_batches(batches: Batches, n_bytes: int = _BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds up to `n_bytes` of `text` or else a single row."""
     for batch in batches:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from studyloom.llm.batches import Columns, changes, map_groups
+from studyloom.llm.batches import Columns, changes, map_groups, tasks_for
 
 # One shard of one partition's sketch, and those of its addresses that proved frequent.
 PARTS = "partition int, shard int, addresses binary, counts binary"
@@ -80,7 +80,8 @@ class Sketch:
             answers = np.split(addresses[chosen], np.searchsorted(chosen, np.cumsum(sizes)[:-1]))
             return shard["partition"], shard["shard"], [each.tobytes() for each in answers]
 
-        return map_groups(parts.repartitionById(self.n_shards, "shard"), ["shard"], merge, _ANSWERS)
+        dealt = parts.repartitionById(tasks_for(parts.sparkSession, self.n_shards), "shard")
+        return map_groups(dealt, ["shard"], merge, _ANSWERS)
 
     def among(self, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Which items lie at one of the `places` that `repeated_places` gave."""

@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyloom.llm.batches import Columns, changes, map_groups, map_texts, text_batches
+from studyloom.llm.batches import Columns, changes, map_groups, map_texts, tasks_for, text_batches
 from studyloom.llm.count_min import PARTS, Sketch, repeated_places
 from studyloom.llm.documents import join_by_id, texts
 from studyloom.llm.hashing import Hashes
 from studyloom.runtime import settings
-from studyloom.runtime.joins import Measured, lookup, measure
+from studyloom.runtime.joins import Measured, measure, stacked
 from studyloom.runtime.lineage import Scratch, pin_as_table, releasing_shuffles
 from studyloom.runtime.skew import hot_keys, key_hash, key_weights
 
@@ -125,9 +125,10 @@ def _suspect_excerpts(docs: DataFrame, window: int, sketch: Sketch, n_partitions
         return pa.concat_tables(_excerpts(batch, window, sketch, places) for batch in batches)
 
     number = F.pmod(F.xxhash64("doc_id"), F.lit(n_partitions)).cast("int")
-    dealt = docs.withColumn("partition", number).repartitionById(n_partitions, "partition")
+    n_tasks = tasks_for(docs.sparkSession, n_partitions)
+    dealt = docs.withColumn("partition", number).repartitionById(n_tasks, "partition")
     answers = sketch.repeated(map_groups(dealt, ["partition"], count, PARTS))
-    answers = answers.repartitionById(n_partitions, "partition").groupBy("partition")
+    answers = answers.repartitionById(n_tasks, "partition").groupBy("partition")
     return dealt.groupBy("partition").cogroup(answers).applyInArrow(select, _EXCERPTS)
 
 
@@ -160,29 +161,36 @@ def _windows(excerpts: DataFrame, window: int) -> DataFrame:
     """One row per window of the excerpts, with its own `start` and `text`."""
     split = excerpts.withColumn("words", F.split("text", " "))
     shifted = split.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
-    text = F.concat_ws(" ", F.slice("words", F.col("shift") + 1, window)).alias("text")
-    return shifted.select("anchor", "doc_id", F.expr("start + shift").alias("start"), text)
+    text = F.concat_ws(" ", F.slice("words", F.col("shift") + 1, window))
+    return shifted.withColumns({"start": F.expr("start + shift"), "text": text})[excerpts.columns]
+
+
+def _compared(windows: DataFrame, *within: str) -> DataFrame:
+    """Add whether a smaller id has each window's text, among those that agree in `within`."""
+    earliest = F.min("doc_id").over(Window.partitionBy(*within, "text"))
+    return windows.withColumn("is_repeat", F.col("doc_id") > earliest)
 
 
 def _repeats(excerpts: Measured, window: int) -> DataFrame:
     """`doc_id` and `start` of the windows whose words a smaller id has too.
 
-    The windows of a hot anchor do not meet: they are aggregated first, and looked up by their text.
+    The documents of a hot anchor are dealt out to all tasks. Only the earliest that each task finds
+    for a window go on to be compared with one another.
     """
     most_windows = excerpts.frame.withColumn("n_windows", F.lit(_PAGE))
     hashes = hot_keys(key_weights(most_windows, ["anchor"], "n_windows"))
-    is_hot, earliest = key_hash(["anchor"]).isin(hashes), F.min("doc_id")
-    n_tasks = settings.parallelism(excerpts.frame.sparkSession)
-    n_tasks = max(n_tasks, excerpts.n_bytes // _EXCERPT_BYTES_PER_TASK)
-    found = _windows(excerpts.frame.where(~is_hot).repartition(n_tasks, "anchor"), window)
-    found = found.withColumn("earliest", earliest.over(Window.partitionBy("anchor", "text")))
+    is_hot, spark = key_hash(["anchor"]).isin(hashes), excerpts.frame.sparkSession
+    n_tasks = tasks_for(spark, excerpts.n_bytes // _EXCERPT_BYTES_PER_TASK)
+
+    def in_tasks(some: DataFrame, *key: str) -> DataFrame:
+        return _compared(_windows(some.repartition(n_tasks, *key), window), *key)
+
+    found = in_tasks(excerpts.frame.where(~is_hot), "anchor")
     if hashes:
-        hot = _windows(excerpts.frame.where(is_hot), window)
-        firsts = hot.groupBy("text").agg(earliest.alias("earliest"))
-        weights = partial(key_weights, hot, ["text"])
-        hot = lookup(hot, firsts, ["text"], spread_by=["doc_id", "start"], weights=weights)
-        found = found.unionByName(hot)
-    return found.where("doc_id > earliest").select("doc_id", "start")
+        salt = F.pmod(F.xxhash64("doc_id"), F.lit(n_tasks))
+        dealt = in_tasks(excerpts.frame.where(is_hot).withColumn("salt", salt), "anchor", "salt")
+        found = stacked(found, dealt, _compared(dealt.where("NOT is_repeat")))
+    return found.where("is_repeat").select("doc_id", "start")
 
 
 def _pages(repeats: DataFrame) -> DataFrame:
