@@ -79,8 +79,8 @@ def _indexed(items: DataFrame, error_rate: float, block_chars: int) -> DataFrame
         rows = zip(block["item_id"].to_pylist(), block["text"].to_pylist(), strict=True)
         return [[pickle.dumps(PieceIndex(rows, error_rate))]]
 
-    dealt = items.distinct().withColumn("block", F.pmod(F.xxhash64("*"), F.lit(n_blocks)))
-    dealt = dealt.repartition(n_blocks, "block")
+    number = F.pmod(F.xxhash64("*"), F.lit(n_blocks)).cast("int")
+    dealt = items.distinct().withColumn("block", number).repartitionById(n_blocks, "block")
     return pin_as_table(map_groups(dealt, ["block"], build, "index binary"))
 
 

@@ -7,13 +7,14 @@ neighbour the first half is then intact and in place, or the second, at most one
 
 A text is hashed once. Each exact piece hit takes four probes for those halves, however many items
 share the piece. What passes is verified by Myers' algorithm: first in lanes of 64 characters, for
-thousands of places at once, and then as a whole. No step can lose a match.
+thousands of places at once, and then as a whole. Until that last step, a long item is taken in
+sections of some pieces, one of which must have fewer errors than pieces. No step can lose a match.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 
@@ -28,6 +29,10 @@ CHUNK_CHARS = 512 << 10
 # More characters of a piece than these would not make a hit any rarer.
 _HASHED_CHARS = 16
 
+# A section has from this many pieces to twice as many, and is checked in at most so many lanes.
+_SECTION_PIECES = 16
+_SECTION_LANES = 8
+
 # Lanes tell this many classes of characters apart, which can only lower a distance.
 _N_CLASSES = 32
 
@@ -94,30 +99,43 @@ class PieceIndex:
                 ids[normal.text(*bounds)].add(item_id)
         ids.pop("", None)
         self._patterns, self._ids = list(ids), list(map(tuple, ids.values()))
-        self._lengths = np.array(list(map(len, self._patterns)), np.int64)
-        self._budgets = (self._lengths * error_rate).astype(np.int64)
+        self._item_lengths = np.array(list(map(len, self._patterns)), np.int64)
+        self._item_budgets = (self._item_lengths * error_rate).astype(np.int64)
+        if not self._patterns:
+            return
+        sections = list(self._sections())
+        self._owners, self._origins, self._lengths, self._budgets = np.array(sections).T.copy()
         # The last piece has no neighbour, and makes up for it by being half as long again.
         self._piece_chars = np.maximum(1, 2 * self._lengths // (2 * self._budgets + 3))
         self._first_lane = np.append(0, np.cumsum(-(-self._lengths // LANE_BITS)))
-        if self._patterns:
-            parts = zip(*map(self._tables, stretches(self._lengths, CHUNK_CHARS)), strict=True)
-            pieces, keys, uses, self._equalities = map(np.concatenate, parts)
-            order = np.argsort(keys)
-            self._piece_filter, self._key_filter = _Filter(pieces), _Filter(keys)
-            self._keys, self._uses = keys[order], uses[order]
-
-    def _tables(self, some: slice) -> tuple[np.ndarray, ...]:
-        """For some patterns: pieces, keys, the pattern and offset of each key, and lane masks."""
-        codes = np.frombuffer("".join(self._patterns[some]).encode("utf-32-le"), "<u4")
+        texts = [self._patterns[n][origin : origin + length] for n, origin, length, _ in sections]
+        parts = (self._tables(texts, some) for some in stretches(self._lengths, CHUNK_CHARS))
+        pieces, keys, uses, self._equalities = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(keys)
+        self._piece_filter, self._key_filter = _Filter(pieces), _Filter(keys)
+        self._keys, self._uses = keys[order], uses[order]
+
+    def _sections(self) -> Iterator[tuple[int, int, int, int]]:
+        """Each section's pattern, offset, length and budget."""
+        for number, pattern in enumerate(self._patterns):
+            n_pieces = int(self._item_budgets[number]) + 1
+            n_sections = max(1, n_pieces // _SECTION_PIECES)
+            for first, last in pairwise(n_pieces * n // n_sections for n in range(n_sections + 1)):
+                start, end = len(pattern) * first // n_pieces, len(pattern) * last // n_pieces
+                yield number, start, end - start, last - first - 1
+
+    def _tables(self, texts: list[str], some: slice) -> tuple[np.ndarray, ...]:
+        """For some sections: pieces, keys, the section and offset of each key, and lane masks."""
+        codes = np.frombuffer("".join(texts[some]).encode("utf-32-le"), "<u4")
         hashes, lengths = Hashes(codes, _HASHED_CHARS), self._lengths[some]
-        patterns, numbers = _members(self._budgets[some] + 1)
-        sizes = self._piece_chars[some][patterns]
+        sections, numbers = _members(self._budgets[some] + 1)
+        sizes = self._piece_chars[some][sections]
         width, offsets = np.minimum(sizes, _HASHED_CHARS), (numbers + 1) * sizes
-        ends, half = (np.cumsum(lengths) - lengths)[patterns] + offsets, width // 2
-        pieces, inner = hashes.at(ends - width, width), numbers < self._budgets[some][patterns]
+        ends, half = (np.cumsum(lengths) - lengths)[sections] + offsets, width // 2
+        pieces, inner = hashes.at(ends - width, width), numbers < self._budgets[some][sections]
         firsts = _key(pieces, hashes.at(ends, half), False)
         seconds = _key(pieces, hashes.at(ends + half, half), True)[inner]
-        uses = np.column_stack([patterns + some.start, offsets]).astype(np.int32)
+        uses = np.column_stack([sections + some.start, offsets]).astype(np.int32)
 
         owners, places = _members(lengths)
         lanes = self._first_lane[some][owners] - self._first_lane[some.start] + places // LANE_BITS
@@ -137,7 +155,7 @@ class PieceIndex:
         docs = Normalised(texts)
         windows = zip(*(each.tolist() for each in self._windows(docs)), strict=True)
         for (pattern, row), own in groupby(windows, key=lambda window: window[:2]):
-            budget, best = int(self._budgets[pattern]), None
+            budget, best = int(self._item_budgets[pattern]), None
             for *_, low, high in own:
                 distance, start, end = best_match(self._patterns[pattern], docs.text(low, high))
                 if distance < (best[-1] if best else budget + 1):
@@ -150,24 +168,25 @@ class PieceIndex:
 
     def _windows(self, docs: Normalised) -> tuple[np.ndarray, ...]:
         """The pattern, the row and the bounds of each stretch of text that is worth verifying."""
-        longest, classes = self._lengths.max(), (docs.codes % _N_CLASSES).astype(np.uint8)
-        shape = len(self._patterns), len(docs.ends), len(docs.codes) + longest + 1
+        longest, classes = self._item_lengths.max(), (docs.codes % _N_CLASSES).astype(np.uint8)
+        shape = len(self._owners), len(docs.ends), len(docs.codes) + longest + 1
         places = np.empty(0, np.int64)
-        for patterns, ends, offsets in self._hits(Hashes(docs.codes, _HASHED_CHARS + 1)):
+        for sections, ends, offsets in self._hits(Hashes(docs.codes, _HASHED_CHARS + 1)):
             rows = np.searchsorted(docs.starts, ends) - 1
-            found = np.sort(np.ravel_multi_index((patterns, rows, ends - offsets + longest), shape))
-            found = found[changes(found)]
-            patterns, _, starts = np.unravel_index(found, shape)
-            places = np.union1d(places, found[self._may_match(patterns, starts - longest, classes)])
+            found = np.sort(np.ravel_multi_index((sections, rows, ends - offsets + longest), shape))
+            sections, rows, starts = np.unravel_index(found[changes(found)], shape)
+            of_items = self._owners[sections], rows, starts - self._origins[sections]
+            passing = self._may_match(sections, starts - longest, classes)
+            places = np.union1d(places, np.ravel_multi_index(of_items, shape)[passing])
         patterns, rows, starts = np.unravel_index(places, shape)
-        starts, budgets = starts - longest, self._budgets[patterns]
+        starts, budgets = starts - longest, self._item_budgets[patterns]
         low = np.maximum(starts - budgets, docs.starts[rows])
-        high = np.minimum(starts + self._lengths[patterns] + budgets, docs.ends[rows])
+        high = np.minimum(starts + self._item_lengths[patterns] + budgets, docs.ends[rows])
         opens = changes(patterns) | changes(rows) | (low > np.roll(high, 1))
         return patterns[opens], rows[opens], low[opens], high[np.roll(opens, -1)]
 
     def _hits(self, hashes: Hashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Patterns, and where a piece of theirs ends in the text and where in the pattern."""
+        """Sections, and where a piece of theirs ends in the text and where in the section."""
         ends, keys = [], []
         for width in self._widths:
             pieces, half = hashes.everywhere(width), width // 2
@@ -183,22 +202,22 @@ class PieceIndex:
         ends = np.concatenate(ends)[order]
         for some in stretches(last - first, _PLACES_AT_ONCE):
             probes, numbers = _members(last[some] - first[some])
-            patterns, offsets = self._uses.take(first[some][probes] + numbers, axis=0).T
-            yield patterns, ends[some][probes], offsets
+            sections, offsets = self._uses.take(first[some][probes] + numbers, axis=0).T
+            yield sections, ends[some][probes], offsets
 
-    def _may_match(self, patterns: np.ndarray, starts: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Whether a pattern's lanes, each placed as suits it best, stay within its budget."""
-        budgets, lengths = self._budgets[patterns], self._lengths[patterns]
+    def _may_match(self, sections: np.ndarray, starts: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Whether a section's lanes, each placed as suits it best, stay within its budget."""
+        budgets, lengths = self._budgets[sections], self._lengths[sections]
         # Places are verified together for as many steps as the largest budget among them needs.
         spare, ranked = budgets.copy(), np.argsort(budgets)
-        for lane in range(-(-lengths.max(initial=0) // LANE_BITS)):
+        for lane in range(_SECTION_LANES):
             ranked = ranked[(spare[ranked] >= 0) & (lengths[ranked] > lane * LANE_BITS)]
             if len(ranked) < _MIN_LANES:
                 break
             for first in range(0, len(ranked), _LANES_AT_ONCE):
                 some = ranked[first : first + _LANES_AT_ONCE]
                 sizes = np.minimum(lengths[some] - lane * LANE_BITS, LANE_BITS)
-                masks = (self._first_lane[patterns[some]] + lane) * _N_CLASSES
+                masks = (self._first_lane[sections[some]] + lane) * _N_CLASSES
                 earliest = starts[some] + lane * LANE_BITS - budgets[some]
                 equalities = (
                     self._equalities.take(masks + text.take(earliest + step, mode="clip"))
