@@ -16,7 +16,7 @@ N_SLOT_BITS = 22
 
 _MAX_SCORE = 30.0
 
-# Training takes whole chains of about this many tokens at a time, which stay in a core's cache.
+# Whole chains of about this many tokens are taken at a time, so that they stay in a core's cache.
 _TOKENS_AT_ONCE = 1 << 15
 
 
@@ -90,10 +90,19 @@ class Tagger:
 
     def marginals(self, features: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Each token's chance of the tag. `features` has a row per template, a column per token."""
-        scores = np.full(len(begins), self.bias)
-        for template in features:
-            scores += self._table[template]
-        return forward_backward(scores, self.transition, begins).marginals
+        marginals = np.empty(len(begins))
+        for part in _parts(begins):
+            scores = np.full(part.stop - part.start, self.bias)
+            for template in features[:, part]:
+                scores += self._table[template]
+            marginals[part] = forward_backward(scores, self.transition, begins[part]).marginals
+        return marginals
+
+
+def _parts(begins: np.ndarray) -> list[slice]:
+    bounds = np.append(np.flatnonzero(begins), len(begins))
+    chains = stretches(np.diff(bounds), _TOKENS_AT_ONCE)
+    return [slice(bounds[some.start], bounds[some.stop]) for some in chains]
 
 
 def fit_tagger(
@@ -107,56 +116,62 @@ def fit_tagger(
     used = np.zeros(1 << N_SLOT_BITS, bool)
     used[features[0]] = used[features[:, tags]] = True
     slots, numbers = np.flatnonzero(used), np.cumsum(used, dtype=np.int32) - 1
-    tokens, templates = np.nonzero(used[features].T)
-    weighted = numbers[features[templates, tokens]].astype(np.intp)
-    n_pairs = np.count_nonzero(tags[:-1] & tags[1:] & ~begins[1:])
-    bounds = np.append(np.flatnonzero(begins), len(begins))
-    chains = stretches(np.diff(bounds), _TOKENS_AT_ONCE)
-    parts = [slice(bounds[some.start], bounds[some.stop]) for some in chains]
-    tokens = np.ascontiguousarray(tokens)
+    n_pairs, parts = np.count_nonzero(tags[:-1] & tags[1:] & ~begins[1:]), []
+    for part in _parts(begins):
+        is_used = used[features[:, part]]
+        tokens = np.nonzero(is_used)[1].astype(np.int32)
+        parts.append((tokens, numbers[features[:, part][is_used]], begins[part], tags[part]))
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         bias, transition = parameters[-2:]
-        scores = bias + np.bincount(tokens, parameters[weighted], len(tags))
-        scores, excess = np.clip(scores, -_MAX_SCORE, _MAX_SCORE), np.empty(len(tags))
-        value, excess_pairs = -scores[tags].sum() - transition * n_pairs, -n_pairs
-        for part in parts:
-            posterior = forward_backward(scores[part], transition, begins[part])
-            excess[part] = posterior.marginals - tags[part]
-            value += posterior.log_partition
-            excess_pairs += posterior.expected_pairs
-        by_slot = np.bincount(weighted, excess[tokens], len(slots))
-        gradient = np.append(by_slot, [excess.sum(), excess_pairs])
-        return value + penalty * parameters @ parameters / 2, gradient + penalty * parameters
-
-    best = minimize(loss, len(slots) + 2)
+        value = penalty * _dot(parameters, parameters) / 2 - transition * n_pairs
+        gradient = penalty * parameters
+        gradient[-1] -= n_pairs
+        for tokens, weighted, begun, tagged in parts:
+            scores = bias + np.bincount(tokens, parameters.take(weighted), len(tagged))
+            scores = np.clip(scores, -_MAX_SCORE, _MAX_SCORE)
+            posterior = forward_backward(scores, transition, begun)
+            excess = posterior.marginals - tagged
+            value += posterior.log_partition - scores[tagged].sum()
+            np.add.at(gradient, weighted, excess.take(tokens))
+            gradient[-2:] += excess.sum(), posterior.expected_pairs
+        return value, gradient
+
+    start = np.zeros(len(slots) + 2)
+    start[-2] = np.log((tags.sum() + 1) / (len(tags) + 1))
+    best = minimize(loss, start)
     return Tagger(slots.astype(np.int32), best[:-2].astype(np.float32), best[-2], best[-1])
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """The inner product without BLAS, whose threads would spin on every core between two calls."""
+    return np.einsum("i,i", left, right)
+
+
 def minimize(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    n_parameters: int,
+    start: np.ndarray,
     n_steps: int = 60,
     memory: int = 6,
 ) -> np.ndarray:
     """Minimise a strictly convex `loss`, which returns its value and gradient, by L-BFGS."""
-    point, history = np.zeros(n_parameters), []
+    point, history = start, []
     value, gradient = loss(point)
     for _ in range(n_steps):
         step, shares = -gradient, []
         for moved, turned in reversed(history):
-            shares.append(moved @ step / (moved @ turned))
+            shares.append(_dot(moved, step) / _dot(moved, turned))
             step -= shares[-1] * turned
         if history:
             moved, turned = history[-1]
-            step *= moved @ turned / (turned @ turned)
+            step *= _dot(moved, turned) / _dot(turned, turned)
         else:
-            step /= max(1.0, np.linalg.norm(gradient))
+            step /= max(1.0, np.sqrt(_dot(gradient, gradient)))
         for moved, turned in history:
-            step += (shares.pop() - turned @ step / (moved @ turned)) * moved
-        while -gradient @ step > 1e-7 * max(1.0, abs(value)):
+            step += (shares.pop() - _dot(turned, step) / _dot(moved, turned)) * moved
+        while -_dot(gradient, step) > 1e-7 * max(1.0, abs(value)):
             new_value, new_gradient = loss(point + step)
-            if new_value <= value + 1e-4 * gradient @ step:
+            if new_value <= value + 1e-4 * _dot(gradient, step):
                 break
             step /= 2
         else:

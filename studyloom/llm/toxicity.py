@@ -7,7 +7,7 @@ curve turns the summed marginals into the document's score.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.llm import crf, letters
-from studyloom.llm.batches import Columns, changes, map_texts, true_runs
+from studyloom.llm.batches import Columns, changes, map_texts, stretches, true_runs
 from studyloom.llm.documents import one_per_id, texts, training_sample
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,8 @@ _SEEDED_SHARE = 0.75
 _PENALTY_PER_TAG = 2e-3
 _CURVE_PENALTY = 0.05
 
+_PORTION_CHARS = 256 << 10
+
 
 @dataclass(frozen=True)
 class _Words:
@@ -135,7 +137,17 @@ def _split(strings: list[str]) -> _Words:
     following = _mix(np.roll(word * ~begins, -1) + np.uint32(2))
     features = np.stack([word, *affixes, previous, following])
     features >>= 32 - crf.N_SLOT_BITS
-    return _Words(rows, starts - text_starts[rows], ends - text_starts[rows], begins, features)
+    starts, ends = ((edges - text_starts[rows]).astype(np.int32) for edges in (starts, ends))
+    return _Words(rows, starts, ends, begins, features)
+
+
+def _split_in_portions(strings: list[str]) -> _Words:
+    """As `_split`, which needs several times the room of its result while it works."""
+    columns = []
+    for some in [*stretches(np.array(list(map(len, strings))), _PORTION_CHARS)] or [slice(0, 0)]:
+        words = _split(strings[some])
+        columns.append(vars(replace(words, rows=words.rows + some.start)).values())
+    return _Words(*(np.concatenate(each, axis=-1) for each in zip(*columns, strict=True)))
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -172,9 +184,8 @@ def _score(batch: pa.RecordBatch, model: ToxicityModel) -> Columns:
     opens = changes(likely - np.arange(len(likely))) | words.begins[likely]
     first, last = likely[opens], likely[np.roll(opens, -1)]
     highest = np.maximum.reduceat(marginals[likely], np.flatnonzero(opens))
-    spans = pa.StructArray.from_arrays(
-        [words.starts[first], words.ends[last], highest], ["start", "end", "probability"]
-    )
+    bounds = (edges.astype(np.int64) for edges in (words.starts[first], words.ends[last]))
+    spans = pa.StructArray.from_arrays([*bounds, highest], ["start", "end", "probability"])
     offsets = np.searchsorted(words.rows[first], np.arange(n_texts + 1)).astype(np.int32)
     return (
         batch["doc_id"],
@@ -188,7 +199,7 @@ def _score(batch: pa.RecordBatch, model: ToxicityModel) -> Columns:
 def _fit(
     strings: list[str], toxic: np.ndarray, spans: list | None, toxic_share: float
 ) -> ToxicityModel:
-    words = _split(strings)
+    words = _split_in_portions(strings)
     in_new_text, in_new_passage = _novelty(words)
     if spans is None:
         tags = _tags_from_documents(words, toxic, in_new_text & in_new_passage)
@@ -218,7 +229,7 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, toxic_share: float) -> n
         gradient = (weights * (_sigmoid(logits) - toxic)) @ evidence
         return value + _CURVE_PENALTY * curve @ curve / 2, gradient + _CURVE_PENALTY * curve
 
-    return crf.minimize(loss, evidence.shape[1])
+    return crf.minimize(loss, np.zeros(evidence.shape[1]))
 
 
 def _tags_from_spans(words: _Words, spans: list) -> np.ndarray:
