@@ -27,6 +27,7 @@ from studyloom.runtime.lineage import Scratch, pin_as_table, releasing_shuffles
 from studyloom.runtime.skew import hot_keys, key_hash, key_weights
 
 _EXCERPTS = "anchor long, doc_id long, start long, text string"
+_ROUTE = ("anchor", "salt")
 _RESULT = (
     "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, "
     "kept string"
@@ -158,11 +159,16 @@ def _excerpts(batch: pa.RecordBatch, window: int, sketch: Sketch, places: np.nda
 
 
 def _windows(excerpts: DataFrame, window: int) -> DataFrame:
-    """One row per window of the excerpts, with its own `start` and `text`."""
+    """One row per window of the excerpts: its own `text`, its `page`, and its one of the `bits`."""
     split = excerpts.withColumn("words", F.split("text", " "))
     shifted = split.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
-    text = F.concat_ws(" ", F.slice("words", F.col("shift") + 1, window))
-    return shifted.withColumns({"start": F.expr("start + shift"), "text": text})[excerpts.columns]
+    return shifted.select(
+        *_ROUTE,
+        "doc_id",
+        F.concat_ws(" ", F.slice("words", F.col("shift") + 1, window)).alias("text"),
+        F.expr(f"start div {_PAGE}").alias("page"),
+        F.expr(f"shiftleft(1L, int(start % {_PAGE}) + shift)").alias("bits"),
+    )
 
 
 def _compared(windows: DataFrame, *within: str) -> DataFrame:
@@ -172,31 +178,30 @@ def _compared(windows: DataFrame, *within: str) -> DataFrame:
 
 
 def _repeats(excerpts: Measured, window: int) -> DataFrame:
-    """`doc_id` and `start` of the windows whose words a smaller id has too.
+    """The windows whose words a smaller id has too.
 
     The documents of a hot anchor are dealt out to all tasks. Only the earliest that each task finds
     for a window go on to be compared with one another.
     """
     most_windows = excerpts.frame.withColumn("n_windows", F.lit(_PAGE))
     hashes = hot_keys(key_weights(most_windows, ["anchor"], "n_windows"))
-    is_hot, spark = key_hash(["anchor"]).isin(hashes), excerpts.frame.sparkSession
-    n_tasks = tasks_for(spark, excerpts.n_bytes // _EXCERPT_BYTES_PER_TASK)
+    n_tasks = tasks_for(excerpts.frame.sparkSession, excerpts.n_bytes // _EXCERPT_BYTES_PER_TASK)
+    salt = F.when(key_hash(["anchor"]).isin(hashes), F.pmod(F.xxhash64("doc_id"), F.lit(n_tasks)))
+    dealt = excerpts.frame.withColumn("salt", salt).repartition(n_tasks, *_ROUTE)
+    found = _compared(_windows(dealt, window), *_ROUTE)
+    if hashes:
+        undecided = found.where("salt IS NOT NULL AND NOT is_repeat")
+        found = stacked(found, _compared(_by_page(undecided, *_ROUTE, "text")))
+    return found.where("is_repeat")
 
-    def in_tasks(some: DataFrame, *key: str) -> DataFrame:
-        return _compared(_windows(some.repartition(n_tasks, *key), window), *key)
 
-    found = in_tasks(excerpts.frame.where(~is_hot), "anchor")
-    if hashes:
-        salt = F.pmod(F.xxhash64("doc_id"), F.lit(n_tasks))
-        dealt = in_tasks(excerpts.frame.where(is_hot).withColumn("salt", salt), "anchor", "salt")
-        found = stacked(found, dealt, _compared(dealt.where("NOT is_repeat")))
-    return found.where("is_repeat").select("doc_id", "start")
+def _by_page(windows: DataFrame, *apart: str) -> DataFrame:
+    return windows.groupBy(*apart, "doc_id", "page").agg(F.bit_or("bits").alias("bits"))
 
 
 def _pages(repeats: DataFrame) -> DataFrame:
     """Per document, the `pages` in which repeated windows start, with a bit for each window."""
-    bits = F.expr(f"bit_or(shiftleft(1L, int(start % {_PAGE})))").alias("bits")
-    pages = repeats.groupBy("doc_id", F.expr(f"start div {_PAGE}").alias("page")).agg(bits)
+    pages = _by_page(repeats)
     return pages.groupBy("doc_id").agg(F.collect_list(F.struct("page", "bits")).alias("pages"))
 
 
