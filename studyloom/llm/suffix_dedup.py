@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.llm.batches import Batches, Columns, map_batches, map_texts, text_batches
-from studyloom.llm.documents import text_bytes
+from studyloom.llm.documents import join_by_id, text_bytes
 from studyloom.llm.suffix_buckets import MAX_BLOCK_BYTES, anchored_runs, first_occurrences
 from studyloom.runtime.joins import lookup, measure, stacked
-from studyloom.runtime.lineage import pin_as_table, releasing_shuffles
+from studyloom.runtime.lineage import Scratch, pin_as_table, releasing_shuffles
 
 # A stretch of a document, given by its text or by the starts of its windows.
 _EXCERPTS = "doc_id long, start int, text binary"
 _WINDOWS = "doc_id long, start int, end int"
+_EDGES = "doc_id long, edges array<int>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 _BLOCK_BYTES = 64 << 10
@@ -56,12 +57,14 @@ def remove_repeats(
     if not 2 <= window <= MAX_BLOCK_BYTES // 4 or gram < 1:
         raise ValueError(f"window must be 2 to {MAX_BLOCK_BYTES // 4} bytes, and gram positive.")
     gram, docs = min(gram, window), text_bytes(docs)
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         suspects = pin_as_table(_unfinished(docs, window, gram))
         buckets = _bounded_buckets(suspects.drop("end"), window, gram, bucket_bytes)
-    by_anchor = buckets.repartition("anchor").sortWithinPartitions("anchor")
-    originals = map_batches(by_anchor, partial(_originals, window=window), _WINDOWS)
-    marked = docs.join(_edges(stacked(suspects.drop("text"), originals)), "doc_id", "left")
+        by_anchor = buckets.repartition("anchor").sortWithinPartitions("anchor")
+        originals = map_batches(by_anchor, partial(_originals, window=window), _WINDOWS)
+        edges = _edges(stacked(suspects.drop("text"), originals))
+        marked = join_by_id(docs, map_batches(edges, _of_repeats, _EDGES), "left")
+        scratch.keep_only(marked)
     return map_texts(marked, partial(_cut_out, window=window), _RESULT)
 
 
@@ -77,10 +80,22 @@ def _between(edges: np.ndarray) -> np.ndarray:
     return pairs[pairs[:, 0] < pairs[:, 1]]
 
 
-def _marked_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray]]:
+def _edge_lists(batch: pa.RecordBatch) -> list[np.ndarray]:
     counts = batch["edges"].value_lengths().fill_null(0).to_numpy()
-    edges = np.split(batch["edges"].flatten().to_numpy(), np.cumsum(counts)[:-1])
-    return zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), edges, strict=True)
+    return np.split(batch["edges"].flatten().to_numpy(), np.cumsum(counts)[:-1])
+
+
+def _of_repeats(batches: Batches) -> Iterator[Columns]:
+    """Only the edges of repeats. They are so few that the texts can often stay where they are."""
+    for batch in batches:
+        left = [_between(edges).ravel() for edges in _edge_lists(batch)]
+        rows = np.flatnonzero(list(map(len, left)))
+        yield batch["doc_id"].take(rows), [left[row] for row in rows]
+
+
+def _marked_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray]]:
+    columns = batch["doc_id"].to_pylist(), batch["text"].to_pylist(), _edge_lists(batch)
+    return zip(*columns, strict=True)
 
 
 def _unfinished(docs: DataFrame, window: int, gram: int) -> DataFrame:
