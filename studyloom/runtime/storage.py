@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 4 << 20
 _STRETCH_BYTES = 1 << 20
+_HEAD_BYTES = 16 << 10
 
 # What a task reports of a piece. A stretch is a run of lines up to the newline at its `end`.
 PIECE = (
@@ -198,6 +199,18 @@ def read_stretch(uri: str, size: int, start: int, end: int) -> bytes:
     return b"".join(read_blocks(uri, size, start, end))
 
 
+def first_lines(uri: str, n_lines: int) -> list[str]:
+    """Up to `n_lines` from the top of a file, which is read only as far as the last of them."""
+    file_system, path = locate(uri)
+    head, n_ends = bytearray(), 0
+    with file_system.open_input_file(path) as stream:
+        while n_ends < n_lines and (block := stream.read(_HEAD_BYTES)):
+            head += block
+            n_ends += block.count(b"\n")
+    lines = head.removesuffix(b"\n").split(b"\n", n_lines)[:n_lines] if head else []
+    return [line.decode(errors="replace") for line in lines]
+
+
 def _open_at(uri: str, offset: int, size: int) -> BinaryIO | pa.NativeFile:
     file_system, path = locate(uri)
     file_system.create_dir(posixpath.dirname(path))

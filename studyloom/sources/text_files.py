@@ -3,6 +3,8 @@
 The source tells for each line its file and its split, and ids that count up within a split. A
 running total over the splits of a file turns those into line numbers, so no file meets in one task.
 A first pass counts the lines and stores one row per split. The second numbers them as it reads.
+
+A search needs no numbers. It can skim files in a single pass, or read only their opening lines.
 """
 
 import uuid
@@ -14,14 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyloom.runtime import storage
-from studyloom.runtime.joins import lookup, measure, stacked
-from studyloom.runtime.lineage import fresh_folder, pin, pin_as_table
+from studyloom.runtime.joins import Measured, lookup, measure, stacked
+from studyloom.runtime.lineage import fresh_folder, pin_as_table
 from studyloom.runtime.skew import key_weights, spread
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SPLIT = ["uri", "split_start"]
+_STRAY = "was read, but is not among the files as they were listed."
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
+# Tells from its size whether a file that has not been counted is a hot key.
+_USUAL_LINE_BYTES = 64
+
 # Spark hides names that start with an underscore or a dot, takes brackets for patterns and trips
 # over colons. Other letters than ASCII depend on each executor's locale.
 _READABLE_PATH = r"\A\w+:(?://[^/]*)?[\w /.,&%=+()@~-]*/(?![_.])[\w .,&%=+()@~-]+\z"
@@ -49,15 +55,54 @@ def scan_lines(
     """
     spark, kept = files.sparkSession, files.drop("path", "size_bytes").columns
     files = _under_readable_names(files.where("size_bytes > 0"))
-    paths = (row.path for row in files.select("path").distinct().toLocalIterator())
-    some = list(islice(paths, files_per_scan))
-    if not some:
-        yield files.selectExpr(*kept, "1L AS line_no", "'' AS line")
-    while some:
+    if not files.n_rows:
+        yield files.frame.selectExpr(*kept, "1L AS line_no", "'' AS line")
+    for paths in _in_portions(files.frame, files_per_scan):
         with _steady_splits(spark):
-            lines = _numbered(_scan(spark, some), files, windows_text)
+            lines = _numbered(_scan(spark, paths), files.frame, windows_text)
             yield lines.select(*kept, "line_no", "line")
-        some = list(islice(paths, files_per_scan))
+
+
+def skim_lines(files: DataFrame, *, files_per_scan: int = 100_000) -> Iterator[DataFrame]:
+    """Like `scan_lines` in a single pass, with a null `line_no` and without byte order marks."""
+    spark, kept = files.sparkSession, files.drop("path", "size_bytes").columns
+    files = _under_readable_names(files.where("size_bytes > 0"))
+    no_number = F.lit(None).cast("long").alias("line_no")
+    if not files.n_rows:
+        yield files.frame.select(*kept, no_number, F.lit("").alias("line"))
+        return
+    # These are the only characters of a readable path that the source escapes.
+    escaped = F.expr("replace(replace(path, '%', '%25'), ' ', '%20')")
+    listed = measure(files.frame.select(*kept, "size_bytes", _hostless(escaped).alias("uri")))
+
+    def weights() -> DataFrame:
+        n_lines = F.expr(f"size_bytes div {_USUAL_LINE_BYTES} + 1")
+        return key_weights(listed.frame.withColumn("n_lines", n_lines), ["uri"], "n_lines")
+
+    stray = F.raise_error(F.concat("uri", F.lit(f" {_STRAY}")))
+    line = F.when(F.isnull("size_bytes"), stray).otherwise(F.make_valid_utf8("value"))
+    for paths in _in_portions(files.frame, files_per_scan):
+        lines = _scan(spark, paths).select(_hostless(F.col("uri")).alias("uri"), "line_id", "value")
+        met = lookup(lines, listed, ["uri"], spread_by=["line_id"], how="left", weights=weights)
+        yield met.select(*kept, no_number, line.alias("line"))
+
+
+def opening_lines(files: DataFrame, n_lines: Column) -> DataFrame:
+    """`files` with `line_no` and `line` for the first `n_lines` of each. The rest is not read."""
+    first_lines = storage.first_lines
+
+    def read(file: storage.Row) -> Iterator[storage.Row]:
+        for number, line in enumerate(first_lines(file["path"], file["n_wanted"]), 1):
+            yield {"line_no": number, "line": line}
+
+    wanted = spread(files.where("size_bytes > 0").withColumn("n_wanted", n_lines), "path")
+    return storage.per_row(wanted, read, "line_no bigint, line string").drop("n_wanted")
+
+
+def _in_portions(files: DataFrame, n_paths: int) -> Iterator[list[str]]:
+    paths = (row.path for row in files.select("path").distinct().toLocalIterator())
+    while some := list(islice(paths, n_paths)):
+        yield some
 
 
 @contextmanager
@@ -89,7 +134,7 @@ def _numbered(lines: DataFrame, files: DataFrame, windows_text: bool) -> DataFra
     )
     splits = measure(splits.drop("path"), stray=F.min(F.when(F.isnull("size_bytes"), F.col("uri"))))
     if stray := splits.metrics["stray"]:
-        raise ValueError(f"{stray} was read, but is not among the files as they were listed.")
+        raise ValueError(f"{stray} {_STRAY}")
 
     def weights() -> DataFrame:
         return key_weights(splits.frame, _SPLIT, "n_lines")
@@ -108,12 +153,12 @@ def _numbered(lines: DataFrame, files: DataFrame, windows_text: bool) -> DataFra
     return met.withColumns({"line": line, "line_no": line_no})
 
 
-def _under_readable_names(files: DataFrame) -> DataFrame:
+def _under_readable_names(files: DataFrame) -> Measured:
     """The files, with a copy in the shared folder in place of each that Spark would not read."""
     is_readable = F.col("path").rlike(_READABLE_PATH)
     files = measure(files, n_awkward=F.count_if(~is_readable))
     if not files.metrics["n_awkward"]:
-        return files.frame
+        return files
     folder, copy = fresh_folder(files.frame.sparkSession), storage.copy
 
     def stand_in(file: storage.Row) -> Iterator[storage.Row]:
@@ -124,8 +169,13 @@ def _under_readable_names(files: DataFrame) -> DataFrame:
     copies = storage.per_row(
         spread(files.frame.where(~is_readable), "path"), stand_in, "copy string"
     )
-    copies = pin(copies.withColumn("path", F.col("copy")).drop("copy"))
-    return files.frame.where(is_readable).unionByName(copies)
+    copies = copies.withColumn("path", F.col("copy")).drop("copy")
+    return measure(files.frame.where(is_readable).unionByName(copies))
+
+
+def _hostless(uri: Column) -> Column:
+    """One spelling for a URI that names no host. Cheap enough to apply to every line."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/"))
 
 
 def _comparable(uri: Column) -> Column:

@@ -10,7 +10,7 @@ from studyloom.runtime import storage
 from studyloom.runtime.lineage import shared_folder
 from studyloom.sinks import text_folders
 from studyloom.sinks.text_folders import safe_name, write_text
-from studyloom.sources.text_files import read_lines, scan_lines
+from studyloom.sources.text_files import opening_lines, read_lines, scan_lines, skim_lines
 from tests.support import TIGHT_LIMITS, bag, read_files, session_settings, write_files
 
 LINES = {
@@ -169,3 +169,33 @@ def test_a_file_that_changes_between_counting_and_numbering_is_an_error(spark, t
         write_files(tmp_path, {"a.txt": "1\n2\n"})
         with pytest.raises(PySparkException, match="has changed"):
             lines.collect()
+
+
+def listing(spark, folder, texts):
+    write_files(folder, texts)
+    listed = [(name, f"file:{folder}/{name}", len(text.encode())) for name, text in texts.items()]
+    return spark.createDataFrame(listed, "name string, path string, size_bytes long")
+
+
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS])
+def test_skimming_gives_every_line_to_its_file_whatever_the_name(spark, tmp_path, limits):
+    names = ["a b.txt", "a%20b.txt", "=a%2Fb/100% (x)+y,&@~.txt", "_hidden.txt", "a:b [é].txt"]
+    lines = {name: [name, "", *(f"{n}\té" * n for n in range(20)), name] for name in names}
+    texts = {name: "\n".join(held) for name, held in lines.items()} | {"empty.txt": ""}
+    with session_settings(spark, limits | {"spark.sql.files.maxPartitionBytes": "500"}):
+        scans = skim_lines(listing(spark, tmp_path, texts), files_per_scan=3)
+        found = [tuple(row) for scan in scans for row in scan.collect()]
+    assert bag(found) == bag([(name, None, line) for name in names for line in lines[name]])
+
+
+def test_opening_lines_are_the_first_of_a_whole_scan(spark, tmp_path):
+    texts = {
+        "empty.txt": "",
+        "blank.txt": "\n",
+        "unended.txt": "\N{ZERO WIDTH NO-BREAK SPACE}one\r\ntwo",
+        "blanks.txt": "\n\n\n\n",
+        "wide.txt": "é" * 50_000 + "\n\n" + "😀" * 50_000 + "\nunread\n",
+    }
+    files = listing(spark, tmp_path, texts)
+    opening = opening_lines(files, F.lit(3)).drop("path", "size_bytes")
+    assert bag(opening) == bag(read_lines(files).where("line_no <= 3"))
