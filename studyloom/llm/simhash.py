@@ -8,12 +8,14 @@ a task descends the levels within each pair of pages that is left.
 
 The index is built a few times, each with another part of the bits in front. The parts share out
 the allowed differences so that every near pair stays within the share of one of them. That lets
-the upper levels prune hard, and loses no pair.
+the upper levels prune hard, and loses no pair. A tree over more fingerprints tells more bits apart,
+so a larger corpus gets more orders with wider fronts, and the same groups for less work.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,12 @@ from studyloom.runtime.skew import key_weights
 
 _BITS = 64
 _SEED = 42
-_N_ORDERS = 3
+_FEWEST_ORDERS = 3
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 
+# Sorting a fingerprint into one more order costs about as much as meeting this many others.
+_SORTING_COST = 128
+
 # Children per node above the pages, as a power of two, and within them.
 _UPPER_FAN_BITS = 4
 _LOWER_FAN = 4
@@ -84,10 +89,11 @@ def group_fingerprints(rows: DataFrame, max_distance: int, page_size: int = 1 <<
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be 0 to {_BITS - 1}.")
     rows = pin_as_table(rows.select("doc_id", F.col("fingerprint").alias("node")))
-    distinct = pin_as_table(
-        rows.dropna().groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("n_docs"))
-    )
-    linked = smallest_reachable(_links(distinct, max_distance, page_size), distinct.drop("n_docs"))
+    tallies = F.min("doc_id").alias("id"), F.count("*").alias("n_docs")
+    counted = measure(rows.dropna().groupBy("node").agg(*tallies), pin_as_table)
+    distinct, orders = counted.frame, sort_orders(max_distance, counted.n_rows)
+    links = _links(distinct, orders, max_distance, page_size)
+    linked = smallest_reachable(links, distinct.drop("n_docs"))
     grouped = (
         distinct.join(linked, "node", "left")
         .where("n_docs > 1 OR component_id IS NOT NULL")
@@ -120,22 +126,54 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 
 
 @dataclass(frozen=True)
-class _Order:
-    """One sort order: how far it rotates, which bits that puts in front, and their share."""
+class Order:
+    """One sort order: the mask of the bits in `front`, and their `share` of the differences."""
 
-    rotation: int
     front: int
     share: int
 
+    def parts_behind(self, n_parts: int) -> list[int]:
+        """The masks of about equal parts of the other bits."""
+        behind = [1 << bit for bit in reversed(range(_BITS)) if not self.front >> bit & 1]
+        cuts = [len(behind) * n // n_parts for n in range(n_parts + 1)]
+        return [sum(behind[first:end]) for first, end in pairwise(cuts)]
+
+    def cost(self, max_distance: int, n_fingerprints: int) -> int:
+        """The work per fingerprint: its sorting, and the leaves that its search cannot rule out."""
+        depth = n_fingerprints.bit_length()
+        n_front = min(depth, self.front.bit_count())
+        return _SORTING_COST + sum(
+            comb(n_front, in_front) * comb(depth - n_front, behind)
+            for in_front in range(self.share + 1)
+            for behind in range(max_distance - in_front + 1)
+        )
+
+
+def sort_orders(max_distance: int, n_fingerprints: int) -> list[Order]:
+    """Orders that suit an index of this size. Every near pair keeps to the share of one of them.
+
+    A pair that exceeded all the first shares would differ in `max_distance + 1` bits. Where it
+    saves work, an order gives way to several that each move a part of its other bits to the front.
+    There are so many parts that a pair cannot exceed the same share in all of those either.
+    """
+
+    def cost(orders: list[Order]) -> int:
+        return sum(order.cost(max_distance, n_fingerprints) for order in orders)
 
-def _orders(max_distance: int) -> list[_Order]:
-    """A pair that exceeded the share of every order would differ in `max_distance + 1` bits."""
-    n_orders, orders = min(_N_ORDERS, max_distance + 1), []
-    for number in range(n_orders):
-        first, end = (_BITS * n // n_orders for n in (number, number + 1))
-        front = np.uint64((1 << _BITS - first) - (1 << _BITS - end)).view(np.int64)
-        orders.append(_Order(first, int(front), (max_distance - number) // n_orders))
-    return orders
+    def widened(order: Order) -> list[Order]:
+        parts = order.parts_behind(max_distance - order.share + 1)
+        wider = [Order(order.front | part, order.share) for part in parts]
+        return sum(map(widened, wider), []) if cost(wider) < cost([order]) else [order]
+
+    fronts = Order(0, 0).parts_behind(min(_FEWEST_ORDERS, max_distance + 1))
+    first = (Order(front, (max_distance - n) // len(fronts)) for n, front in enumerate(fronts))
+    return sum(map(widened, first), [])
+
+
+def _of_order(values: list[int]) -> Column:
+    """Of one unsigned value per order, that of each row's `order`."""
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    return F.array(*(F.lit(value).cast("long") for value in signed))[F.col("order")]
 
 
 def _gray_rank(bits: DataFrame, name: str) -> DataFrame:
@@ -145,14 +183,16 @@ def _gray_rank(bits: DataFrame, name: str) -> DataFrame:
     return bits.withColumn(name, F.col(name).bitwiseXOR(F.lit(-1 << _BITS - 1)))
 
 
-def _pages(distinct: DataFrame, orders: list[_Order], page_size: int) -> DataFrame:
+def _pages(distinct: DataFrame, orders: list[Order], page_size: int) -> DataFrame:
     """Runs of fingerprints in each order, with the bits set in `all` and in `any` of them."""
-    rotated = (
-        F.shiftleft("node", order.rotation).bitwiseOR(F.shiftrightunsigned("node", -order.rotation))
-        for order in orders
-    )
-    codes = distinct.select("node", F.posexplode(F.array(*rotated)).alias("order", "rank"))
-    ranked = with_total_before(_gray_rank(codes, "rank"), ["order", "rank"], F.lit(1), "position")
+    node, front = F.col("node"), _of_order([order.front for order in orders])
+    # As in any Gray code, the later bits run backwards behind an odd number of ones.
+    reflection = F.shiftleft(F.bit_count(node.bitwiseAND(front)).cast("long"), _BITS - 1)
+    behind = node.bitwiseAND(F.bitwise_not(front)).bitwiseXOR(reflection)
+    codes = distinct.select(node, F.explode(F.lit(list(range(len(orders))))).alias("order"))
+    codes = codes.withColumns({"in_front": node.bitwiseAND(front), "behind": behind})
+    ranks = _gray_rank(_gray_rank(codes, "in_front"), "behind")
+    ranked = with_total_before(ranks, ["order", "in_front", "behind"], F.lit(1), "position")
     return ranked.groupBy("order", F.expr(f"position div {page_size}").alias("page")).agg(
         F.bit_and("node").alias("all"),
         F.bit_or("node").alias("any"),
@@ -161,17 +201,13 @@ def _pages(distinct: DataFrame, orders: list[_Order], page_size: int) -> DataFra
 
 
 def _page_pairs(
-    pages: DataFrame, n_pages: int, orders: list[_Order], max_distance: int
+    pages: DataFrame, n_pages: int, orders: list[Order], max_distance: int
 ) -> DataFrame:
     """`order`, `a` and `b` of the pairs of pages that the upper levels cannot rule out."""
-
-    def of_order(values: list[int]) -> Column:
-        return F.array(*(F.lit(value).cast("long") for value in values))[F.col("order")]
-
     differing = F.expr("all_a & ~any_b | all_b & ~any_a")
-    in_front = differing.bitwiseAND(of_order([order.front for order in orders]))
+    in_front = differing.bitwiseAND(_of_order([order.front for order in orders]))
     may_be_near = (F.bit_count(differing) <= max_distance) & (
-        F.bit_count(in_front) <= of_order([order.share for order in orders])
+        F.bit_count(in_front) <= _of_order([order.share for order in orders])
     )
     pairs = pages.sparkSession.range(len(orders)).selectExpr(
         "int(id) AS order", "0L AS a", "0L AS b"
@@ -187,9 +223,10 @@ def _page_pairs(
     return pairs
 
 
-def _links(distinct: DataFrame, max_distance: int, page_size: int) -> DataFrame:
+def _links(
+    distinct: DataFrame, orders: list[Order], max_distance: int, page_size: int
+) -> DataFrame:
     """Edges of `node` and `other` that connect exactly what the near pairs connect."""
-    orders = _orders(max_distance)
     pages = measure(_pages(distinct, orders, page_size), pin_as_table, last=F.max("page"))
     pairs = _page_pairs(pages.frame, (pages.metrics["last"] or 0) + 1, orders, max_distance)
     for side in "ab":
@@ -228,14 +265,14 @@ def _levels(members: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarra
 
 
 def _descend(
-    left: np.ndarray, right: np.ndarray, order: _Order, max_distance: int
+    left: np.ndarray, right: np.ndarray, order: Order, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of the near pairs of two pages, or of one page twice, some at a time."""
     depth, same_page = 1, left[0] == right[0]
     while _LOWER_FAN**depth < max(len(left), len(right)):
         depth += 1
     trees = list(zip(_levels(left, depth), _levels(right, depth), strict=True))
-    front, root = np.int64(order.front).view(np.uint64), np.zeros(1, np.intp)
+    front, root = np.uint64(order.front), np.zeros(1, np.intp)
     pending = [(0, root, root)]
     while pending:
         level, a, b = pending.pop()
@@ -243,9 +280,8 @@ def _descend(
             yield a, b
             continue
         (ones_a, zeros_a), (ones_b, zeros_b) = trees[level]
-        differing = ones_a[
-            a, :, None
-        ] & zeros_b[b, None, :] | zeros_a[a, :, None] & ones_b[b, None, :]
+        differing = ones_a[a, :, None] & zeros_b[b, None, :]
+        differing |= zeros_a[a, :, None] & ones_b[b, None, :]
         near = np.bitwise_count(differing) <= max_distance
         pair, child_a, child_b = np.nonzero(
             near & (np.bitwise_count(differing & front) <= order.share)
