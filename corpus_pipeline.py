@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.llm import queries
 from studyloom.llm.decontamination import drop_contaminated
-from studyloom.llm.documents import without
+from studyloom.llm.documents import keyed, without
 from studyloom.llm.language_id import fit_languages, identify_languages
 from studyloom.llm.packing import pack_best_fit
 from studyloom.llm.secret_scan import redact_secrets
@@ -24,7 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A null `lang` teaches nothing, but its text is judged. Equal texts share their fate. A very long
     text takes some fifty times its size in its task. Odd rows and columns: see the module.
     """
-    return without(docs, identify_languages(docs, fit_languages(docs)).where("rejected"))
+    with keyed(docs) as docs:
+        return without(docs, identify_languages(docs, fit_languages(docs)).where("rejected"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and empty texts and others without words are one group. A very long text is fingerprinted
     whole, in some tens of times its size. Odd rows and columns: see the module.
     """
-    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    with keyed(docs) as docs:
+        return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts stay, and equal ones share their fate. A very long text is searched whole,
     in about eighty times its size. Odd rows and columns: see the module.
     """
-    return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
+    with keyed(docs) as docs:
+        return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts stay as they are, and findings that overlap get one mask. A very long text
     is searched whole, in a few times its size. Odd rows and columns: see the module.
     """
-    return redact_secrets(docs)
+    with keyed(docs) as docs:
+        return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +81,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, writing each result as Parquet for the next.
 
     Once a result is written, the one before it and the stage's own tables are deleted. No unmasked
-    copy of the corpus outlasts a finished run.
+    copy of the corpus outlasts a finished run. Repeated ids are looked for once, at the start.
     """
-    docs = queries.read_table(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
+    with keyed(queries.read_table(spark, sf_dir, "documents")) as docs, Scratch(spark) as scratch:
         for _, stage in STAGES:
             docs = pin_as_table(stage(spark, docs, sf_dir))
             scratch.keep_only(docs)

@@ -1,6 +1,8 @@
 """Tables of documents: making their ids a key, dropping some, and sampling for training."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,9 @@ from pyspark.sql import functions as F
 from studyloom.runtime.joins import lookup, measure
 from studyloom.runtime.lineage import empty_frame, pin_as_table
 
+# The column that the enclosing `keyed` block has made a key.
+_KNOWN_KEY: ContextVar[str | None] = ContextVar("known_key", default=None)
+
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", prefer: str = "text") -> DataFrame:
     """The rows that have a `key`, one for each.
@@ -16,13 +21,28 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", prefer: str = "text") -> Da
     ties. Only the keys are shuffled unless one of them does repeat.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if not rows.groupBy(F.col(key).alias("key")).count().where("count > 1").count():
+    repeated = rows.groupBy(F.col(key).alias("key")).count().where("count > 1")
+    if key == _KNOWN_KEY.get() or not repeated.count():
         return rows
     packed = rows.select(key, prefer, F.struct("*").alias("row"))
     greatest = F.max_by("row", F.struct(prefer, F.col("row").cast("string")))
     return packed.groupBy(key).agg(greatest.alias("row")).select("row.*")
 
 
+@contextmanager
+def keyed(docs: DataFrame) -> Iterator[DataFrame]:
+    """`docs` once per id, for a block whose operators then need not look for repeated ids again.
+
+    Every table that the block hands to an operator, labels too, must have one row per `doc_id`.
+    """
+    docs = one_per_id(docs)
+    outer = _KNOWN_KEY.set("doc_id")
+    try:
+        yield docs
+    finally:
+        _KNOWN_KEY.reset(outer)
+
+
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """`doc_id`, `text` and `more`, once per id. Null is empty text, and invalid UTF-8 is U+FFFD."""
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))

@@ -7,6 +7,7 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from studyloom.llm import batches
+from studyloom.llm.documents import keyed, texts
 from studyloom.runtime.lineage import shared_folder
 from studyloom.runtime.storage import folder_names
 from tests.llm.corpora import ODD_ROWS, plain_ids, prose, table, with_clashing_columns
@@ -22,8 +23,8 @@ def corpus(spark, tmp_path_factory):
     clean = {n: prose(n, 200) for n in range(12)} | {12: prose(12, 5000)}
     # The token is made up for the test.
     unwanted = {20: None, 21: "", 22: "12 34", 23: clean[3].upper(), 24: f"{prose(24, 90)} {ITEM}"}
-    texts = clean | unwanted | {30: f"{prose(30, 90)} token=made-up-value end"}
-    rows = [(doc_id, text, "aa", None, None) for doc_id, text in texts.items()]
+    given = clean | unwanted | {30: f"{prose(30, 90)} token=made-up-value end"}
+    rows = [(doc_id, text, "aa", None, None) for doc_id, text in given.items()]
     rows += [rows[0], (None, "kato", "aa", "s", 4), (25, prose(25, 90, "жи ще бо"), None, "s", 1)]
     with_clashing_columns(table(spark, rows, DOCUMENTS)).write.parquet(
         f"{folder}/documents.parquet"
@@ -83,3 +84,16 @@ def test_a_stage_passes_an_empty_table_on(spark, corpus, name, stage):
     result = stage(spark, docs, corpus[0])
     assert result.count() == 0
     assert result.dtypes == docs.dtypes or name == corpus_pipeline.STAGES[-1][0]
+
+
+def test_a_keyed_block_looks_for_repeated_ids_only_on_entry(spark):
+    docs = table(spark, [(1, "a"), (1, "b"), (None, "c")], "doc_id long, text string")
+    tracker = spark.sparkContext.statusTracker()
+    with keyed(docs) as once:
+        assert once.collect() == [(1, "b")]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", "nested")
+        with keyed(once) as again:
+            nested = texts(again)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert nested.collect() == texts(docs).collect() == [(1, "b")]
+    assert tracker.getJobIdsForGroup("nested") == []
