@@ -5,6 +5,9 @@ order, gaps pile up like a stack and a piece takes the top one, which is its suc
 free gap that holds it. The stack's height is a running total, so all ranges are swept side by side,
 and pieces that want the same gap fall on different heights in the order of their rank. The step
 then shrinks the gaps, and the next one places what is left.
+
+Sequences that are opened together each take a long piece before any takes a second. Short pieces
+make up for that. Where they are lacking, sequences are opened in waves, which takes more steps.
 """
 
 from collections.abc import Sequence
@@ -25,6 +28,10 @@ from studyloom.runtime.lineage import Scratch, pin_as_table
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# Waves are needed unless pieces of up to this part of a sequence hold this share of the tokens.
+_FILLER_PART, _FILLER_SHARE = 1 / 8, 0.05
+_N_WAVES = 12
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str | Path, capacity: int, end_id: int
@@ -68,7 +75,7 @@ def pack_best_fit(
     ).where(F.col("size").between(1, capacity))
     placed, n_sequences = [waiting.withColumn("offset", nothing).limit(0)], 0
     spark, is_placed = pieces.sparkSession, F.col("offset").isNotNull()
-    while step := _plan_step(waiting, capacity):
+    while step := _plan_step(waiting, capacity, n_sequences):
         opened = spark.range(n_sequences, n_sequences + step.n_new).toDF("sequence_id")
         waiting = stacked(waiting, opened.withColumn("size", F.lit(capacity)))
         with Scratch(spark) as scratch:
@@ -108,7 +115,7 @@ class _Step:
     max_slots: int
 
 
-def _plan_step(waiting: DataFrame, capacity: int) -> _Step | None:
+def _plan_step(waiting: DataFrame, capacity: int, n_sequences: int) -> _Step | None:
     """Plan from a count per size of the pieces and of the gaps, which have a null `piece`.
 
     Only sequences that no packing could do without are opened: for some size, the pieces at least
@@ -126,10 +133,14 @@ def _plan_step(waiting: DataFrame, capacity: int) -> _Step | None:
     by_volume = -(-excess_from[lengths].max() // capacity)
     by_number = (-((gaps_from[n::n].sum() - pieces_from[n]) // (capacity // n)) for n in lengths)
     n_new, max_slots = int(max(0, by_volume, *by_number)), 1
+    volumes = pieces * sizes
+    has_fillers = volumes[sizes <= _FILLER_PART * capacity].sum() >= _FILLER_SHARE * volumes.sum()
+    if len(lengths) > 1 and not has_fillers:
+        n_solitary = int(pieces[2 * sizes > capacity].sum())
+        n_new = min(n_new, max(n_solitary, (n_sequences + n_new) // _N_WAVES + 1))
     gaps[capacity] += n_new
-    while max_slots < capacity and gaps @ np.minimum(
-        sizes // lengths[-1], max_slots
-    ) < pieces.sum():
+    n_fitting = sizes // lengths[-1]
+    while max_slots < capacity and gaps @ np.minimum(n_fitting, max_slots) < pieces.sum():
         max_slots *= 2
     return _Step(lengths[0], lengths[-1], n_new, max_slots)
 

@@ -44,6 +44,15 @@ def test_skewed_lengths_pack_about_as_tightly_as_one_by_one(spark):
     assert n_valid_sequences(packed, 512) <= 1.01 * n_sequences_one_by_one(lengths, 512)
 
 
+def test_lengths_without_short_ones_pack_about_as_tightly_as_one_by_one(spark):
+    chance = random.Random(0)
+    lengths = [chance.randint(700, 2100) for _ in range(20_000)]
+    pieces = table(spark, [(n, 0, length) for n, length in enumerate(lengths)], PIECES)
+    packed = pack_best_fit(pieces, 4096).collect()
+    assert [row.length for row in sorted(packed)] == lengths
+    assert n_valid_sequences(packed, 4096) <= 1.005 * n_sequences_one_by_one(lengths, 4096)
+
+
 @pytest.mark.parametrize(("length", "n_sequences"), [(1, 6), (34, 300), (51, 600), (100, 600)])
 def test_equal_lengths_are_packed_optimally(spark, length, n_sequences):
     pieces = table(spark, [(n, 0, length) for n in range(600)], PIECES)
