@@ -6,9 +6,10 @@ agree on their first bytes, their window. So the array is built only where it ca
 1. Windows fall into buckets by an anchor q-gram that they contain. A bucket whose q-gram occurs
    once is finished, and only hashes and offsets have moved to learn that.
 2. The text of the other windows goes to their buckets as excerpts, equal excerpts only once. A
-   bucket too large for a task is split by longer q-grams, if need be down to single windows.
+   bucket too large for a task is split by longer q-grams, which halve its runs step by step.
 3. Tasks sort the suffixes of their buckets by bucket-pointer refinement (`suffix_buckets`), which
-   compares the bytes themselves. The earliest suffix of each final bucket is an original.
+   compares the bytes themselves. The earliest suffix of each final bucket is an original. A bucket
+   that is left with one occurrence of its q-gram has nothing to refine.
 
 Every window that is neither finished nor an original is a repeat. Hashes only route windows, so a
 collision costs work and never changes the result.
@@ -16,6 +17,8 @@ collision costs work and never changes the result.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ from studyloom.llm.documents import join_by_id, text_bytes
 from studyloom.llm.suffix_buckets import MAX_BLOCK_BYTES, anchored_runs, first_occurrences
 from studyloom.runtime.joins import lookup, measure, stacked
 from studyloom.runtime.lineage import Scratch, pin_as_table, releasing_shuffles
+from studyloom.runtime.skew import spread
 
 # A stretch of a document, given by its text or by the starts of its windows.
 _EXCERPTS = "doc_id long, start int, text binary"
@@ -36,6 +40,9 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>
 
 _BLOCK_BYTES = 64 << 10
 
+# A q-gram that lacks no more than this of a window grows into the whole window.
+_LAST_STEP_BYTES = 8
+
 Excerpt = tuple[int, int, bytes]
 
 
@@ -59,7 +66,7 @@ def remove_repeats(
     gram, docs = min(gram, window), text_bytes(docs)
     with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         suspects = pin_as_table(_unfinished(docs, window, gram))
-        buckets = _bounded_buckets(suspects.drop("end"), window, gram, bucket_bytes)
+        buckets = _bounded_buckets(_earliest(suspects), window, gram, bucket_bytes)
         by_anchor = buckets.repartition("anchor").sortWithinPartitions("anchor")
         originals = map_batches(by_anchor, partial(_originals, window=window), _WINDOWS)
         edges = _edges(stacked(suspects.drop("text"), originals))
@@ -71,7 +78,8 @@ def remove_repeats(
 def _edges(windows: DataFrame) -> DataFrame:
     """Per document, the starts and ends of its runs of windows, all in one list."""
     edges = F.concat(F.collect_list("start"), F.collect_list("end"))
-    return windows.groupBy("doc_id").agg(edges.alias("edges"))
+    # The larger the corpus, the fewer runs of a document a task has, so partial lists do not pay.
+    return windows.repartition("doc_id").groupBy("doc_id").agg(edges.alias("edges"))
 
 
 def _between(edges: np.ndarray) -> np.ndarray:
@@ -134,6 +142,23 @@ def _unfinished(docs: DataFrame, window: int, gram: int) -> DataFrame:
     )
 
 
+def _earliest(excerpts: DataFrame, *facts: str) -> DataFrame:
+    """The earliest of the excerpts that have the same text, with `facts` that follow from it."""
+    # A single number for a place lets the aggregate hash its input instead of sorting it.
+    place = F.col("doc_id").cast("decimal(20)") * (1 << 31) + F.col("start")
+    start = F.pmod("place", F.lit(1 << 31))
+    return (
+        excerpts.groupBy(*facts, "text")
+        .agg(F.min("doc_id").alias("doc_id"), F.min(place).alias("place"))
+        .select(*facts, "doc_id", start.cast("int").alias("start"), "text")
+    )
+
+
+def _longer(gram: int, window: int) -> int:
+    """The q-gram that halves the runs. Each run carries a whole window, so short ones are dear."""
+    return window if window - gram <= _LAST_STEP_BYTES else (gram + window + 1) // 2
+
+
 def _bounded_buckets(excerpts: DataFrame, window: int, gram: int, bucket_bytes: int) -> DataFrame:
     """Cut excerpts into runs by `anchor`, keep the earliest of equal ones, and split large buckets.
 
@@ -142,20 +167,13 @@ def _bounded_buckets(excerpts: DataFrame, window: int, gram: int, bucket_bytes:
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for doc_ids, origins, texts in _blocks(batches, window):
-            anchors, rows, starts, n_windows, _ = anchored_runs(texts, window, gram)
+            anchors, rows, starts, n_windows, n_occurrences = anchored_runs(texts, window, gram)
             bounds = np.column_stack([rows, starts, starts + n_windows + window - 1]).tolist()
             runs = [texts[row][start:end] for row, start, end in bounds]
-            yield anchors, doc_ids[rows], origins[rows] + starts, runs
+            yield anchors, n_occurrences == 1, doc_ids[rows], origins[rows] + starts, runs
 
-    # A single number for a place lets the aggregate hash its input instead of sorting it.
-    place = F.col("doc_id").cast("decimal(20)") * (1 << 31) + F.col("start")
-    start = F.pmod("place", F.lit(1 << 31))
-    distinct = pin_as_table(
-        map_batches(excerpts, cut, f"anchor long, {_EXCERPTS}")
-        .groupBy("anchor", "text")
-        .agg(F.min("doc_id").alias("doc_id"), F.min(place).alias("place"))
-        .select("anchor", "doc_id", start.cast("int").alias("start"), "text")
-    )
+    runs = map_batches(excerpts, cut, f"anchor long, anchored_once boolean, {_EXCERPTS}")
+    distinct = pin_as_table(_earliest(runs, "anchor", "anchored_once"))
     if gram == window:
         return distinct
     sizes = distinct.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
@@ -166,7 +184,8 @@ def _bounded_buckets(excerpts: DataFrame, window: int, gram: int, bucket_bytes:
         lookup(distinct, large, ["anchor"], spread_by=["doc_id", "start"], how=how)
         for how in ("left_anti", "left_semi")
     )
-    split = _bounded_buckets(crowded.drop("anchor"), window, min(2 * gram, window), bucket_bytes)
+    crowded = spread(crowded.select("doc_id", "start", "text"), "doc_id", "start")
+    split = _bounded_buckets(crowded, window, _longer(gram, window), bucket_bytes)
     return fitting.unionByName(split)
 
 
@@ -204,15 +223,27 @@ def _originals(batches: Batches, window: int) -> Iterator[Columns]:
         rows, starts, ends = first_occurrences(texts, window)
         return doc_ids[rows], origins[rows] + starts, origins[rows] + ends
 
-    block, size, bucket = [], 0, None
-    for anchor, doc_id, start, text in _rows(batches, "anchor", "doc_id", "start", "text"):
-        if anchor != bucket and size >= _BLOCK_BYTES:
-            yield refine(block)
-            block, size = [], 0
-        block.append((doc_id, start, text))
-        size, bucket = size + len(text), anchor
-    if block:
-        yield refine(block)
+    def finish(alone: list[Excerpt], in_company: list[Excerpt]) -> Iterator[Columns]:
+        if alone:
+            doc_ids, starts, texts = _columns(alone)
+            yield doc_ids, starts, starts + np.fromiter(map(len, texts), int) - window + 1
+        if in_company:
+            yield refine(in_company)
+
+    alone, in_company, size = [], [], 0
+    rows = _rows(batches, "anchor", "anchored_once", "doc_id", "start", "text")
+    for _, (first, *others) in groupby(rows, itemgetter(0)):
+        if first[1] and not others:
+            alone.append(first[2:])
+            size += 1
+        else:
+            for row in (first, *others):
+                in_company.append(row[2:])
+                size += len(row[-1])
+        if size >= _BLOCK_BYTES:
+            yield from finish(alone, in_company)
+            alone, in_company, size = [], [], 0
+    yield from finish(alone, in_company)
 
 
 def _cut_out(batch: pa.RecordBatch, window: int) -> Columns:

@@ -5,10 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from studyloom.llm import suffix_dedup
 from studyloom.llm.queries import repeat_removal
 from studyloom.llm.suffix_buckets import anchored_runs, bucket_pointers, suffix_array
 from studyloom.llm.suffix_dedup import remove_repeats
@@ -99,3 +101,38 @@ def test_the_sample_corpus_loses_exactly_its_repeats(spark, sample_dir, sample_t
     assert {
         row.doc_id: tuple(row[1:]) for row in repeat_removal(spark, sample_dir).collect()
     } == expected
+
+
+def test_a_common_line_is_not_cut_into_single_windows(spark, monkeypatch):
+    line, pin_as_table, stored = prose(-1, 60)[:80], suffix_dedup.pin_as_table, []
+    texts = {n: prose(n, 30) + line + prose(1000 + n, 30) for n in range(300)}
+
+    def noting(frame):
+        stored.append((table := pin_as_table(frame)).count())
+        return table
+
+    monkeypatch.setattr(suffix_dedup, "pin_as_table", noting)
+    result = remove_repeats(documents(spark, texts), bucket_bytes=4000)
+    assert as_dict(result) == plain_removal(texts, 100)
+    assert sum(stored) < 15 * len(texts)
+
+
+def test_only_buckets_that_can_hold_a_repeat_are_sorted(monkeypatch):
+    first_occurrences, refined = suffix_dedup.first_occurrences, []
+
+    def noting(texts, window):
+        refined.extend(texts)
+        return first_occurrences(texts, window)
+
+    monkeypatch.setattr(suffix_dedup, "first_occurrences", noting)
+    runs = {
+        "anchor": [1, 2, 3, 3],
+        "anchored_once": [True, False, True, True],
+        "doc_id": [1, 2, 3, 4],
+        "start": [5, 0, 0, 0],
+        "text": [b"wxyz", b"aaaa", b"bcde", b"cdef"],
+    }
+    parts = suffix_dedup._originals([pa.record_batch(runs)], 3)
+    found = sorted(row for columns in parts for row in zip(*columns, strict=True))
+    assert found == [(1, 5, 7), (2, 0, 1), (3, 0, 2), (4, 1, 2)]
+    assert refined == [b"aaaa", b"bcde", b"cdef"]
