@@ -118,10 +118,14 @@ def packed_pieces(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of its strong findings, and all as `kind:start:end`."""
+    """Per document, counts and a digest of its strong findings, and all as `kind:start:end`.
+
+    A span is a whole match, so that of an assignment begins at its key.
+    """
     docs = read_table(spark, data_dir, "documents")
     order = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
-    span = F.struct("start", order, F.concat_ws(":", "kind", "start", "end").alias("text"))
+    text = F.concat_ws(":", "kind", "match_start", "end").alias("text")
+    span = F.struct("match_start", order, text)
 
     def listed(condition: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.when(condition, span)))["text"], ",")

@@ -86,10 +86,11 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     A secret is complemented by an identifier or an endpoint, and they by a secret, if at most
     `reach` code points lie between the two. Returns one row per strong or complemented part:
-    `doc_id`, `kind`, `role`, `start` and exclusive `end` in code points, `strong`, and `linked_to`,
-    the sorted kinds that complement it. Parts of different kinds may overlap or coincide. A null
-    or empty text has none, and a very long one takes a few times its size. Rows without an id and
-    other columns are ignored, rows that share an id count once, and no rows give no rows.
+    `doc_id`, `kind`, `role`, `start` and exclusive `end` in code points, `strong`, `match_start`,
+    where the part begins if its key is counted in, and `linked_to`, the sorted kinds that
+    complement it. Parts of different kinds may overlap or coincide. A null or empty text has none,
+    and a very long one takes a few times its size. Rows without an id and other columns are
+    ignored, rows that share an id count once, and no rows give no rows.
     """
     parts = pin_as_table(_parts(texts(docs)))
     width = max(1, reach)
@@ -111,7 +112,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     return (
         in_cells(reach)
         .join(others, ["doc_id", "scope", "cell"])
-        .groupBy("doc_id", "kind", "role", "start", "end", "strong")
+        .groupBy("doc_id", "kind", "role", "start", "end", "strong", "match_start")
         .agg(linked_to.alias("linked_to"))
         .where(F.col("strong") | (F.size("linked_to") > 0))
     )
@@ -148,7 +149,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 200)
 
 
 def _matches(kind: Kind) -> Column:
-    """Per match: its part's length, and how far its end lies beyond the previous match's."""
+    """Per match: its own and its part's length, and how far it ends beyond the previous one."""
     found, gaps = F.col(kind.name), F.split("text", kind.key + kind.pattern)
 
     def describe(match: Column, skipped: Column) -> Column:
@@ -159,6 +160,7 @@ def _matches(kind: Kind) -> Column:
             F.lit(kind.strong).alias("strong"),
             part.rlike(kind.requires).alias("passes"),
             F.length(part).alias("length"),
+            F.length(match).alias("match_length"),
             (F.length(skipped) + F.length(match)).alias("advance"),
         )
 
@@ -185,9 +187,10 @@ def _parts(docs: DataFrame) -> DataFrame:
         matches.repartition("doc_id")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("scope", scope)
         .where(F.col("passes") & F.isnotnull("role"))
-        .select("doc_id", "scope", "kind", "role", "strong", "start", "end")
+        .select("doc_id", "scope", "kind", "role", "strong", "start", "end", "match_start")
     )
 
 

@@ -29,7 +29,7 @@ STRONG = {
 
 def strong_spans(text):
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -64,6 +64,13 @@ def test_strong_findings_equal_a_plain_search(spark, tmp_path):
     assert all(sum(row[column] for row in rows) > 20 for column in (1, 2, 3))
 
 
+def test_an_assignment_is_reported_from_its_key_on(spark, tmp_path):
+    texts = {1: f'é token = "{"ab12" * 6}"', 2: f"{'0' * 23}apikey=madeup secret=short"}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).select("doc_id", "spans")
+    assert dict(found.collect()) == {1: "assign:2:35,hex:11:35", 2: "hex:0:24,assign:23:36"}
+
+
 def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
     expected = {
         f"see {OPAQUE} here": [],
