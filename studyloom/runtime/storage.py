@@ -199,6 +199,23 @@ def read_stretch(uri: str, size: int, start: int, end: int) -> bytes:
     return b"".join(read_blocks(uri, size, start, end))
 
 
+def version_of(uri: str) -> str:
+    """What tells a file from an earlier state of itself: its size and when it was written."""
+    file_system, path = locate(uri)
+    entry = file_system.get_file_info(path)
+    return f"{entry.size}@{entry.mtime_ns}"
+
+
+def read_whole(uri: str, version: str | None = None) -> bytes:
+    """All bytes of a small file, which must still be of this `version_of` if one is given."""
+    file_system, path = locate(uri)
+    with file_system.open_input_file(path) as stream:
+        data = stream.read()
+    if version is not None and version_of(uri) != version:
+        raise OSError(f"{uri} has changed since its scan began.")
+    return data
+
+
 def first_lines(uri: str, n_lines: int) -> list[str]:
     """Up to `n_lines` from the top of a file, which is read only as far as the last of them."""
     file_system, path = locate(uri)
@@ -263,7 +280,7 @@ def _batched(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += sum(len(value) for value in row.values() if isinstance(value, str))
+        size += sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
         if size >= _BUFFER_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0

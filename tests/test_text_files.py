@@ -11,7 +11,7 @@ from studyloom.runtime.lineage import shared_folder
 from studyloom.sinks import text_folders
 from studyloom.sinks.text_folders import safe_name, write_text
 from studyloom.sources.text_files import opening_lines, read_lines, scan_lines, skim_lines
-from tests.support import TIGHT_LIMITS, bag, read_files, session_settings, write_files
+from tests.support import TIGHT_LIMITS, bag, plan_of, read_files, session_settings, write_files
 
 LINES = {
     "big/a.txt": [f"{n}|é😀" + "x" * (n % 40) for n in range(400)],
@@ -199,3 +199,36 @@ def test_opening_lines_are_the_first_of_a_whole_scan(spark, tmp_path):
     files = listing(spark, tmp_path, texts)
     opening = opening_lines(files, F.lit(3)).drop("path", "size_bytes")
     assert bag(opening) == bag(read_lines(files).where("line_no <= 3"))
+
+
+@pytest.mark.parametrize("read", [scan_lines, skim_lines])
+def test_any_number_of_small_files_is_one_scan_that_lists_no_paths(spark, tmp_path, read):
+    texts = {f"{n}.txt": f"{n}\n" for n in range(40)}
+    [scan] = read(listing(spark, tmp_path, texts), files_per_scan=30)
+    assert "Scan text" not in plan_of(scan)
+    assert bag(scan.select("name", "line")) == bag((f"{n}.txt", str(n)) for n in range(40))
+
+
+@pytest.mark.parametrize("windows_text", [False, True])
+def test_files_read_whole_and_in_splits_have_the_same_lines(spark, tmp_path, windows_text):
+    # The broken UTF-8 is made up for the test.
+    contents = [b"\xef\xbb\xbfa\r\n\r\nb\rc\r", b"\n\n\n", b"a\xe2\x82\n\xacb\xff\0\n"]
+    for n, content in enumerate(contents):
+        (tmp_path / f"{n}.txt").write_bytes(content)
+    listed = [(n, f"file:{tmp_path}/{n}.txt", len(each)) for n, each in enumerate(contents)]
+    files = spark.createDataFrame(listed, "n int, path string, size_bytes long")
+    whole = bag(read_lines(files, windows_text=windows_text))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2"}):
+        assert bag(read_lines(files, windows_text=windows_text, files_per_scan=2)) == whole
+    assert whole.total() == 8
+
+
+def test_a_file_in_several_splits_must_not_change_while_it_is_read(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3"}):
+        scans = scan_lines(listing(spark, tmp_path, {"a.txt": "one\n"}))
+        assert next(scans).isEmpty()
+        lines = next(scans)
+        write_files(tmp_path, {"a.txt": "1\n2\n"})
+        with pytest.raises(PySparkException, match="has changed"):
+            lines.collect()
+        scans.close()
