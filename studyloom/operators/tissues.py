@@ -19,9 +19,11 @@ from studyloom.runtime.joins import lookup, measure, stacked
 from studyloom.runtime.lineage import pin
 from studyloom.runtime.parallel import together
 from studyloom.runtime.skew import key_weights
+from studyloom.sources.table_files import TableFiles
 from studyloom.sources.tables import Tables
 
 _OWNER = ["study_id", "owner_is", "owner"]
+_SAMPLE = ["study_id", "owner"]
 
 
 class TissueFolders(Folders):
@@ -46,6 +48,7 @@ class TissueFolders(Folders):
             lambda: measure(covered.select(*folder, label)),
             lambda: measure(owners.where(not_blank("owner")).distinct()),
         )
+        self._samples = self._owners.where("owner_is = 'sample_id'").select(*_SAMPLE, "tissue")
         self._strays: list[DataFrame] = []
 
     def to_all(self, rows: DataFrame) -> DataFrame:
@@ -59,13 +62,27 @@ class TissueFolders(Folders):
         found = lookup(
             named, self._owners, _OWNER, spread_by=[spread_by], how="left", weights=weights
         )
-        self._strays.append(found.where("tissue IS NULL").select(*STUDY_KIND))
+        self._strays.append(found.where("tissue IS NULL").select(*STUDY_KIND, F.lit(1).alias("n")))
         return found.where("tissue IS NOT NULL").select(*rows.columns, "tissue")
 
+    def to_samples(self, files: TableFiles, lines: DataFrame, sample: Column) -> DataFrame:
+        named = lines.withColumn("owner", sample)
+        weights = partial(key_weights, named, _SAMPLE)
+        found = files.meet(named, self._samples, _SAMPLE, spread_by=["line_no"], weights=weights)
+        return found.select(*lines.columns, "tissue")
+
+    def note_strays(self, files: TableFiles, sample: Column, *file_columns: str) -> None:
+        counts = files.lines_per_value(sample, *file_columns).withColumnRenamed("value", "owner")
+        strays = lookup(counts, self._samples, _SAMPLE, spread_by=["source_id"], how="left_anti")
+        self._strays.append(strays.select(*STUDY_KIND, F.col("n_lines").alias("n")))
+
     def unassigned(self) -> DataFrame:
         """Per table file rendered so far, its `n_rows` and `n_columns` that reached no tissue."""
         kinds, kind = (*K.ENTITIES, *K.GENOMIC_KINDS), F.col("kind")
         file_name = K.merged_file_name(F.col("study_id"), kind, kinds).alias("file_name")
         is_column, strays = kind.isin(*K.MATRIX_KINDS), stacked(*self._strays)
-        counts = F.count_if(~is_column).alias("n_rows"), F.count_if(is_column).alias("n_columns")
+        counts = (
+            F.sum(F.when(counted, F.col("n")).otherwise(0)).alias(name)
+            for name, counted in (("n_rows", ~is_column), ("n_columns", is_column))
+        )
         return strays.where(kind.isin(*kinds)).groupBy("study_id", file_name).agg(*counts)
