@@ -36,12 +36,16 @@ def _depth_changes(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def overlap_summary(
-    intervals: DataFrame, group: Sequence[str], weights: DataFrame | None = None
+    intervals: DataFrame,
+    group: Sequence[str],
+    weights: DataFrame | None = None,
+    n_intervals: int | None = None,
 ) -> DataFrame:
     """Per group: `n_segments`, `n_overlapping` another, and `overlap_bases` covered twice or more.
 
     This is a sweep over the positions at which the depth of cover changes. The sweep of a group
-    that is hot, by its count or by the given `key_weights`, is split into ranges.
+    that is hot, by its count or by the given `key_weights`, is split into ranges. Weights that
+    leave groups out must come with `n_intervals`, about how many there are in all.
     """
     swept = with_preceding(
         intervals,
@@ -50,6 +54,7 @@ def overlap_summary(
         sums={"depth": F.col("opens") - F.col("closes")},
         maxima={"previous": F.col("at")},
         weights=weights,
+        n_rows=n_intervals,
         prepare=partial(_depth_changes, group=group),
     )
     # An interval is alone if it is the only one open when it closes and nothing happened meanwhile.

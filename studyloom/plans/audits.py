@@ -80,7 +80,7 @@ def segment_overlaps(spark: SparkSession, data: Data) -> DataFrame:
 
     # Only a large study can hold a hot group, so the others need not be read twice to find one.
     weights = key_weights(spans(files.of_hot_studies()), group)
-    summary = intervals.overlap_summary(spans(files), group, weights)
+    summary = intervals.overlap_summary(spans(files), group, weights, files.count_lines())
     return summary.where(F.col("n_overlapping") > 0)
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from studyloom.catalog import jobs
 from studyloom.functions.kinds import FILE_NAMES
 from studyloom.operators import rendering
 from studyloom.operators.tissues import TissueFolders
@@ -50,3 +51,9 @@ def test_records_reach_their_tissue_folders_in_one_shuffle(spark, data):
         assert shuffles(render(), "line") == [8]
     strays = [(f"s{n}", FILE_NAMES["mutations"], 1, 0) for n in range(N_STUDIES)]
     assert bag(folders.unassigned()) == bag(strays)
+
+
+def test_overlaps_are_swept_in_a_task_per_share_of_the_segments(spark, data):
+    overlaps = jobs()["segment_overlaps"](spark, data)
+    assert shuffles(overlaps, "loc_start")[-1] == 6
+    assert bag(overlaps) == bag((f"s{n}", f"S{n}", "1", 2, 2, 5) for n in range(N_STUDIES))
