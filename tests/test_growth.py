@@ -57,3 +57,14 @@ def test_overlaps_are_swept_in_a_task_per_share_of_the_segments(spark, data):
     overlaps = jobs()["segment_overlaps"](spark, data)
     assert shuffles(overlaps, "loc_start")[-1] == 6
     assert bag(overlaps) == bag((f"s{n}", f"S{n}", "1", 2, 2, 5) for n in range(N_STUDIES))
+
+
+def test_deduplicated_mutations_are_written_without_another_shuffle(spark, data):
+    tables = Tables.open(spark, data)
+    requests = tables["merge_requests"]
+    [render] = rendering.data_files(tables, requests, ["mutations"], dedup_mutations=True)
+    with joining_in_place(spark):
+        text = render()
+        assert (set(shuffles(text, "line")), shuffles(text, "line", "chromosome")) == ({8}, [])
+        samples = [row.text.split("\t")[0] for row in text.collect() if row.study_id == "s3"]
+    assert list(filter(None, samples)) == ["Tumor_Sample_Barcode", "S3", "stray"]
