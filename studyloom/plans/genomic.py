@@ -9,7 +9,7 @@ from studyloom.functions.kinds import MATRIX_KINDS, MUTATION_KINDS, RECORD_KINDS
 from studyloom.operators import matrices, mutations, records, segments
 from studyloom.operators.mutations import MUTATION, ROW_ORDER
 from studyloom.operators.records import STUDY_KIND
-from studyloom.runtime.joins import measure
+from studyloom.runtime.joins import joining_in_place, measure
 from studyloom.runtime.lineage import output_folder
 from studyloom.runtime.ordering import with_position
 from studyloom.runtime.parallel import together
@@ -66,7 +66,8 @@ def dedup_mutations(spark: SparkSession, data: Data, out: str | None = None) ->
     files = Tables.open(spark, data).study_files(*MUTATION_KINDS)
     columns = [*STUDY_KIND, *MUTATION, "gene", "source_id", "line_no", "n_rows"]
     whole = mutations.first_whole_rows(files, "gene")
-    return store(whole.select(*columns, "names", "cells"), table).select(*columns)
+    with joining_in_place(spark):
+        return store(whole.select(*columns, "names", "cells"), table).select(*columns)
 
 
 def merge_matrices(

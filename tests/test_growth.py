@@ -7,6 +7,7 @@ import pytest
 from studyloom.catalog import jobs
 from studyloom.functions.kinds import FILE_NAMES
 from studyloom.operators import rendering
+from studyloom.operators.mutations import first_whole_rows
 from studyloom.operators.tissues import TissueFolders
 from studyloom.runtime import settings
 from studyloom.runtime.joins import joining_in_place
@@ -68,3 +69,10 @@ def test_deduplicated_mutations_are_written_without_another_shuffle(spark, data)
         assert (set(shuffles(text, "line")), shuffles(text, "line", "chromosome")) == ({8}, [])
         samples = [row.text.split("\t")[0] for row in text.collect() if row.study_id == "s3"]
     assert list(filter(None, samples)) == ["Tumor_Sample_Barcode", "S3", "stray"]
+
+
+def test_mutations_are_deduplicated_after_one_shuffle_of_their_bare_lines(spark, data):
+    with joining_in_place(spark):
+        rows = first_whole_rows(Tables.open(spark, data).study_files("mutations"))
+        assert (shuffles(rows, "line"), shuffles(rows, "line", "chromosome")) == ([8], [])
+        assert bag(rows.select("n_rows")) == bag([(1,), (2,)] * N_STUDIES)
