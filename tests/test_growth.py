@@ -76,3 +76,13 @@ def test_mutations_are_deduplicated_after_one_shuffle_of_their_bare_lines(spark,
         rows = first_whole_rows(Tables.open(spark, data).study_files("mutations"))
         assert (shuffles(rows, "line"), shuffles(rows, "line", "chromosome")) == ([8], [])
         assert bag(rows.select("n_rows")) == bag([(1,), (2,)] * N_STUDIES)
+
+
+def test_a_matrix_is_laid_out_in_the_task_that_holds_its_study(spark, data):
+    tables = Tables.open(spark, data)
+    [render] = rendering.data_files(tables, tables["merge_requests"], ["cna"])
+    with joining_in_place(spark):
+        text = render()
+        assert shuffles(text, "gene") == []
+        fragments = [row.text for row in text.collect() if row.study_id == "s3"]
+    assert "".join(fragments) == "Hugo_Symbol\tS3\nG1\t2\nG2\t0\n"
