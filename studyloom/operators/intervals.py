@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.runtime.joins import lookup, measure, stacked
+from studyloom.runtime.lineage import pin_as_table
 from studyloom.runtime.ordering import with_preceding
 from studyloom.runtime.skew import key_hash, key_weights
 
@@ -68,7 +69,7 @@ def overlap_summary(
 
 
 def _sweep(
-    steps: DataFrame, group: Sequence[str], levels: Sequence[str], weights: DataFrame
+    steps: DataFrame, group: Sequence[str], levels: Sequence[str], weights: DataFrame, n_rows: int
 ) -> DataFrame:
     """Per position `at` which one of the `levels` moves: by how much, and what it was `_before`.
 
@@ -79,9 +80,9 @@ def _sweep(
         sums = rows.groupBy(*group, "at").agg(*(F.sum(name).alias(name) for name in levels))
         return sums.where(" OR ".join(f"{name} != 0" for name in levels))
 
-    sums, previous = {f"{name}_before": F.col(name) for name in levels}, {"previous": F.col("at")}
+    sums, last = {f"{name}_before": F.col(name) for name in levels}, {"previous": F.col("at")}
     return with_preceding(
-        steps, group, ["at"], sums=sums, maxima=previous, weights=weights, prepare=net
+        steps, group, ["at"], sums=sums, maxima=last, weights=weights, n_rows=n_rows, prepare=net
     )
 
 
@@ -96,15 +97,18 @@ def member_depths(
     """
 
     def step(position: Column, sign: int) -> Column:
-        moves = ((sign * holds.cast("int")).alias(name) for name, holds in counts.items())
+        moves = ((sign * F.col(name)).alias(name) for name in counts)
         return F.struct(position.alias("at"), *moves)
 
     own, names = [*group, member], list(counts)
+    marks = (holds.cast("int").alias(name) for name, holds in counts.items())
+    intervals = pin_as_table(intervals.select(*own, "loc_start", "loc_end", *marks))
+    n_steps = 2 * intervals.count()
     ends = F.inline(F.array(step(F.col("loc_start"), 1), step(F.col("loc_end") + 1, -1)))
-    depths = _sweep(intervals.select(*own, ends), own, names, key_weights(intervals, own))
+    depths = _sweep(intervals.select(*own, ends), own, names, key_weights(intervals, own), n_steps)
     turns = (f"int({n}_before + {n} > 0) - int({n}_before > 0) AS {n}" for n in names)
     steps = depths.selectExpr(*group, "at", *turns).where(" OR ".join(f"{n} != 0" for n in names))
-    runs = _sweep(steps, group, names, key_weights(intervals, group)).selectExpr(
+    runs = _sweep(steps, group, names, key_weights(intervals, group), n_steps).selectExpr(
         *group,
         "previous AS loc_start",
         "at - 1 AS loc_end",

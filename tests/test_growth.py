@@ -86,3 +86,10 @@ def test_a_matrix_is_laid_out_in_the_task_that_holds_its_study(spark, data):
         assert shuffles(text, "gene") == []
         fragments = [row.text for row in text.collect() if row.study_id == "s3"]
     assert "".join(fragments) == "Hugo_Symbol\tS3\nG1\t2\nG2\t0\n"
+
+
+def test_both_sweeps_of_a_landscape_take_a_task_per_share_of_the_steps(spark, data):
+    runs = jobs()["copy_number_landscape"](spark, data)
+    assert shuffles(runs, "at") == [8, 8]
+    track = [(1, 5, 1, 0), (6, 10, 1, 1), (11, 20, 0, 1)]
+    assert bag(runs.select("loc_start", "loc_end", "n_gained", "n_lost")) == bag(track * N_STUDIES)
