@@ -11,6 +11,7 @@ from studyloom.functions.text import or_empty
 from studyloom.operators import clinical, descriptors, matrices
 from studyloom.operators.mentions import sample_column
 from studyloom.operators.records import SEVERAL_COLUMNS, STUDY_KIND
+from studyloom.runtime import settings
 from studyloom.runtime.joins import lookup, stacked
 from studyloom.runtime.lineage import output_folder
 from studyloom.runtime.parallel import together
@@ -57,6 +58,16 @@ def _memberships(tables: Tables) -> DataFrame:
     return members.select(*STUDY_KIND, "sample_id", F.lit("member"), F.lit("true"))
 
 
+def _n_entries(tables: Tables) -> int:
+    """About how many entries both releases hold, as far as the headers tell."""
+    kind, n_cells = F.col("kind"), F.col("n_lines") * F.col("n_columns")
+    # A matrix that both releases have cancels out, and a new one may displace as many cells.
+    times = F.when(F.col("study_id").startswith(_OLD), -2).otherwise(2)
+    n_entries = F.when(kind.isin(*K.MATRIX_KINDS), times * n_cells).otherwise(n_cells)
+    files = tables.study_files(*K.TABLE_KINDS).files.where(~kind.isin(*_ROW_KINDS))
+    return files.agg(F.sum(n_entries)).first()[0] or 0
+
+
 def study_release_diff(
     spark: SparkSession, data: Data, out: str | None = None, since: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
@@ -77,11 +88,14 @@ def study_release_diff(
     readers = (_clinical_cells, _matrix_cells, _row_counts, _memberships)
     parts = together(spark, *(partial(read, both) for read in readers))
     entries = stacked(*(part.toDF(*_ENTRY, "value") for part in parts))
+    # A line makes many entries. One shuffle into ranges both pairs them and sorts the table.
+    n_ranges = settings.n_shares(spark, _n_entries(both))
 
     old, new, is_old = F.col("old_value"), F.col("new_value"), F.col("is_old")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     changes = (
         entries.withColumns({"is_old": F.col("study_id").startswith(_OLD), "study_id": _study()})
+        .repartitionByRange(n_ranges, *_ENTRY)
         .groupBy(*_ENTRY)
         .agg(
             F.max(F.when(is_old, F.col("value"))).alias("old_value"),

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from studyloom.catalog import jobs
 from studyloom.functions.kinds import FILE_NAMES
 from studyloom.operators import rendering
 from studyloom.operators.mutations import first_whole_rows
 from studyloom.operators.tissues import TissueFolders
+from studyloom.plans import releases
 from studyloom.runtime import settings
 from studyloom.runtime.joins import joining_in_place
 from studyloom.sources.tables import Tables
@@ -93,3 +95,13 @@ def test_both_sweeps_of_a_landscape_take_a_task_per_share_of_the_steps(spark, da
     assert shuffles(runs, "at") == [8, 8]
     track = [(1, 5, 1, 0), (6, 10, 1, 1), (11, 20, 0, 1)]
     assert bag(runs.select("loc_start", "loc_end", "n_gained", "n_lost")) == bag(track * N_STUDIES)
+
+
+def test_releases_are_compared_and_sorted_in_a_task_per_share_of_cells(spark, data, monkeypatch):
+    monkeypatch.setattr(releases, "store", lambda rows, _, sort_key: rows.orderBy(*sort_key))
+    tables = Tables.open(spark, data)
+    late = tables["study_sources"].withColumn("added_at", F.expr("timestamp_ntz '2024-08-01'"))
+    changes = releases.study_release_diff(spark, tables.using(study_sources=late))
+    assert shuffles(changes, "item") == [36]
+    calls = changes.where("study_id = 's3' AND kind = 'cna'").select("item", "change", "new_value")
+    assert bag(calls) == bag([("G1", "added", "2"), ("G2", "added", "0")])
