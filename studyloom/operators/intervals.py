@@ -179,14 +179,15 @@ def covering(
     """For each point, `n_covering` intervals of its group, and the least `first` among them.
 
     `points` have a `position`, which may be null. The work is linear in points and intervals,
-    however deeply the intervals of one group pile up.
+    however deeply the intervals of one group pile up, and each input is computed only once.
     """
-    placed = intervals.select(*group, "loc_start", "loc_end", first.alias("first"))
+    placed = pin_as_table(intervals.select(*group, "loc_start", "loc_end", first.alias("first")))
     top = _top_level(F.max(F.col("loc_end") - F.col("loc_start") + 1)).alias("top")
     sizes = placed.groupBy(*group).agg(F.count("*").alias("n"), top)
     crowds = sizes.where(F.col("n") > MAX_DIRECT_INTERVALS).drop("n")
     crowds = measure(crowds.withColumn("crowd", F.monotonically_increasing_id()))
     if crowds.n_rows:
+        points = pin_as_table(points)
         at_crowds = partial(lookup, table=crowds, on=group)
         crowded = at_crowds(points, spread_by=points.columns)
         answers = _covering_by_blocks(

@@ -46,3 +46,23 @@ def test_covering_equals_a_range_join_in_crowded_and_ordinary_groups(spark):
         F.col("id"),
     )
     assert bag(found) == bag(expected)
+
+
+def test_a_crowded_group_does_not_make_covering_compute_its_inputs_again(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        n_computed.add(1)
+        return key
+
+    rows = random_intervals({"crowded": 2 * MAX_DIRECT_INTERVALS, "ordinary": 9}, longest=70)
+    points = [("crowded", 50), ("ordinary", 50)]
+    found = covering(
+        spark.createDataFrame(points, "k string, position bigint").withColumn("key", counted("k")),
+        spark.createDataFrame(rows, SCHEMA).withColumn("key", counted("key")),
+        ["key"],
+        F.col("id"),
+    )
+    assert len(found.collect()) == len(points)
+    assert n_computed.value == len(points) + len(rows)
