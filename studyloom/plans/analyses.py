@@ -23,7 +23,7 @@ from studyloom.runtime.joins import fan_out, lookup, measure, stacked
 from studyloom.runtime.lineage import output_folder, pin, pin_as_table
 from studyloom.runtime.ordering import first_per_key
 from studyloom.runtime.parallel import together
-from studyloom.runtime.skew import key_weights
+from studyloom.runtime.skew import in_shares, key_weights
 from studyloom.sinks.stored_table import store
 from studyloom.sources.tables import Data, Tables
 
@@ -244,25 +244,38 @@ def mutation_copy_state(spark: SparkSession, data: Data) -> DataFrame:
 def recurrent_variants(spark: SparkSession, data: Data, min_samples: int = 3) -> DataFrame:
     """Variants seen in `min_samples` or more samples over all projects, redeliveries aside."""
     tables = Tables.open(spark, data)
-    rows = mutation_rows(tables.files("mutations"), *MUTATION, "gene")
+    files = tables.files("mutations").pinned()
+    rows, n_rows = mutation_rows(files, *MUTATION, "gene"), files.count_lines()
     rows = rows.where(~F.lit("").isin(*map(F.col, MUTATION)))
-    counted = rows.groupBy(*VARIANT).agg(F.count_distinct("sample_id").alias("n_samples"))
+    rows = pin_as_table(rows.select(*MUTATION, "gene", "source_id", "line_no"))
+    # Rows are dealt by more than their variant, so a hotspot meets only as partial counts.
+    counted = in_shares(rows, n_rows, *MUTATION).groupBy(*VARIANT)
+    counted = counted.agg(F.count_distinct("sample_id").alias("n_samples"))
+    is_first = F.row_number().over(Window.partitionBy("source_id").orderBy("study_id")) == 1
     recurrent, projects = together(
         spark,
         lambda: measure(counted.where(F.col("n_samples") >= min_samples)),
-        lambda: measure(tables.projects()),
+        lambda: measure(tables.projects().select("source_id", "study_id", is_first.alias("leads"))),
     )
+    weights = partial(key_weights, rows, VARIANT)
+    rows = lookup(rows, recurrent, VARIANT, spread_by=["source_id", "line_no"], weights=weights)
     per_source = (
-        lookup(rows, recurrent, VARIANT, spread_by=["source_id", "line_no"])
+        in_shares(rows, n_rows, *VARIANT, "source_id")
         .groupBy(*VARIANT, "n_samples", "source_id")
         .agg(F.min(blank_as_null("gene")).alias("gene"))
     )
     listed = lookup(per_source, projects, ["source_id"], spread_by=VARIANT, how="left")
-    return listed.groupBy(*VARIANT).agg(
+    # A source counts with its first listing. Two distinct counts at once would triple the rows.
+    per_study = (
+        in_shares(listed, n_rows, *VARIANT, "study_id")
+        .groupBy(*VARIANT, "n_samples", "study_id")
+        .agg(F.min("gene").alias("gene"), F.expr("count_if(leads IS NOT FALSE) AS n_sources"))
+    )
+    return per_study.groupBy(*VARIANT).agg(
         F.min("gene").alias("gene"),
         F.max("n_samples").alias("n_samples"),
-        F.count_distinct("source_id").alias("n_sources"),
-        F.count_distinct("study_id").alias("n_studies"),
+        F.sum("n_sources").alias("n_sources"),
+        F.count("study_id").alias("n_studies"),
     )
 
 

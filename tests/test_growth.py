@@ -105,3 +105,10 @@ def test_releases_are_compared_and_sorted_in_a_task_per_share_of_cells(spark, da
     assert shuffles(changes, "item") == [36]
     calls = changes.where("study_id = 's3' AND kind = 'cna'").select("item", "change", "new_value")
     assert bag(calls) == bag([("G1", "added", "2"), ("G2", "added", "0")])
+
+
+def test_recurrent_variants_are_counted_in_shares_without_copying_rows(spark, data):
+    variants = jobs()["recurrent_variants"](spark, data)
+    assert "Expand" not in plan_of(variants)
+    assert shuffles(variants, "source_id") == shuffles(variants, "study_id") == [8]
+    assert bag(variants) == bag([("1", "7", "7", "A", "C", None, 21, 20, 20)])
