@@ -12,7 +12,7 @@ from studyloom.operators.mutations import first_whole_rows
 from studyloom.operators.tissues import TissueFolders
 from studyloom.plans import releases
 from studyloom.runtime import settings
-from studyloom.runtime.joins import joining_in_place
+from studyloom.runtime.joins import joining_in_place, joins_in_place
 from studyloom.sources.tables import Tables
 from tests.support import bag, plan_of, project_tables, session_settings, write_tables
 
@@ -112,3 +112,12 @@ def test_recurrent_variants_are_counted_in_shares_without_copying_rows(spark, da
     assert "Expand" not in plan_of(variants)
     assert shuffles(variants, "source_id") == shuffles(variants, "study_id") == [8]
     assert bag(variants) == bag([("1", "7", "7", "A", "C", None, 21, 20, 20)])
+
+
+def test_jobs_that_overlap_leave_the_session_as_they_found_it(spark):
+    first, second = joining_in_place(spark), joining_in_place(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert joins_in_place(spark)
+    assert not joins_in_place(spark)
