@@ -56,6 +56,14 @@ def test_records_reach_their_tissue_folders_in_one_shuffle(spark, data):
     assert bag(folders.unassigned()) == bag(strays)
 
 
+def test_merged_records_cross_their_one_shuffle_in_bundles(spark, data):
+    tables = Tables.open(spark, data)
+    [render] = rendering.data_files(tables, tables["merge_requests"], ["mutations"])
+    with joining_in_place(spark):
+        text = render()
+        assert (shuffles(text, "line"), shuffles(text, "source_id", "lines")) == ([], [8])
+
+
 def test_overlaps_are_swept_in_a_task_per_share_of_the_segments(spark, data):
     overlaps = jobs()["segment_overlaps"](spark, data)
     assert shuffles(overlaps, "loc_start")[-1] == 6
