@@ -55,14 +55,18 @@ class TissueFolders(Folders):
         rows = rows.drop("type_of_cancer")
         return lookup(rows, self._folders, ["study_id"], spread_by=["study_id"])
 
-    def to_owners(self, rows: DataFrame, owner: Column, spread_by: str) -> DataFrame:
+    def to_owners(
+        self, rows: DataFrame, owner: Column, spread_by: str, *, count_strays: bool = True
+    ) -> DataFrame:
         owner_is = F.when(F.col("kind") == "patient", "patient_id").otherwise("sample_id")
         named = rows.withColumns({"owner_is": owner_is, "owner": owner})
         weights = partial(key_weights, named, _OWNER)
         found = lookup(
             named, self._owners, _OWNER, spread_by=[spread_by], how="left", weights=weights
         )
-        self._strays.append(found.where("tissue IS NULL").select(*STUDY_KIND, F.lit(1).alias("n")))
+        if count_strays:
+            strays = found.where("tissue IS NULL")
+            self._strays.append(strays.select(*STUDY_KIND, F.lit(1).alias("n")))
         return found.where("tissue IS NOT NULL").select(*rows.columns, "tissue")
 
     def to_samples(self, files: TableFiles, lines: DataFrame, sample: Column) -> DataFrame:
@@ -85,4 +89,4 @@ class TissueFolders(Folders):
             F.sum(F.when(counted, F.col("n")).otherwise(0)).alias(name)
             for name, counted in (("n_rows", ~is_column), ("n_columns", is_column))
         )
-        return strays.where(kind.isin(*kinds)).groupBy("study_id", file_name).agg(*counts)
+        return strays.groupBy("study_id", file_name).agg(*counts)
