@@ -66,7 +66,9 @@ def job_options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[
         if name not in parameters:
             raise ValueError(f"{job.__name__} takes only: {', '.join(parameters) or 'no options'}")
         declared = parameters[name].annotation
-        kind = next(each for each in (declared, *get_args(declared)) if each in _READERS)
+        kind = next((each for each in (declared, *get_args(declared)) if each in _READERS), None)
+        if kind is None:
+            raise ValueError(f"{name} can be given only from Python")
         try:
             options[name] = _READERS[kind](text)
         except (KeyError, ValueError):

@@ -136,6 +136,7 @@ def test_job_options_take_their_declared_types():
         ("merge_study", ["strict=yes"], "strict must be a bool"),
         ("merge_samples", ["out=x"], "no options"),
         ("merge_resumably", [], "needs out="),
+        ("merge_resumably", ["findings=x"], "only from Python"),
     ]:
         with pytest.raises(ValueError, match=message):
             job_options(jobs()[name], settings)
