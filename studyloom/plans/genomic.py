@@ -33,8 +33,9 @@ def merge_records(
     The names that go with the cells are written to the table `<out>/record_columns`.
     """
     names_table = f"{output_folder(spark, out)}/record_columns"
-    files = Tables.open(spark, data).study_files(*RECORD_KINDS)
-    files = files.where(records.CONTRIBUTES).pinned(shape=True)
+    tables = Tables.open(spark, data)
+    files = tables.study_files(*RECORD_KINDS).where(records.CONTRIBUTES).pinned(shape=True)
+    files = mutations.marked(files, tables, RECORD_KINDS) if dedup_mutations else files
     layouts = measure(records.merged_columns(files.files))
 
     def numbered() -> DataFrame:
